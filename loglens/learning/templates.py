@@ -32,8 +32,8 @@ def learn_templates(lines: DataFrame, min_lines: int = 3, max_choices: float = 5
     messages = distinct_lines(lines, line_message(F.col("line")).alias("message"))
     shaped = scratch_table(_with_shape(messages, min_lines), "message-shapes")
     shapes = checkpoint(shaped.groupBy("shape").agg(F.count("*").alias("n")))
-    fixed = _fixed_places(shapes, min_lines, max_choices)
-    marked = join_lookup(shaped, fixed, F.xxhash64("shape") == F.col("shape_id"), "left")
+    fixed = checkpoint(_fixed_places(shapes, min_lines, max_choices))
+    marked = join_lookup(shaped, fixed, fixed.count(), F.xxhash64("shape") == F.col("shape_id"), "left")
 
     def is_fixed(place: Column) -> Column:
         return F.coalesce(F.array_contains("places", place), F.lit(False))

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loglens.functions.clock import is_time_of_day
 from loglens.functions.columns import evaluated_once
 from loglens.functions.layout import exception_class
-from loglens.functions.tokens import line_time
+from loglens.functions.tokens import first_token, line_time
 from loglens.operators.lines import LINE_KEY, distinct_lines
 from loglens.operators.ordering import OrderedGroups
 from loglens.sources.scratch import checkpoint
@@ -16,32 +17,32 @@ _EVENT = ("source_file", "event_start")
 def multiline_events(lines: DataFrame) -> DataFrame:
     """One row per timed line, with the untimed lines after it joined on as ``event_text``.
 
-    The lines before a file's first timed one form an event of their own, without a time.
+    The lines before a file's first timed one form an event of their own, without a time. Most events
+    are one line, so only the untimed lines are grouped.
     """
-    timed = distinct_lines(lines, "line", line_time(F.col("line")).alias("time_us"))
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))
-    return (
-        _with_event_start(timed)
+    timed = lines.withColumn("time_us", evaluated_once(line_time(F.col("line"))))
+    heads = timed.where(F.col("time_us").isNotNull()).select(*LINE_KEY, "time_us", "line").dropDuplicates(LINE_KEY)
+    tails = (
+        with_event_start(distinct_lines(timed.where(F.col("time_us").isNull()), "line"), lines)
         .groupBy(*_EVENT)
-        .agg(
-            F.min("line_no").alias("first_line_no"),
-            F.count("*").alias("n_lines"),
-            F.max("time_us").alias("time_us"),
-            F.array_join(in_order["line"], "\n").alias("event_text"),
-        )
-        .drop("event_start")
+        .agg(F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("tail"))
+        .withColumnRenamed("event_start", "line_no")
+    )
+    return heads.join(tails, list(LINE_KEY), "full").select(
+        "source_file",
+        F.coalesce("line_no", F.col("tail")[0]["line_no"]).alias("first_line_no"),
+        (F.col("line").isNotNull().cast("long") + F.coalesce(F.array_size("tail"), F.lit(0))).alias("n_lines"),
+        "time_us",
+        F.concat_ws("\n", "line", "tail.line").alias("event_text"),
     )
 
 
 def exception_root_causes(lines: DataFrame) -> DataFrame:
     """Count events and their files by the first exception they name, ``thrown``, and the last, ``root_cause``."""
-    line = F.col("line")
-    timed = lines.withColumn("time_us", evaluated_once(line_time(line)))
-    exception = F.when(F.col("time_us").isNull(), exception_class(line))
-    marked = distinct_lines(timed, "time_us", exception.alias("exception"))
+    untimed = lines.where(~is_time_of_day(first_token(F.col("line"))))
+    named = untimed.withColumn("exception", evaluated_once(exception_class(F.col("line"))))
     traces = (
-        _with_event_start(marked)
-        .where(F.col("exception") != "")
+        with_event_start(distinct_lines(named.where(F.col("exception") != ""), "exception"), lines)
         .groupBy(*_EVENT)
         .agg(F.min_by("exception", "line_no").alias("thrown"), F.max_by("exception", "line_no").alias("root_cause"))
     )
@@ -67,7 +68,21 @@ def error_context(lines: DataFrame, radius: int = 3, word: str = "ERROR") -> Dat
     return files.with_run_start("block_start")
 
 
-def _with_event_start(timed: DataFrame) -> DataFrame:
-    """Add ``event_start``: the number of the latest line of the file, so far, that has a ``time_us``."""
-    start = F.when(F.col("time_us").isNotNull(), F.col("line_no"))
-    return OrderedGroups.by_number(timed, ["source_file"], "line_no").with_latest("event_start", start)
+def with_event_start(untimed: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add ``event_start`` to some untimed rows of ``lines``: the number of the last timed line before each.
+
+    Which lines are timed is kept as one bit per line, in words of 64. The words are built before the
+    shuffle, ignore copies, and are all that has to be put in order.
+    """
+    marked = lines.withColumn("is_timed", is_time_of_day(first_token(F.col("line"))))
+    words = marked.groupBy("source_file", F.expr("line_no >> 6 AS word")).agg(
+        F.expr("bit_or(if(is_timed, 1L << (line_no & 63), 0)) AS timed_bits"),
+        F.expr("max(if(is_timed, line_no, NULL)) AS last_timed"),
+    )
+    words = OrderedGroups.by_number(checkpoint(words), ["source_file"], "word").with_previous("earlier", F.col("last_timed"))
+    return (
+        untimed.withColumn("word", F.expr("line_no >> 6"))
+        .join(words, ["source_file", "word"])
+        .withColumn("below", F.expr("timed_bits & ~(-1L << (line_no & 63))"))
+        .select(*untimed.columns, F.expr("if(below = 0, earlier, (word << 6) + length(bin(below)) - 1) AS event_start"))
+    )

@@ -3,12 +3,14 @@
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.operators.skew import with_group_totals
 from loglens.sources.scratch import scratch_table
 
+# One task can take this many links, so a graph that has no more needs no salt for its hubs.
+MAX_UNSALTED_LINKS = 1_000_000
 # Up to this many nodes and edges together, a few tens of megabytes, PageRank is iterated in memory.
 MAX_IN_MEMORY_GRAPH = 200_000
 
@@ -23,29 +25,36 @@ def connected_components(edges: DataFrame) -> DataFrame:
     first, second = edges.columns
     links = edges.select(F.greatest(first, second).alias("node"), F.least(first, second).alias("other"))
     links = scratch_table(links.where("node != other").distinct(), "links")
+    salted = links.count() > MAX_UNSALTED_LINKS
     while True:
-        step = scratch_table(_small_star(_large_star(links)), "links")
+        step = scratch_table(_small_star(_large_star(links, salted), salted), "links")
         links = step.drop("moved")
         if step.where("moved").isEmpty():
             return links.withColumnRenamed("other", "component")
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, salted: bool) -> DataFrame:
     """Link the greater neighbours of every node to the least node around it."""
-    both_ways = links.union(links.select("other", "node"))
-    around = with_group_totals(both_ways, ["node"], "other", least=(F.min, F.least("node", "other")))
+    around = _with_least(links.union(links.select("other", "node")), salted)
     return around.where("other > node").selectExpr("other AS node", "least AS other", "least != node AS moved")
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, salted: bool) -> DataFrame:
     """Link every node and its lesser neighbours to the least of these neighbours."""
-    around = with_group_totals(links, ["node"], "other", least=(F.min, "other"))
-    relinked = around.selectExpr(
+    relinked = _with_least(links, salted).selectExpr(
         "if(other = least, node, other) AS node", "least AS other", "moved OR least != other AS moved"
     )
     return relinked.groupBy("node", "other").agg(F.max("moved").alias("moved"))
 
 
+def _with_least(links: DataFrame, salted: bool) -> DataFrame:
+    """Add the ``least`` of each link's node and all the others that it is linked to."""
+    lesser = F.least("node", "other")
+    if salted:
+        return with_group_totals(links, ["node"], "other", least=(F.min, lesser))
+    return links.withColumn("least", F.min(lesser).over(Window.partitionBy("node")))
+
+
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
     """The weighted PageRank ``score`` of each distinct ``node``, given edges (source, target, weight).
 

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions.columns import div
-from loglens.operators.intervals import Intervals, first_match_segments, interval_ranges, join_segments, parse_intervals
+from loglens.operators.intervals import Intervals, interval_ranges, parse_intervals
 from loglens.operators.lines import dated_lines, level_hits, parse_logs
 from loglens.operators.ordering import OrderedGroups, top_per_group
 from loglens.operators.reports import interval_error_hits, interval_hits
+from loglens.operators.segments import Segments
 from loglens.settings import CLOSED_ENDS, LEVELS, ReportSettings
 from loglens.settings import DEFAULT_REPORT_SETTINGS as DEFAULTS
 from loglens.sources.scratch import checkpoint
@@ -24,8 +25,8 @@ _SECOND_BITS = 20
 
 def level_spreadsheet(lines: DataFrame, interval_lists: DataFrame) -> DataFrame:
     """Each interval's hits, in one column per level, and its ``error_share``."""
-    segments = first_match_segments(interval_ranges(parse_intervals(interval_lists)), ["list_name"])
-    hits = join_segments(level_hits(parse_logs(lines)), segments.drop("list_name"))
+    ranges = interval_ranges(parse_intervals(interval_lists), "neither", "list_name")
+    hits = Segments.cut(ranges, ["list_name"]).join(level_hits(parse_logs(lines)))
     columns = {f"n_{level.lower()}": level for level in LEVELS}
     counts = hits.groupBy("interval_id").agg(
         *(F.count_if(F.col("level") == level).alias(name) for name, level in columns.items())
@@ -37,12 +38,10 @@ def level_spreadsheet(lines: DataFrame, interval_lists: DataFrame) -> DataFrame:
 def boundary_audit(lines: DataFrame, interval_lists: DataFrame) -> DataFrame:
     """Each interval's lines under each rule for its ends, which shows what excluded ends lose."""
     parsed = parse_intervals(interval_lists)
-    ranges = reduce(
-        DataFrame.union, (interval_ranges(parsed, closed).withColumn("closed", F.lit(closed)) for closed in CLOSED_ENDS)
-    )
-    segments = first_match_segments(ranges, ["list_name", "closed"]).drop("list_name")
+    ranges = (interval_ranges(parsed, closed, "list_name", F.lit(closed).alias("closed")) for closed in CLOSED_ENDS)
     counts = (
-        join_segments(parse_logs(lines), segments)
+        Segments.cut(reduce(DataFrame.union, ranges), ["list_name", "closed"])
+        .join(parse_logs(lines))
         .groupBy("interval_id")
         .agg(*(F.count_if(F.col("closed") == closed).alias(f"n_{closed}") for closed in CLOSED_ENDS))
     )
@@ -56,10 +55,10 @@ def overlap_audit(lines: DataFrame, interval_lists: DataFrame) -> DataFrame:
     the segments, and no line is joined to more than one segment per list.
     """
     parsed = parse_intervals(interval_lists)
-    ranges = interval_ranges(parsed)
-    segments = checkpoint(first_match_segments(ranges, ["list_name"]))
-    filled = join_segments(parse_logs(lines), segments).groupBy("list_name", "lo").agg(F.count("*").alias("n"))
-    loads = checkpoint(segments.join(filled, ["list_name", "lo"], "left").fillna({"n": 0}))
+    ranges = interval_ranges(parsed, "neither", "list_name")
+    segments = Segments.cut(ranges, ["list_name"])
+    filled = segments.join(parse_logs(lines)).groupBy("list_name", "lo").agg(F.count("*").alias("n"))
+    loads = checkpoint(segments.table.join(filled, ["list_name", "lo"], "left").fillna({"n": 0}))
     totals = OrderedGroups.by_number(loads, ["list_name"], "lo", _SECOND_BITS).with_total_before("before", F.col("n"))
 
     inside = (

@@ -1,28 +1,19 @@
-"""Assigning times of day to the first interval of a list that contains them.
-
-A range join would pair each line with every overlapping interval. Instead the list is first cut into
-disjoint segments that know their first interval. A line then meets only the few segments in its time
-bucket, by an equi-join, and at most one of them contains it.
-"""
+"""Assigning times of day to the first interval of a list that contains them."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions.clock import parse_time_setting, time_label, time_of_day
 from loglens.functions.columns import evaluated_once
-from loglens.operators.skew import join_lookup
+from loglens.operators.segments import Segments
 from loglens.settings import CLOSED_ENDS, require_one_of
 
 Intervals = DataFrame | Sequence[Sequence[str]]
 
 MAX_INLINE_INTERVALS = 16
 
-# Times are cut at multiples of 2**32 microseconds (72 minutes) and joined in buckets of 2**22 (4 seconds).
-_STRETCH_BITS = 32
-_BUCKET_BITS = 22
-
 
 def assign_interval(
     rows: DataFrame, intervals: Intervals, closed: str = "neither", keep_unmatched: bool = False
@@ -46,10 +37,9 @@ def assign_interval(
             [(place, start, end) for place, (start, end) in enumerate(intervals)],
             "interval_id long, start_time string, end_time string",
         )
-    parsed = parse_intervals(intervals)
-    labels = parsed.select("interval_id", _label(F.col("start_us"), F.col("end_us")).alias("interval_label"))
-    segments = first_match_segments(interval_ranges(parsed, closed)).join(labels, "interval_id")
-    return join_segments(rows, segments, "left" if keep_unmatched else "inner").drop("lo", "hi")
+    label = _label(F.col("start_us"), F.col("end_us")).alias("interval_label")
+    ranges = interval_ranges(parse_intervals(intervals), closed, label)
+    return Segments.cut(ranges).join(rows, "left" if keep_unmatched else "inner").drop("lo", "hi")
 
 
 def parse_intervals(intervals: DataFrame) -> DataFrame:
@@ -58,62 +48,11 @@ def parse_intervals(intervals: DataFrame) -> DataFrame:
     return parsed.withColumn("end_us", evaluated_once(time_of_day(F.col("end_time"))))
 
 
-def interval_ranges(parsed: DataFrame, closed: str = "neither") -> DataFrame:
-    """The parsed intervals that can match, with the microseconds they hold as ``lo <= time < hi``."""
+def interval_ranges(parsed: DataFrame, closed: str, *columns: Column | str) -> DataFrame:
+    """The id and ``columns`` of the parsed intervals that can match, which hold ``lo <= time < hi``."""
     has_start, has_end = CLOSED_ENDS[closed]
     ranges = parsed.withColumns({"lo": F.col("start_us") + int(not has_start), "hi": F.col("end_us") + int(has_end)})
-    return ranges.where("start_us < end_us AND lo < hi")
-
-
-def first_match_segments(ranges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Cut ranges at each other's ends into disjoint ``(lo, hi)``, each with the lowest id that covers it.
-
-    Lists that differ in the ``by`` columns are cut separately. However heavily ranges overlap, they are
-    never paired: each is covered by at most two aligned tiles of every power-of-two size, and each cut
-    looks up the one tile of every size that holds it.
-    """
-    sizes = f"explode(sequence(0, {_STRETCH_BITS})) AS bits"
-    pieces = _split(ranges.select(*by, "interval_id", "lo", "hi"), _STRETCH_BITS, "stretch").selectExpr(
-        *by,
-        "interval_id",
-        f"greatest(lo, stretch << {_STRETCH_BITS}) AS lo",
-        f"least(hi, (stretch + 1) << {_STRETCH_BITS}) AS hi",
-    )
-    tiles = (
-        pieces.selectExpr("*", sizes)
-        .selectExpr("*", "((lo - 1) >> bits) + 1 AS first_tile", "(hi >> bits) - 1 AS last_tile")
-        .where("first_tile <= last_tile")
-        .selectExpr("*", "explode(array(first_tile, last_tile)) AS tile")
-        .groupBy(*by, "bits", "tile")
-        .agg(F.min("interval_id").alias("interval_id"))
-    )
-    cuts = (
-        pieces.selectExpr(*by, "explode(array(lo, hi)) AS lo")
-        .distinct()
-        .selectExpr("*", sizes)
-        .selectExpr("*", "lo >> bits AS tile")
-        .join(tiles, [*by, "bits", "tile"], "left")
-        .groupBy(*by, "lo")
-        .agg(F.min("interval_id").alias("interval_id"))
-    )
-    stretch = F.shiftright("lo", _STRETCH_BITS)
-    next_cut = F.lead("lo").over(Window.partitionBy(*by, stretch).orderBy("lo"))
-    segments = cuts.withColumn("hi", F.coalesce(next_cut, F.shiftleft(stretch + 1, _STRETCH_BITS)))
-    return segments.where(F.col("interval_id").isNotNull())
-
-
-def join_segments(rows: DataFrame, segments: DataFrame, how: str = "inner") -> DataFrame:
-    """Join each row to the segments that contain its ``time_us``: at most one per list."""
-    time = F.col("time_us")
-    inside = (F.shiftright(time, _BUCKET_BITS) == F.col("_bucket")) & (F.col("lo") <= time) & (time < F.col("hi"))
-    timed = rows.withColumn("time_us", evaluated_once(time))
-    return join_lookup(timed, _split(segments, _BUCKET_BITS, "_bucket"), inside, how).drop("_bucket")
-
-
-def _split(ranges: DataFrame, bits: int, name: str) -> DataFrame:
-    """Repeat each range for every aligned stretch of ``2 ** bits`` microseconds that it touches."""
-    touched = F.sequence(F.shiftright("lo", bits), F.shiftright(F.col("hi") - 1, bits))
-    return ranges.withColumn(name, F.explode(touched))
+    return ranges.where("start_us < end_us AND lo < hi").select("interval_id", *columns, "lo", "hi")
 
 
 def _assign_inline(rows: DataFrame, bounds: list[tuple[int, int]], closed: str, keep_unmatched: bool) -> DataFrame:

@@ -45,13 +45,17 @@ class OrderedGroups:
 
     @classmethod
     def by_sorting(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> OrderedGroups:
-        """Order by any columns, with the evenly filled partitions of a range sort as blocks.
+        """Order by any columns, with the evenly filled partitions of a range sort as blocks."""
+        return cls.as_sorted(rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order), keys)
 
-        Spark picks the ranges from a sample, so the sorted rows are checkpointed: every later use,
-        and every retried task, then sees the same blocks.
+    @classmethod
+    def as_sorted(cls, rows: DataFrame, keys: Sequence[str]) -> OrderedGroups:
+        """Take rows that are sorted within and across their partitions, with the partitions as blocks.
+
+        Spark picks a sort's ranges from a sample, so the rows are checkpointed: every later use, and
+        every retried task, then sees the same blocks.
         """
-        ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-        blocked = ranged.withColumns({BLOCK: F.spark_partition_id(), PLACE: F.monotonically_increasing_id()})
+        blocked = rows.withColumns({BLOCK: F.spark_partition_id(), PLACE: F.monotonically_increasing_id()})
         return cls(checkpoint(blocked), keys, one_block_per_partition=True)
 
     def with_position(self, name: str = "position") -> DataFrame:
@@ -100,8 +104,10 @@ class OrderedGroups:
         blocks = self.rows.groupBy(*self.keys, BLOCK).agg(of_block.alias(_CARRY))
         carries = blocks.withColumn(_CARRY, combine(_CARRY).over(self._earlier_blocks()))
         carries = carries.where(F.col(_CARRY).isNotNull())
-        # Only the first group of a sorted partition can have begun earlier: one row per partition at most.
-        return F.broadcast(carries) if self.one_block_per_partition else carries
+        if not self.one_block_per_partition:
+            return carries
+        # Only the first group of a sorted partition can have begun earlier, and not in the first partition.
+        return F.broadcast(carries if self.rows.rdd.getNumPartitions() > 1 else carries.limit(0))
 
     def _with(self, name: str, value: Column, carries: DataFrame) -> DataFrame:
         columns = [column for column in self.rows.columns if column not in (BLOCK, PLACE, name)]

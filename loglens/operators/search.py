@@ -1,17 +1,25 @@
 """Searching the logs for a whole table of regular expressions."""
 
+import re
 from functools import reduce
-from itertools import batched
+from itertools import batched, groupby
 
 from pyspark.errors import IllegalArgumentException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.functions.tokens import pattern_instances
+from loglens.operators.skew import on_all_cores
 
 PATTERNS_PER_SCAN = 64
 MAX_PATTERNS = 10_000
 
+# One step of a regex without groups or alternatives: a character or a simple set, and how often it repeats.
+_SIMPLE_STEP = re.compile(
+    r"(?:(?P<character>[^\\\[\](){}|.^$*+?]|\\[^A-Za-z0-9])|\[\^?+[^\\\[\]]+\]|\\[bdswBDSW]|[.^$])"
+    r"(?P<repeat>(?:[*+?]|\{[0-9]+,?[0-9]*\})[?+]?)?"
+)
+
 
 def scan_for_patterns(lines: DataFrame, patterns: DataFrame) -> DataFrame:
     """Per ``pattern_id``: the non-empty matches of its ``regex``, and the lines and files with one.
@@ -35,9 +43,24 @@ def scan_for_patterns(lines: DataFrame, patterns: DataFrame) -> DataFrame:
     )
 
 
+def required_text(regex: str) -> str:
+    """The longest text that every match of ``regex`` contains; empty unless the regex is plainly simple."""
+    steps = list(_SIMPLE_STEP.finditer(regex))
+    if "".join(step[0] for step in steps) != regex:
+        return ""
+    characters = (step["character"][-1] if step["character"] and not step["repeat"] else "" for step in steps)
+    return max(("".join(run) for _, run in groupby(characters, key=bool)), key=len, default="")
+
+
+def _matches_in_line(regex: str) -> Column:
+    """Looking for a fixed text first spares most lines the much slower regex."""
+    line = F.col("line")
+    return F.when(line.contains(required_text(regex)), F.size(pattern_instances(line, regex))).otherwise(0)
+
+
 def _count_matches(lines: DataFrame, regexes: tuple[str, ...]) -> DataFrame:
-    per_regex = F.array(*(F.size(pattern_instances(F.col("line"), regex)) for regex in regexes))
-    found = lines.select("source_file", F.posexplode(per_regex).alias("place", "n")).where(F.col("n") > 0)
+    per_regex = F.posexplode(F.array(*map(_matches_in_line, regexes))).alias("place", "n")
+    found = on_all_cores(lines.select("source_file", "line")).select("source_file", per_regex).where(F.col("n") > 0)
     counts = found.groupBy("place").agg(
         F.sum("n").alias("n_matches"), F.count("*").alias("n_lines"), F.count_distinct("source_file").alias("n_files")
     )

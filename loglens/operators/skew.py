@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Keeping tasks balanced when one key, or one input split, holds a large share of the rows."""
 
 from collections.abc import Callable, Sequence
 
@@ -31,17 +31,22 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], member: str, **total
     return salted.join(whole, [*keys, _SALT]).drop(_SALT)
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, on: Column, how: str = "inner") -> DataFrame:
-    """Join many, possibly skewed ``rows`` to a narrow lookup table, on a condition that names columns.
+def join_lookup(rows: DataFrame, lookup: DataFrame, n_lookup_rows: int, on: Column, how: str = "inner") -> DataFrame:
+    """Join many, possibly skewed ``rows`` to a narrow, counted lookup table, on a condition that names columns.
 
-    The table is computed once and counted. Up to ``MAX_BROADCAST_ROWS`` it is broadcast and ``rows``
-    are not shuffled. A larger one is repeated per salt, and each input partition of ``rows`` joins one
-    of the repeats, which spreads even identical rows.
+    Up to ``MAX_BROADCAST_ROWS`` the table is broadcast and ``rows`` are not shuffled. A larger one is
+    repeated per salt, and each input partition of ``rows`` joins one of the repeats, which spreads even
+    identical rows.
     """
-    table = checkpoint(lookup)
-    if table.count() <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(table), on, how)
-    repeated = table.withColumn("_lookup_salt", F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_SALTS - 1))))
+    if n_lookup_rows <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), on, how)
+    repeated = lookup.withColumn("_lookup_salt", F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_SALTS - 1))))
     salted = rows.withColumn(_SALT, F.spark_partition_id() % LOOKUP_SALTS)
     joined = salted.join(repeated.hint("merge"), on & (F.col(_SALT) == F.col("_lookup_salt")), how)
     return joined.drop(_SALT, "_lookup_salt")
+
+
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal a scan out evenly if it has fewer splits than there are cores, before costly work per row."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan

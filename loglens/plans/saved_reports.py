@@ -3,29 +3,35 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.operators.ordering import PLACE, OrderedGroups
+from loglens.functions.columns import div
+from loglens.operators.ordering import with_position
 from loglens.operators.saved_reports import SLOT, latest_runs, parse_saved_reports
 from loglens.sources.files import Files
 from loglens.sources.scratch import scratch_table
 from loglens.sources.stored import VersionedTable, days_of
+from loglens.sources.text_files import write_text_files
+
+LINES_PER_FILE = 1_000_000
 
 
 def rank_saved_reports(runs: DataFrame, lines: DataFrame, output: str) -> DataFrame:
     """Rank the intervals of every finished ``interval_errors`` report by count, and return the rankings.
 
-    Each ranking is written as ``count,label,tail`` lines to ``output/rankings/report_id=ID``, in files
-    that are in order by name. Lines that do not fit go to the Parquet table ``output/quarantine``.
+    Each ranking is written as ``count,label,tail`` lines to ``output/rankings/ID.0.txt``; a very long one
+    goes on in ``ID.1.txt`` and so forth. Lines that do not fit go to the Parquet table ``output/quarantine``.
     """
+    Files(lines.sparkSession).require_absent(output)
     kind = "interval_errors"
     parsed = parse_saved_reports(runs.where(F.col("kind") == kind), lines, [kind])
+    parsed.where(~F.col("is_valid")).select("report_id", "line_no", "line").write.parquet(f"{output}/quarantine")
+
     fields = ["n", "interval_label", "payload_tail"]
-    with Files(lines.sparkSession).publishing(output) as draft:
-        parsed.where(~F.col("is_valid")).select("report_id", "line_no", "line").write.parquet(f"{draft}/quarantine")
-        good = parsed.where("is_valid").select("report_id", "line_no", *fields)
-        rankings = OrderedGroups.by_sorting(good, ["report_id"], [F.desc("n"), "interval_label", "line_no"])
-        text = rankings.rows.sortWithinPartitions("report_id", PLACE).select("report_id", F.concat_ws(",", *fields))
-        text.write.partitionBy("report_id").text(f"{draft}/rankings")
-    return rankings.with_position().select("report_id", "position", *fields)
+    good = parsed.where("is_valid").select("report_id", "line_no", *fields)
+    rankings = with_position(good, [F.desc("n"), "interval_label", "line_no"], ["report_id"])
+    name = F.format_string("%d.%d.txt", "report_id", div(F.col("position") - 1, LINES_PER_FILE))
+    text = rankings.select(name.alias("source_file"), "position", F.concat_ws(",", *fields).alias("line"))
+    write_text_files(text.repartition("source_file"), f"{output}/rankings", ["position"])
+    return rankings.select("report_id", "position", *fields)
 
 
 class LatestReports:

@@ -26,7 +26,7 @@ def generate_logs(
     layout: str = "long",
 ) -> DataFrame:
     """Write ``count`` synthetic lines as shards that the reports can read, and return the lines."""
-    return write_log_shards(synthesize_logs(spark, count, start, settings), output, max_bytes, layout)
+    return write_log_shards(synthesize_logs(spark, count, start, settings), output, max_bytes, layout, in_order=True)
 
 
 def export_records(records: DataFrame, output: str, max_bytes: int = SHARD_BYTES, layout: str = "long") -> DataFrame:

@@ -40,6 +40,11 @@ class Files:
         if self.exists(path):
             raise FileExistsError(f"output path already exists: {path}")
 
+    def uri(self, path: str) -> str:
+        """The absolute form of ``path``, with its file system and percent-encoded."""
+        fs, location = self._locate(path)
+        return fs.makeQualified(location).toUri().toASCIIString()
+
     def depth(self, path: str) -> int:
         """How many names the absolute form of ``path`` has."""
         fs, location = self._locate(path)

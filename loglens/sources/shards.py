@@ -1,7 +1,7 @@
 """Reading and writing logs as folders of text shards.
 
-Spark names the files it writes, so a shard called NAME is written as the one file in a folder
-``source_file=NAME``. The readers take such a folder for a file of that name.
+A shard is a file or, where one file will not do, a folder ``source_file=NAME`` of parts that are in
+order by name. The readers take such a folder for a file called NAME.
 """
 
 import posixpath
@@ -10,13 +10,19 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.functions.columns import div
+from loglens.functions.columns import div, matches_whole
 from loglens.functions.layout import formatted_line
 from loglens.functions.shard_names import shard_date, shard_name, shard_number
 from loglens.operators.ordering import BLOCK, PLACE, OrderedGroups
 from loglens.settings import SHARD_BYTES
 from loglens.sources.files import Files
 from loglens.sources.tables import BYTES_PER_BATCH
+from loglens.sources.text_files import write_text_files
+
+MAX_FILE_LINES = 10_000_000
+
+# Folders have no dot and files end in .log, so that no file can have the name of a folder.
+_SAFE_PATH = r"(?:[A-Za-z0-9][\w-]*/)*[A-Za-z0-9][\w.-]*\.log"
 
 
 def read_logs(spark: SparkSession, path: str) -> DataFrame:
@@ -62,41 +68,55 @@ def write_lines(lines: DataFrame, path: str) -> None:
 def restore_shards(lines: DataFrame, path: str) -> None:
     """Write a ``log_lines`` table back as one shard per ``source_file``, in ``line_no`` order.
 
-    A shard too large for one task is written in several parts, which are in order by name.
+    A shard of more than ``MAX_FILE_LINES`` is written in parts, by several tasks. So is one whose name
+    is no safe path, such as a name that readers would skip or that leads out of the folder.
     """
-    origin = lines.withColumn("_origin", F.spark_partition_id())
-    ranged = origin.repartitionByRange("source_file", "line_no", "_origin")
-    ordered = ranged.sortWithinPartitions("source_file", "line_no")
-    ordered.select("source_file", "line").write.partitionBy("source_file").text(path)
+    name = F.col("source_file")
+    # There is at most one long file per MAX_FILE_LINES rows: 100,000 of them in a trillion lines.
+    long_files = F.broadcast(lines.groupBy(name).count().where(F.col("count") > MAX_FILE_LINES))
+    part = F.format_string("source_file=%s/part-%09d", _escape(name), F.spark_partition_id())
+
+    whole = lines.join(long_files, "source_file", "left_anti").repartition(name)
+    whole = whole.select(F.when(matches_whole(name, _SAFE_PATH), name).otherwise(part), "line_no", "line")
+    split = lines.join(long_files, "source_file", "left_semi").withColumn("_origin", F.spark_partition_id())
+    split = split.repartitionByRange(name, "line_no", "_origin").select(part, "line_no", "line")
+    write_text_files(whole.union(split).toDF("source_file", "line_no", "line"), path, ["line_no"])
 
 
 def write_log_shards(
-    records: DataFrame, path: str, max_bytes: int = SHARD_BYTES, layout: str = "long", series: str = "app"
+    records: DataFrame,
+    path: str,
+    max_bytes: int = SHARD_BYTES,
+    layout: str = "long",
+    series: str = "app",
+    in_order: bool = False,
 ) -> DataFrame:
     """Write the records that have a ``ts`` as shards that roll each day and at ``max_bytes``.
 
     A day's records are ordered by ts and record_id. A record goes to the shard in which its first byte
-    falls, so none is split. Returns what was written: record_id, log_date, shard, line, and
-    ``bytes_before``, the line's place in its day.
+    falls, so none is split. ``in_order`` says that the records come in this order and spares the sort.
+    Returns what was written: record_id, log_date, shard, line, and ``bytes_before`` it in its day.
     """
     if max_bytes < 1:
         raise ValueError("max_bytes must be at least 1")
-    with Files(records.sparkSession).publishing(path) as draft:
-        lines = records.where(F.col("ts").isNotNull()).select(
-            "record_id",
-            "ts",
-            F.col("ts").cast("date").alias("log_date"),
-            formatted_line(layout).alias("line"),
-            F.spark_partition_id().alias("_origin"),
-        )
+    Files(records.sparkSession).require_absent(path)
+    lines = records.where(F.col("ts").isNotNull()).select(
+        "record_id",
+        "ts",
+        F.col("ts").cast("date").alias("log_date"),
+        formatted_line(layout).alias("line"),
+        F.spark_partition_id().alias("_origin"),
+    )
+    if in_order:
+        days = OrderedGroups.as_sorted(lines, ["log_date"])
+    else:
         # Copies of a record tie in the order; their input partition lets the sort spread them.
         days = OrderedGroups.by_sorting(lines, ["log_date"], ["ts", "record_id", "_origin"])
-        sharded = days.with_total_before("bytes_before", F.octet_length("line") + 1).select(
-            "record_id", "log_date", div(F.col("bytes_before"), max_bytes).alias("shard"), "line", "bytes_before"
-        )
-        named = sharded.withColumn("source_file", shard_name(series, F.col("log_date"), F.col("shard")))
-        ordered = named.repartition("source_file").sortWithinPartitions("source_file", "bytes_before")
-        ordered.select("source_file", "line").write.partitionBy("source_file").text(draft)
+    sharded = days.with_total_before("bytes_before", F.octet_length("line") + 1).select(
+        "record_id", "log_date", div(F.col("bytes_before"), max_bytes).alias("shard"), "line", "bytes_before"
+    )
+    named = sharded.withColumn("source_file", shard_name(series, F.col("log_date"), F.col("shard")))
+    write_text_files(named.repartition("source_file"), path, ["bytes_before"])
     return sharded
 
 
@@ -110,8 +130,12 @@ def _source_file(spark: SparkSession, path: str) -> Column:
     root = path if files.is_folder(path) else posixpath.dirname(re.split(r"[*?\[{]", path)[0]) or "."
     above_root = rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{files.depth(root)}}}/"
     relative = _unescape(F.regexp_replace("_metadata.file_path", above_root, ""))
-    named_folder = F.regexp_extract("_metadata.file_path", "/source_file=([^/]+)/[^/]+$", 1)
-    return F.when(named_folder != "", _unescape(_unescape(named_folder))).otherwise(relative).alias("source_file")
+    named_folder = _unescape(F.regexp_extract(relative, "^source_file=([^/]*)", 1))
+    return F.when(relative.startswith("source_file="), named_folder).otherwise(relative).alias("source_file")
+
+
+def _escape(text: Column) -> Column:
+    return F.replace(F.url_encode(text), F.lit("+"), F.lit("%20"))
 
 
 def _unescape(text: Column) -> Column:
