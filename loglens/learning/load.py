@@ -25,11 +25,13 @@ def cluster_hosts(records: DataFrame, max_clusters: int = 4, seed: int = SEED) -
     shares = ", ".join(f"count_if(hour = {hour}) / count(*)" for hour in _HOURS)
     profiles = checkpoint(hours.groupBy("host").agg(F.count("*").alias("n_records"), F.expr(f"array({shares}) AS profile")))
 
-    points = profiles.withColumn("features", array_to_vector("profile"))
-    if profiles.isEmpty():
+    # Spark's k-means fails if it starts with fewer different centres than it was asked for.
+    k = profiles.select("profile").distinct().limit(max_clusters).count()
+    if k < 2:
         members = profiles.withColumn("cluster", F.lit(0))
     else:
-        members = KMeans(k=max_clusters, seed=seed, predictionCol="cluster").fit(points).transform(points)
+        points = profiles.withColumn("features", array_to_vector("profile"))
+        members = KMeans(k=k, initSteps=k, seed=seed, predictionCol="cluster").fit(points).transform(points)
     centres = members.groupBy("cluster").agg(F.array(*(F.expr(f"avg(profile[{hour}])") for hour in _HOURS)).alias("centre"))
     squares = F.zip_with("profile", "centre", lambda share, mean: (share - mean) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))

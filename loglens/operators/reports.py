@@ -10,14 +10,16 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loglens.functions.columns import div
 from loglens.functions.tokens import hit_levels, may_have_hit
 from loglens.operators.intervals import Intervals, assign_interval
 from loglens.operators.lines import level_hits, match_pattern, parse_logs
-from loglens.operators.ordering import with_position
+from loglens.operators.ordering import OrderedGroups, with_position
 from loglens.settings import DEFAULT_REPORT_SETTINGS as DEFAULTS
 from loglens.settings import ReportSettings
 
 INTERVAL = ("interval_id", "interval_label")
+PAGE_SIZE = 1000
 
 
 def all_hits(lines: DataFrame, settings: ReportSettings = DEFAULTS) -> DataFrame:
@@ -47,6 +49,25 @@ def interval_level_distribution(
     return _count_and_list(hits, [*INTERVAL, "level"], "payloads", settings)
 
 
+def interval_payload_pages(
+    lines: DataFrame, intervals: Intervals, settings: ReportSettings = DEFAULTS, page_size: int = PAGE_SIZE
+) -> DataFrame:
+    """``interval_level_distribution`` with each sorted list cut into rows of ``page_size``, from ``page`` 0.
+
+    Every payload is listed and no row or task holds more than a page, however many hits an interval has.
+    """
+    hits = interval_hits(lines, intervals, settings).groupBy(*INTERVAL, "level", "payload").count()
+    groups = OrderedGroups.by_sorting(hits, ["interval_id", "level"], ["payload"])
+    first, end, page = F.col("before"), F.col("before") + F.col("count"), F.col("page")
+    on_page = F.least(end, (page + 1) * page_size) - F.greatest(first, page * page_size)
+    repeats = (
+        groups.with_total_before("before", F.col("count"))
+        .withColumn("page", F.explode(F.sequence(div(first, page_size), div(end - 1, page_size))))
+        .withColumns({"payloads": F.array("payload"), "n": on_page})
+    )
+    return _merge_repeats(repeats, [*INTERVAL, "level", "page"], "payloads")
+
+
 def interval_error_counts(lines: DataFrame, intervals: Intervals, settings: ReportSettings = DEFAULTS) -> DataFrame:
     """Per interval: the number of error hits ``n`` and their sorted ``payloads``."""
     hits = interval_error_hits(lines, intervals, settings).withColumn("payloads", F.array("payload"))
@@ -63,6 +84,11 @@ def max_payload_length(lines: DataFrame, settings: ReportSettings = DEFAULTS) ->
     return all_hits(lines, settings).groupBy("level").agg(longest_payload())
 
 
+def level_summary(lines: DataFrame, settings: ReportSettings = DEFAULTS) -> DataFrame:
+    """``level_counts`` and ``max_payload_length`` from one pass over a batch or a stream."""
+    return all_hits(lines, settings).groupBy("level").agg(F.count("*").alias("n"), longest_payload())
+
+
 def longest_payload() -> Column:
     """The aggregate ``max_len``: the greatest length of ``payload``, in code points."""
     return F.max(F.length("payload")).cast("long").alias("max_len")
@@ -145,7 +171,11 @@ def _count_and_list(hits: DataFrame, keys: Sequence[str], items: str, settings:
     """
     if not settings.lists:
         return hits.groupBy(*keys).agg(F.count("*").alias("n"))
-    repeats = hits.groupBy(*keys, items).agg(F.count("*").alias("n"))
+    return _merge_repeats(hits.groupBy(*keys, items).agg(F.count("*").alias("n")), keys, items)
+
+
+def _merge_repeats(repeats: DataFrame, keys: Sequence[str], items: str) -> DataFrame:
+    """Per group: the sum of ``n``, and one sorted list that holds each row's ``items`` ``n`` times."""
     groups = repeats.groupBy(*keys).agg(F.sum("n").alias("n"), F.collect_list(F.struct(items, "n")).alias(items))
     expanded = F.transform(items, lambda repeat: F.flatten(F.array_repeat(repeat[items], repeat["n"].cast("int"))))
     return groups.withColumn(items, F.sort_array(F.flatten(expanded)))

@@ -55,12 +55,14 @@ def required_text(regex: str) -> str:
 def _matches_in_line(regex: str) -> Column:
     """Looking for a fixed text first spares most lines the much slower regex."""
     line = F.col("line")
-    return F.when(line.contains(required_text(regex)), F.size(pattern_instances(line, regex))).otherwise(0)
+    return F.when(line.contains(required_text(regex)), F.size(pattern_instances(line, regex))).alias("n")
 
 
 def _count_matches(lines: DataFrame, regexes: tuple[str, ...]) -> DataFrame:
-    per_regex = F.posexplode(F.array(*map(_matches_in_line, regexes))).alias("place", "n")
-    found = on_all_cores(lines.select("source_file", "line")).select("source_file", per_regex).where(F.col("n") > 0)
+    per_regex = (F.struct(F.lit(place).alias("place"), _matches_in_line(regex)) for place, regex in enumerate(regexes))
+    # Filtering inside the array also keeps the regexes out of one generated method, too long for the JIT.
+    matched = F.filter(F.array(*per_regex), lambda found: found["n"] > 0)
+    found = on_all_cores(lines.select("source_file", "line")).select("source_file", F.inline(matched))
     counts = found.groupBy("place").agg(
         F.sum("n").alias("n_matches"), F.count("*").alias("n_lines"), F.count_distinct("source_file").alias("n_files")
     )

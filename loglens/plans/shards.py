@@ -1,4 +1,4 @@
-"""Jobs that write logs as text: the generator, the export of records and the daily archive."""
+"""Jobs that make logs or change their form: generation, import, export and the daily archive."""
 
 from datetime import datetime
 
@@ -9,10 +9,10 @@ from loglens.functions.shard_names import shard_date
 from loglens.functions.tokens import line_time
 from loglens.operators.lines import dated_lines, distinct_lines
 from loglens.operators.ordering import PLACE, OrderedGroups
-from loglens.operators.synth import synthesize_logs
+from loglens.operators.synth import rejected_runs, synthesize_logs, synthesize_runs
 from loglens.settings import DEFAULT_GENERATOR_SETTINGS, SHARD_BYTES, GeneratorSettings
 from loglens.sources.files import Files
-from loglens.sources.shards import write_log_shards
+from loglens.sources.shards import list_shards, read_numbered_logs, write_log_shards
 from loglens.sources.stored import AppendOnlyTable, VersionedTable
 
 
@@ -29,6 +29,18 @@ def generate_logs(
     return write_log_shards(synthesize_logs(spark, count, start, settings), output, max_bytes, layout, in_order=True)
 
 
+def generate_runs(runs: DataFrame, rejected_path: str, settings: GeneratorSettings = DEFAULT_GENERATOR_SETTINGS) -> DataFrame:
+    """Return the records of the valid runs in a table of settings, and list the others, with the reason, as Parquet."""
+    rejected_runs(runs).write.parquet(rejected_path)
+    return synthesize_runs(runs, settings)
+
+
+def import_logs(spark: SparkSession, source: str, data_dir: str) -> None:
+    """Turn text shards into the tables ``log_lines`` and ``shard_files``, which the ready-made queries read."""
+    list_shards(spark, source).write.parquet(f"{data_dir}/shard_files.parquet")
+    read_numbered_logs(spark, source).write.parquet(f"{data_dir}/log_lines.parquet")
+
+
 def export_records(records: DataFrame, output: str, max_bytes: int = SHARD_BYTES, layout: str = "long") -> DataFrame:
     """Write records as shards and return one row per shard, with its size and its first and last record.
 
@@ -59,7 +71,7 @@ class DailyArchive:
             spark, f"{path}/undated", "source_file string, line_no long, line string", ["source_file", "line_no"]
         )
 
-    def compact(self, lines: DataFrame) -> DataFrame:
+    def load(self, lines: DataFrame) -> DataFrame:
         """Replace the days that ``lines`` covers, and return each line's ``position`` within its day.
 
         A line without a time sorts at the time of the line before it in its file, or at midnight if

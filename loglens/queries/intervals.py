@@ -20,6 +20,20 @@ FROM {sql.interval_hits(sql.named_list("watch"))}
 """
 
 
+def interval_payload_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All payloads per shift and level, sorted, in pages of a thousand, since a shift is too long for one row."""
+    shifts = read_interval_list(spark, data_dir, "shifts")
+    return reports.interval_payload_pages(read_table(spark, data_dir, "log_lines"), shifts)
+
+
+INTERVAL_PAYLOAD_PAGES_SQL = f"""
+SELECT interval_id, interval_label, level, page, count(*) AS n, list_sort(list(payload)) AS payloads
+FROM (SELECT *, (row_number() OVER (PARTITION BY interval_id, level ORDER BY payload) - 1) // 1000 AS page
+      FROM {sql.interval_hits(sql.named_list("shifts"))})
+GROUP BY interval_id, interval_label, level, page
+"""
+
+
 def ordered_interval_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits per watched interval and level, numbered in the order of label and level."""
     lines, watched = read_table(spark, data_dir, "log_lines"), read_interval_list(spark, data_dir, "watch")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.functions.tokens import hit_levels
-from loglens.operators import events, lines, payloads, search
+from loglens.operators import events, lines, payloads, reports, search
 from loglens.plans.instances import ShardInstanceIndex, top_error_instances
 from loglens.queries import sql_parts as sql
 from loglens.sources.scratch import new_scratch_folder
@@ -24,6 +24,23 @@ FROM {sql.parsed()}
 """
 
 
+def level_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hit with its origin, time and payload: the rows that the level reports count."""
+    hits = reports.all_hits(read_table(spark, data_dir, "log_lines"))
+    return hits.select(*lines.LINE_KEY, "time_us", "level", "payload")
+
+
+LEVEL_HITS_SQL = f"SELECT source_file, line_no, time_us, level, payload FROM {sql.hits()}"
+
+
+def level_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits and the longest payload per level, in one pass over the table and without any files."""
+    return reports.level_summary(read_table(spark, data_dir, "log_lines"))
+
+
+LEVEL_SUMMARY_SQL = f"SELECT level, count(*) AS n, max(length(payload)) AS max_len FROM {sql.hits()} GROUP BY level"
+
+
 def match_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines whose payload holds the designated pattern, with its instances."""
     matching = lines.match_pattern(lines.parse_logs(read_table(spark, data_dir, "log_lines")))

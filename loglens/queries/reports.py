@@ -151,3 +151,19 @@ SELECT interval_id, interval_label, count(*) AS n, list_sort(list(payload)) AS p
 FROM {sql.interval_hits(sql.named_list("minutes"), "ERROR")}
 GROUP BY interval_id, interval_label
 """
+
+
+def rank_plain_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors per minute of the day, saved without quoting and then ranked from that file alone."""
+    settings = ReportSettings(dialect="plain")
+    lines, minutes = read_table(spark, data_dir, "log_lines"), read_interval_list(spark, data_dir, "minutes")
+    folder = new_scratch_folder(spark, "report")
+    write_report(reports.interval_error_counts(lines, minutes), f"{folder}/counts", "interval_errors", settings)
+    return jobs.run_saved_ranking(spark, f"{folder}/counts", f"{folder}/report", settings)
+
+
+RANK_PLAIN_ERROR_REPORT_SQL = f"""
+SELECT row_number() OVER (ORDER BY n DESC, interval_label) AS position, n, interval_label,
+       array_to_string(payloads, ',') AS payload_tail
+FROM ({ERROR_REPORT_CSV_ROUND_TRIP_SQL})
+"""

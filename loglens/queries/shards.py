@@ -8,16 +8,15 @@ from loglens.operators.arrivals import split_by_time
 from loglens.plans.ingest import DailyLevelReport, LogTable
 from loglens.plans.shards import DailyArchive, export_records
 from loglens.queries import sql_parts as sql
+from loglens.queries.text_input import restored_log_folder
 from loglens.sources.scratch import new_scratch_folder
-from loglens.sources.shards import read_logs, restore_shards
+from loglens.sources.shards import read_logs, read_numbered_logs
 from loglens.sources.tables import read_table
 
 
 def read_log_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines read from the folder that ``log_lines`` describes, each with the origin taken from its path."""
-    path = f"{new_scratch_folder(spark, 'shards')}/logs"
-    restore_shards(read_table(spark, data_dir, "log_lines"), path)
-    return read_logs(spark, path)
+    return read_logs(spark, restored_log_folder(spark, data_dir))
 
 
 READ_LOG_SHARDS_SQL = f"""
@@ -28,6 +27,18 @@ FROM log_lines
 """
 
 
+def number_shard_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same folder read with line numbers and hosts, which is how text logs become a ``log_lines`` table."""
+    return read_numbered_logs(spark, restored_log_folder(spark, data_dir))
+
+
+NUMBER_SHARD_LINES_SQL = """
+SELECT source_file, row_number() OVER (PARTITION BY source_file ORDER BY log_lines.line_no) AS line_no,
+       CASE WHEN contains(source_file, '/') THEN split_part(source_file, '/', 1) END AS host, line
+FROM log_lines
+"""
+
+
 def format_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record as text in the long and in the short layout."""
     with_long = lines.format_log_lines(read_table(spark, data_dir, "log_records"), "long", "long_line")
@@ -99,7 +110,7 @@ GROUP BY ALL
 def compact_daily_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's position in the time-ordered archive of its day."""
     archive = DailyArchive(spark, new_scratch_folder(spark, "archive"))
-    return archive.compact(read_table(spark, data_dir, "log_lines"))
+    return archive.load(read_table(spark, data_dir, "log_lines"))
 
 
 COMPACT_DAILY_ARCHIVE_SQL = f"""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loglens.queries import sql_parts as sql
+from loglens.queries.lines import LEVEL_SUMMARY_SQL
 from loglens.queries.text_input import folder_with_shards
 from loglens.sources.scratch import new_scratch_folder
 from loglens.sources.shards import stream_logs
@@ -19,9 +20,7 @@ def stream_level_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return LevelReport(spark, folder).catch_up(stream_logs(spark, f"{folder}/logs"))
 
 
-STREAM_LEVEL_REPORT_SQL = f"""
-SELECT level, count(*) AS n, max(length(payload)) AS max_len FROM {sql.hits()} GROUP BY level
-"""
+STREAM_LEVEL_REPORT_SQL = LEVEL_SUMMARY_SQL
 
 
 def stream_interval_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from loglens.operators import synth
-from loglens.plans.shards import generate_logs
+from loglens.plans.shards import generate_logs, generate_runs
 from loglens.sources.scratch import new_scratch_folder
 from loglens.sources.tables import read_table
 
@@ -32,8 +32,9 @@ def inject_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def synthesize_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of every valid run in ``synth_settings``. ``rejected_synth_runs`` lists the other runs."""
-    return synth.synthesize_runs(read_table(spark, data_dir, "synth_settings"))
+    """The records of every valid run in ``synth_settings``. The other runs are listed in a scratch folder."""
+    runs = read_table(spark, data_dir, "synth_settings")
+    return generate_runs(runs, f"{new_scratch_folder(spark, 'runs')}/rejected")
 
 
 def rejected_synth_runs(spark: SparkSession, data_dir: str) -> DataFrame:

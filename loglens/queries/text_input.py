@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 from loglens.sources.scratch import new_scratch_folder
-from loglens.sources.shards import write_lines
+from loglens.sources.shards import restore_shards, write_lines
 from loglens.sources.tables import read_table
 
 
@@ -12,3 +12,10 @@ def folder_with_shards(spark: SparkSession, data_dir: str) -> str:
     folder = new_scratch_folder(spark, "report")
     write_lines(read_table(spark, data_dir, "log_lines"), f"{folder}/logs")
     return folder
+
+
+def restored_log_folder(spark: SparkSession, data_dir: str) -> str:
+    """The log folder that ``log_lines`` describes, with every shard under its own name, in a scratch folder."""
+    path = f"{new_scratch_folder(spark, 'shards')}/logs"
+    restore_shards(read_table(spark, data_dir, "log_lines"), path)
+    return path

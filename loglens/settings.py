@@ -15,9 +15,10 @@ DESIGNATED_PATTERN = "([a-c][e-g][0-3]|[A-Z][5-9][f-w]){5,15}"
 LEVEL_INTERVALS = (("11:44:27", "11:44:27.999"), ("11:44:28", "11:44:28.999"), ("11:44:29", "11:44:29.999"))
 ERROR_INTERVALS = (("11:44:25", "11:44:45.999"), ("11:44:46", "11:45:11.999"), ("11:45:12", "11:45:37.999"))
 
-# The generator's level likelihoods, seed, least message length and shard size.
+# The generator's level likelihoods, seed, record count, least message length and shard size.
 LEVEL_RANGES = {"ERROR": (0, 0.01), "WARN": (0.01, 0.2), "DEBUG": (0.2, 0.3), "INFO": (0.3, 1)}
 SEED = 192837465
+RECORD_COUNT = 5000
 LEAST_MESSAGE_LENGTH = 10
 SHARD_BYTES = 102400
 
@@ -158,5 +159,11 @@ class GeneratorSettings:
             raise ValueError("frequency must be between 0 and 1")
         checked_level_ranges(self.ranges)
 
+    def records_in(self, minutes: int) -> int:
+        """How many records fill this much event time."""
+        if self.step_ms == 0:
+            raise ValueError("a duration needs a positive step_ms")
+        return minutes * 60_000 // self.step_ms
+
 
 DEFAULT_GENERATOR_SETTINGS = GeneratorSettings()

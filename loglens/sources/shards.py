@@ -10,6 +10,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglens.functions.clock import from_epoch_us
 from loglens.functions.columns import div, matches_whole
 from loglens.functions.layout import formatted_line
 from loglens.functions.shard_names import shard_date, shard_name, shard_number
@@ -21,6 +22,7 @@ from loglens.sources.text_files import write_text_files
 
 MAX_FILE_LINES = 10_000_000
 
+_BYTE_ORDER_MARK = "\ufeff"
 # Folders have no dot and files end in .log, so that no file can have the name of a folder.
 _SAFE_PATH = r"(?:[A-Za-z0-9][\w-]*/)*[A-Za-z0-9][\w.-]*\.log"
 
@@ -54,6 +56,13 @@ def read_numbered_logs(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select("source_file", "line_no", host.alias("host"), "line")
 
 
+def list_shards(spark: SparkSession, path: str) -> DataFrame:
+    """The non-empty shards as a ``shard_files`` table, with their modification time in UTC as ``arrived_at``."""
+    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    arrived_at = from_epoch_us(F.unix_micros("modificationTime")).alias("arrived_at")
+    return listing.select(_source_file(spark, path), F.col("length").alias("size_bytes"), arrived_at)
+
+
 def stream_logs(spark: SparkSession, path: str) -> DataFrame:
     """A stream of the ``line`` of every shard that arrives in a folder. Shards must arrive whole."""
     reader = spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
@@ -62,7 +71,10 @@ def stream_logs(spark: SparkSession, path: str) -> DataFrame:
 
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write the ``line`` column as text shards, split as the rows happen to be, without a shuffle."""
-    lines.select("line").write.text(path)
+    # Readers drop a byte-order mark at the start of a file, so a first line that has one gets a second.
+    opens_file = F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("long"), 33)
+    marked = F.when(opens_file & F.col("line").startswith(_BYTE_ORDER_MARK), F.concat(F.lit(_BYTE_ORDER_MARK), "line"))
+    lines.select(marked.otherwise(F.col("line"))).write.text(path)
 
 
 def restore_shards(lines: DataFrame, path: str) -> None:
@@ -74,13 +86,11 @@ def restore_shards(lines: DataFrame, path: str) -> None:
     name = F.col("source_file")
     # There is at most one long file per MAX_FILE_LINES rows: 100,000 of them in a trillion lines.
     long_files = F.broadcast(lines.groupBy(name).count().where(F.col("count") > MAX_FILE_LINES))
-    part = F.format_string("source_file=%s/part-%09d", _escape(name), F.spark_partition_id())
-
     whole = lines.join(long_files, "source_file", "left_anti").repartition(name)
-    whole = whole.select(F.when(matches_whole(name, _SAFE_PATH), name).otherwise(part), "line_no", "line")
+    whole = whole.withColumn("_in_parts", ~matches_whole(name, _SAFE_PATH))
     split = lines.join(long_files, "source_file", "left_semi").withColumn("_origin", F.spark_partition_id())
-    split = split.repartitionByRange(name, "line_no", "_origin").select(part, "line_no", "line")
-    write_text_files(whole.union(split).toDF("source_file", "line_no", "line"), path, ["line_no"])
+    split = split.repartitionByRange(name, "line_no", "_origin").drop("_origin").withColumn("_in_parts", F.lit(True))
+    write_text_files(whole.unionByName(split), path, ["line_no"], in_parts=F.col("_in_parts"))
 
 
 def write_log_shards(

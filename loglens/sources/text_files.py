@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from loglens.sources.files import FINISHED_MARKER, Files
 
@@ -19,23 +20,29 @@ Batches = Iterator[pa.RecordBatch]
 ARROW_SCHEMES = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "gs": "gs"}
 
 
-def write_text_files(rows: DataFrame, path: str, order: Sequence[Column | str]) -> None:
+def write_text_files(rows: DataFrame, path: str, order: Sequence[str], in_parts: Column | None = None) -> None:
     """Write each row's ``line``, in ``order``, to the file ``source_file`` in the new folder ``path``.
 
-    The rows of one file must be in one partition. Spark's own writer cannot name files; it would make a
-    folder for each and commit them one by one. Here every task writes its files itself, under a hidden
-    name first, so a retried task only replaces a whole file with the same content. On file systems that
-    Arrow does not know, Spark's writer is used and NAME becomes a folder ``source_file=NAME``.
+    The rows of a file must be in one partition. Where ``in_parts`` is true they need not be, and the file
+    NAME becomes a folder ``source_file=NAME`` with one part per partition.
+
+    Spark's own writer cannot name files; it makes such a folder for each and commits them one by one. It
+    is used only on file systems that Arrow does not know. Elsewhere every task writes its files itself,
+    under a hidden name first, so that a retried task only replaces a whole file with the same content.
     """
     files = Files(rows.sparkSession)
     files.require_absent(path)
-    ordered = rows.sortWithinPartitions("source_file", *order).select("source_file", "line")
+    ordered = rows.sortWithinPartitions("source_file", *order)
     target = urlsplit(files.uri(path))
     if target.scheme not in ARROW_SCHEMES:
-        ordered.write.partitionBy("source_file").text(path)
+        ordered.select("source_file", "line").write.partitionBy("source_file").text(path)
         return
+    if in_parts is not None:
+        escaped = F.replace(F.url_encode("source_file"), F.lit("+"), F.lit("%20"))
+        part = F.concat(F.lit("source_file="), escaped, F.lit("/part-"), F.lpad(F.spark_partition_id(), 9, "0"))
+        ordered = ordered.withColumn("source_file", F.when(in_parts, part).otherwise(F.col("source_file")))
     writer = _partition_writer(target._replace(scheme=ARROW_SCHEMES[target.scheme]).geturl())
-    ordered.mapInArrow(writer, "unused int").write.format("noop").mode("append").save()
+    ordered.select("source_file", "line").mapInArrow(writer, "unused int").write.format("noop").mode("append").save()
     files.write_text(f"{path}/{FINISHED_MARKER}", "")
 
 

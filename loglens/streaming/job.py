@@ -18,6 +18,9 @@ from loglens.sources.stored import VersionedTable, days_of
 class StreamJob(ABC):
     """Keeps a result under ``path`` current. Started again on the same path, it resumes where it stopped."""
 
+    # Jobs that pass nearly every row on to ``store`` read a batch again more cheaply than they can cache it.
+    caches_batches = True
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
@@ -36,7 +39,8 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Look for input at an interval such as ``"1 minute"``, or, without one, stop after the present input."""
-        writer = self.transform(stream).writeStream.outputMode("update").foreachBatch(self._store_cached)
+        store = self._store_cached if self.caches_batches else self.store
+        writer = self.transform(stream).writeStream.outputMode("update").foreachBatch(store)
         timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return timed.start(checkpointLocation=f"{self.path}/checkpoint")
 
@@ -48,6 +52,8 @@ class StreamJob(ABC):
     def _store_cached(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
+            # Even a repeated batch that is already stored must be computed, or the state store falls behind.
+            batch.write.format("noop").mode("append").save()
             self.store(batch, batch_id)
         finally:
             batch.unpersist()
@@ -64,4 +70,5 @@ def add_counts(table: VersionedTable, counts: DataFrame, key: Sequence[str], bat
     if table.version() < batch_id:
         group = ["log_date", *key]
         sums = [F.sum(name).alias(name) for name in counts.columns if name not in group]
-        table.commit(table.read(days_of(counts)).unionByName(counts).groupBy(*group).agg(*sums), batch_id)
+        stored = table.read(days_of(counts) if table.folders() else [])
+        table.commit(stored.unionByName(counts).groupBy(*group).agg(*sums), batch_id)

@@ -13,6 +13,8 @@ from loglens.streaming.job import StreamJob
 class RecordIngest(StreamJob):
     """Valid log records in ``table``, by day, and the others in ``quarantine``, with the reason."""
 
+    caches_batches = False
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
         fields = "ts timestamp_ntz, host string, thread string, level string, logger string, message string"

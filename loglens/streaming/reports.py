@@ -25,8 +25,7 @@ class LevelReport(StreamJob):
         self._settings = settings
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        levels = reports.all_hits(stream, self._settings).groupBy("level")
-        return levels.agg(F.count("*").alias("n"), reports.longest_payload())
+        return reports.level_summary(stream, self._settings)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         upsert(self.table, batch, ["level"], batch_id)

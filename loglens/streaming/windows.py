@@ -19,6 +19,8 @@ class MinuteLevelWindows(StreamJob):
     batched. The late rows themselves are kept in ``late_rows``.
     """
 
+    caches_batches = False
+
     def __init__(self, spark: SparkSession, path: str, allowed_delay_us: int = 10 * MINUTE) -> None:
         super().__init__(spark, path)
         schema = "log_date date, window_start timestamp_ntz, level string, n_on_time long, n_late long"
@@ -53,6 +55,8 @@ class ErrorRateAlerts(StreamJob):
     the alerts are a view of them.
     """
 
+    caches_batches = False
+
     def __init__(
         self, spark: SparkSession, path: str, window_minutes: int = 5, min_rows: int = 10, one_in: int = 5
     ) -> None:
