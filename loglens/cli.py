@@ -45,7 +45,7 @@ def build_parser() -> Parser:
     parser.convert_arg_line_to_args = partial(shlex.split, comments=True)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, run: Callable, described: object, paths: str, *option_sets: Callable[[Parser], None]) -> Parser:
+    def command(name: str, run: Callable, described: object, paths: str, *option_sets: Callable) -> Parser:
         summary = described.__doc__.splitlines()[0].replace("``", "")
         sub = commands.add_parser(name, help=summary, description=summary, argument_default=argparse.SUPPRESS)
         sub.set_defaults(run=run)
@@ -132,9 +132,7 @@ def _generator_options(parser: Parser) -> None:
     parser.add_argument("--len-span", type=int, help="number of base lengths from there up")
     parser.add_argument("--frequency", type=float, help="share of messages with a pattern instance")
     parser.add_argument("--pattern", dest="template", type=PatternTemplate.from_regex, help="regex to plant")
-    parser.add_argument(
-        "--range", dest="level_ranges", action="append", nargs=3, metavar=("LEVEL", "LOW", "HIGH"), help="once per level"
-    )
+    parser.add_argument("--range", action="append", nargs=3, metavar=("LEVEL", "LOW", "HIGH"), help="once per level")
 
 
 def _shard_options(parser: Parser) -> None:
@@ -163,7 +161,7 @@ def _report(job: Callable, spark: SparkSession, args: Arguments) -> None:
 
 
 def _generate(spark: SparkSession, args: Arguments) -> None:
-    ranges = {level: (float(low), float(high)) for level, low, high in getattr(args, "level_ranges", [])}
+    ranges = {level: (float(low), float(high)) for level, low, high in getattr(args, "range", [])}
     generator = _settings(GeneratorSettings, args, ranges=ranges or settings.LEVEL_RANGES)
     count = generator.records_in(args.minutes) if "minutes" in args else args.count
     shards.generate_logs(spark, args.output, count, args.start, generator, **_given(args, "max_bytes", "layout"))

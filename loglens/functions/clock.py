@@ -29,12 +29,7 @@ def is_time_of_day(text: Column) -> Column:
 
 def time_of_day(text: Column) -> Column:
     """Microseconds since midnight, with further decimals cut; null unless ``text`` is a valid time."""
-
-    def digits(start: int, width: int) -> Column:
-        return F.rpad(F.substring(text, start, width), width, "0").cast("long")
-
-    micros = digits(1, 2) * HOUR + digits(4, 2) * MINUTE + digits(7, 2) * SECOND + digits(10, 6)
-    return F.when(is_time_of_day(text), micros)
+    return F.when(is_time_of_day(text), epoch_us(F.concat(F.lit("1970-01-01 "), text).try_cast("timestamp_ntz")))
 
 
 def parse_time_setting(text: str) -> int:

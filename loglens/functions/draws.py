@@ -3,6 +3,8 @@
 Unlike ``rand``, they do not change with row order, partitioning or a retried task.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,12 +37,25 @@ def level_for_draw(draw: Column, ranges: LevelRanges) -> Column:
 
 
 def printable_text(bits: Column, length: Column) -> Column:
-    """``length`` ASCII characters from 33 to 126, at least one. The text is always a single token."""
-
-    def character(place: Column) -> Column:
-        return F.char(integer_below(F.xxhash64(bits, place), _PRINTABLE_COUNT) + _FIRST_PRINTABLE)
-
-    return F.array_join(F.transform(F.sequence(F.lit(1), length), character), "")
+    """``length`` ASCII characters from 33 to 126. The text is always a single token.
+
+    Spark interprets a lambda for each character, which takes many times as long as this vectorized
+    SplitMix64 (Steele et al., "Fast Splittable Pseudorandom Number Generators", 2014).
+    """
+
+    @F.arrow_udf("string")
+    def draw(seeds: pa.Array, lengths: pa.Array) -> pa.Array:
+        sizes = lengths.to_numpy()
+        offsets = np.concatenate(([0], sizes.cumsum()))
+        places = np.arange(offsets[-1]) - offsets[:-1].repeat(sizes)
+        state = seeds.to_numpy().view(np.uint64).repeat(sizes) + places.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        state = (state ^ (state >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+        state = (state ^ (state >> 27)) * np.uint64(0x94D049BB133111EB)
+        codes = (((state >> 32) * _PRINTABLE_COUNT) >> 32).astype(np.uint8) + _FIRST_PRINTABLE
+        texts = pa.LargeStringArray.from_buffers(len(sizes), pa.py_buffer(offsets), pa.py_buffer(codes))
+        return texts.cast(pa.string())
+
+    return draw(bits, length.cast("long"))
 
 
 def pattern_instance(bits: Column, template: PatternTemplate) -> Column:

@@ -10,10 +10,10 @@ DECLARED_LEVELS = ("TRACE", *LEVELS)
 LINE_FIELDS = ("time", "thread", "level", "logger", "message")
 
 _HEADER = (
-    r"^((?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\.[0-9]{3}) \[([^\]]*+)\] "
-    rf"({'|'.join(DECLARED_LEVELS)}) ++(?:(?!- )([^ ]++) )?- "
+    r"^((?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\.[0-9]{3}) \[([^\]]*)\] "
+    rf"({'|'.join(DECLARED_LEVELS)}) +(?:(?!- )([^ ]+) )?- "
 )
-_DAMAGED_HEADER = r"^[^\]]*+\] ++[^ ]++ ++(?:(?!- )[^ ]++ )?- "
+_DAMAGED_HEADER = r"^[^\]]*\] +[^ ]+ +(?:(?!- )[^ ]+ )?- "
 _EXCEPTION_LINE = r"^(?:Caused by: )?([A-Za-z0-9_.$]+(?:Exception|Error))(?::|\z)"
 
 

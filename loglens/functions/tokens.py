@@ -53,7 +53,7 @@ def hit_levels(line: Column, level_pattern: str = LEVEL_PATTERN, delimiter: str
     # One pass over the line: skip to a letter that starts a level, then take the level and the rest of
     # its token, or else step over that letter. This is several times faster than splitting.
     initials = "".join(sorted({word[0] for word in words}))
-    step = f"[^{initials}]*+(?:({'|'.join(words)})[^ ]*+|[{initials}])?[^{initials}]*+"
+    step = f"[^{initials}]*(?:({'|'.join(words)})[^ ]*|[{initials}])?[^{initials}]*"
     return F.array_remove(F.regexp_extract_all(line, F.lit(step), 1), "")
 
 
@@ -72,7 +72,7 @@ def message_template(message: Column) -> Column:
     """A message's first line, single-spaced, with every token that holds a digit masked."""
     first_line = F.trim(F.substring_index(message, "\n", 1))
     # Matching only from a token's start keeps the search linear on very long tokens.
-    masked = F.regexp_replace(first_line, "(?<![^ ])[^ 0-9]*+[0-9][^ ]*+", WILDCARD)
+    masked = F.regexp_replace(first_line, "(?<![^ ])[^ 0-9]*[0-9][^ ]*", WILDCARD)
     return F.regexp_replace(masked, "  +", " ")
 
 

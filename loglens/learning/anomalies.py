@@ -72,7 +72,7 @@ def _symbol_counts(records: DataFrame, width_us: int) -> DataFrame:
     hosts = OrderedGroups.by_sorting(distinct_records(described, "host", "ts", *_FIELDS), ["host"], ["ts", "record_id"])
     aspects = {name: F.col(name) for name in _FIELDS}
     aspects |= {f"{name} order": F.concat_ws(" -> ", f"previous.{name}", name) for name in _FIELDS}
-    symbols = F.array(*(F.struct(F.lit(name).alias("aspect"), value.alias("symbol")) for name, value in aspects.items()))
+    symbols = F.array(*(F.struct(F.lit(name).alias("aspect"), text.alias("symbol")) for name, text in aspects.items()))
     return (
         hosts.with_previous("previous", F.struct(*_FIELDS))
         .withColumn("slot", slot_number(F.col("ts"), width_us))

@@ -22,8 +22,8 @@ def cluster_hosts(records: DataFrame, max_clusters: int = 4, seed: int = SEED) -
     Returns each host's ``n_records``, its ``cluster`` and its ``distance`` from the cluster's mean profile.
     """
     hours = distinct_records(placed_records(records), "host", F.hour("ts").alias("hour"))
-    shares = ", ".join(f"count_if(hour = {hour}) / count(*)" for hour in _HOURS)
-    profiles = checkpoint(hours.groupBy("host").agg(F.count("*").alias("n_records"), F.expr(f"array({shares}) AS profile")))
+    profile = F.array(*(F.expr(f"count_if(hour = {hour}) / count(*)") for hour in _HOURS))
+    profiles = checkpoint(hours.groupBy("host").agg(F.count("*").alias("n_records"), profile.alias("profile")))
 
     # Spark's k-means fails if it starts with fewer different centres than it was asked for.
     k = profiles.select("profile").distinct().limit(max_clusters).count()
@@ -32,7 +32,8 @@ def cluster_hosts(records: DataFrame, max_clusters: int = 4, seed: int = SEED) -
     else:
         points = profiles.withColumn("features", array_to_vector("profile"))
         members = KMeans(k=k, initSteps=k, seed=seed, predictionCol="cluster").fit(points).transform(points)
-    centres = members.groupBy("cluster").agg(F.array(*(F.expr(f"avg(profile[{hour}])") for hour in _HOURS)).alias("centre"))
+    centre = F.array(*(F.expr(f"avg(profile[{hour}])") for hour in _HOURS))
+    centres = members.groupBy("cluster").agg(centre.alias("centre"))
     squares = F.zip_with("profile", "centre", lambda share, mean: (share - mean) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
     return members.join(F.broadcast(centres), "cluster").select(

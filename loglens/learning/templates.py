@@ -8,15 +8,22 @@ Datacenter Networks", 2017). Here a word includes its place and the length of it
 measured by perplexity, so that a few damaged lines do not count as alternatives.
 """
 
+from collections.abc import Callable
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.layout import line_message
 from loglens.functions.tokens import WILDCARD
 from loglens.operators.lines import LINE_KEY, distinct_lines
-from loglens.operators.skew import MAX_BROADCAST_ROWS, join_lookup, with_group_totals
+from loglens.operators.skew import join_lookup, with_group_totals
 from loglens.sources.scratch import checkpoint, scratch_table
 
+# A common word makes up at least one in this many of the repeated words, which also bounds their number.
+COMMON_ONE_IN = 1_000_000
+
 
 def learn_templates(lines: DataFrame, min_lines: int = 3, max_choices: float = 5.0) -> DataFrame:
     """Split the message of each distinct line into its ``template`` and its ``variables``.
@@ -29,51 +36,51 @@ def learn_templates(lines: DataFrame, min_lines: int = 3, max_choices: float = 5
         max_choices: how many equally likely words may follow the fixed ones and still be fixed words of
             different statements, rather than values of one.
     """
-    messages = distinct_lines(lines, line_message(F.col("line")).alias("message"))
-    shaped = scratch_table(_with_shape(messages, min_lines), "message-shapes")
-    shapes = checkpoint(shaped.groupBy("shape").agg(F.count("*").alias("n")))
-    fixed = checkpoint(_fixed_places(shapes, min_lines, max_choices))
-    marked = join_lookup(shaped, fixed, fixed.count(), F.xxhash64("shape") == F.col("shape_id"), "left")
+    messages = scratch_table(distinct_lines(lines, line_message(F.col("line")).alias("message")), "messages")
+    split = messages.withColumn("tokens", F.split("message", " "))
+    words = F.transform("tokens", lambda token, place: F.xxhash64(F.size("tokens"), place, token))
+    shaped = (
+        split.withColumn("ranks", _ranker(split, min_lines)(words))
+        .withColumn("shape", F.sort_array(F.array_remove("ranks", -1)))
+        .withColumn("shape_id", F.xxhash64("shape"))
+    )
+    shapes = checkpoint(shaped.groupBy("shape_id", "shape").agg(F.count("*").alias("n")))
+    marked = join_lookup(shaped, checkpoint(_last_fixed_ranks(shapes, min_lines, max_choices)), "shape_id", "left")
 
     def is_fixed(place: Column) -> Column:
-        return F.coalesce(F.array_contains("places", place), F.lit(False))
+        return F.col("ranks")[place].between(0, F.coalesce("last_fixed", F.lit(-1)))
 
     masked = F.transform("tokens", lambda token, place: F.when(is_fixed(place), token).otherwise(WILDCARD))
     variables = F.filter("tokens", lambda _, place: ~is_fixed(place))
     return marked.select(*LINE_KEY, F.array_join(masked, " ").alias("template"), variables.alias("variables"))
 
 
-def _with_shape(messages: DataFrame, min_lines: int) -> DataFrame:
-    """Each line's ``tokens`` and its ``shape``: its common words with their places, commonest first."""
-    split = messages.withColumn("tokens", F.split("message", " "))
-    words = split.select(*LINE_KEY, F.size("tokens").alias("width"), F.posexplode("tokens").alias("place", "token"))
-    words = words.withColumn("word", F.xxhash64("width", "place", "token"))
-
-    # A common word has at least one in MAX_BROADCAST_ROWS of all occurrences, which bounds their number.
-    supports = checkpoint(
-        words.where(F.col("token") != WILDCARD).groupBy("word").count().where(F.col("count") >= min_lines)
-    )
-    common = supports.where(F.col("count") >= supports.agg(F.sum("count")).scalar() / MAX_BROADCAST_ROWS)
+def _ranker(split: DataFrame, min_lines: int) -> Callable[[Column], Column]:
+    """A function from hashed words to their ranks among the common words: 0 for the commonest, -1 if rare.
 
-    rank = F.when(F.col("count").isNotNull(), F.struct((-F.col("count")).alias("rarity"), "place", "word"))
-    return (
-        words.join(F.broadcast(common), "word", "left")
-        .groupBy(*LINE_KEY)
-        .agg(
-            F.sort_array(F.collect_list(F.struct("place", "token")))["token"].alias("tokens"),
-            F.sort_array(F.collect_list(rank)).alias("shape"),
-        )
-    )
-
-
-def _fixed_places(shapes: DataFrame, min_lines: int, max_choices: float) -> DataFrame:
-    """Per ``shape_id``: the ``places`` of the words before the first point with too many choices."""
-    in_order = Window.partitionBy("shape_id").orderBy("depth")
-    steps = (
-        shapes.select(F.xxhash64("shape").alias("shape_id"), "n", F.posexplode("shape").alias("depth", "step"))
-        .select("shape_id", "n", "depth", "step.place", "step.word")
-        .withColumn("path", F.bit_xor("word").over(in_order))
-    )
+    Looking words up in a broadcast index spares exploding every line, joining, and putting it together again.
+    """
+    tokens = split.select(F.size("tokens").alias("width"), F.posexplode("tokens").alias("place", "token"))
+    word = F.xxhash64("width", "place", "token").alias("word")
+    counts = tokens.where(F.col("token") != WILDCARD).groupBy(word).count()
+    repeated = checkpoint(counts.where(F.col("count") >= min_lines))
+    common = repeated.where(F.col("count") >= repeated.agg(F.sum("count")).scalar() / COMMON_ONE_IN).toArrow()
+    in_order = common.sort_by([("count", "descending"), ("word", "ascending")])["word"]
+    index = split.sparkSession.sparkContext.broadcast(pd.Index(in_order.to_numpy()))
+
+    @F.arrow_udf("array<int>")
+    def ranks(words: pa.Array) -> pa.Array:
+        found = index.value.get_indexer(words.values.to_numpy())
+        return pa.ListArray.from_arrays(words.offsets, pa.array(found, pa.int32()))
+
+    return ranks
+
+
+def _last_fixed_ranks(shapes: DataFrame, min_lines: int, max_choices: float) -> DataFrame:
+    """Per ``shape_id``: the rank of the last word before the first point with too many choices."""
+    in_order = Window.partitionBy("shape_id").orderBy("rank")
+    steps = shapes.select("shape_id", "n", F.explode("shape").alias("rank"))
+    steps = steps.withColumn("path", F.bit_xor(F.xxhash64("rank")).over(in_order))
     steps = checkpoint(with_group_totals(steps, ["path"], "shape_id", weight=(F.sum, "n")))
 
     # The lines on a path share out among its next words; a line whose common words end here stands alone.
@@ -85,5 +92,5 @@ def _fixed_places(shapes: DataFrame, min_lines: int, max_choices: float) -> Data
         .withColumn("is_fixed", F.min("holds").over(in_order))
         .where("is_fixed")
         .groupBy("shape_id")
-        .agg(F.collect_list("place").alias("places"))
+        .agg(F.max("rank").alias("last_fixed"))
     )

@@ -64,16 +64,13 @@ def missing_shard_ranges(files: DataFrame) -> DataFrame:
 def copied_shards(lines: DataFrame) -> DataFrame:
     """Files that hold the same lines in the same order as another file, with the copy to keep.
 
-    A file's fingerprint is the XOR of a SHA-256 digest of each line with its position. It can be built
-    in any order and in pieces, so no file is ever put together and no line text is shuffled.
+    A file's fingerprint has 192 bits: the XOR of hashes of each line's position and SHA-256 digest. It can
+    be built in any order and in pieces, so no file is ever put together and no line text is shuffled.
     """
     digests = distinct_lines(lines, F.unhex(F.sha2("line", 256)).alias("digest"))
     numbered = OrderedGroups.by_number(digests, ["source_file"], "line_no").with_position()
-    placed = numbered.withColumn(
-        "digest", evaluated_once(F.sha2(F.concat("digest", F.col("position").cast("string").cast("binary")), 256))
-    )
-    words = {f"fingerprint_{i}": F.conv(F.substring("digest", 15 * i + 1, 15), 16, 10).cast("long") for i in range(3)}
-    files = placed.groupBy("source_file").agg(
+    words = {f"fingerprint_{i}": F.xxhash64(F.lit(i), "position", "digest") for i in range(3)}
+    files = numbered.groupBy("source_file").agg(
         F.count("*").alias("n_lines"), *(F.bit_xor(word).alias(name) for name, word in words.items())
     )
     groups = with_group_totals(

@@ -79,10 +79,10 @@ def with_event_start(untimed: DataFrame, lines: DataFrame) -> DataFrame:
         F.expr("bit_or(if(is_timed, 1L << (line_no & 63), 0)) AS timed_bits"),
         F.expr("max(if(is_timed, line_no, NULL)) AS last_timed"),
     )
-    words = OrderedGroups.by_number(checkpoint(words), ["source_file"], "word").with_previous("earlier", F.col("last_timed"))
+    files = OrderedGroups.by_number(checkpoint(words), ["source_file"], "word")
     return (
         untimed.withColumn("word", F.expr("line_no >> 6"))
-        .join(words, ["source_file", "word"])
+        .join(files.with_previous("earlier", F.col("last_timed")), ["source_file", "word"])
         .withColumn("below", F.expr("timed_bits & ~(-1L << (line_no & 63))"))
         .select(*untimed.columns, F.expr("if(below = 0, earlier, (word << 6) + length(bin(below)) - 1) AS event_start"))
     )

@@ -6,7 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.sources.scratch import scratch_table
+from loglens.operators.skew import join_lookup
+from loglens.sources.scratch import checkpoint
 
 
 def frequent_sets(items: DataFrame, basket: Sequence[str], item: str, min_baskets: int, max_size: int) -> DataFrame:
@@ -19,11 +20,11 @@ def frequent_sets(items: DataFrame, basket: Sequence[str], item: str, min_basket
     """
     frequent_items = items.groupBy(item).count().where(F.col("count") >= min_baskets)
     contents = (
-        items.join(scratch_table(frequent_items, "frequent-items"), item, "left_semi")
+        join_lookup(items, checkpoint(frequent_items), item, "semi")
         .groupBy(*basket)
         .agg(F.sort_array(F.collect_list(item)).alias("rest"))
     )
-    baskets = scratch_table(contents.where(F.size("rest") > 1).groupBy("rest").count(), "baskets")
+    baskets = checkpoint(contents.where(F.size("rest") > 1).groupBy("rest").count())
 
     found = []
     growing = _grow(baskets.withColumn("items", F.slice("rest", 1, 0)))
@@ -32,8 +33,8 @@ def frequent_sets(items: DataFrame, basket: Sequence[str], item: str, min_basket
         counts = candidates.groupBy("items").agg(F.sum("count").alias("n_baskets"))
         frequent = counts.where(F.col("n_baskets") >= min_baskets)
         if size < max_size:
-            frequent = scratch_table(frequent, "frequent-sets")
-            growing = candidates.join(frequent, "items", "left_semi")
+            frequent = checkpoint(frequent)
+            growing = join_lookup(candidates, frequent, "items", "semi")
         found.append(frequent)
     return reduce(DataFrame.union, found)
 

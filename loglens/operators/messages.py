@@ -40,9 +40,8 @@ def template_families(records: DataFrame, min_tokens: int = 3) -> DataFrame:
     keyed = with_group_totals(_gap_keys(templates), ["place", "key_0", "key_1"], "node", least=(F.min, "node"))
     components = connected_components(keyed.select("node", "least"))
     members = templates.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    families = with_group_totals(
-        members, ["component"], "node", family=(F.min, "template"), n_templates=(F.sum, F.lit(1)), n_records=(F.sum, "n")
-    )
+    totals = {"family": (F.min, "template"), "n_templates": (F.sum, F.lit(1)), "n_records": (F.sum, "n")}
+    families = with_group_totals(members, ["component"], "node", **totals)
     return families.select("template", "family", "n_templates", "n_records")
 
 

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -41,7 +42,9 @@ class OrderedGroups:
         cls, rows: DataFrame, keys: Sequence[str], number: str, block_bits: int = BLOCK_BITS
     ) -> OrderedGroups:
         """Order by an integer that is unique within its group, in blocks of ``2 ** block_bits`` numbers."""
-        return cls(rows.withColumns({BLOCK: F.shiftright(number, block_bits), PLACE: F.col(number)}), keys)
+        blocked = rows.withColumns({BLOCK: F.shiftright(number, block_bits), PLACE: F.col(number)})
+        # Catalyst adds this filter to the blocks' side of the join. With it on both, they share their shuffles.
+        return cls(blocked.where(reduce(and_, (F.col(name).isNotNull() for name in (*keys, BLOCK)))), keys)
 
     @classmethod
     def by_sorting(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> OrderedGroups:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.operators.ordering import OrderedGroups
+from loglens.operators.skew import join_lookup
 from loglens.sources.reports import COUNT_PATTERN, parse_plain_line
 
 SAVED_KINDS = ("level_counts", "max_lengths", "interval_levels", "interval_errors", "ranked_errors")
@@ -23,7 +24,7 @@ _FIELD_TYPES = {"interval_label": "string", "level": "string", "n": "long", "pay
 
 def parse_saved_reports(runs: DataFrame, lines: DataFrame, kinds: Sequence[str] = SAVED_KINDS) -> DataFrame:
     """Each distinct line with its ``kind``, ``is_valid`` and typed fields; a line that does not fit has none."""
-    known = lines.distinct().join(runs.where("finished").select("report_id", "kind"), "report_id")
+    known = join_lookup(lines.distinct(), runs.where("finished").select("report_id", "kind"), "report_id")
     parsed = known.withColumn("fields", F.coalesce(*map(_fields_if_kind, kinds)))
     is_valid = F.col("fields").isNotNull().alias("is_valid")
     return parsed.select("report_id", "line_no", "kind", is_valid, "fields.*", "line")
@@ -49,7 +50,8 @@ def compare_reruns(runs: DataFrame, lines: DataFrame) -> DataFrame:
         compared.select(F.struct(*SLOT).alias("slot"), "saved_at", "report_id"), ["slot"], ["saved_at", "report_id"]
     )
     pairs = slots.with_previous("previous_id", F.col("report_id")).where(F.col("previous_id").isNotNull())
-    sides = pairs.selectExpr("report_id AS rerun_id", "previous_id", "explode(array(report_id, previous_id)) AS report_id")
+    sides = pairs.withColumnRenamed("report_id", "rerun_id")
+    sides = sides.withColumn("report_id", F.explode(F.array("rerun_id", "previous_id"))).drop("slot", "saved_at")
 
     def figure_of(side: str) -> Column:
         return F.max(F.when(F.col("report_id") == F.col(side), F.col("n")))

@@ -28,6 +28,8 @@ MAX_IN_MEMORY_RANGES = 50_000
 # Rows are joined in buckets of 2**22 microseconds (4 seconds); Spark cuts in stretches of 2**32 (72 minutes).
 _BUCKET_BITS = 22
 _STRETCH_BITS = 32
+# A segment with its label, in a broadcast table.
+_ROW_BYTES = 128
 
 
 @dataclass(frozen=True)
@@ -57,10 +59,10 @@ class Segments:
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join each row to the segments that contain its ``time_us``: at most one per list."""
         time = F.col("time_us")
-        inside = (F.shiftright(time, _BUCKET_BITS) == F.col("_bucket")) & (F.col("lo") <= time) & (time < F.col("hi"))
-        timed = rows.withColumn("time_us", evaluated_once(time))
+        timed = rows.withColumn("time_us", evaluated_once(time)).withColumn("_bucket", F.shiftright(time, _BUCKET_BITS))
         buckets = _split(self.table, _BUCKET_BITS, "_bucket")
-        return join_lookup(timed, buckets, self.n_bucket_rows, inside, how).drop("_bucket")
+        inside = (F.col("lo") <= time) & (time < F.col("hi"))
+        return join_lookup(timed, buckets, "_bucket", how, inside, self.n_bucket_rows * _ROW_BYTES).drop("_bucket")
 
 
 def _sweep(ranges: list[dict]) -> Iterator[dict]:

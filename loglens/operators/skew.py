@@ -5,12 +5,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglens.sources.scratch import checkpoint
-
-# Lookup tables here have narrow rows, so this many stay within a few hundred megabytes.
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 128 * 2**20
+# A key with more rows than this is hot, and is split into pieces of about this size.
+HOT_KEY_ROWS = 5_000_000
 GROUP_SALTS = 1024
-LOOKUP_SALTS = 64
 
 _SALT = "_salt"
 
@@ -31,22 +29,54 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], member: str, **total
     return salted.join(whole, [*keys, _SALT]).drop(_SALT)
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, n_lookup_rows: int, on: Column, how: str = "inner") -> DataFrame:
-    """Join many, possibly skewed ``rows`` to a narrow, counted lookup table, on a condition that names columns.
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    condition: Column | None = None,
+    lookup_bytes: int | None = None,
+) -> DataFrame:
+    """Join many, possibly skewed ``rows`` to a table that has few rows per ``key``.
+
+    The table is measured, unless ``lookup_bytes`` is known. Up to ``MAX_BROADCAST_BYTES`` it is broadcast
+    and ``rows`` are not shuffled. Beyond that both are shuffled, with the rows of each hot key salted by
+    their input partition, which spreads even identical rows. ``how`` is inner, left, semi or anti.
+    """
+    if lookup_bytes is None:
+        lookup_bytes = measure_bytes(lookup)
+    lookup = lookup.withColumnRenamed(key, "_key")
+    on = F.col(key) == F.col("_key")
+    if condition is not None:
+        on &= condition
+    if lookup_bytes <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), on, how).drop("_key")
+
+    hot = hot_keys(rows, key)
+    pieces = F.coalesce("_pieces", F.lit(1))
+    salted = rows.join(hot, key, "left").select(*rows.columns, (F.spark_partition_id() % pieces).alias(_SALT))
+    repeated = lookup.join(hot.withColumnRenamed(key, "_key"), "_key", "left").select(
+        *lookup.columns, F.explode(F.sequence(F.lit(0), pieces - 1)).alias("_piece")
+    )
+    return salted.join(repeated, on & (F.col(_SALT) == F.col("_piece")), how).drop("_key", _SALT, "_piece")
+
+
+def hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` with more than ``HOT_KEY_ROWS`` rows, and the ``_pieces`` that each needs.
 
-    Up to ``MAX_BROADCAST_ROWS`` the table is broadcast and ``rows`` are not shuffled. A larger one is
-    repeated per salt, and each input partition of ``rows`` joins one of the repeats, which spreads even
-    identical rows.
+    A trillion rows can have no more than 200,000 of them, so the result is marked for broadcast.
     """
-    if n_lookup_rows <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(lookup), on, how)
-    repeated = lookup.withColumn("_lookup_salt", F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_SALTS - 1))))
-    salted = rows.withColumn(_SALT, F.spark_partition_id() % LOOKUP_SALTS)
-    joined = salted.join(repeated.hint("merge"), on & (F.col(_SALT) == F.col("_lookup_salt")), how)
-    return joined.drop(_SALT, "_lookup_salt")
+    sizes = rows.groupBy(key).agg(F.ceil(F.count("*") / HOT_KEY_ROWS).alias("_pieces"))
+    return F.broadcast(sizes.where(F.col("_pieces") > 1))
 
 
 def on_all_cores(scan: DataFrame) -> DataFrame:
     """Deal a scan out evenly if it has fewer splits than there are cores, before costly work per row."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
+def measure_bytes(table: DataFrame) -> int:
+    """About the bytes of a table in memory: its text, and a fixed amount for each field and each row."""
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * len(table.columns) + 32
+    return table.agg(F.sum(row_bytes)).first()[0] or 0

@@ -89,10 +89,11 @@ def check_runs(runs: DataFrame) -> DataFrame:
     """Fill in a table of run settings and add each run's ``n_records`` and, if it is rejected, the ``reason``."""
     period = F.col("time_period_ms")
     reason = F.when(period < 0, "negative time period").when(F.col("max_string") < 1, "max_string below 1")
+    duration_ms = F.col("duration_minutes").cast("long") * 60_000
     n_records = (
         F.when(reason.isNotNull(), 0)
         .when(F.col("max_count") > 0, F.col("max_count"))
-        .when((F.col("duration_minutes") > 0) & (period > 0), div(F.col("duration_minutes").cast("long") * 60_000, period))
+        .when((duration_ms > 0) & (period > 0), div(duration_ms, period))
         .otherwise(0)
     )
     return runs.fillna(RUN_DEFAULTS).withColumns({"n_records": n_records, "reason": reason})

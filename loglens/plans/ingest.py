@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.functions.clock import plus_us, time_of_day
+from loglens.functions.columns import evaluated_once
 from loglens.functions.layout import LINE_FIELDS, is_well_formed, line_fields
 from loglens.functions.shard_names import shard_date
 from loglens.functions.tokens import hit_levels
 from loglens.operators.lines import LINE_KEY, dated_lines, distinct_lines, parse_logs
+from loglens.operators.skew import join_lookup
 from loglens.sources.files import Files
 from loglens.sources.stored import AppendOnlyTable, VersionedTable
 
@@ -19,19 +21,21 @@ class LogTable:
         origin = "source_file string, line_no long, host string"
         fields = "ts timestamp_ntz, thread string, level string, logger string, message string, log_date date"
         self.table = AppendOnlyTable(spark, f"{path}/table", f"{origin}, {fields}", LINE_KEY)
-        self.quarantine = AppendOnlyTable(spark, f"{path}/quarantine", f"{origin}, line string, reason string", LINE_KEY)
+        rejected = f"{origin}, line string, reason string"
+        self.quarantine = AppendOnlyTable(spark, f"{path}/quarantine", rejected, LINE_KEY)
 
     def load(self, lines: DataFrame) -> None:
         """Add the lines that are not there yet. A line gets its date from the name of its file."""
         line = F.col("line")
-        split = dated_lines(lines.where(is_well_formed(line))).withColumn("fields", line_fields(line))
-        named = split.withColumns({name: F.col("fields")[place] for place, name in enumerate(LINE_FIELDS)})
+        split = dated_lines(lines).withColumn("fields", evaluated_once(line_fields(line)))
+        fields = {name: F.get("fields", place) for place, name in enumerate(LINE_FIELDS)}
+        named = split.where(F.size("fields") == len(fields)).withColumns(fields)
         ts = plus_us(F.col("log_date").cast("timestamp_ntz"), time_of_day(F.col("time")))
         self.table.append(named.withColumns({"ts": ts, "logger": F.nullif("logger", F.lit(""))}))
 
         is_undated = shard_date(F.col("source_file")).isNull()
-        rejected = lines.where(is_undated | ~is_well_formed(line))
-        self.quarantine.append(rejected.withColumn("reason", F.when(is_undated, "undated file").otherwise("bad layout")))
+        reason = F.when(is_undated, "undated file").otherwise("bad layout")
+        self.quarantine.append(lines.where(is_undated | ~is_well_formed(line)).withColumn("reason", reason))
 
 
 class DailyLevelReport:
@@ -56,9 +60,10 @@ class DailyLevelReport:
         n_loads = sum(name.startswith("load=") for name in self._files.names_in(self._loaded))
         if self.report.version() < n_loads - 1:
             self._merge(n_loads - 1)
-        new = lines.join(self.loaded_shards(), "source_file", "left_anti") if n_loads else lines
+        if n_loads:
+            lines = join_lookup(lines, self.loaded_shards().select("source_file"), "source_file", "anti")
         with self._files.publishing(f"{self._loaded}/load={n_loads}") as draft:
-            _shard_figures(new).write.parquet(draft)
+            _shard_figures(lines).write.parquet(draft)
         self._merge(n_loads)
 
     def loaded_shards(self) -> DataFrame:

@@ -24,7 +24,8 @@ class DailyInstanceSketches:
             F.col("ts").cast("date").alias("log_date"), _each_instance("message", self._pattern)
         )
         new = found.groupBy("log_date").agg(F.hll_sketch_agg("instance", SKETCH_BITS).alias("sketch"))
-        self.table.commit(new.union(self.table.read()).groupBy("log_date").agg(F.hll_union_agg("sketch").alias("sketch")))
+        days = new.union(self.table.read()).groupBy("log_date")
+        self.table.commit(days.agg(F.hll_union_agg("sketch").alias("sketch")))
 
     def weekly_distinct(self) -> DataFrame:
         """Per day with an instance: estimates of the different instances that day and in the week up to it."""

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from loglens.functions.columns import div
 from loglens.operators.ordering import with_position
 from loglens.operators.saved_reports import SLOT, latest_runs, parse_saved_reports
+from loglens.operators.skew import join_lookup
 from loglens.sources.files import Files
-from loglens.sources.scratch import scratch_table
-from loglens.sources.stored import VersionedTable, days_of
+from loglens.sources.scratch import checkpoint
+from loglens.sources.stored import VersionedTable, days_of, on_days
 from loglens.sources.text_files import write_text_files
 
 LINES_PER_FILE = 1_000_000
@@ -41,23 +42,23 @@ class LatestReports:
     line, so that an older run cannot take the place of a report without lines.
     """
 
-    _SCHEMA = "kind string, host string, log_date date, saved_at timestamp_ntz, report_id long, line_no long, line string"
-
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = VersionedTable(spark, path, self._SCHEMA, "log_date")
+        report = "kind string, host string, log_date date, saved_at timestamp_ntz, report_id long"
+        self.table = VersionedTable(spark, path, f"{report}, line_no long, line string", "log_date")
 
     def load(self, runs: DataFrame, lines: DataFrame) -> None:
         """Merge whole reports in, rewriting only the days on which a current report changes."""
         offered = runs.where("finished").select(*SLOT, "saved_at", "report_id")
-        held = self.table.read(days_of(offered)).select(offered.columns).distinct()
-        newcomers = scratch_table(latest_runs(offered.union(held)).join(held, "report_id", "left_anti"), "newcomers")
-        changed_days = days_of(newcomers)
+        held = self.table.read(days_of(offered)).where("line_no IS NULL").select(offered.columns)
+        held_ids = held.select("report_id", F.lit(True).alias("is_held"))
+        current = checkpoint(latest_runs(offered.union(held)).join(held_ids, "report_id", "left"))
+        changed_days = days_of(current.where("is_held IS NULL"))
         if not changed_days:
             return
-        stored = self.table.read(changed_days)
-        kept = stored.join(newcomers, [stored[name].eqNullSafe(newcomers[name]) for name in SLOT], "left_anti")
-        added = lines.distinct().join(newcomers, "report_id")
-        self.table.commit(kept.unionByName(added).unionByName(newcomers, allowMissingColumns=True))
+        candidates = self.table.read(changed_days).select(lines.columns).union(lines).dropna(subset="line_no")
+        reports = current.where(on_days(changed_days)).drop("is_held")
+        kept = join_lookup(candidates, reports, "report_id").distinct()
+        self.table.commit(kept.unionByName(reports, allowMissingColumns=True).hint("rebalance", "log_date"))
 
     def read(self) -> DataFrame:
         """The lines of the current reports."""

@@ -29,7 +29,9 @@ def generate_logs(
     return write_log_shards(synthesize_logs(spark, count, start, settings), output, max_bytes, layout, in_order=True)
 
 
-def generate_runs(runs: DataFrame, rejected_path: str, settings: GeneratorSettings = DEFAULT_GENERATOR_SETTINGS) -> DataFrame:
+def generate_runs(
+    runs: DataFrame, rejected_path: str, settings: GeneratorSettings = DEFAULT_GENERATOR_SETTINGS
+) -> DataFrame:
     """Return the records of the valid runs in a table of settings, and list the others, with the reason, as Parquet."""
     rejected_runs(runs).write.parquet(rejected_path)
     return synthesize_runs(runs, settings)
@@ -52,7 +54,7 @@ def export_records(records: DataFrame, output: str, max_bytes: int = SHARD_BYTES
         records.where(F.col("ts").isNull()).write.parquet(draft)
     return lines.groupBy("log_date", "shard").agg(
         F.count("*").alias("n_records"),
-        F.sum(F.octet_length("line") + 1).alias("n_bytes"),
+        F.sum("n_bytes").alias("n_bytes"),
         F.min_by("record_id", "bytes_before").alias("first_record_id"),
         F.max_by("record_id", "bytes_before").alias("last_record_id"),
     )

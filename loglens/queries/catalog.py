@@ -1,11 +1,22 @@
-"""All ready-made queries by name, for the command line."""
+"""All ready-made queries by name, and the DuckDB statements of those that have one."""
 
 import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loglens.queries import audits, intervals, lines, models, records, reports, saved_reports, shards, streams, synthetic
+from loglens.queries import (
+    audits,
+    intervals,
+    lines,
+    models,
+    records,
+    reports,
+    saved_reports,
+    shards,
+    streams,
+    synthetic,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -15,3 +26,9 @@ QUERIES: dict[str, Query] = {
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }
+
+STATEMENTS: dict[str, str] = {
+    name: statement
+    for name, query in QUERIES.items()
+    if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
+}

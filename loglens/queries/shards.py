@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from loglens.operators import lines
 from loglens.operators.arrivals import split_by_time
+from loglens.operators.skew import join_lookup
 from loglens.plans.ingest import DailyLevelReport, LogTable
 from loglens.plans.shards import DailyArchive, export_records
 from loglens.queries import sql_parts as sql
@@ -21,7 +22,7 @@ def read_log_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 READ_LOG_SHARDS_SQL = f"""
 SELECT source_file, {sql.LOG_DATE} AS log_date,
-       CASE WHEN log_date IS NOT NULL THEN CAST(regexp_extract(source_file, {sql.DATED_NAME}, 3) AS BIGINT) END AS shard,
+       if(log_date IS NULL, NULL, try_cast(regexp_extract(source_file, {sql.DATED_NAME}, 3) AS BIGINT)) AS shard,
        line
 FROM log_lines
 """
@@ -93,7 +94,7 @@ def incremental_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     log_lines, listing = read_table(spark, data_dir, "log_lines"), read_table(spark, data_dir, "shard_files")
     daily = DailyLevelReport(spark, new_scratch_folder(spark, "daily-report"))
     for arrived in split_by_time(listing, F.col("arrived_at"), parts=2):
-        daily.load(log_lines.join(arrived, "source_file", "left_semi"))
+        daily.load(join_lookup(log_lines, arrived.select("source_file"), "source_file", "semi"))
     daily.load(log_lines)
     return daily.report.read()
 

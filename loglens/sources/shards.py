@@ -12,16 +12,15 @@ from pyspark.sql import functions as F
 
 from loglens.functions.clock import from_epoch_us
 from loglens.functions.columns import div, matches_whole
-from loglens.functions.layout import formatted_line
 from loglens.functions.shard_names import shard_date, shard_name, shard_number
+from loglens.operators.lines import format_log_lines
 from loglens.operators.ordering import BLOCK, PLACE, OrderedGroups
+from loglens.operators.skew import hot_keys
 from loglens.settings import SHARD_BYTES
 from loglens.sources.files import Files
-from loglens.sources.tables import BYTES_PER_BATCH
+from loglens.sources.tables import STREAM_OPTIONS
 from loglens.sources.text_files import write_text_files
 
-MAX_FILE_LINES = 10_000_000
-
 _BYTE_ORDER_MARK = "\ufeff"
 # Folders have no dot and files end in .log, so that no file can have the name of a folder.
 _SAFE_PATH = r"(?:[A-Za-z0-9][\w-]*/)*[A-Za-z0-9][\w.-]*\.log"
@@ -65,7 +64,7 @@ def list_shards(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_logs(spark: SparkSession, path: str) -> DataFrame:
     """A stream of the ``line`` of every shard that arrives in a folder. Shards must arrive whole."""
-    reader = spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+    reader = spark.readStream.options(**STREAM_OPTIONS)
     return reader.text(path, recursiveFileLookup=True).select(F.col("value").alias("line"))
 
 
@@ -80,12 +79,11 @@ def write_lines(lines: DataFrame, path: str) -> None:
 def restore_shards(lines: DataFrame, path: str) -> None:
     """Write a ``log_lines`` table back as one shard per ``source_file``, in ``line_no`` order.
 
-    A shard of more than ``MAX_FILE_LINES`` is written in parts, by several tasks. So is one whose name
+    A shard of many millions of lines is written in parts, by several tasks. So is one whose name
     is no safe path, such as a name that readers would skip or that leads out of the folder.
     """
     name = F.col("source_file")
-    # There is at most one long file per MAX_FILE_LINES rows: 100,000 of them in a trillion lines.
-    long_files = F.broadcast(lines.groupBy(name).count().where(F.col("count") > MAX_FILE_LINES))
+    long_files = hot_keys(lines, "source_file")
     whole = lines.join(long_files, "source_file", "left_anti").repartition(name)
     whole = whole.withColumn("_in_parts", ~matches_whole(name, _SAFE_PATH))
     split = lines.join(long_files, "source_file", "left_semi").withColumn("_origin", F.spark_partition_id())
@@ -105,16 +103,18 @@ def write_log_shards(
 
     A day's records are ordered by ts and record_id. A record goes to the shard in which its first byte
     falls, so none is split. ``in_order`` says that the records come in this order and spares the sort.
-    Returns what was written: record_id, log_date, shard, line, and ``bytes_before`` it in its day.
+    Returns what was written: record_id, log_date, line, its n_bytes, the day's bytes_before it, and shard.
     """
     if max_bytes < 1:
         raise ValueError("max_bytes must be at least 1")
     Files(records.sparkSession).require_absent(path)
-    lines = records.where(F.col("ts").isNotNull()).select(
+    timed = format_log_lines(records.where(F.col("ts").isNotNull()), layout)
+    lines = timed.select(
         "record_id",
         "ts",
         F.col("ts").cast("date").alias("log_date"),
-        formatted_line(layout).alias("line"),
+        "line",
+        (F.octet_length("line") + 1).alias("n_bytes"),
         F.spark_partition_id().alias("_origin"),
     )
     if in_order:
@@ -122,9 +122,8 @@ def write_log_shards(
     else:
         # Copies of a record tie in the order; their input partition lets the sort spread them.
         days = OrderedGroups.by_sorting(lines, ["log_date"], ["ts", "record_id", "_origin"])
-    sharded = days.with_total_before("bytes_before", F.octet_length("line") + 1).select(
-        "record_id", "log_date", div(F.col("bytes_before"), max_bytes).alias("shard"), "line", "bytes_before"
-    )
+    placed = days.with_total_before("bytes_before", F.col("n_bytes")).drop("ts", "_origin")
+    sharded = placed.withColumn("shard", div(F.col("bytes_before"), max_bytes))
     named = sharded.withColumn("source_file", shard_name(series, F.col("log_date"), F.col("shard")))
     write_text_files(named.repartition("source_file"), path, ["bytes_before"])
     return sharded
@@ -138,16 +137,14 @@ def _source_file(spark: SparkSession, path: str) -> Column:
     """The path of each row's file below the deepest folder that ``path`` names without wildcards."""
     files = Files(spark)
     root = path if files.is_folder(path) else posixpath.dirname(re.split(r"[*?\[{]", path)[0]) or "."
-    above_root = rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{files.depth(root)}}}/"
-    relative = _unescape(F.regexp_replace("_metadata.file_path", above_root, ""))
+    uri = F.col("_metadata.file_path")
+    n_slashes = F.when(uri.contains("://"), 3).otherwise(1) + files.depth(root)
+    root_uri = F.call_function("substring_index", uri, F.lit("/"), n_slashes)
+    relative = _unescape(F.substr(uri, F.octet_length(root_uri) + 2))
     named_folder = _unescape(F.regexp_extract(relative, "^source_file=([^/]*)", 1))
     return F.when(relative.startswith("source_file="), named_folder).otherwise(relative).alias("source_file")
 
 
-def _escape(text: Column) -> Column:
-    return F.replace(F.url_encode(text), F.lit("+"), F.lit("%20"))
-
-
 def _unescape(text: Column) -> Column:
     """Undo percent-encoding, in which a plus sign stands for itself."""
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.when(text.contains("%"), F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))).otherwise(text)

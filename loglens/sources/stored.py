@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +23,11 @@ def days_of(rows: DataFrame) -> list[str]:
     return sorted(row.log_date for row in days.collect())
 
 
+def on_days(days: Iterable[Day]) -> Column:
+    """Whether ``log_date`` is one of ``days``. On a partitioned table this prunes the other days."""
+    return F.col("log_date").cast("string").isin([*map(str, days)])
+
+
 class AppendOnlyTable:
     """A Parquet table that holds each key once, however often it is offered.
 
@@ -43,7 +48,7 @@ class AppendOnlyTable:
         if not Files(self._spark).exists(self.path):
             return _no_rows(self._spark, self._schema)
         rows = self._spark.read.schema(self._schema).parquet(self.path).select(self._schema.names)
-        return rows if days is None else rows.where(F.col("log_date").cast("string").isin([*map(str, days)]))
+        return rows if days is None else rows.where(on_days(days))
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows whose key is new. Rows with equal keys must be copies of each other."""

@@ -5,8 +5,9 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# How much input one micro-batch takes, so that a backlog is worked off in steps.
-BYTES_PER_BATCH = 256 * 2**30
+# A backlog is worked off in batches of 256 GB, and no file is too old: by default Spark skips those that
+# were modified a week before the newest one.
+STREAM_OPTIONS = {"maxBytesPerTrigger": 256 * 2**30, "maxFileAge": "36500d"}
 
 SCHEMAS = {
     "log_lines": "source_file string, line_no long, host string, line string",
@@ -37,7 +38,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table as a stream that picks up Parquet files as they are added to it."""
     # A stream source refuses the path of a single file, but takes a glob that matches only that path.
     literal_dir = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(data_dir))
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", BYTES_PER_BATCH)
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**STREAM_OPTIONS)
     return reader.parquet(f"{literal_dir}/{name}[.]parquet")
 
 

@@ -38,7 +38,11 @@ class IntervalLevelCounts(StreamJob):
     """Per interval and level: its hits ``n`` and the ``n_matching`` of them whose payload holds the pattern."""
 
     def __init__(
-        self, spark: SparkSession, path: str, intervals: Intervals = LEVEL_INTERVALS, settings: ReportSettings = DEFAULTS
+        self,
+        spark: SparkSession,
+        path: str,
+        intervals: Intervals = LEVEL_INTERVALS,
+        settings: ReportSettings = DEFAULTS,
     ) -> None:
         super().__init__(spark, path)
         self.table = VersionedTable(spark, f"{path}/counts", "interval_id long, level string, n long, n_matching long")
@@ -61,7 +65,11 @@ class ErrorIntervalRanking(StreamJob):
     """The intervals ranked by their error hits ``n``. Each batch replaces the ranking as a whole."""
 
     def __init__(
-        self, spark: SparkSession, path: str, intervals: Intervals = ERROR_INTERVALS, settings: ReportSettings = DEFAULTS
+        self,
+        spark: SparkSession,
+        path: str,
+        intervals: Intervals = ERROR_INTERVALS,
+        settings: ReportSettings = DEFAULTS,
     ) -> None:
         super().__init__(spark, path)
         schema = "position long, n long, interval_id long, interval_label string"

@@ -131,12 +131,12 @@ def _log_records(draw):
     for record_id in range(700):
         ts = _moment(draw)
         first = draw.choice([0, 1, 2, 3, 4, 5, 6, 9, 10, 13])
-        message = draw.choice([*MESSAGES, None, "two 2\nlines", "\nlate", *[" to ".join(INSTANCES[first : first + 2])] * 5])
+        hand_over = " to ".join(INSTANCES[first : first + 2])
+        message = draw.choice([*MESSAGES, None, "two 2\nlines", "\nlate", *[hand_over] * 5])
         origin = draw.choice(["h1", "h1", "h1", "h2", "", None]), draw.choice(["main", "main", "other", None])
         received = ts + timedelta(seconds=draw.choice([-5, 1, 600, 600.000001, 90_000]))
-        rows.append(
-            (record_id, ts if record_id % 40 else None, *origin, draw.choice(levels), draw.choice(loggers), message, received)
-        )
+        content = draw.choice(levels), draw.choice(loggers), message
+        rows.append((record_id, ts if record_id % 40 else None, *origin, *content, received))
     return rows
 
 
@@ -175,7 +175,7 @@ def _time_intervals(draw):
         "shifts": [("06:00", "11:44:29.5"), ("00:00", "10:01"), ("11:45", "23:59:59.9995"), ("22:00", "02:00")],
         "hours": [(f"{hour:02d}:00", f"{hour:02d}:59:59.999") for hour in range(24)],
         "minutes": [("10:00", "10:01"), ("10:01", "10:02"), ("11:44", "11:45"), ("11:45", "11:46"), (None, "11:47")],
-        "watch": [("11:44:27.039999", "11:44:27.040001")] + [(draw.choice(bounds), draw.choice(bounds)) for _ in range(60)],
+        "watch": [("11:44:27.039999", "11:44:27.040001"), *(draw.choices(bounds, k=2) for _ in range(60))],
     }
     rows = [(name, start, end) for name, pairs in lists.items() for start, end in pairs]
     return [(interval_id, *row) for interval_id, row in enumerate(rows)]

@@ -9,7 +9,8 @@ from tests.helpers import data_files, file_lines, report_lines, tuples
 @pytest.fixture(scope="module")
 def logs(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("cli") / "logs"
-    assert run("generate", folder, "--minutes", 1, "--step-ms", 100, "--start", "2025-03-03T11:44:00", "--max-bytes", 9000) == 0
+    one_minute = ["--start", "2025-03-03T11:44:00", "--minutes", 1, "--step-ms", 100]
+    assert run("generate", folder, *one_minute, "--max-bytes", 9000) == 0
     return folder
 
 
@@ -23,14 +24,15 @@ def test_the_generator_fills_the_given_minutes(logs):
 
 
 def test_settings_can_come_from_a_file(logs, tmp_path):
-    (tmp_path / "settings").write_text("--interval 11:44 11:44:10  # one interval\n--closed both\n--level-pattern main\n")
-    assert run("interval-levels", logs, tmp_path / "out", f"@{tmp_path}/settings", "--no-lists", "--separator", ";") == 0
+    (tmp_path / "args").write_text("--interval 11:44 11:44:10  # one interval\n--closed both\n--level-pattern main\n")
+    assert run("interval-levels", logs, tmp_path / "out", f"@{tmp_path}/args", "--no-lists", "--separator", ";") == 0
     assert report_lines(tmp_path / "out") == ["11:44 - 11:44:10;main;101"]
 
 
 def test_intervals_can_come_from_a_table(logs, small_tables, tmp_path):
     table = ["--interval-table", f"{small_tables}/time_intervals.parquet", "minutes"]
-    assert run("error-ranking", logs, tmp_path / "counts", tmp_path / "out", *table, "--error-pattern", "main", "--no-lists") == 0
+    options = ["--error-pattern", "main", "--no-lists"]
+    assert run("error-ranking", logs, tmp_path / "counts", tmp_path / "out", *table, *options) == 0
     assert report_lines(tmp_path / "out") == ["599,11:44 - 11:45"]
 
 

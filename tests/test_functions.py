@@ -12,7 +12,7 @@ from loglens.functions import clock, layout, shard_names, tokens
 from loglens.settings import LEVEL_PATTERN
 from tests.helpers import frame, lines_of, tuples
 
-PIECES = [" ", " ", "  ", "\t", "INFO", "WARN", "ERROR", "DEBUG", "IN", "E", "D", "W", "x", "7", "🚀", "|", " "]
+PIECES = [" ", " ", "  ", "\t", "INFO", "WARN", "ERROR", "DEBUG", "IN", "E", "D", "W", "x", "7", "🚀", "|", "\u2028"]
 random_lines = st.lists(st.lists(st.sampled_from(PIECES), max_size=10).map("".join), min_size=30, max_size=60)
 
 
@@ -47,8 +47,9 @@ def test_tokens_payload_and_hits_agree_with_splitting(spark, delimiter, pattern,
 
 def test_times_of_day_in_spark_and_in_settings(spark):
     valid = {"00:00": 0, "11:44:27": 42_267_000_000, "00:00:01.5": 1_500_000, "23:59:59.999999999": 86_399_999_999}
-    invalid = ["", "24:00", "1:00", "10:60", "10:00:60", "10:00.5", "10:00:00.", "10:00:00.0123456789", "10:00\n", "١٠:٠٠"]
-    assert evaluate(spark, clock.time_of_day, [*valid, *invalid, None]) == [*valid.values(), *[None] * 11]
+    invalid = ["", "24:00", "1:00", "10:60", "10:00:60", "10:00.5", "10:00:00.", "10:00:00.0123456789", "10:00\n"]
+    invalid += ["١٠:٠٠", "10:00Z", " 10:00"]
+    assert evaluate(spark, clock.time_of_day, [*valid, *invalid]) == [*valid.values(), *[None] * len(invalid)]
     assert {text: clock.parse_time_setting(text) for text in valid} == valid
     for text in invalid:
         with pytest.raises(ValueError):
@@ -105,7 +106,8 @@ def test_only_names_with_a_real_date_are_dated(spark):
     def parts(name):
         return F.struct(shard_names.shard_series(name), shard_names.shard_date(name), shard_names.shard_number(name))
 
-    undated = ["a.2025-02-29.0.log", "a.2025-03-01.0.log.bak", "2025-03-01.0.log", "a.2025-03-01..log", "a.2025-3-1.0.log"]
+    undated = ["a.2025-02-29.0.log", "a.2025-3-1.0.log", "2025-03-01.0.log"]
+    undated += ["a.2025-03-01.0.log.bak", "a.2025-03-01..log"]
     assert evaluate(spark, parts, ["h/a.b.2024-02-29.012.log", *undated]) == [
         ("h/a.b", date(2024, 2, 29), 12),
         *[(None, None, None)] * len(undated),

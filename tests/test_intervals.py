@@ -17,7 +17,11 @@ BOUNDS += ["10:00:00.000002", "10:00:03", "11:44:27.999", "18:30", "23:59:59.999
 PLANS = {
     "inline": [(intervals, "MAX_INLINE_INTERVALS", 100)],
     "cut in memory": [],
-    "cut on Spark and salted": [(segments, "MAX_IN_MEMORY_RANGES", 0), (skew, "MAX_BROADCAST_ROWS", 0), (skew, "LOOKUP_SALTS", 3)],
+    "cut on Spark and salted": [
+        (segments, "MAX_IN_MEMORY_RANGES", 0),
+        (skew, "MAX_BROADCAST_BYTES", 0),
+        (skew, "HOT_KEY_ROWS", 3),
+    ],
 }
 
 

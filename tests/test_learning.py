@@ -27,7 +27,8 @@ FROM (SELECT host, time_bucket(INTERVAL 10 MINUTE, ts) AS window_start, count(*)
 """
 
 ASKED_INCIDENTS_SQL = f"""
-SELECT incident_id, n_records, cause AS actual_cause FROM ({INCIDENT_LOG_SUMMARY_SQL}) JOIN incidents USING (incident_id)
+SELECT incident_id, n_records, cause AS actual_cause
+FROM ({INCIDENT_LOG_SUMMARY_SQL}) JOIN incidents USING (incident_id)
 WHERE n_records > 0 AND (cause IS NULL OR opened_at >= '2025-03-13')
 """
 
@@ -66,7 +67,8 @@ def test_incident_windows_score_higher_than_others(spark, medium_tables):
 def test_later_tickets_do_not_change_any_score(spark, odd_tables):
     records, tickets = read_table(spark, odd_tables, "log_records"), read_table(spark, odd_tables, "incidents")
     ended_early = tickets.withColumn("closed_at", F.expr("if(closed_at > '2025-03-12', DATE '2025-03-12', closed_at)"))
-    first, second = (incidents.score_incident_windows(records, t, models.INCIDENT_CUTOFF) for t in (tickets, ended_early))
+    first = incidents.score_incident_windows(records, tickets, models.INCIDENT_CUTOFF)
+    second = incidents.score_incident_windows(records, ended_early, models.INCIDENT_CUTOFF)
     assert_matches_sql(first.drop("score"), odd_tables, WINDOWS_SQL)
     assert second.where("is_incident").isEmpty()
     assert bag(first.drop("is_incident").collect()) == bag(second.drop("is_incident").collect())
@@ -74,7 +76,8 @@ def test_later_tickets_do_not_change_any_score(spark, odd_tables):
 
 def test_causes_are_predicted_better_than_by_the_commonest(spark, medium_tables):
     known = models.classify_incident_causes(spark, medium_tables).toPandas().dropna()
-    assert (known.predicted_cause == known.actual_cause).mean() > known.actual_cause.value_counts(normalize=True).max() + 0.3
+    commonest_share = known.actual_cause.value_counts(normalize=True).max()
+    assert (known.predicted_cause == known.actual_cause).mean() > commonest_share + 0.3
 
 
 def test_later_causes_do_not_change_any_prediction(spark, odd_tables):
@@ -93,7 +96,8 @@ def test_clusters_are_tight_and_distances_exact(spark, request, tables):
     hosts = models.cluster_host_profiles(spark, data_dir).toPandas().set_index("host").sort_index()
     assert hosts.n_records.to_dict() == records.host.value_counts().to_dict()
     assert hosts.cluster.between(0, 3).all()
-    assert np.allclose(hosts.distance, np.linalg.norm(profiles - profiles.groupby(hosts.cluster).transform("mean"), axis=1))
+    centres = profiles.groupby(hosts.cluster).transform("mean")
+    assert np.allclose(hosts.distance, np.linalg.norm(profiles - centres, axis=1))
     assert (hosts.distance**2).sum() < 0.6 * ((profiles - profiles.mean()) ** 2).sum().sum()
 
 
@@ -123,7 +127,8 @@ def test_statements_are_recovered_even_where_values_are_plain_words(spark):
     }
     truth = [statement for statement, n in statements.items() for _ in range(n)]
     texts = [re.sub(r"<\*>", lambda _: draw.choice(names), statement) for statement in truth]
-    lines = frame(spark, [("f", no, None, f"10:00:00.000 [t] INFO  a - {text}") for no, text in enumerate(texts)], "log_lines")
+    rows = [("f", no, None, f"10:00:00.000 [t] INFO  a - {text}") for no, text in enumerate(texts)]
+    lines = frame(spark, rows, "log_lines")
     assert [row.template for row in sorted(templates.learn_templates(lines).collect())] == truth
 
 
@@ -147,7 +152,11 @@ def test_an_odd_mix_and_an_odd_order_both_stand_out(spark):
     windows[7] = ["open", "close", "read"] * 10
     windows[23] = ["open", "read", "close"] * 7 + ["disk failed"] * 9
     start = datetime(2025, 3, 9)
-    events = [(start + timedelta(minutes=10 * no, seconds=at), text) for no in range(40) for at, text in enumerate(windows[no])]
+    events = [
+        (start + timedelta(minutes=10 * no, seconds=at), text)
+        for no in range(40)
+        for at, text in enumerate(windows[no])
+    ]
     rows = [(i, ts, "h", None, "INFO", None, text, ts) for i, (ts, text) in enumerate(events)]
     records = frame(spark, [*rows, *rows[:50], (-1, None, "h", None, None, None, None, start)], "log_records")
 

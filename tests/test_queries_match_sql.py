@@ -1,18 +1,10 @@
 """Every query that SQL can state gives what DuckDB gives, without a nested-loop join or a Python UDF."""
 
-import inspect
-
 import pytest
 
-from loglens.queries.catalog import QUERIES
+from loglens.queries.catalog import QUERIES, STATEMENTS
 from tests.helpers import assert_matches_sql, plan_of
 
-STATEMENTS = {
-    name: statement
-    for name, query in QUERIES.items()
-    if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
-}
-
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_sample_tables(spark, small_tables, name):

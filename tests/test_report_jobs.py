@@ -39,7 +39,8 @@ def test_interval_levels_are_one_ordered_csv_file(spark, logs, output):
 
 def test_the_plain_dialect_joins_everything_with_the_separator(spark, logs, output):
     report = jobs.run_interval_levels(spark, logs, output, INTERVALS, ReportSettings(dialect="plain", separator="|"))
-    assert report_lines(output)[::5] == ["10:00 - 10:00:00.999 - INFO|1|inside", "10:00:02 - 10:00:04 - INFO|2|padded|xERRORx"]
+    assert report_lines(output)[0] == "10:00 - 10:00:00.999 - INFO|1|inside"
+    assert report_lines(output)[5] == "10:00:02 - 10:00:04 - INFO|2|padded|xERRORx"
     assert tuples(report)[5] == ("10:00:02 - 10:00:04", "INFO", 2, "padded|xERRORx")
 
 
@@ -114,7 +115,7 @@ def test_a_plain_line_that_does_not_fit_is_an_error(spark, tmp_path):
 
 @pytest.mark.parametrize("separator", [",", ";", "\t", " ", ":", "||", "\\"])
 def test_csv_reads_back_exactly(spark, output, separator):
-    payloads = [" ", '"', '""', "\\", '\\"', ",;\t||", "null", "", "#", "\x00", "🚀 ", "x" * 100_000]
+    payloads = [" ", '"', '""', "\\", '\\"', ",;\t||", "null", "", "#", "\x00", "🚀\u2028", "x" * 100_000]
     rows = [(7, "10:00 - 10:01", len(payloads), payloads)]
     settings = ReportSettings(separator=separator)
     schema = "interval_id long, interval_label string, n long, payloads array<string>"

@@ -14,7 +14,9 @@ def test_one_line_under_the_default_intervals(spark):
     assert tuples(reports.interval_level_distribution(lines, LEVEL_INTERVALS)) == [
         (0, "11:44:27 - 11:44:27.999", "ERROR", 1, ["some!token"])
     ]
-    assert tuples(reports.interval_error_counts(lines, ERROR_INTERVALS)) == [(0, "11:44:25 - 11:44:45.999", 1, ["some!token"])]
+    assert tuples(reports.interval_error_counts(lines, ERROR_INTERVALS)) == [
+        (0, "11:44:25 - 11:44:45.999", 1, ["some!token"])
+    ]
     assert tuples(reports.level_summary(lines)) == [("ERROR", 1, 10)]
 
 

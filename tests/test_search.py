@@ -65,7 +65,7 @@ def test_required_text(regex, text):
 
 @settings(max_examples=500, deadline=None, database=None)
 @given(
-    st.lists(st.sampled_from(["a", "b", "a", "b", ".", r"\.", "[ab]", "[^a]", "?", "*", "+", "{0,2}", "|", "^"]), max_size=6),
+    st.lists(st.sampled_from([*"aabb.?*+|^", r"\.", "[ab]", "[^a]", "{0,2}"]), max_size=6),
     st.text("ab.", max_size=6),
 )
 def test_required_text_never_hides_a_match(pieces, line):

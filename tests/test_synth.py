@@ -75,7 +75,8 @@ def test_taking_a_planted_instance_out_restores_the_message(spark, small_tables)
         else:
             assert re.fullmatch(DESIGNATED_PATTERN, instance)
             assert message == original[: len(original) // 2] + instance + original[len(original) // 2 :]
-    assert_shares((bool(instance) for _, instance, message in set(rows) if message is not None), {True: 0.07, False: 0.93})
+    planted = [bool(instance) for _, instance, message in set(rows) if message is not None]
+    assert_shares(planted, {True: 0.07, False: 0.93})
     assert_shares((len(instance) // 3 for _, instance, _ in set(rows) if instance), evenly(range(5, 16)))
 
 
