@@ -16,6 +16,8 @@ _FIELDS = ("level", "logger", "message")
 _LEAST_SHARE = 1e-5
 # A host's own habits outweigh the fleet's once it has more records than this.
 _FLEET_WEIGHT = 200
+# Chance alone often yields a few nats, so a finding is named only at odds of about 150 to 1.
+_LEAST_EVIDENCE = 5.0
 
 
 def score_windows(records: DataFrame, width_us: int = 10 * MINUTE) -> DataFrame:
@@ -24,8 +26,8 @@ def score_windows(records: DataFrame, width_us: int = 10 * MINUTE) -> DataFrame:
     A record is seen under six aspects: its level, logger and message template, and each of these
     together with that of the record before. Whatever a window holds more often than expected adds its
     log-likelihood ratio to the ``score``, less the surprise of seeing it once. A rare message therefore
-    counts when it repeats, an ordinary window scores about 0 at any size, and scores add up as nats.
-    ``aspect`` and ``finding`` name what added the most, and are null if nothing did.
+    counts when it repeats, and an ordinary window scores a few nats at most, whatever its size.
+    ``aspect`` and ``finding`` name what added the most, and are null if nothing stands out.
     """
     counts = scratch_table(_symbol_counts(records, width_us), "window-symbols")
     window = ["host", "slot"]
@@ -46,13 +48,13 @@ def score_windows(records: DataFrame, width_us: int = 10 * MINUTE) -> DataFrame:
     share = (F.col("host_n") - n + prior) / (F.col("host_records") - F.col("n_records") + _FLEET_WEIGHT)
     expected = F.col("n_records") * share
     evidence = F.when(n > expected, n * F.log(n / expected) - (n - expected) + F.log(share))
-    is_finding = F.col("evidence") > 0
+    is_finding = F.col("evidence") > _LEAST_EVIDENCE
     return (
         sizes.join(repeated, window, "left")
         .withColumn("evidence", evidence)
         .groupBy(*window, "n_records")
         .agg(
-            F.sum(F.when(is_finding, F.col("evidence")).otherwise(0.0)).alias("score"),
+            F.sum(F.greatest("evidence", F.lit(0.0))).alias("score"),
             F.max(F.when(is_finding, F.struct("evidence", "aspect", "symbol"))).alias("top"),
         )
         .select(

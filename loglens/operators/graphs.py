@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -91,15 +92,14 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
 
 def _page_rank_in_memory(nodes: DataFrame, edges: DataFrame, damping: float, steps: int) -> DataFrame:
     """The same iteration for a graph that has been counted and found small, without a job per step."""
-    scores = nodes.select("node").orderBy("node").toPandas().set_index("node")
-    links = edges.toPandas()
-    size = len(scores)
-    source, target = scores.index.get_indexer(links["source"]), scores.index.get_indexer(links["target"])
-    weight = links["weight"].to_numpy(float)
+    names = nodes.select("node").toArrow().sort_by("node")
+    links = edges.toArrow()
+    size = len(names)
+    source, target = (pc.index_in(links[end], names["node"]).to_numpy() for end in ("source", "target"))
+    weight = links["weight"].to_numpy()
     share = weight / np.bincount(source, weight, size)[source]
     score = np.full(size, 1 / size)
     for _ in range(steps):
         inflow = damping * np.bincount(target, score[source] * share, size)
         score = inflow + (1 - inflow.sum()) / size
-    schema = nodes.select("node", F.lit(0.0).alias("score")).schema
-    return nodes.sparkSession.createDataFrame(scores.assign(score=score).reset_index(), schema)
+    return nodes.sparkSession.createDataFrame(names.append_column("score", [score]))

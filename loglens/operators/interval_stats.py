@@ -83,7 +83,7 @@ def overlap_audit(lines: DataFrame, interval_lists: DataFrame) -> DataFrame:
 
 def equal_load_intervals(lines: DataFrame, buckets: int = 96) -> DataFrame:
     """Cut the day into at most ``buckets`` stretches with about equally many lines. Equal times stay together."""
-    loads = parse_logs(lines).groupBy("time_us").agg(F.count("time_us").alias("n")).where(F.col("n") > 0)
+    loads = checkpoint(parse_logs(lines).groupBy("time_us").agg(F.count("time_us").alias("n"))).dropna()
     total = loads.agg(F.sum("n")).scalar()
     ranked = OrderedGroups.by_number(loads, [], "time_us", _SECOND_BITS).with_total_before("before", F.col("n"))
     return (

@@ -136,11 +136,13 @@ def order_report(report: DataFrame, keys: Sequence[str]) -> DataFrame:
     return with_position(report, keys).select("position", *report.columns)
 
 
-def report_summary(lines: DataFrame, intervals: Intervals, settings: ReportSettings = DEFAULTS) -> DataFrame:
+def report_summary(
+    lines: DataFrame, intervals: Intervals, error_intervals: Intervals, settings: ReportSettings = DEFAULTS
+) -> DataFrame:
     """Everything that the four reports count, from one scan.
 
     One row per interval and level, with ``n`` and ``max_len``. A null interval stands for the lines
-    outside all intervals, and a null level for the hits of the error pattern.
+    outside all intervals, and a null level for the hits of the error pattern in ``error_intervals``.
     """
     line = F.col("line")
     error_hits = F.size(hit_levels(line, settings.error_pattern, settings.delimiter))
@@ -150,8 +152,13 @@ def report_summary(lines: DataFrame, intervals: Intervals, settings: ReportSetti
         F.array_repeat(F.lit(None).cast("string"), n_errors),
     )
     assigned = assign_interval(_timed_lines(lines, settings), intervals, settings.closed, keep_unmatched=True)
-    groups = assigned.withColumn("level", F.explode(hits)).groupBy(*INTERVAL, "level")
-    return groups.agg(F.count("*").alias("n"), longest_payload())
+    levelled = assigned.withColumn("level", F.explode(hits))
+    if error_intervals is not intervals:
+        kept = levelled.withColumn("of_level", F.struct(*INTERVAL)).drop(*INTERVAL)
+        levelled = assign_interval(kept, error_intervals, settings.closed, keep_unmatched=True).withColumns(
+            {name: F.nvl2("level", f"of_level.{name}", name) for name in INTERVAL}
+        )
+    return levelled.groupBy(*INTERVAL, "level").agg(F.count("*").alias("n"), longest_payload())
 
 
 def _timed_lines(lines: DataFrame, settings: ReportSettings) -> DataFrame:

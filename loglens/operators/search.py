@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from loglens.functions.tokens import pattern_instances
 from loglens.operators.skew import on_all_cores
+from loglens.sources.scratch import checkpoint
+from loglens.sources.tables import no_rows
 
 PATTERNS_PER_SCAN = 64
-MAX_PATTERNS = 10_000
 
 # One step of a regex without groups or alternatives: a character or a simple set, and how often it repeats.
 _SIMPLE_STEP = re.compile(
@@ -28,18 +29,12 @@ def scan_for_patterns(lines: DataFrame, patterns: DataFrame) -> DataFrame:
     become constants of the plan, so each is compiled once per task and one scan serves many of them.
     """
     spark = lines.sparkSession
-    regexes = sorted(row.regex for row in patterns.select("regex").dropna().distinct().take(MAX_PATTERNS + 1))
-    if len(regexes) > MAX_PATTERNS:
-        raise ValueError(f"more than {MAX_PATTERNS} different expressions; search for them in several runs")
-    valid = [regex for regex in regexes if _compiles(spark, regex)]
-
-    scans = [_count_matches(lines, batch) for batch in batched(valid, PATTERNS_PER_SCAN)]
-    counts = reduce(DataFrame.union, scans or [_count_matches(lines.limit(0), ("",))])
-    is_valid = F.coalesce(F.col("regex").isin(valid), F.lit(False))
+    regexes = (row.regex for row in patterns.select("regex").dropna().distinct().toLocalIterator())
+    valid = (regex for regex in regexes if _compiles(spark, regex))
+    scans = [checkpoint(_count_matches(lines, batch)) for batch in batched(valid, PATTERNS_PER_SCAN)]
+    counts = reduce(DataFrame.union, scans, no_rows(spark, "regex string, n_matches long, n_lines long, n_files long"))
     return patterns.join(counts, "regex", "left").select(
-        "pattern_id",
-        is_valid.alias("is_valid"),
-        *(F.when(is_valid, F.coalesce(name, F.lit(0))).alias(name) for name in ("n_matches", "n_lines", "n_files")),
+        "pattern_id", F.col("n_matches").isNotNull().alias("is_valid"), "n_matches", "n_lines", "n_files"
     )
 
 
@@ -66,7 +61,8 @@ def _count_matches(lines: DataFrame, regexes: tuple[str, ...]) -> DataFrame:
     counts = found.groupBy("place").agg(
         F.sum("n").alias("n_matches"), F.count("*").alias("n_lines"), F.count_distinct("source_file").alias("n_files")
     )
-    return counts.withColumn("regex", F.get(F.lit(list(regexes)), F.col("place"))).drop("place")
+    places = lines.sparkSession.tvf.posexplode(F.lit(list(regexes))).toDF("place", "regex")
+    return places.join(counts, "place", "left").drop("place").fillna(0)
 
 
 def _compiles(spark: SparkSession, regex: str) -> bool:

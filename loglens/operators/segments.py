@@ -72,11 +72,11 @@ def _sweep(ranges: list[dict]) -> Iterator[dict]:
     for lo, hi in pairwise(sorted({row[end] for row in ranges for end in ("lo", "hi")})):
         while waiting and waiting[-1]["lo"] == lo:
             row = waiting.pop()
-            heapq.heappush(begun, (row["interval_id"], row))
-        while begun and begun[0][1]["hi"] <= lo:
+            heapq.heappush(begun, (row["interval_id"], len(waiting), row))
+        while begun and begun[0][-1]["hi"] <= lo:
             heapq.heappop(begun)
         if begun:
-            yield {**begun[0][1], "lo": lo, "hi": hi}
+            yield {**begun[0][-1], "lo": lo, "hi": hi}
 
 
 def _cut_on_spark(ranges: DataFrame, by: Sequence[str]) -> DataFrame:

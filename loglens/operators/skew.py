@@ -9,6 +9,8 @@ MAX_BROADCAST_BYTES = 128 * 2**20
 # A key with more rows than this is hot, and is split into pieces of about this size.
 HOT_KEY_ROWS = 5_000_000
 GROUP_SALTS = 1024
+# The keys of a stream cannot be counted beforehand, so all of them are split this many ways.
+STREAM_SALTS = 16
 
 _SALT = "_salt"
 
@@ -44,7 +46,7 @@ def join_lookup(
     their input partition, which spreads even identical rows. ``how`` is inner, left, semi or anti.
     """
     if lookup_bytes is None:
-        lookup_bytes = measure_bytes(lookup)
+        lookup_bytes = _measure(lookup)
     lookup = lookup.withColumnRenamed(key, "_key")
     on = F.col(key) == F.col("_key")
     if condition is not None:
@@ -52,15 +54,25 @@ def join_lookup(
     if lookup_bytes <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), on, how).drop("_key")
 
-    hot = hot_keys(rows, key)
-    pieces = F.coalesce("_pieces", F.lit(1))
-    salted = rows.join(hot, key, "left").select(*rows.columns, (F.spark_partition_id() % pieces).alias(_SALT))
-    repeated = lookup.join(hot.withColumnRenamed(key, "_key"), "_key", "left").select(
-        *lookup.columns, F.explode(F.sequence(F.lit(0), pieces - 1)).alias("_piece")
-    )
+    if rows.isStreaming:
+        pieces = F.lit(STREAM_SALTS)
+    else:
+        hot = hot_keys(rows, key)
+        pieces = F.coalesce("_pieces", F.lit(1))
+        rows = rows.join(hot, key, "left").select(*rows.columns, "_pieces")
+        lookup = lookup.join(hot.withColumnRenamed(key, "_key"), "_key", "left")
+    salted = rows.withColumn(_SALT, F.spark_partition_id() % pieces).drop("_pieces")
+    repeated = lookup.withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1))).drop("_pieces")
     return salted.join(repeated, on & (F.col(_SALT) == F.col("_piece")), how).drop("_key", _SALT, "_piece")
 
 
+def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Ahead of a join, drop the ``rows`` that match none of ``keys``, if that can be done without a shuffle."""
+    if _measure(keys) > MAX_BROADCAST_BYTES:
+        return rows
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+
+
 def hot_keys(rows: DataFrame, key: str) -> DataFrame:
     """The values of ``key`` with more than ``HOT_KEY_ROWS`` rows, and the ``_pieces`` that each needs.
 
@@ -76,7 +88,7 @@ def on_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
-def measure_bytes(table: DataFrame) -> int:
+def _measure(table: DataFrame) -> int:
     """About the bytes of a table in memory: its text, and a fixed amount for each field and each row."""
     row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * len(table.columns) + 32
     return table.agg(F.sum(row_bytes)).first()[0] or 0

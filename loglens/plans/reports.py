@@ -135,7 +135,7 @@ def run_all_reports(
     spark: SparkSession,
     source: str,
     output: str,
-    intervals: Intervals = LEVEL_INTERVALS,
+    intervals: Intervals | None = None,
     settings: ReportSettings = DEFAULTS,
     wanted: Sequence[str] = tuple(COMBINED_REPORTS),
 ) -> dict[str, DataFrame]:
@@ -143,15 +143,17 @@ def run_all_reports(
 
     Unlike the other jobs, this one resumes in an existing ``output``: the summary of the scan and all
     finished reports are kept, and the rest is redone. If a report fails, the others are still
-    written and ``ReportsFailed`` is raised at the end. Returns the rows of each wanted report.
+    written and ``ReportsFailed`` is raised at the end. Without ``intervals``, each report has its own
+    default list. Returns the rows of each wanted report.
     """
     for name in wanted:
         require_one_of("report", name, COMBINED_REPORTS)
     files = Files(spark)
+    lists = (LEVEL_INTERVALS, ERROR_INTERVALS) if intervals is None else (intervals, intervals)
 
     def write_summary(path: str) -> None:
         with files.publishing(path) as draft:
-            reports.report_summary(read_logs(spark, source), intervals, settings).write.parquet(draft)
+            reports.report_summary(read_logs(spark, source), *lists, settings).write.parquet(draft)
 
     _ensure_finished(files, f"{output}/summary", write_summary)
     rows = _reports_from_summary(spark.read.parquet(f"{output}/summary"))

@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loglens.operators.skew import prefilter
 from loglens.sources.files import Files
+from loglens.sources.tables import no_rows
 
 Day = date | str
 
@@ -46,7 +48,7 @@ class AppendOnlyTable:
     def read(self, days: Iterable[Day] | None = None) -> DataFrame:
         """The whole table, or only some days of it."""
         if not Files(self._spark).exists(self.path):
-            return _no_rows(self._spark, self._schema)
+            return no_rows(self._spark, self._schema)
         rows = self._spark.read.schema(self._schema).parquet(self.path).select(self._schema.names)
         return rows if days is None else rows.where(on_days(days))
 
@@ -54,10 +56,16 @@ class AppendOnlyTable:
         """Add the rows whose key is new. Rows with equal keys must be copies of each other."""
         new = rows.select(self._schema.names).dropDuplicates(self._key)
         if Files(self._spark).exists(self.path):
-            stored = self.read(days_of(rows) if self._partition_by else None)
-            new = new.join(stored, self._key, "left_anti")
+            new = new.join(self._stored_near(rows), self._key, "left_anti")
         new.write.partitionBy(self._partition_by).parquet(f"{self.path}/load={uuid.uuid4()}")
 
+    def _stored_near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that may share a key with ``rows``. Other days and key ranges are not even read."""
+        leading = F.col(self._key[0])
+        days = F.collect_set(F.col("log_date").cast("string")) if self._partition_by else F.lit(None)
+        touched_days, least, greatest = rows.agg(days, F.min(leading), F.max(leading)).first()
+        return prefilter(self.read(touched_days).where(leading.between(least, greatest)), rows.select(self._key))
+
 
 class VersionedTable:
     """A table whose partitions are replaced together, or not at all.
@@ -101,7 +109,7 @@ class VersionedTable:
         folders = self.folders()
         wanted = folders.keys() if partitions is None else folders.keys() & set(map(str, partitions))
         if not wanted:
-            return _no_rows(self._spark, self._schema)
+            return no_rows(self._spark, self._schema)
         return self._spark.read.schema(self._schema).load([folders[value] for value in sorted(wanted)], self._format)
 
     def commit(self, rows: DataFrame, version: int | None = None, order: Sequence[str] = ()) -> None:
@@ -133,7 +141,3 @@ class VersionedTable:
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.path}/versions/{version:012d}.json"
-
-
-def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)

@@ -4,6 +4,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # A backlog is worked off in batches of 256 GB, and no file is too old: by default Spark skips those that
 # were modified a week before the newest one.
@@ -45,3 +46,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_interval_list(spark: SparkSession, data_dir: str, list_name: str) -> DataFrame:
     """One named list of ``time_intervals``."""
     return read_table(spark, data_dir, "time_intervals").where(F.col("list_name") == list_name)
+
+
+def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0).select(F.lit(None).cast(fields).alias("row")).select("row.*").limit(0)

@@ -14,6 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loglens.sources.stored import VersionedTable, days_of
 
+MAX_STATE_PARTITIONS = 8
+
 
 class StreamJob(ABC):
     """Keeps a result under ``path`` current. Started again on the same path, it resumes where it stopped."""
@@ -59,10 +61,35 @@ class StreamJob(ABC):
             batch.unpersist()
 
 
-def upsert(table: VersionedTable, changed: DataFrame, key: Sequence[str], batch_id: int) -> None:
-    """Replace or add the ``changed`` rows in a table without partitions, once per batch."""
-    if table.version() < batch_id:
-        table.commit(table.read().join(changed, list(key), "left_anti").unionByName(changed), batch_id)
+class StatefulReport(StreamJob):
+    """A streaming aggregation with few keys, whose changed rows are upserted into ``table`` after each batch."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> None:
+        super().__init__(spark, path)
+        self.table = VersionedTable(spark, f"{path}/report", schema)
+        self._key = list(key)
+
+    def finish(self, groups: DataFrame) -> DataFrame:
+        """Turn all groups so far into the rows to publish."""
+        return groups
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        if self.table.version() < batch_id:
+            unchanged = self.table.read().select(batch.columns).join(batch, self._key, "left_anti")
+            self.table.commit(self.finish(unchanged.unionByName(batch)), batch_id)
+
+    def result(self) -> DataFrame:
+        return self.table.read()
+
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        # A query copies the session's settings as it starts, and opens one state store per shuffle partition.
+        setting = "spark.sql.shuffle.partitions"
+        usual = self.spark.conf.get(setting)
+        self.spark.conf.set(setting, min(int(usual), MAX_STATE_PARTITIONS))
+        try:
+            return super().start(stream, every)
+        finally:
+            self.spark.conf.set(setting, usual)
 
 
 def add_counts(table: VersionedTable, counts: DataFrame, key: Sequence[str], batch_id: int) -> None:

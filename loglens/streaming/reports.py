@@ -12,29 +12,21 @@ from loglens.operators import reports
 from loglens.operators.intervals import Intervals
 from loglens.settings import DEFAULT_REPORT_SETTINGS as DEFAULTS
 from loglens.settings import ERROR_INTERVALS, LEVEL_INTERVALS, ReportSettings
-from loglens.sources.stored import VersionedTable
-from loglens.streaming.job import StreamJob, upsert
+from loglens.streaming.job import StatefulReport
 
 
-class LevelReport(StreamJob):
+class LevelReport(StatefulReport):
     """Per level: its hits ``n`` and the length ``max_len`` of its longest payload."""
 
     def __init__(self, spark: SparkSession, path: str, settings: ReportSettings = DEFAULTS) -> None:
-        super().__init__(spark, path)
-        self.table = VersionedTable(spark, f"{path}/report", "level string, n long, max_len long")
+        super().__init__(spark, path, "level string, n long, max_len long", ["level"])
         self._settings = settings
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return reports.level_summary(stream, self._settings)
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        upsert(self.table, batch, ["level"], batch_id)
 
-    def result(self) -> DataFrame:
-        return self.table.read()
-
-
-class IntervalLevelCounts(StreamJob):
+class IntervalLevelCounts(StatefulReport):
     """Per interval and level: its hits ``n`` and the ``n_matching`` of them whose payload holds the pattern."""
 
     def __init__(
@@ -44,8 +36,8 @@ class IntervalLevelCounts(StreamJob):
         intervals: Intervals = LEVEL_INTERVALS,
         settings: ReportSettings = DEFAULTS,
     ) -> None:
-        super().__init__(spark, path)
-        self.table = VersionedTable(spark, f"{path}/counts", "interval_id long, level string, n long, n_matching long")
+        schema = "interval_id long, level string, n long, n_matching long"
+        super().__init__(spark, path, schema, ["interval_id", "level"])
         self._intervals = intervals
         self._settings = settings
 
@@ -54,14 +46,8 @@ class IntervalLevelCounts(StreamJob):
         is_matching = F.col("payload").rlike(self._settings.pattern)
         return groups.agg(F.count("*").alias("n"), F.count_if(is_matching).alias("n_matching"))
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        upsert(self.table, batch, ["interval_id", "level"], batch_id)
-
-    def result(self) -> DataFrame:
-        return self.table.read()
 
-
-class ErrorIntervalRanking(StreamJob):
+class ErrorIntervalRanking(StatefulReport):
     """The intervals ranked by their error hits ``n``. Each batch replaces the ranking as a whole."""
 
     def __init__(
@@ -71,19 +57,13 @@ class ErrorIntervalRanking(StreamJob):
         intervals: Intervals = ERROR_INTERVALS,
         settings: ReportSettings = DEFAULTS,
     ) -> None:
-        super().__init__(spark, path)
         schema = "position long, n long, interval_id long, interval_label string"
-        self.table = VersionedTable(spark, f"{path}/ranking", schema)
+        super().__init__(spark, path, schema, ["interval_id"])
         self._intervals = intervals
         self._settings = replace(settings, lists=False)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return reports.interval_error_counts(stream, self._intervals, self._settings)
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        if self.table.version() < batch_id:
-            unchanged = self.table.read().drop("position").join(batch, "interval_id", "left_anti")
-            self.table.commit(reports.rank_error_intervals(unchanged.unionByName(batch)), batch_id)
-
-    def result(self) -> DataFrame:
-        return self.table.read()
+    def finish(self, groups: DataFrame) -> DataFrame:
+        return reports.rank_error_intervals(groups)

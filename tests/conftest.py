@@ -13,8 +13,9 @@ from tests.odd_tables import write_odd_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     # The clocks of this zone skip an hour on 2025-03-09, which must not change any result.
+    # A task may fail once, so that tests can see what a retry does.
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))

@@ -7,7 +7,6 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from loglens.operators.ordering import BLOCK, OrderedGroups, top_per_group
-from loglens.operators.skew import with_group_totals
 from tests.helpers import bag, frame, plan_of, tuples
 
 pytestmark = pytest.mark.usefixtures("large_data_plans")
@@ -55,14 +54,5 @@ def test_sorting_cuts_a_hot_group_into_even_blocks(rows):
     assert sizes.agg(F.max("count")).first()[0] < rows.count() / 4
 
 
-def test_group_totals_do_not_gather_a_hot_group(rows):
-    totals = with_group_totals(rows, ["key"], "number", least=(F.min, "number"), size=(F.sum, F.lit(1)))
-    placed = totals.withColumn("task", F.spark_partition_id()).collect()
-    group = Window.partitionBy("key")
-    expected = rows.select("*", F.min("number").over(group), F.count("*").over(group))
-    assert bag(row[:-1] for row in placed) == bag(expected.collect())
-    assert max(bag(row.task for row in placed).values()) < len(placed) / 4
-
-
 def test_a_top_list_is_cut_before_the_shuffle(rows):
     assert "3, Partial" in plan_of(top_per_group(rows, ["key"], ["number"], 3))

@@ -142,6 +142,9 @@ def test_a_combined_run_keeps_finished_reports_and_redoes_the_rest(spark, logs,
     assert report_lines(f"{output}/interval_levels")[0] == "10:00 - 10:00:00.999,INFO,1"
 
 
-def test_a_combined_run_writes_only_the_wanted_reports(spark, logs, tmp_path, output):
-    assert list(jobs.run_all_reports(spark, logs, output, wanted=["max_lengths"])) == ["max_lengths"]
+def test_a_combined_run_writes_the_wanted_reports_with_their_own_default_intervals(spark, tmp_path, output):
+    write_shard(tmp_path / "a.log", ["11:44:27.5 ERROR a", "11:44:40 ERROR b"])
+    jobs.run_all_reports(spark, str(tmp_path / "a.log"), output, wanted=["interval_levels", "interval_errors"])
+    assert report_lines(f"{output}/interval_levels") == ["11:44:27 - 11:44:27.999,ERROR,1"]
+    assert report_lines(f"{output}/interval_errors") == ["2,11:44:25 - 11:44:45.999"]
     assert not (tmp_path / "out/level_counts").exists()

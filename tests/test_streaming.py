@@ -1,5 +1,6 @@
 """Each stream ends at the batch answer, although rows come out of order and a batch is repeated after a stop."""
 
+import os
 from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
@@ -11,10 +12,11 @@ from loglens.sources.shards import stream_logs
 from loglens.sources.stored import VersionedTable
 from loglens.sources.tables import read_interval_list, stream_table
 from loglens.streaming.errors import ErrorBursts, WarningErrorPairs
+from loglens.streaming.job import MAX_STATE_PARTITIONS
 from loglens.streaming.landing import PatternAlerts, RecordIngest
 from loglens.streaming.reports import ErrorIntervalRanking, IntervalLevelCounts, LevelReport
 from loglens.streaming.windows import ErrorRateAlerts, MinuteLevelWindows
-from tests.helpers import assert_matches_sql, frame, stopping_at, tuples, unique_records, write_shard
+from tests.helpers import assert_matches_sql, frame, spark_settings, stopping_at, tuples, unique_records, write_shard
 
 MIDNIGHT = datetime(2025, 3, 4)
 
@@ -124,3 +126,22 @@ def test_a_late_warning_finds_its_error_across_midnight(spark, tmp_path):
     job = WarningErrorPairs(spark, str(tmp_path / "job"))
     assert job.catch_up(arrive(spark, tmp_path, (1, "ERROR", 4))).isEmpty()
     assert tuples(job.catch_up(arrive(spark, tmp_path, (2, "WARN", -6), (3, "WARN", -7)))) == [(1, 2, 10_000_000)]
+
+
+def test_a_running_report_publishes_as_shards_arrive_however_old_they_are(spark, tmp_path):
+    write_shard(tmp_path / "logs/new.log", ["INFO a"])
+    write_shard(tmp_path / "old.log", ["INFO bb"])
+    os.utime(tmp_path / "old.log", (86_400, 86_400))
+    job = LevelReport(spark, str(tmp_path / "job"))
+    with spark_settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        query = job.start(stream_logs(spark, str(tmp_path / "logs")), every="100 milliseconds")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
+    try:
+        query.processAllAvailable()
+        assert tuples(job.result()) == [("INFO", 1, 1)]
+        (tmp_path / "old.log").rename(tmp_path / "logs/old.log")
+        query.processAllAvailable()
+        assert tuples(job.result()) == [("INFO", 2, 2)]
+        assert query.recentProgress[0].stateOperators[0].numShufflePartitions == MAX_STATE_PARTITIONS
+    finally:
+        query.stop()
