@@ -39,7 +39,7 @@ def merge_reports(runs: DataFrame, lines: DataFrame) -> DataFrame:
     """Fleet-wide figures per kind and key from the latest report of each slot: sums, or maxima for lengths."""
     latest = latest_runs(runs.where(F.col("finished") & F.col("kind").isin(*_KEYED_KINDS)))
     value = F.when(F.col("kind") == "max_lengths", F.max("n")).otherwise(F.sum("n"))
-    groups = _figures(lines).join(latest, "report_id").groupBy("kind", "report_key")
+    groups = join_lookup(_figures(lines), latest.select("report_id", "kind"), "report_id").groupBy("kind", "report_key")
     return groups.agg(value.alias("value"), F.count("*").alias("n_reports"))
 
 
@@ -58,8 +58,7 @@ def compare_reruns(runs: DataFrame, lines: DataFrame) -> DataFrame:
 
     difference = F.when(F.col("old_n").isNull(), "added").when(F.col("new_n").isNull(), "removed").otherwise("changed")
     return (
-        _figures(lines)
-        .join(sides, "report_id")
+        join_lookup(_figures(lines), sides, "report_id")
         .groupBy("rerun_id", "previous_id", "report_key")
         .agg(figure_of("previous_id").alias("old_n"), figure_of("rerun_id").alias("new_n"))
         .where(~F.col("old_n").eqNullSafe(F.col("new_n")))

@@ -10,8 +10,7 @@ from loglens.functions.shard_names import shard_date
 from loglens.functions.tokens import hit_levels
 from loglens.operators.lines import LINE_KEY, dated_lines, distinct_lines, parse_logs
 from loglens.operators.skew import join_lookup
-from loglens.sources.files import Files
-from loglens.sources.stored import AppendOnlyTable, VersionedTable
+from loglens.sources.stored import AppendOnlyTable, BatchTable, VersionedTable
 
 
 class LogTable:
@@ -41,43 +40,36 @@ class LogTable:
 class DailyLevelReport:
     """Hits, files and the longest payload per day and level, kept current by loading only new shards.
 
-    A load first records the figures of each new shard in a numbered folder under ``loaded``, and then
-    merges that folder into ``report`` as the version with the same number. Each step happens wholly or
-    not at all, and the next load finishes a merge that was stopped, so no shard counts twice.
+    A load first records the figures of each new shard as a batch of ``loaded_shards``, and then merges
+    that batch into ``report`` as the version with the same number. Each step happens wholly or not at
+    all, and the next load finishes a merge that was stopped, so no shard counts twice. Shards without a
+    date in their name are recorded but not reported.
     """
 
-    _SHARD_SCHEMA = "source_file string, level string, n long, max_len long, log_date date"
-    _REPORT_SCHEMA = "log_date date, level string, n long, n_files long, max_len long"
-
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.report = VersionedTable(spark, f"{path}/report", self._REPORT_SCHEMA)
-        self._spark = spark
-        self._files = Files(spark)
-        self._loaded = f"{path}/loaded"
+        per_shard = "source_file string, level string, n long, max_len long, log_date date"
+        per_day = "log_date date, level string, n long, n_files long, max_len long"
+        self.loaded_shards = BatchTable(spark, f"{path}/loaded_shards", per_shard)
+        self.report = VersionedTable(spark, f"{path}/report", per_day)
 
     def load(self, lines: DataFrame) -> None:
         """Merge in the shards of ``lines`` that were not loaded before. Shards must be whole."""
-        n_loads = sum(name.startswith("load=") for name in self._files.names_in(self._loaded))
-        if self.report.version() < n_loads - 1:
-            self._merge(n_loads - 1)
-        if n_loads:
-            lines = join_lookup(lines, self.loaded_shards().select("source_file"), "source_file", "anti")
-        with self._files.publishing(f"{self._loaded}/load={n_loads}") as draft:
-            _shard_figures(lines).write.parquet(draft)
-        self._merge(n_loads)
-
-    def loaded_shards(self) -> DataFrame:
-        """The figures of every loaded shard. Undated ones are recorded with a null date and not reported."""
-        return self._spark.read.schema(self._SHARD_SCHEMA).parquet(self._loaded)
-
-    def _merge(self, load: int) -> None:
-        shards = self.loaded_shards().where(F.col("load") == load).dropna(subset=["log_date", "level"])
+        previous = self.loaded_shards.last_batch()
+        if self.report.version() < previous:
+            self._merge(previous)
+        if previous >= 0:
+            lines = join_lookup(lines, self.loaded_shards.read().select("source_file"), "source_file", "anti")
+        self.loaded_shards.add(_shard_figures(lines), previous + 1)
+        self._merge(previous + 1)
+
+    def _merge(self, batch: int) -> None:
+        shards = self.loaded_shards.read(batch).dropna(subset=["log_date", "level"])
         stored = self.report.read()
         rows = stored.unionByName(shards.withColumn("n_files", F.lit(1)).select(stored.columns))
         merged = rows.groupBy("log_date", "level").agg(
             F.sum("n").alias("n"), F.sum("n_files").alias("n_files"), F.max("max_len").alias("max_len")
         )
-        self.report.commit(merged, load)
+        self.report.commit(merged, batch)
 
 
 def _shard_figures(lines: DataFrame) -> DataFrame:

@@ -52,12 +52,16 @@ class AppendOnlyTable:
         rows = self._spark.read.schema(self._schema).parquet(self.path).select(self._schema.names)
         return rows if days is None else rows.where(on_days(days))
 
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """One of ``rows`` for each key that the table lacks. Rows with equal keys must be copies."""
+        distinct = rows.select(self._schema.names).dropDuplicates(self._key)
+        if not Files(self._spark).exists(self.path):
+            return distinct
+        return distinct.join(self._stored_near(rows), self._key, "left_anti")
+
     def append(self, rows: DataFrame) -> None:
-        """Add the rows whose key is new. Rows with equal keys must be copies of each other."""
-        new = rows.select(self._schema.names).dropDuplicates(self._key)
-        if Files(self._spark).exists(self.path):
-            new = new.join(self._stored_near(rows), self._key, "left_anti")
-        new.write.partitionBy(self._partition_by).parquet(f"{self.path}/load={uuid.uuid4()}")
+        """Add the ``unseen`` rows."""
+        self.unseen(rows).write.partitionBy(self._partition_by).parquet(f"{self.path}/load={uuid.uuid4()}")
 
     def _stored_near(self, rows: DataFrame) -> DataFrame:
         """The stored rows that may share a key with ``rows``. Other days and key ranges are not even read."""
@@ -67,6 +71,35 @@ class AppendOnlyTable:
         return prefilter(self.read(touched_days).where(leading.between(least, greatest)), rows.select(self._key))
 
 
+class BatchTable:
+    """A Parquet table of numbered batches, each of which is there wholly or not at all."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+        self.path = path
+        self._spark = spark
+        self._files = Files(spark)
+        self._schema = schema
+
+    def last_batch(self) -> int:
+        """The highest number that was added; -1 before the first."""
+        names = self._files.names_in(self.path)
+        return max((int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")), default=-1)
+
+    def read(self, batch: int | None = None) -> DataFrame:
+        """The rows of all batches, or of one."""
+        if self.last_batch() < 0:
+            return no_rows(self._spark, self._schema)
+        folder = self.path if batch is None else f"{self.path}/batch={batch}"
+        return self._spark.read.schema(self._schema).parquet(folder).drop("batch")
+
+    def add(self, rows: DataFrame, batch: int) -> None:
+        """Store ``rows`` under a number, unless that batch is there already."""
+        folder = f"{self.path}/batch={batch}"
+        if not self._files.exists(folder):
+            with self._files.publishing(folder) as draft:
+                rows.write.parquet(draft)
+
+
 class VersionedTable:
     """A table whose partitions are replaced together, or not at all.
 

@@ -5,24 +5,25 @@ from pyspark.sql import functions as F
 
 from loglens.functions.clock import DAY, MINUTE, SECOND, epoch_us, plus_us, slot_number
 from loglens.functions.columns import is_error
+from loglens.operators.skew import prefilter
 from loglens.operators.timeline import placed_records
-from loglens.sources.stored import AppendOnlyTable, VersionedTable, days_of
+from loglens.sources.stored import AppendOnlyTable, BatchTable, days_of
 from loglens.streaming.job import StreamJob
 
 
 class ErrorBursts(StreamJob):
     """Each host's bursts: runs of errors that follow each other by less than ``gap_us``.
 
-    Errors within one slot of that length always share a burst. So the job keeps one summary per host
-    and slot, and a burst is a run of such summaries, which a late error can join together.
+    Errors within one slot of that length always share a burst. So the job sums up new errors per host
+    and slot, and a burst is a run of such slots, which a late error can join together.
     """
 
     def __init__(self, spark: SparkSession, path: str, gap_us: int = MINUTE) -> None:
         super().__init__(spark, path)
         errors = "record_id long, host string, ts timestamp_ntz, log_date date"
-        slots = "log_date date, host string, first_ts timestamp_ntz, last_ts timestamp_ntz, n long"
+        slots = "host string, slot long, first_ts timestamp_ntz, last_ts timestamp_ntz, n long"
         self.errors = AppendOnlyTable(spark, f"{path}/errors", errors, ["record_id"])
-        self.slots = VersionedTable(spark, f"{path}/slots", slots, "log_date")
+        self.slots = BatchTable(spark, f"{path}/slots", slots)
         self._gap_us = gap_us
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -30,25 +31,27 @@ class ErrorBursts(StreamJob):
         return errors.select("record_id", "host", "ts", F.col("ts").cast("date").alias("log_date"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        if self.slots.version() >= batch_id:
-            return
-        self.errors.append(batch)
         slots = (
-            self.errors.read(days_of(batch))
-            .groupBy("log_date", "host", slot_number(F.col("ts"), self._gap_us))
+            self.errors.unseen(batch)
+            .groupBy("host", slot_number(F.col("ts"), self._gap_us).alias("slot"))
             .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("n"))
         )
-        self.slots.commit(slots, batch_id)
+        # In this order, an error is never taken as seen before it has been counted.
+        self.slots.add(slots, batch_id)
+        self.errors.append(batch)
 
     def result(self) -> DataFrame:
         in_order = Window.partitionBy("host").orderBy("first_ts")
         after_gap = F.col("first_ts") >= plus_us(F.lag("last_ts").over(in_order), F.lit(self._gap_us))
+        merged = F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("n").alias("n")
         return (
             self.slots.read()
+            .groupBy("host", "slot")
+            .agg(*merged)
             .withColumn("after_gap", after_gap)
             .withColumn("burst", F.count_if("after_gap").over(in_order))
             .groupBy("host", "burst")
-            .agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("n").alias("n"))
+            .agg(*merged)
             .drop("burst")
         )
 
@@ -56,49 +59,48 @@ class ErrorBursts(StreamJob):
 class WarningErrorPairs(StreamJob):
     """Each error with the warnings that its host and thread logged up to ``max_lead_us`` before it.
 
-    Warnings and errors are stored as they come. Each batch is then joined to the stored records of its
-    own and the adjoining days, so a pair is found when its second record arrives.
+    Warnings and errors are stored as they come. The new ones of a batch are joined to each other and to
+    the stored ones near them, so a pair is found when its second record arrives.
     """
 
     def __init__(self, spark: SparkSession, path: str, max_lead_us: int = 10 * SECOND) -> None:
         if not 0 < max_lead_us <= DAY:
             raise ValueError("max_lead_us must be positive and at most a day")
         super().__init__(spark, path)
-        events = "record_id long, host string, thread string, level string, ts timestamp_ntz, log_date date"
-        pairs = "error_id long, warning_id long, lead_us long, log_date date"
+        events = "record_id long, host string, thread string, slot long, level string, ts timestamp_ntz, log_date date"
         self.events = AppendOnlyTable(spark, f"{path}/events", events, ["record_id"])
-        self.pairs = AppendOnlyTable(spark, f"{path}/pairs", pairs, ["error_id", "warning_id"])
+        self.pairs = BatchTable(spark, f"{path}/pairs", "error_id long, warning_id long, lead_us long")
         self._max_lead_us = max_lead_us
 
     def transform(self, stream: DataFrame) -> DataFrame:
         events = placed_records(stream).where(F.col("thread").isNotNull() & F.col("level").isin("WARN", "ERROR"))
-        return events.select("record_id", "host", "thread", "level", "ts", F.col("ts").cast("date").alias("log_date"))
+        ts = F.col("ts")
+        slot = slot_number(ts, self._max_lead_us).alias("slot")
+        return events.select("record_id", "host", "thread", slot, "level", ts, ts.cast("date").alias("log_date"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        reach = batch.withColumn("step", F.explode(F.lit([-1, 0, 1]))).select(
+            "host",
+            "thread",
+            (F.col("slot") + F.col("step")).alias("slot"),
+            plus_us(F.col("ts"), F.col("step") * self._max_lead_us).cast("date").alias("log_date"),
+        )
+        earlier = prefilter(self.events.read(days_of(reach)), reach.drop("log_date"))
+        new = self.events.unseen(batch)
+        # In this order, a record is never taken as seen before its pairs are stored.
+        self.pairs.add(self._pair(new, new.unionByName(earlier)).union(self._pair(earlier, new)), batch_id)
         self.events.append(batch)
-        reach = [plus_us(F.col("ts"), F.lit(step * self._max_lead_us)).cast("date") for step in (-1, 0, 1)]
-        stored = self.events.read(days_of(batch.select(F.explode(F.array(*reach)).alias("log_date"))))
-        arrived = batch.distinct()
-        earlier = stored.join(arrived, "record_id", "left_anti")
-        self.pairs.append(self._pair(arrived, stored).union(self._pair(earlier, arrived)))
 
     def result(self) -> DataFrame:
-        return self.pairs.read().drop("log_date")
+        return self.pairs.read()
 
     def _pair(self, with_errors: DataFrame, with_warnings: DataFrame) -> DataFrame:
         """Join on slots as long as the greatest lead, so that only records close in time ever meet."""
-        slot = slot_number(F.col("ts"), self._max_lead_us)
-        time = epoch_us(F.col("ts"))
-        errors = with_errors.where(is_error()).select(
-            "host", "thread", slot.alias("slot"), F.col("record_id").alias("error_id"), time.alias("failed"), "log_date"
-        )
-        warnings = with_warnings.where(~is_error()).select(
-            "host",
-            "thread",
-            F.explode(F.array(slot, slot + 1)).alias("slot"),
-            F.col("record_id").alias("warning_id"),
-            time.alias("warned"),
-        )
-        near = errors.join(warnings, ["host", "thread", "slot"])
-        pairs = near.selectExpr("error_id", "warning_id", "failed - warned AS lead_us", "log_date")
-        return pairs.where(F.col("lead_us").between(0, self._max_lead_us))
+        errors = with_errors.where(is_error())
+        warnings = with_warnings.where(~is_error()).withColumn("slot", F.explode(F.array("slot", F.col("slot") + 1)))
+        pairs = errors.alias("error").join(warnings.alias("warning"), ["host", "thread", "slot"])
+        return pairs.select(
+            F.col("error.record_id").alias("error_id"),
+            F.col("warning.record_id").alias("warning_id"),
+            (epoch_us(F.col("error.ts")) - epoch_us(F.col("warning.ts"))).alias("lead_us"),
+        ).where(F.col("lead_us").between(0, self._max_lead_us))

@@ -1,18 +1,17 @@
 """What all streaming jobs share.
 
 Logs can arrive days late and must still count, so no job drops rows at a watermark. Jobs with few keys
-keep them in Spark's state store. Jobs whose keys grow with time keep no state there: they merge each
-batch into tables that are partitioned by day, and read and write only the days that it touches.
+keep them in Spark's state store. Jobs whose keys grow with time keep no state there: they add each batch
+to stored tables, and look only at the stored rows that are near it.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loglens.sources.stored import VersionedTable, days_of
+from loglens.sources.stored import VersionedTable
 
 MAX_STATE_PARTITIONS = 8
 
@@ -90,12 +89,3 @@ class StatefulReport(StreamJob):
             return super().start(stream, every)
         finally:
             self.spark.conf.set(setting, usual)
-
-
-def add_counts(table: VersionedTable, counts: DataFrame, key: Sequence[str], batch_id: int) -> None:
-    """Add every column of ``counts`` but ``log_date`` and ``key`` to a table by day, once per batch."""
-    if table.version() < batch_id:
-        group = ["log_date", *key]
-        sums = [F.sum(name).alias(name) for name in counts.columns if name not in group]
-        stored = table.read(days_of(counts) if table.folders() else [])
-        table.commit(stored.unionByName(counts).groupBy(*group).agg(*sums), batch_id)

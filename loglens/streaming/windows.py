@@ -1,15 +1,15 @@
 """Counts of streamed log records in windows of event time."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.functions.clock import MINUTE, plus_us, slot_number, slot_start
 from loglens.functions.columns import is_error
 from loglens.operators.timeline import placed_records
 from loglens.settings import LEVELS
-from loglens.sources.stored import VersionedTable
+from loglens.sources.stored import BatchTable, VersionedTable, days_of
 from loglens.sources.tables import SCHEMAS
-from loglens.streaming.job import StreamJob, add_counts
+from loglens.streaming.job import StreamJob
 
 
 class MinuteLevelWindows(StreamJob):
@@ -25,7 +25,7 @@ class MinuteLevelWindows(StreamJob):
         super().__init__(spark, path)
         schema = "log_date date, window_start timestamp_ntz, level string, n_on_time long, n_late long"
         self.counts = VersionedTable(spark, f"{path}/counts", schema, "log_date")
-        self.late_rows = VersionedTable(spark, f"{path}/late_rows", SCHEMAS["log_records"], "batch_id")
+        self.late_rows = BatchTable(spark, f"{path}/late_rows", SCHEMAS["log_records"])
         self._allowed_delay_us = allowed_delay_us
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -33,16 +33,18 @@ class MinuteLevelWindows(StreamJob):
         return stream.where(F.col("ts").isNotNull() & F.col("level").isin(*LEVELS)).withColumn("is_late", is_late)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        if self.late_rows.version() < batch_id:
-            self.late_rows.commit(batch.where("is_late").withColumn("batch_id", F.lit(batch_id)), batch_id)
-        counts = batch.select(
+        if self.counts.version() >= batch_id:
+            return
+        self.late_rows.add(batch.where("is_late").drop("is_late"), batch_id)
+        arrived = batch.select(
             F.col("ts").cast("date").alias("log_date"),
-            slot_start(slot_number(F.col("ts"), MINUTE), MINUTE).alias("window_start"),
+            _minute_start().alias("window_start"),
             "level",
             (~F.col("is_late")).cast("long").alias("n_on_time"),
             F.col("is_late").cast("long").alias("n_late"),
         )
-        add_counts(self.counts, counts, ["window_start", "level"], batch_id)
+        windows = self.counts.read(days_of(arrived)).unionByName(arrived).groupBy("log_date", "window_start", "level")
+        self.counts.commit(windows.agg(*(F.sum(name).alias(name) for name in ("n_on_time", "n_late"))), batch_id)
 
     def result(self) -> DataFrame:
         return self.counts.read().drop("log_date")
@@ -51,8 +53,8 @@ class MinuteLevelWindows(StreamJob):
 class ErrorRateAlerts(StreamJob):
     """The sliding windows, one starting every minute, in which errors are a large share of a host's rows.
 
-    A late row can raise an alert or withdraw one, so the job stores each host's counts per minute, and
-    the alerts are a view of them.
+    A late row can raise an alert or withdraw one, so the job stores each batch's counts per host and
+    minute, and the alerts are a view of their sums.
     """
 
     caches_batches = False
@@ -61,23 +63,17 @@ class ErrorRateAlerts(StreamJob):
         self, spark: SparkSession, path: str, window_minutes: int = 5, min_rows: int = 10, one_in: int = 5
     ) -> None:
         super().__init__(spark, path)
-        schema = "log_date date, host string, minute timestamp_ntz, n long, n_errors long"
-        self.counts = VersionedTable(spark, f"{path}/counts", schema, "log_date")
+        self.counts = BatchTable(spark, f"{path}/counts", "host string, minute timestamp_ntz, n long, n_errors long")
         self._window_minutes = window_minutes
         self._min_rows = min_rows
         self._one_in = one_in
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return placed_records(stream).select(
-            F.col("ts").cast("date").alias("log_date"),
-            "host",
-            slot_start(slot_number(F.col("ts"), MINUTE), MINUTE).alias("minute"),
-            F.lit(1).alias("n"),
-            F.when(is_error(), 1).otherwise(0).alias("n_errors"),
-        )
+        return placed_records(stream).select("host", _minute_start().alias("minute"), "level")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        add_counts(self.counts, batch, ["host", "minute"], batch_id)
+        counts = batch.groupBy("host", "minute").agg(F.count("*").alias("n"), F.count_if(is_error()).alias("n_errors"))
+        self.counts.add(counts, batch_id)
 
     def result(self) -> DataFrame:
         window = F.window("minute", f"{self._window_minutes} minutes", "1 minute")
@@ -87,3 +83,7 @@ class ErrorRateAlerts(StreamJob):
             .agg(F.sum("n").alias("n"), F.sum("n_errors").alias("n_errors"))
             .where((F.col("n") >= self._min_rows) & (F.col("n_errors") * self._one_in >= F.col("n")))
         )
+
+
+def _minute_start() -> Column:
+    return slot_start(slot_number(F.col("ts"), MINUTE), MINUTE)

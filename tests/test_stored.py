@@ -66,7 +66,7 @@ def test_the_daily_report_counts_no_shard_twice(spark, odd_tables, tmp_path):
     daily.load(lines)
     daily.load(lines)
     assert_matches_sql(daily.report.read(), odd_tables, shards.INCREMENTAL_DAILY_REPORT_SQL)
-    assert set(tuples(daily.loaded_shards(), "source_file")) == set(tuples(lines, "source_file"))
+    assert set(tuples(daily.loaded_shards.read(), "source_file")) == set(tuples(lines, "source_file"))
 
 
 def test_the_latest_reports_do_not_depend_on_the_order_of_loads(spark, odd_tables, tmp_path):

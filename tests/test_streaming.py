@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from loglens.queries import streams
 from loglens.sources.shards import stream_logs
-from loglens.sources.stored import VersionedTable
+from loglens.sources.stored import AppendOnlyTable, BatchTable
 from loglens.sources.tables import read_interval_list, stream_table
 from loglens.streaming.errors import ErrorBursts, WarningErrorPairs
 from loglens.streaming.job import MAX_STATE_PARTITIONS
@@ -113,19 +113,27 @@ def arrive(spark, folder, *records):
     return stream_table(spark, str(folder), "log_records")
 
 
-def test_a_late_error_joins_two_bursts_even_after_a_stop_between_the_tables(spark, tmp_path):
+STOPS = pytest.mark.parametrize("stop", [(BatchTable, "add"), (AppendOnlyTable, "append")], ids=["first", "second"])
+
+
+@STOPS
+def test_a_late_error_joins_two_bursts_despite_a_stop_at_either_write(spark, tmp_path, stop):
     job = ErrorBursts(spark, str(tmp_path / "job"))
     assert job.catch_up(arrive(spark, tmp_path, (1, "ERROR", -50), (2, "ERROR", 50))).count() == 2
     stream = arrive(spark, tmp_path, (3, "ERROR", 0), (1, "ERROR", -50))
-    with stopping_at(VersionedTable, "commit"):
+    with stopping_at(*stop):
         job.catch_up(stream)
     assert tuples(job.catch_up(stream), "n") == [(3,)]
 
 
-def test_a_late_warning_finds_its_error_across_midnight(spark, tmp_path):
+@STOPS
+def test_a_late_warning_finds_its_error_across_midnight_despite_a_stop_at_either_write(spark, tmp_path, stop):
     job = WarningErrorPairs(spark, str(tmp_path / "job"))
     assert job.catch_up(arrive(spark, tmp_path, (1, "ERROR", 4))).isEmpty()
-    assert tuples(job.catch_up(arrive(spark, tmp_path, (2, "WARN", -6), (3, "WARN", -7)))) == [(1, 2, 10_000_000)]
+    stream = arrive(spark, tmp_path, (2, "WARN", -6), (3, "WARN", -7), (1, "ERROR", 4))
+    with stopping_at(*stop):
+        job.catch_up(stream)
+    assert tuples(job.catch_up(stream)) == [(1, 2, 10_000_000)]
 
 
 def test_a_running_report_publishes_as_shards_arrive_however_old_they_are(spark, tmp_path):
