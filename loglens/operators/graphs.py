@@ -17,11 +17,11 @@ MAX_IN_MEMORY_GRAPH = 200_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` of a two-column edge table with its ``component``, the least node connected to it.
+    """Each ``node`` of a two-column edge table that is connected to a lesser one, with the least as ``component``.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce
     and Beyond" (2014). The number of passes grows with the logarithm of the longest chain, the edges
-    never multiply, and a hub's edges are salted. Nodes linked only to themselves are left out.
+    never multiply, and in a large graph a hub's edges are salted.
     """
     first, second = edges.columns
     links = edges.select(F.greatest(first, second).alias("node"), F.least(first, second).alias("other"))

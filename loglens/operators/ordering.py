@@ -35,7 +35,8 @@ class OrderedGroups:
 
     rows: DataFrame
     keys: Sequence[str]
-    one_block_per_partition: bool = False
+    # The number of partitions, if each of them is one block.
+    n_sorted_blocks: int | None = None
 
     @classmethod
     def by_number(
@@ -59,7 +60,8 @@ class OrderedGroups:
         every retried task, then sees the same blocks.
         """
         blocked = rows.withColumns({BLOCK: F.spark_partition_id(), PLACE: F.monotonically_increasing_id()})
-        return cls(checkpoint(blocked), keys, one_block_per_partition=True)
+        fixed = checkpoint(blocked)
+        return cls(fixed, keys, fixed.rdd.getNumPartitions())
 
     def with_position(self, name: str = "position") -> DataFrame:
         """Number each group's rows from 1."""
@@ -80,7 +82,11 @@ class OrderedGroups:
         return self._with_last_known(name, value, -1)
 
     def with_run_start(self, name: str) -> DataFrame:
-        """For groups made ``by_number``: the first number of each row's run of consecutive numbers."""
+        """For groups made ``by_number``: the first number of each row's run of consecutive numbers.
+
+        Rows behind a gap in their own block find their start there. The others start at the block's first
+        number or, if that follows straight on the previous block, at the last start of an earlier block.
+        """
         place = F.col(PLACE)
         in_block = Window.partitionBy(*self.keys, BLOCK).orderBy(PLACE)
         after_gap = F.when(F.lag(place).over(in_block) + 1 < place, place)
@@ -107,14 +113,18 @@ class OrderedGroups:
         blocks = self.rows.groupBy(*self.keys, BLOCK).agg(of_block.alias(_CARRY))
         carries = blocks.withColumn(_CARRY, combine(_CARRY).over(self._earlier_blocks()))
         carries = carries.where(F.col(_CARRY).isNotNull())
-        if not self.one_block_per_partition:
+        if self.n_sorted_blocks is None:
             return carries
         # Only the first group of a sorted partition can have begun earlier, and not in the first partition.
-        return F.broadcast(carries if self.rows.rdd.getNumPartitions() > 1 else carries.limit(0))
+        return F.broadcast(carries if self.n_sorted_blocks > 1 else carries.limit(0))
 
     def _with(self, name: str, value: Column, carries: DataFrame) -> DataFrame:
         columns = [column for column in self.rows.columns if column not in (BLOCK, PLACE, name)]
-        return self.rows.join(carries, [*self.keys, BLOCK], "left").select(*columns, value.alias(name))
+        rows = self.rows
+        if (self.n_sorted_blocks or 0) > 1:
+            # Each of these blocks fills a task, and hashing would send several of them to the same one.
+            rows = rows.repartitionById(self.n_sorted_blocks, BLOCK)
+        return rows.join(carries, [*self.keys, BLOCK], "left").select(*columns, value.alias(name))
 
     def _rows_up_to(self, last_row: int) -> WindowSpec:
         return Window.partitionBy(*self.keys, BLOCK).orderBy(PLACE).rowsBetween(Window.unboundedPreceding, last_row)

@@ -54,7 +54,7 @@ def interval_payload_pages(
 ) -> DataFrame:
     """``interval_level_distribution`` with each sorted list cut into rows of ``page_size``, from ``page`` 0.
 
-    Every payload is listed and no row or task holds more than a page, however many hits an interval has.
+    Every payload is listed and no row holds more than a page, however many hits an interval has.
     """
     hits = interval_hits(lines, intervals, settings).groupBy(*INTERVAL, "level", "payload").count()
     groups = OrderedGroups.by_sorting(hits, ["interval_id", "level"], ["payload"])

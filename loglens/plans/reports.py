@@ -4,9 +4,10 @@
 Every job returns the rows of the report that it wrote.
 """
 
+import json
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import replace
+from dataclasses import asdict, replace
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -60,17 +61,16 @@ def run_error_ranking(
 ) -> DataFrame:
     """Save the errors per interval at ``intermediate``, then rank the intervals from that file.
 
-    A finished intermediate report is used as it is, so a run that stopped between the two stages does
-    not scan the logs again. It is always quoted CSV, so that no payload is lost or split on the way.
+    A finished intermediate report of the same request is used as it is, so a run that stopped between the
+    two stages does not scan the logs again. It is always quoted CSV, so that no payload is lost or split.
     """
     files = Files(spark)
     files.require_absent(output)
     lossless = replace(settings, dialect="csv")
-    if files.is_finished(intermediate):
-        logger.warning("ranking the counts already saved at %s", intermediate)
-    else:
+    if not files.is_finished(intermediate):
         counts = reports.interval_error_counts(read_logs(spark, source), intervals, settings)
         write_report(counts, intermediate, "interval_errors", lossless)
+    _require_same_request(files, intermediate, source, [intervals], lossless)
     ranking = reports.rank_error_intervals(read_report(spark, intermediate, "interval_errors", lossless))
     write_report(ranking, output, "ranked_errors", settings)
     return ranking
@@ -156,6 +156,7 @@ def run_all_reports(
             reports.report_summary(read_logs(spark, source), *lists, settings).write.parquet(draft)
 
     _ensure_finished(files, f"{output}/summary", write_summary)
+    _require_same_request(files, f"{output}/summary", source, lists, settings)
     rows = _reports_from_summary(spark.read.parquet(f"{output}/summary"))
 
     failed = []
@@ -196,6 +197,23 @@ def _ensure_finished(files: Files, path: str, write: Callable[[str], None]) -> N
     write(path)
 
 
+def _require_same_request(
+    files: Files, folder: str, source: str, lists: Sequence[Intervals], settings: ReportSettings
+) -> None:
+    """Note what a finished first stage was made from, and refuse to resume from it for another request."""
+
+    def describe(intervals: Intervals) -> object:
+        return sorted(intervals.inputFiles()) if isinstance(intervals, DataFrame) else intervals
+
+    request = json.dumps({"source": source, "intervals": [*map(describe, lists)], **asdict(settings)})
+    note = f"{folder}/_request.json"
+    if not files.exists(note):
+        with files.publishing(note) as draft:
+            files.write_text(draft, request)
+    elif files.read_text(note) != request:
+        raise FileExistsError(f"{folder} already exists and was made from other input or settings")
+
+
 def _save(report: DataFrame, output: str, kind: str, settings: ReportSettings) -> DataFrame:
     write_report(report, output, kind, settings)
     return read_report(report.sparkSession, output, kind, settings)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from loglens.operators import reports
 from loglens.plans import reports as jobs
 from loglens.queries import sql_parts as sql
-from loglens.queries.text_input import folder_with_shards
+from loglens.queries.text_input import text_shards
 from loglens.settings import ERROR_INTERVALS, LEVEL_INTERVALS, ReportSettings
 from loglens.sources.reports import read_report, write_report
 from loglens.sources.scratch import new_scratch_folder
@@ -21,8 +21,9 @@ from loglens.sources.tables import read_interval_list, read_table
 
 def interval_level_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits and their payloads per level in each of the three default one-second intervals."""
-    folder = folder_with_shards(spark, data_dir)
-    return jobs.run_interval_levels(spark, f"{folder}/logs", f"{folder}/report")
+    folder = new_scratch_folder(spark, "report")
+    with text_shards(spark, data_dir) as logs:
+        return jobs.run_interval_levels(spark, logs, f"{folder}/report")
 
 
 INTERVAL_LEVEL_REPORT_SQL = f"""
@@ -34,8 +35,9 @@ GROUP BY interval_label, level
 
 def error_interval_ranking_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three default error intervals ranked by their errors, by way of a saved intermediate report."""
-    folder = folder_with_shards(spark, data_dir)
-    ranking = jobs.run_error_ranking(spark, f"{folder}/logs", f"{folder}/counts", f"{folder}/report")
+    folder = new_scratch_folder(spark, "report")
+    with text_shards(spark, data_dir) as logs:
+        ranking = jobs.run_error_ranking(spark, logs, f"{folder}/counts", f"{folder}/report")
     return ranking.drop("interval_id")
 
 
@@ -49,8 +51,9 @@ GROUP BY interval_id, interval_label
 
 def level_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits per level over all lines."""
-    folder = folder_with_shards(spark, data_dir)
-    return jobs.run_level_counts(spark, f"{folder}/logs", f"{folder}/report")
+    folder = new_scratch_folder(spark, "report")
+    with text_shards(spark, data_dir) as logs:
+        return jobs.run_level_counts(spark, logs, f"{folder}/report")
 
 
 LEVEL_COUNT_REPORT_SQL = f"SELECT level, count(*) AS n FROM {sql.hits()} GROUP BY level"
@@ -58,8 +61,9 @@ LEVEL_COUNT_REPORT_SQL = f"SELECT level, count(*) AS n FROM {sql.hits()} GROUP B
 
 def longest_payload_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The length of each level's longest payload."""
-    folder = folder_with_shards(spark, data_dir)
-    return jobs.run_max_lengths(spark, f"{folder}/logs", f"{folder}/report")
+    folder = new_scratch_folder(spark, "report")
+    with text_shards(spark, data_dir) as logs:
+        return jobs.run_max_lengths(spark, logs, f"{folder}/report")
 
 
 LONGEST_PAYLOAD_REPORT_SQL = f"SELECT level, max(length(payload)) AS max_len FROM {sql.hits()} GROUP BY level"
@@ -67,9 +71,10 @@ LONGEST_PAYLOAD_REPORT_SQL = f"SELECT level, max(length(payload)) AS max_len FRO
 
 def pattern_distribution_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits that hold the designated pattern, and their instances, per minute of the day and level."""
-    folder = folder_with_shards(spark, data_dir)
+    folder = new_scratch_folder(spark, "report")
     minutes = read_interval_list(spark, data_dir, "minutes")
-    return jobs.run_pattern_levels(spark, f"{folder}/logs", f"{folder}/report", minutes)
+    with text_shards(spark, data_dir) as logs:
+        return jobs.run_pattern_levels(spark, logs, f"{folder}/report", minutes)
 
 
 PATTERN_DISTRIBUTION_REPORT_SQL = f"""
@@ -82,9 +87,10 @@ GROUP BY interval_id, interval_label, level
 
 def pattern_error_ranking_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watched intervals ranked by their errors that hold the designated pattern."""
-    folder = folder_with_shards(spark, data_dir)
+    folder = new_scratch_folder(spark, "report")
     watched = read_interval_list(spark, data_dir, "watch")
-    return jobs.run_pattern_error_ranking(spark, f"{folder}/logs", f"{folder}/report", watched)
+    with text_shards(spark, data_dir) as logs:
+        return jobs.run_pattern_error_ranking(spark, logs, f"{folder}/report", watched)
 
 
 PATTERN_ERROR_RANKING_REPORT_SQL = f"""
@@ -98,8 +104,9 @@ GROUP BY interval_id, interval_label
 
 def longest_pattern_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each level's longest instance of the designated pattern, and the length of the payload around it."""
-    folder = folder_with_shards(spark, data_dir)
-    return jobs.run_longest_matches(spark, f"{folder}/logs", f"{folder}/report")
+    folder = new_scratch_folder(spark, "report")
+    with text_shards(spark, data_dir) as logs:
+        return jobs.run_longest_matches(spark, logs, f"{folder}/report")
 
 
 LONGEST_PATTERN_MATCH_REPORT_SQL = f"""
@@ -111,9 +118,10 @@ QUALIFY row_number() OVER (PARTITION BY level ORDER BY match_len DESC, payload_l
 
 def all_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures of all four reports over the shifts, from one run. Reports without intervals have id -1."""
-    folder = folder_with_shards(spark, data_dir)
+    folder = new_scratch_folder(spark, "report")
     shifts = read_interval_list(spark, data_dir, "shifts")
-    written = jobs.run_all_reports(spark, f"{folder}/logs", f"{folder}/reports", shifts)
+    with text_shards(spark, data_dir) as logs:
+        written = jobs.run_all_reports(spark, logs, f"{folder}/reports", shifts)
     columns = {
         "interval_levels": ("interval_id", "level", "n"),
         "interval_errors": ("interval_id", F.lit("ERROR"), "n"),

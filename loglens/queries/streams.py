@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loglens.queries import sql_parts as sql
 from loglens.queries.lines import LEVEL_SUMMARY_SQL
-from loglens.queries.text_input import folder_with_shards
+from loglens.queries.text_input import text_shards
 from loglens.sources.scratch import new_scratch_folder
 from loglens.sources.shards import stream_logs
 from loglens.sources.tables import read_interval_list, stream_table
@@ -16,8 +16,9 @@ from loglens.streaming.windows import ErrorRateAlerts, MinuteLevelWindows
 
 def stream_level_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits and the longest payload per level, from a stream of text shards."""
-    folder = folder_with_shards(spark, data_dir)
-    return LevelReport(spark, folder).catch_up(stream_logs(spark, f"{folder}/logs"))
+    folder = new_scratch_folder(spark, "report")
+    with text_shards(spark, data_dir) as logs:
+        return LevelReport(spark, folder).catch_up(stream_logs(spark, logs))
 
 
 STREAM_LEVEL_REPORT_SQL = LEVEL_SUMMARY_SQL
@@ -25,9 +26,10 @@ STREAM_LEVEL_REPORT_SQL = LEVEL_SUMMARY_SQL
 
 def stream_interval_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits and pattern matches per minute of the day and level, from a stream of text shards."""
-    folder = folder_with_shards(spark, data_dir)
+    folder = new_scratch_folder(spark, "report")
     job = IntervalLevelCounts(spark, folder, read_interval_list(spark, data_dir, "minutes"))
-    return job.catch_up(stream_logs(spark, f"{folder}/logs"))
+    with text_shards(spark, data_dir) as logs:
+        return job.catch_up(stream_logs(spark, logs))
 
 
 STREAM_INTERVAL_LEVEL_COUNTS_SQL = f"""
@@ -39,9 +41,10 @@ GROUP BY interval_id, level
 
 def stream_error_interval_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watched intervals ranked by errors, from a stream of text shards."""
-    folder = folder_with_shards(spark, data_dir)
+    folder = new_scratch_folder(spark, "report")
     job = ErrorIntervalRanking(spark, folder, read_interval_list(spark, data_dir, "watch"))
-    return job.catch_up(stream_logs(spark, f"{folder}/logs"))
+    with text_shards(spark, data_dir) as logs:
+        return job.catch_up(stream_logs(spark, logs))
 
 
 STREAM_ERROR_INTERVAL_RANKING_SQL = f"""

@@ -1,17 +1,21 @@
 """``log_lines`` as text, for the queries whose jobs read shards."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
-from loglens.sources.scratch import new_scratch_folder
+from loglens.sources.scratch import new_scratch_folder, scratch_folder
 from loglens.sources.shards import restore_shards, write_lines
 from loglens.sources.tables import read_table
 
 
-def folder_with_shards(spark: SparkSession, data_dir: str) -> str:
-    """A new scratch folder that has the lines of ``log_lines`` as text shards under ``logs``."""
-    folder = new_scratch_folder(spark, "report")
-    write_lines(read_table(spark, data_dir, "log_lines"), f"{folder}/logs")
-    return folder
+@contextmanager
+def text_shards(spark: SparkSession, data_dir: str) -> Iterator[str]:
+    """A scratch folder with the lines of ``log_lines`` as text shards, for the length of the block."""
+    with scratch_folder(spark, "shards") as folder:
+        write_lines(read_table(spark, data_dir, "log_lines"), f"{folder}/logs")
+        yield f"{folder}/logs"
 
 
 def restored_log_folder(spark: SparkSession, data_dir: str) -> str:

@@ -82,6 +82,16 @@ class Files:
         fs.deleteOnExit(location)
         return folder
 
+    @contextmanager
+    def temporary_folder(self, parent: str, prefix: str) -> Iterator[str]:
+        """Create a uniquely named folder, and remove it when the block ends."""
+        folder = self.new_temporary_folder(parent, prefix)
+        try:
+            yield folder
+        finally:
+            fs, location = self._locate(folder)
+            fs.delete(location, True)
+
     @contextmanager
     def publishing(self, path: str) -> Iterator[str]:
         """Yield a hidden path to write to, and rename it to ``path`` once the writing has succeeded.

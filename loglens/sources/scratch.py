@@ -1,6 +1,7 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
 import tempfile
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +25,11 @@ def new_scratch_folder(spark: SparkSession, purpose: str) -> str:
     return Files(spark).new_temporary_folder(scratch_root(spark), f"loglens-{purpose}")
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+    """A new, empty folder under the scratch root that lasts for one ``with`` block."""
+    return Files(spark).temporary_folder(scratch_root(spark), f"loglens-{purpose}")
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, keeping their partitions and their order."""
     spark = rows.sparkSession

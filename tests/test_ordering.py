@@ -1,12 +1,13 @@
 """Running values in blocks equal those of a plain window, and a hot group is really spread."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from loglens.operators.ordering import BLOCK, OrderedGroups, top_per_group
+from loglens.operators.ordering import OrderedGroups, top_per_group
 from tests.helpers import bag, frame, plan_of, tuples
 
 pytestmark = pytest.mark.usefixtures("large_data_plans")
@@ -50,8 +51,10 @@ def test_runs_continue_across_blocks(rows):
 
 
 def test_sorting_cuts_a_hot_group_into_even_blocks(rows):
-    sizes = OrderedGroups.by_sorting(rows, ["key"], ["number"]).rows.groupBy(BLOCK).count()
-    assert sizes.agg(F.max("count")).first()[0] < rows.count() / 4
+    numbered = OrderedGroups.by_sorting(rows, ["key"], ["number"]).with_position()
+    tasks = Counter(row.task for row in numbered.withColumn("task", F.spark_partition_id()).collect())
+    assert len(tasks) == 8
+    assert max(tasks.values()) < 1.3 * tasks.total() / 8
 
 
 def test_a_top_list_is_cut_before_the_shuffle(rows):

@@ -2,6 +2,7 @@
 
 import csv
 import json
+from unittest import mock
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -9,7 +10,7 @@ from pyspark.errors import SparkRuntimeException
 from loglens.plans import reports as jobs
 from loglens.settings import ReportSettings
 from loglens.sources.reports import read_report, write_report
-from tests.helpers import data_files, frame, report_lines, tuples, write_shard
+from tests.helpers import data_files, frame, report_lines, stopping_at, tuples, write_shard
 from tests.sample_logs import INTERVALS, LINES, PATTERN_LINES
 
 PLAIN = ReportSettings(dialect="plain")
@@ -90,14 +91,14 @@ def test_a_failed_job_leaves_no_output(spark, logs, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
-def test_the_ranking_resumes_from_the_intermediate_report(spark, logs, tmp_path, output, monkeypatch):
-    def stop(counts):
-        raise KeyboardInterrupt
-
-    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
-        patched.setattr(jobs.reports, "rank_error_intervals", stop)
-        jobs.run_error_ranking(spark, logs, str(tmp_path / "counts"), output, INTERVALS, PLAIN)
-    jobs.run_error_ranking(spark, str(tmp_path / "no-logs"), str(tmp_path / "counts"), output, INTERVALS, PLAIN)
+def test_the_ranking_resumes_from_the_intermediate_report_of_the_same_request(spark, logs, tmp_path, output):
+    counts = str(tmp_path / "counts")
+    with stopping_at(jobs.reports, "rank_error_intervals"):
+        jobs.run_error_ranking(spark, logs, counts, output, INTERVALS, PLAIN)
+    with pytest.raises(FileExistsError, match="other input or settings"):
+        jobs.run_error_ranking(spark, logs, counts, output, INTERVALS[1:], PLAIN)
+    with mock.patch.object(jobs, "read_logs", side_effect=AssertionError("the logs were scanned again")):
+        jobs.run_error_ranking(spark, logs, counts, output, INTERVALS, PLAIN)
     assert report_lines(output) == ["2,10:00:02 - 10:00:04,WARNERROR,xERRORx", '1,10:00:01 - 10:00:03,a,"b"']
 
 

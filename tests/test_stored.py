@@ -1,6 +1,7 @@
 """Stored tables stay right when loads repeat, come late or stop half-way."""
 
 from datetime import date, datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -11,7 +12,7 @@ from loglens.plans.saved_reports import LatestReports, rank_saved_reports
 from loglens.plans.shards import DailyArchive
 from loglens.queries import saved_reports, shards
 from loglens.sources.files import Files
-from loglens.sources.scratch import new_scratch_folder, scratch_root
+from loglens.sources.scratch import new_scratch_folder, scratch_folder, scratch_root
 from loglens.sources.stored import VersionedTable
 from loglens.sources.tables import read_table
 from tests.helpers import assert_matches_sql, bag, data_files, file_lines, frame, stopping_at, tuples
@@ -24,6 +25,13 @@ def test_scratch_folders_lie_in_the_configured_checkpoint_folder(spark):
     assert new_scratch_folder(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_scratch_block_removes_its_own_folder_and_nothing_else(spark):
+    lasting = Path(new_scratch_folder(spark, "test"))
+    with scratch_folder(spark, "test") as folder:
+        Path(folder, "file").touch()
+    assert lasting.exists() and not Path(folder).exists()
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
