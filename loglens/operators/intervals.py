@@ -42,6 +42,18 @@ def assign_interval(
     return Segments.cut(ranges).join(rows, "left" if keep_unmatched else "inner").drop("lo", "hi")
 
 
+def may_be_inside(line: Column, intervals: Intervals) -> Column:
+    """A cheap test that every line inside one of the ``(start, end)`` texts passes; true for a table.
+
+    Times sort like their text, so lines outside the minutes that the list spans need not be parsed.
+    """
+    if isinstance(intervals, DataFrame) or not intervals:
+        return F.lit(True)
+    starts, ends = zip(*intervals, strict=True)
+    width = len("HH:mm")
+    return F.substring(line, 1, width).between(min(starts)[:width], max(ends)[:width])
+
+
 def parse_intervals(intervals: DataFrame) -> DataFrame:
     """Add ``start_us`` and ``end_us``, null where a bound is missing or invalid."""
     parsed = intervals.withColumn("start_us", evaluated_once(time_of_day(F.col("start_time"))))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions.columns import div
 from loglens.functions.tokens import hit_levels, may_have_hit
-from loglens.operators.intervals import Intervals, assign_interval
+from loglens.operators.intervals import Intervals, assign_interval, may_be_inside
 from loglens.operators.lines import level_hits, match_pattern, parse_logs
 from loglens.operators.ordering import OrderedGroups, with_position
 from loglens.settings import DEFAULT_REPORT_SETTINGS as DEFAULTS
@@ -29,6 +29,8 @@ def all_hits(lines: DataFrame, settings: ReportSettings = DEFAULTS) -> DataFrame
 
 def interval_hits(lines: DataFrame, intervals: Intervals, settings: ReportSettings = DEFAULTS) -> DataFrame:
     """One parsed row per hit inside an interval: the ungrouped detail behind the interval reports."""
+    if not settings.strict:
+        lines = lines.where(may_be_inside(F.col("line"), intervals))
     inside = assign_interval(_timed_lines(lines, settings), intervals, settings.closed)
     return level_hits(inside, settings.level_pattern, settings.delimiter)
 

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.helpers import spark_settings
+from tests.helpers import LARGE_DATA_PLANS, spark_settings
 from tests.odd_tables import write_odd_tables
 
 
@@ -34,9 +34,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def large_data_plans(spark):
-    """Plan as for large inputs: shuffles keep their partitions and nothing is broadcast by estimate."""
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with spark_settings(spark, settings):
+    with spark_settings(spark, LARGE_DATA_PLANS):
         yield
 
 

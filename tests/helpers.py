@@ -14,6 +14,12 @@ from pyspark.sql.types import StructType
 
 from loglens.sources.tables import SCHEMAS
 
+# Plan as for large inputs: shuffles keep their partitions and nothing is broadcast by estimate.
+LARGE_DATA_PLANS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def frame(spark, rows, schema):
     """A DataFrame of tuples. Going through Arrow spares it the Python workers that a list would need."""

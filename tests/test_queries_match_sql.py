@@ -1,21 +1,39 @@
 """Every query that SQL can state gives what DuckDB gives, without a nested-loop join or a Python UDF."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from loglens.queries.catalog import QUERIES, STATEMENTS
-from tests.helpers import assert_matches_sql, plan_of
-
+from tests.helpers import LARGE_DATA_PLANS, assert_matches_sql, plan_of
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_tables(spark, small_tables, name):
-    assert_matches_sql(QUERIES[name](spark, small_tables), small_tables, STATEMENTS[name])
+# The sample tables are planned as usual, and the odd rows as if they were many.
+SETTINGS = {"small_tables": {}, "odd_tables": LARGE_DATA_PLANS}
 
 
-@pytest.mark.usefixtures("large_data_plans")
-@pytest.mark.parametrize("name", [name for name in STATEMENTS if not name.startswith("stream_")])
-def test_on_odd_rows(spark, odd_tables, name):
-    """The streams meet these rows in ``test_streaming``, in several batches."""
-    result = QUERIES[name](spark, odd_tables)
-    assert_matches_sql(result, odd_tables, STATEMENTS[name])
+def check(spark, settings, data_dir, name):
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    result = QUERIES[name](session, data_dir)
+    assert_matches_sql(result, data_dir, STATEMENTS[name])
     plan = plan_of(result)
     assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if node in plan]
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark):
+    """Start the selected checks side by side: on small inputs each of them keeps only one core busy."""
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            (tables, name): pool.submit(check, spark, SETTINGS[tables], request.getfixturevalue(tables), name)
+            for tables, name in ((params["tables"], params["name"]) for params in selected)
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+@pytest.mark.parametrize("tables", SETTINGS)
+def test_query_matches_its_sql(checks, tables, name):
+    checks[tables, name].result()

@@ -47,6 +47,12 @@ def test_a_tie_goes_to_the_earlier_interval_of_the_list(spark):
     assert sorted(tuples(reports.rank_error_intervals(counts), "position", "payloads")) == [(1, ["b"]), (2, ["a"])]
 
 
+def test_lines_in_the_first_and_the_last_minute_of_a_list_count(spark):
+    lines = lines_of(spark, [f"{time} INFO {time}" for time in ("09:58:59.9", "09:59", "10:01:00.000", "10:01:00.1")])
+    hits = reports.interval_hits(lines, [("10:00", "10:01"), ("09:59:00", "10:00")], ReportSettings(closed="both"))
+    assert tuples(hits, "payload") == [("09:59",), ("10:01:00.000",)]
+
+
 def test_counts_and_lengths_do_not_need_a_time(spark):
     lines = lines_of(spark, LINES)
     strict = ReportSettings(strict=True)
