@@ -16,10 +16,11 @@ from loglens.sources.scratch import checkpoint
 _HOURS = range(24)
 
 
-def cluster_hosts(records: DataFrame, max_clusters: int = 4, seed: int = SEED) -> DataFrame:
+def cluster_hosts(records: DataFrame, max_clusters: int = 4, attempts: int = 3, seed: int = SEED) -> DataFrame:
     """Group hosts by k-means on the share of their records in each hour of the day.
 
-    Returns each host's ``n_records``, its ``cluster`` and its ``distance`` from the cluster's mean profile.
+    K-means can settle on a poor split, so the best of several ``attempts`` is taken. Returns each host's
+    ``n_records``, its ``cluster`` and its ``distance`` from the cluster's mean profile.
     """
     hours = distinct_records(placed_records(records), "host", F.hour("ts").alias("hour"))
     profile = F.array(*(F.expr(f"count_if(hour = {hour}) / count(*)") for hour in _HOURS))
@@ -31,7 +32,9 @@ def cluster_hosts(records: DataFrame, max_clusters: int = 4, seed: int = SEED) -
         members = profiles.withColumn("cluster", F.lit(0))
     else:
         points = profiles.withColumn("features", array_to_vector("profile"))
-        members = KMeans(k=k, initSteps=k, seed=seed, predictionCol="cluster").fit(points).transform(points)
+        learner = KMeans(k=k, initSteps=k, predictionCol="cluster")
+        models = (learner.setSeed(seed + attempt).fit(points) for attempt in range(attempts))
+        members = min(models, key=lambda model: model.summary.trainingCost).transform(points)
     centre = F.array(*(F.expr(f"avg(profile[{hour}])") for hour in _HOURS))
     centres = members.groupBy("cluster").agg(centre.alias("centre"))
     squares = F.zip_with("profile", "centre", lambda share, mean: (share - mean) ** 2)
