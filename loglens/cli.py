@@ -26,6 +26,14 @@ from loglens.streaming.windows import ErrorRateAlerts, MinuteLevelWindows
 Arguments = argparse.Namespace
 Parser = argparse.ArgumentParser
 
+_PATHS = {
+    "source": "text to read: a file, a folder or a glob",
+    "records": "Parquet table of log records",
+    "data_dir": "folder of Parquet tables",
+    "intermediate": "folder for the counts per interval",
+    "output": "folder to write",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
@@ -45,55 +53,67 @@ def build_parser() -> Parser:
     parser.convert_arg_line_to_args = partial(shlex.split, comments=True)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, run: Callable, described: object, paths: str, *option_sets: Callable) -> Parser:
-        summary = described.__doc__.splitlines()[0].replace("``", "")
+    def command(name: str, summary: str, run: Callable, paths: str, *option_sets: Callable[[Parser], None]) -> Parser:
         sub = commands.add_parser(name, help=summary, description=summary, argument_default=argparse.SUPPRESS)
         sub.set_defaults(run=run)
         for path in paths.split():
-            sub.add_argument(path)
+            sub.add_argument(path, help=_PATHS[path])
         for add_options in option_sets:
             add_options(sub)
         return sub
 
-    for name, job, paths, *options in (
-        ("interval-levels", reports.run_interval_levels, "source output", _interval_options),
-        ("error-ranking", reports.run_error_ranking, "source intermediate output", _interval_options),
-        ("rank-saved", reports.run_saved_ranking, "source output"),
-        ("level-counts", reports.run_level_counts, "source output"),
-        ("max-lengths", reports.run_max_lengths, "source output"),
-        ("pattern-levels", reports.run_pattern_levels, "source output", _interval_options),
-        ("pattern-error-ranking", reports.run_pattern_error_ranking, "source output", _interval_options),
-        ("longest-matches", reports.run_longest_matches, "source output"),
-        ("all-reports", reports.run_all_reports, "source output", _interval_options, _wanted_option),
-    ):
-        command(name, partial(_report, job), job, paths, _report_options, *options)
-
-    command("generate", _generate, shards.generate_logs, "output", _generator_options, _shard_options)
-    command("export", _export, shards.export_records, "records output", _shard_options)
-    command("import", _import, shards.import_logs, "source data_dir")
-    command("ingest", partial(_load, LogTable), LogTable, "source output")
-    command("daily-report", partial(_load, DailyLevelReport), DailyLevelReport, "source output")
-    command("archive", partial(_load, shards.DailyArchive), shards.DailyArchive, "source output")
-
-    for name, job, table, *options in (
-        ("watch-levels", LevelReport, None, _report_options),
-        ("watch-intervals", IntervalLevelCounts, None, _report_options, _interval_options),
-        ("watch-error-ranking", ErrorIntervalRanking, None, _report_options, _interval_options),
-        ("watch-pattern", PatternAlerts, "log_lines"),
-        ("watch-records", RecordIngest, "log_records"),
-        ("watch-minutes", MinuteLevelWindows, "log_records"),
-        ("watch-error-rate", ErrorRateAlerts, "log_records"),
-        ("watch-bursts", ErrorBursts, "log_records"),
-        ("watch-warnings", WarningErrorPairs, "log_records"),
-    ):
-        paths = "data_dir output" if table else "source output"
-        watch = command(name, partial(_watch, job, table), job, paths, *options)
-        watch.add_argument("--every", default=None, help="keep running and look for input this often, e.g. '1 minute'")
-
-    query = command("query", _query, _query, "")
+    def report(name: str, summary: str, job: Callable, *option_sets: Callable, paths: str = "source output") -> None:
+        command(name, summary, partial(_report, job), paths, _report_options, *option_sets)
+
+    def watch_shards(name: str, summary: str, job: type, *option_sets: Callable) -> None:
+        run = partial(_watch, job, None)
+        command(name, summary, run, "source output", _every_option, _report_options, *option_sets)
+
+    def watch_table(name: str, summary: str, job: type, table: str = "log_records") -> None:
+        command(name, summary, partial(_watch, job, table), "data_dir output", _every_option)
+
+    report("interval-levels", "messages per interval and level", reports.run_interval_levels, _interval_options)
+    report(
+        "error-ranking",
+        "intervals ranked by their errors",
+        reports.run_error_ranking,
+        _interval_options,
+        paths="source intermediate output",
+    )
+    report("rank-saved", "the ranking of a saved error report", reports.run_saved_ranking)
+    report("level-counts", "messages per level", reports.run_level_counts)
+    report("max-lengths", "the longest payload per level", reports.run_max_lengths)
+    report("pattern-levels", "pattern matches per interval and level", reports.run_pattern_levels, _interval_options)
+    report(
+        "pattern-error-ranking",
+        "intervals ranked by their errors with the pattern",
+        reports.run_pattern_error_ranking,
+        _interval_options,
+    )
+    report("longest-matches", "the longest pattern instance per level", reports.run_longest_matches)
+    report("all-reports", "four reports from one scan", reports.run_all_reports, _interval_options, _wanted_option)
+
+    command("generate", "write synthetic log shards", _generate, "output", _generator_options, _shard_options)
+    command("export", "write a table of records as shards", _export, "records output", _shard_options)
+    command("import", "turn shards into input tables for the queries", _import, "source data_dir")
+    command("ingest", "load shards into a typed table by day", partial(_load, LogTable), "source output")
+    command("daily-report", "merge new shards into a daily report", partial(_load, DailyLevelReport), "source output")
+    command("archive", "merge each day's shards in time order", partial(_load, shards.DailyArchive), "source output")
+
+    watch_shards("watch-levels", "keep level counts and lengths current", LevelReport)
+    watch_shards("watch-intervals", "keep counts per interval current", IntervalLevelCounts, _interval_options)
+    watch_shards("watch-error-ranking", "keep the error ranking current", ErrorIntervalRanking, _interval_options)
+    watch_table("watch-pattern", "alert once per error line with the pattern", PatternAlerts, "log_lines")
+    watch_table("watch-records", "land each record once in a daily table", RecordIngest)
+    watch_table("watch-minutes", "count records per minute and level", MinuteLevelWindows)
+    watch_table("watch-error-rate", "track each host's share of errors", ErrorRateAlerts)
+    watch_table("watch-bursts", "group each host's errors into bursts", ErrorBursts)
+    watch_table("watch-warnings", "pair errors with the warnings before them", WarningErrorPairs)
+
+    query = command("query", "run a ready-made query", _query, "")
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
-    query.add_argument("data_dir")
-    query.add_argument("output", nargs="?", default=None)
+    query.add_argument("data_dir", help=_PATHS["data_dir"])
+    query.add_argument("output", nargs="?", default=None, help="new Parquet folder; without it, rows are shown")
     return parser
 
 
@@ -121,6 +141,10 @@ def _wanted_option(parser: Parser) -> None:
     parser.add_argument("--reports", dest="wanted", nargs="+", choices=reports.COMBINED_REPORTS, help="all by default")
 
 
+def _every_option(parser: Parser) -> None:
+    parser.add_argument("--every", default=None, help="keep running and look for input this often, e.g. '1 minute'")
+
+
 def _generator_options(parser: Parser) -> None:
     size = parser.add_mutually_exclusive_group()
     size.add_argument("--count", type=int, default=settings.RECORD_COUNT, help="number of lines")
@@ -182,11 +206,12 @@ def _load(target: type, spark: SparkSession, args: Arguments) -> None:
 def _watch(job: type, table: str | None, spark: SparkSession, args: Arguments) -> None:
     options = {} if table else _job_options(spark, args)
     stream = stream_table(spark, args.data_dir, table) if table else stream_logs(spark, args.source)
-    job(spark, args.output, **options).start(stream, args.every).awaitTermination()
+    watcher = job(spark, args.output, **options)
+    watcher.start(stream, args.every).awaitTermination()
+    watcher.result().show(truncate=60)
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
-    """Run a ready-made query on a folder of tables; write the result as Parquet, or show its first rows."""
     result = QUERIES[args.name](spark, args.data_dir)
     if args.output:
         result.write.parquet(args.output)

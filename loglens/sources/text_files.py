@@ -38,7 +38,7 @@ def write_text_files(rows: DataFrame, path: str, order: Sequence[str], in_parts:
         ordered.select("source_file", "line").write.partitionBy("source_file").text(path)
         return
     if in_parts is not None:
-        escaped = F.replace(F.url_encode("source_file"), F.lit("+"), F.lit("%20"))
+        escaped = _escape(F.col("source_file"))
         part = F.concat(F.lit("source_file="), escaped, F.lit("/part-"), F.lpad(F.spark_partition_id(), 9, "0"))
         ordered = ordered.withColumn("source_file", F.when(in_parts, part).otherwise(F.col("source_file")))
     writer = _partition_writer(target._replace(scheme=ARROW_SCHEMES[target.scheme]).geturl())
@@ -46,6 +46,11 @@ def write_text_files(rows: DataFrame, path: str, order: Sequence[str], in_parts:
     files.write_text(f"{path}/{FINISHED_MARKER}", "")
 
 
+def _escape(name: Column) -> Column:
+    """Percent-encode a name, underscores included, since readers skip a folder that ends in ``._COPYING_``."""
+    return F.replace(F.replace(F.url_encode(name), F.lit("+"), F.lit("%20")), F.lit("_"), F.lit("%5F"))
+
+
 def _partition_writer(uri: str) -> Callable[[Batches], Batches]:
     """The task's code. It refers to nothing in this package, so executors need not have it installed."""
 

@@ -53,3 +53,24 @@ def test_imported_logs_can_be_queried(spark, logs, tmp_path):
 def test_resumable_commands_can_run_twice(logs, tmp_path, command):
     assert [run(command, logs, tmp_path / "out") for _ in range(2)] == [0, 0]
     assert data_files(tmp_path / "out")
+
+
+@pytest.mark.parametrize(
+    ("command", "first_line"),
+    [
+        (["level-counts"], "main,600"),
+        (["longest-matches", "--pattern", "^.{3}"], "main,3,"),
+        (["pattern-levels", "--pattern", ".", "--no-lists"], "11:44:27 - 11:44:27.999,main,9"),
+        (["pattern-error-ranking", "--pattern", ".", "--no-lists"], "209,11:44:25 - 11:44:45.999"),
+    ],
+)
+def test_report_commands_pass_their_options_on(logs, tmp_path, command, first_line):
+    assert run(*command, logs, tmp_path / "out", "--level-pattern", "main", "--error-pattern", "main") == 0
+    assert report_lines(tmp_path / "out")[0].startswith(first_line)
+
+
+def test_a_table_of_records_can_be_exported_and_watched(odd_tables, tmp_path):
+    assert run("export", f"{odd_tables}/log_records.parquet", tmp_path / "logs", "--layout", "short") == 0
+    assert (tmp_path / "logs/app.2025-03-09.0.log").is_file()
+    assert run("watch-error-rate", odd_tables, tmp_path / "alerts") == 0
+    assert data_files(tmp_path / "alerts/counts")

@@ -1,6 +1,7 @@
 """The report jobs, judged by the files that they leave."""
 
 import csv
+import gzip
 import json
 from unittest import mock
 
@@ -66,6 +67,13 @@ def test_level_pattern_delimiter_and_separator_are_settings(spark, tmp_path, out
     assert report_lines(output) == ["FATAL\t12", "note\t1"]
 
 
+def test_compressed_shards_with_windows_line_ends_and_broken_bytes(spark, tmp_path, output):
+    # The invalid UTF-8 is made up for the test.
+    (tmp_path / "a.log.gz").write_bytes(gzip.compress(b"10:00:01 INFO a\r\n10:00:02 ERROR \xffb\r\n10:00:03 WARN c"))
+    report = jobs.run_interval_levels(spark, (tmp_path / "a.log.gz").as_uri(), output, [("10:00", "11:00")])
+    assert tuples(report, "level", "payloads") == [("ERROR", ["\ufffdb"]), ("INFO", ["a"]), ("WARN", ["c"])]
+
+
 def test_pattern_reports(spark, tmp_path):
     write_shard(tmp_path / "a.log", PATTERN_LINES)
     source = str(tmp_path / "a.log")
