@@ -42,18 +42,22 @@ def join_lookup(
     """Join many, possibly skewed ``rows`` to a table that has few rows per ``key``.
 
     The table is measured, unless ``lookup_bytes`` is known. Up to ``MAX_BROADCAST_BYTES`` it is broadcast
-    and ``rows`` are not shuffled. Beyond that both are shuffled, with the rows of each hot key salted by
-    their input partition, which spreads even identical rows. ``how`` is inner, left, semi or anti.
+    and ``rows`` are not shuffled. Beyond that it is a ``salted_join``. ``how`` is inner, left, semi or anti.
     """
-    if lookup_bytes is None:
-        lookup_bytes = _measure(lookup)
-    lookup = lookup.withColumnRenamed(key, "_key")
-    on = F.col(key) == F.col("_key")
-    if condition is not None:
-        on &= condition
-    if lookup_bytes <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(lookup), on, how).drop("_key")
+    if (_measure(lookup) if lookup_bytes is None else lookup_bytes) > MAX_BROADCAST_BYTES:
+        return salted_join(rows, lookup, key, how, condition)
+    return rows.join(F.broadcast(lookup.withColumnRenamed(key, "_key")), _matching(key, condition), how).drop("_key")
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", condition: Column | None = None
+) -> DataFrame:
+    """Shuffle ``rows`` and a table with few rows per ``key``, whatever its size, and split the hot keys.
 
+    Their rows are salted by input partition, which spreads even identical rows. ``rows`` are read twice.
+    """
+    lookup = lookup.withColumnRenamed(key, "_key")
+    on = _matching(key, condition)
     if rows.isStreaming:
         pieces = F.lit(STREAM_SALTS)
     else:
@@ -88,6 +92,11 @@ def on_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def _matching(key: str, condition: Column | None) -> Column:
+    same_key = F.col(key) == F.col("_key")
+    return same_key if condition is None else same_key & condition
+
+
 def _measure(table: DataFrame) -> int:
     """About the bytes of a table in memory: its text, and a fixed amount for each field and each row."""
     row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * len(table.columns) + 32
