@@ -84,7 +84,7 @@ LATERAL (
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that chains of 75% similarity on five-word shingles link."""
-    return jaccard_join(_documents(spark, data_dir)).select("doc_id", "n_shingles", "component_id", "n_links")
+    return jaccard_join(_documents(spark, data_dir)).select("doc_id", "n_shingles", "component_id", "is_linked")
 
 
 NEAR_DUPLICATE_GROUPS_SQL = r"""
@@ -104,7 +104,7 @@ reached(doc_id, other) AS (
     SELECT doc_id, doc_id FROM documents
     UNION SELECT reached.doc_id, links.other FROM reached JOIN links ON links.doc_id = reached.other)
 SELECT doc_id, (SELECT count(*) FROM shingles WHERE shingles.doc_id = reached.doc_id) AS n_shingles,
-       min(other) AS component_id, (SELECT count(*) FROM links WHERE links.doc_id = reached.doc_id) AS n_links
+       min(other) AS component_id, count(*) > 1 AS is_linked
 FROM reached GROUP BY doc_id
 """
 

@@ -76,22 +76,40 @@ def test_the_trie_neither_loses_nor_invents_a_pair(rows, lengths, opening, thres
 
 def test_families_and_odd_texts(spark):
     texts = families(1) + ODD_TEXTS * 2 + [LONG_TEXT + " tail", "X", "NAÏVE 😀 café\u00a0noir", "a a a a a", "a a a a a a"]
-    result = jaccard_join(with_clashing_columns(documents(spark, texts)).repartition(3))
+    result = jaccard_join(with_clashing_columns(documents(spark, texts)).repartition(3), count_links=True)
     assert sorted(tuples(result, *COLUMNS)) == compare_all_pairs(texts)
 
 
-@pytest.mark.parametrize(("threshold", "size"), [(0.75, 5), (0.6, 2)])
-def test_small_blocks_and_tiles_change_nothing(spark, large_data_plans, monkeypatch, threshold, size):
+@pytest.mark.parametrize(("threshold", "size", "count_links"), [(0.75, 5, False), (0.6, 2, True)])
+def test_small_blocks_and_tiles_change_nothing(spark, large_data_plans, monkeypatch, threshold, size, count_links):
     monkeypatch.setattr(shingle_sets, "SENDING_BLOCK_BYTES", 4000)
-    monkeypatch.setattr(near_duplicates, "TILE_SETS", 8)
-    texts = families(2)
-    result = jaccard_join(documents(spark, texts).repartition(4), threshold, size)
-    assert sorted(tuples(result, *COLUMNS)) == compare_all_pairs(texts, threshold, size)
+    monkeypatch.setattr(near_duplicates, "TILE_SETS", 4)
+    texts, columns = families(2), COLUMNS[: 3 + count_links]
+    result = jaccard_join(documents(spark, texts).repartition(4), threshold, size, count_links)
+    assert sorted(tuples(result, *columns)) == [row[: len(columns)] for row in compare_all_pairs(texts, threshold, size)]
+
+
+def test_a_large_group_of_different_near_copies_costs_its_own_size(spark, monkeypatch):
+    def counting_tiles(*arguments):
+        tiles = place(*arguments)
+        n_placed.append(tiles.count())
+        return tiles
+
+    place, n_placed, texts = near_duplicates._tiles, [], []
+    monkeypatch.setattr(near_duplicates, "_tiles", counting_tiles)
+    monkeypatch.setattr(near_duplicates, "TILE_SETS", 32)
+    for copy in range(3000):
+        words = prose("original", 140).split()
+        for at in random.Random(copy).sample(range(140), 2):
+            words[at] = f"edit{copy}"
+        texts.append(" ".join(words))
+    assert set(tuples(jaccard_join(documents(spark, texts)), "component_id")) == {(0,)}
+    assert sum(n_placed) < 15 * len(texts)
 
 
 def test_exactly_three_quarters_link_and_links_chain(spark):
     texts = ["a b c d e f g", "a b c d e f g h", "a b c d e f g h i", "p q r s t u", "p q r s t u v"]
-    result = sorted(tuples(jaccard_join(documents(spark, texts)), *COLUMNS))
+    result = sorted(tuples(jaccard_join(documents(spark, texts), count_links=True), *COLUMNS))
     assert result == [(0, 3, 0, 1), (1, 4, 0, 2), (2, 5, 0, 1), (3, 2, 3, 0), (4, 3, 4, 0)]
 
 
