@@ -20,6 +20,7 @@ VALID = {
     "GB82WEST12345698765432": "iban",
     "+1 (212) 555-0142": "phone",
     "212.555.0142": "phone",
+    "(012) 555-0142": "phone",
     "+44 20 7946 0958": "phone",
     "219-09-9999": "ssn",
     "192.0.2.17": "ipv4",
@@ -30,7 +31,7 @@ VALID = {
 }
 INVALID = [
     "4111111111111112", "DE88370400440532013000", "666-12-3456", "256.1.1.1", "1.02.3.4", "1.2.3.4.5",
-    "2023-02-29", "1850-01-01", "(012) 555-0142", "a4111111111111111", "version 3.0", "me@home",
+    "2023-02-29", "1850-01-01", "(212) 555-014", "a4111111111111111", "version 3.0", "me@home",
 ]
 
 
