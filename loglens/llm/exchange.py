@@ -1,10 +1,13 @@
-"""Shuffling very many small records as parcels: one row per sender and address, with each column as one binary.
+"""Shuffling very many small records as parcels: one compressed row per sender and address.
 
 A row for each shingle or suffix would cost many times its content in framing, sorting and conversion.
 """
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,23 +30,35 @@ def bucket_count(rows: DataFrame, load: float, load_per_bucket: int) -> int:
     return max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), int(load // load_per_bucket) + 1)
 
 
-def pack(addresses: np.ndarray, **columns: np.ndarray) -> tuple[np.ndarray, dict[str, pa.Array]]:
-    """The distinct addresses, and for each column their parcels. Records keep their order within a parcel."""
+def records_of(dtype: np.dtype, **fields: np.ndarray) -> np.ndarray:
+    """Records from one array for each field."""
+    return np.rec.fromarrays([fields[name] for name in dtype.names], dtype=dtype)
+
+
+def pack(addresses: np.ndarray, records: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
+    """The distinct addresses and their parcels. Records keep their order within a parcel."""
     order = np.argsort(addresses.astype(np.min_scalar_type(addresses.max(initial=0))), kind="stable")
     offsets = run_offsets(addresses[order])
-    parcels = {name: as_binaries(column[order], offsets) for name, column in columns.items()}
-    return addresses[order[offsets[:-1]]], parcels
+    return addresses[order[offsets[:-1]]], seal(records.take(order), offsets)
+
+
+def seal(records: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+    """A parcel for each piece of ``records``. Like bytes of its records stand together, where they compress well."""
+    rows = np.frombuffer(records, np.uint8).reshape(-1, records.itemsize)
+    compressor = zstandard.ZstdCompressor(level=1)
+    return [compressor.compress(rows[first:end].T.copy()) for first, end in pairwise(offsets.tolist())]
 
 
-def as_binaries(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """Each piece of an array as one binary value."""
-    buffers = [None, pa.py_buffer(offsets * values.itemsize), pa.py_buffer(values)]
-    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+def unseal(parcel: bytes, dtype: np.dtype) -> np.ndarray:
+    """The records of one parcel."""
+    planes = np.frombuffer(zstandard.decompress(parcel), np.uint8).reshape(dtype.itemsize, -1)
+    return planes.T.copy().view(dtype)[:, 0]
 
 
-def unpack(parcels: pa.ChunkedArray, dtype: type) -> np.ndarray:
-    """The values of one column of all the parcels that have it, end to end."""
-    return np.frombuffer(b"".join(parcel.as_buffer() for parcel in parcels if parcel.is_valid), dtype)
+def unpack(parcels: pa.ChunkedArray, dtype: np.dtype) -> tuple[np.ndarray, list[int]]:
+    """The records of all the parcels end to end, and how many each had. A null parcel has none."""
+    pieces = [unseal(parcel.as_py(), dtype).tobytes() if parcel.is_valid else b"" for parcel in parcels]
+    return np.frombuffer(b"".join(pieces), dtype), [len(piece) // dtype.itemsize for piece in pieces]
 
 
 def batch_of(schema: pa.Schema, fields: Fields) -> pa.RecordBatch:

@@ -10,14 +10,15 @@ import zlib
 from collections import Counter
 from collections.abc import Generator, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglens.llm.arrays import hash_spans, offsets_of, run_offsets
-from loglens.llm.exchange import as_binaries, batch_of, bucket_count, in_fixed_order, total_bytes
+from loglens.llm.arrays import hash_spans, run_offsets
+from loglens.llm.exchange import batch_of, bucket_count, in_fixed_order, total_bytes
 from loglens.llm.suffixes import (
     MAX_WINDOW,
     RECORD,
@@ -211,15 +212,14 @@ class _BlockSorter:
 
 def _cut(block: TextBlock, spans: pa.Array) -> Fields:
     """Merge each text's overlapping or touching ``spans``, and keep the bytes outside them."""
-    removed, kept = [], np.ones(len(block.data), bool)
-    for offset, own in zip(block.offsets[:-1].tolist(), spans.to_pylist(), strict=True):
+    removed, kept = [], []
+    for text, own in zip(block.texts.cast(pa.large_binary()).to_pylist(), spans.to_pylist(), strict=True):
         merged = []
         for start, end in sorted(own or ()):
             if merged and start <= merged[-1][1]:
                 merged[-1] = (merged[-1][0], max(merged[-1][1], end))
             else:
                 merged.append((start, end))
-        for start, end in merged:
-            kept[offset + start : offset + end] = False
         removed.append(merged)
-    return {"removed": removed, "kept_bytes": as_binaries(block.data[kept], offsets_of(block.count(kept)))}
+        kept.append(b"".join(text[start:end] for (_, start), (end, _) in pairwise([(0, 0), *merged, (None, None)])))
+    return {"removed": removed, "kept_bytes": kept}

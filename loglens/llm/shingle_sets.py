@@ -27,7 +27,7 @@ from loglens.llm.arrays import (
     ranges,
     run_offsets,
 )
-from loglens.llm.exchange import batch_of, bucket_count, in_fixed_order, pack, total_bytes, unpack
+from loglens.llm.exchange import batch_of, bucket_count, in_fixed_order, pack, records_of, total_bytes, unpack
 from loglens.llm.texts import Fields, TextBlock, arrow_schema, blocks_of
 
 SENDING_BLOCK_BYTES = 4 * 2**20
@@ -35,9 +35,11 @@ TEXT_BYTES_PER_BUCKET = 8 * 2**20
 
 _IDENTITY = "doc_id long, text_hash long, n_shingles long"
 _DOCUMENTS = f"documents array<struct<{_IDENTITY}, circles array<int>>>"
-_POSTINGS = f"bucket int, block long, shingle binary, circle binary, first binary, n_holders binary, {_DOCUMENTS}"
-_ANSWERS = f"block long, circle binary, frequency binary, anchor binary, holders binary, length binary, {_DOCUMENTS}"
+_POSTINGS = f"bucket int, block long, parcel binary, {_DOCUMENTS}"
+_ANSWERS = f"block long, parcel binary, {_DOCUMENTS}"
 _SETS = f"{_IDENTITY}, runs array<struct<frequency long, anchor long, holders long, length long, rest long>>"
+_POSTING = np.dtype([("shingle", "<u8"), ("circle", "<i4"), ("first", "<i4"), ("n_holders", "<i4")])
+_ANSWER = np.dtype([("holders", "<u8"), ("circle", "<i4"), ("frequency", "<i8"), ("anchor", "<i8"), ("length", "<i4")])
 
 
 def ordered_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
@@ -87,18 +89,20 @@ def _post_block(rows: pa.RecordBatch, shingle_words: int, n_buckets: int) -> Ite
     repeats = repeats[changes(shingles[repeats], texts[repeats])]
     holders, offsets = texts[repeats], run_offsets(shingles[repeats])
     starts, n_holders = offsets[:-1], np.diff(offsets)
-    _, examples, circles = np.unique(piece_sums(mix(holders), offsets, np.uint64), True, True)
+    signatures = piece_sums(mix(holders), offsets, np.uint64)
+    _, examples, circles = np.unique(signatures, return_index=True, return_inverse=True)
 
     distinct = np.concatenate((lone_shingles, shingles[repeats[starts]]))
-    buckets, parcels = pack(
-        distinct.astype(np.uint32) % n_buckets,
+    postings = records_of(
+        _POSTING,
         shingle=distinct,
-        circle=np.concatenate((lone_texts, len(rows) + circles), dtype=np.int32),
+        circle=np.concatenate((lone_texts, len(rows) + circles)),
         first=np.concatenate((lone_texts, holders[starts])),
-        n_holders=np.concatenate((np.ones_like(lone_texts), n_holders), dtype=np.int32),
+        n_holders=np.concatenate((np.ones_like(lone_texts), n_holders)),
     )
+    buckets, parcels = pack(distinct.astype(np.uint32) % n_buckets, postings)
     block = rows["row"].to_numpy()[:1]
-    yield {"bucket": buckets, "block": block.repeat(len(buckets)), **parcels}
+    yield {"bucket": buckets, "block": block.repeat(len(buckets)), "parcel": parcels}
 
     members = np.concatenate((np.arange(len(rows)), holders[ranges(starts[examples], n_holders[examples])]))
     joined = np.concatenate((np.arange(len(rows)), len(rows) + piece_numbers(offsets_of(n_holders[examples]))))
@@ -114,43 +118,45 @@ def _post_block(rows: pa.RecordBatch, shingle_words: int, n_buckets: int) -> Ite
 
 def _find_runs(bucket: pa.Table) -> Fields:
     """Tell each block how many of this bucket's shingles fall in each of the runs that it takes part in."""
-    shingles, n_holders = unpack(bucket["shingle"], np.uint64), unpack(bucket["n_holders"], np.int32)
+    postings, n_postings = unpack(bucket["parcel"], _POSTING)
+    shingles, n_holders = postings["shingle"], postings["n_holders"]
     is_shared = n_holders > 1
     is_shared[places_of_repeats(shingles)] = True
     shared = np.flatnonzero(is_shared)
     shared = shared[np.argsort(shingles[shared])]
 
-    parcel_ends = np.cumsum(pc.binary_length(bucket["shingle"]).fill_null(0).to_numpy() // shingles.itemsize)
-    blocks = bucket["block"].to_numpy()[np.searchsorted(parcel_ends, shared, "right")]
-    circles = unpack(bucket["circle"], np.int32)[shared]
-    first_rows = blocks + unpack(bucket["first"], np.int32)[shared]
+    blocks = bucket["block"].to_numpy().repeat(n_postings)[shared]
+    circles, first_rows = postings["circle"][shared], blocks + postings["first"][shared]
     offsets = run_offsets(shingles[shared])
     shingle = piece_numbers(offsets)
     holders = piece_sums(mix(mix(blocks) + circles.astype(np.uint64)), offsets, np.uint64)
 
     _, examples, lengths = np.unique(holders[shingle] + mix(blocks), return_index=True, return_counts=True)
-    addresses, parcels = pack(
-        blocks[examples],
+    answers = records_of(
+        _ANSWER,
+        holders=holders[shingle[examples]],
         circle=circles[examples],
         frequency=piece_sums(n_holders[shared], offsets)[shingle[examples]],
         anchor=np.minimum.reduceat(first_rows, offsets[:-1])[shingle[examples]],
-        holders=holders[shingle[examples]],
-        length=lengths.astype(np.int32),
+        length=lengths,
     )
-    return {"block": addresses, **parcels}
+    by_anchor = np.argsort(answers["anchor"])
+    addresses, parcels = pack(blocks[examples[by_anchor]], answers[by_anchor])
+    return {"block": addresses, "parcel": parcels}
 
 
 def _list_runs(block: pa.Table) -> Fields:
     """Add up the buckets' answers to one block, and give each document the runs of its circles in order."""
-    holders, examples, answered = np.unique(unpack(block["holders"], np.int64), True, True)
+    answers, _ = unpack(block["parcel"], _ANSWER)
+    holders, examples, answered = np.unique(answers["holders"].view(np.int64), return_index=True, return_inverse=True)
     runs = {
-        "frequency": unpack(block["frequency"], np.int64)[examples],
-        "anchor": unpack(block["anchor"], np.int64)[examples],
+        "frequency": answers["frequency"][examples],
+        "anchor": answers["anchor"][examples],
         "holders": holders,
-        "length": np.bincount(answered, unpack(block["length"], np.int32)).astype(np.int64),
+        "length": np.bincount(answered, answers["length"]).astype(np.int64),
     }
     rank = np.argsort(np.lexsort((runs["anchor"], runs["frequency"])))
-    circles = unpack(block["circle"], np.int32)[examples]
+    circles = answers["circle"][examples]
     by_circle = np.argsort(circles)
 
     documents = pa.RecordBatch.from_struct_array(block["documents"].combine_chunks().flatten())

@@ -17,6 +17,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from loglens.llm import loser_tree
 from loglens.llm.arrays import GOLDEN, LOW_BYTES, changes, eight_bytes, offsets_of, ranges, run_offsets
+from loglens.llm.exchange import seal, unseal
 from loglens.llm.texts import TextBlock
 
 MAX_WINDOW = 4096
@@ -112,13 +113,8 @@ def encode_runs(contexts: Contexts, places: np.ndarray, records: np.ndarray, off
     text_offsets = offsets_of(records["behind"] + records["ahead"] - records["common"])
 
     compressor = zstandard.ZstdCompressor()
-    runs = []
-    for first, end in pairwise(offsets.tolist()):
-        # Like bytes of all the records stand together, where they compress well.
-        header = compressor.compress(records[first:end, None].view(np.uint8).T.tobytes())
-        body = compressor.compress(text[text_offsets[first] : text_offsets[end]])
-        runs.append(len(header).to_bytes(4) + header + body)
-    return runs
+    bodies = (compressor.compress(text[start:end]) for start, end in pairwise(text_offsets[offsets].tolist()))
+    return [len(head).to_bytes(4) + head + body for head, body in zip(seal(records, offsets), bodies, strict=True)]
 
 
 @dataclass(frozen=True)
@@ -136,8 +132,7 @@ class MergedSuffixes:
         headers, text, starts = [], bytearray(), []
         for run in runs:
             body = 4 + int.from_bytes(run[:4])
-            planes = np.frombuffer(decompressor.decompress(run[4:body]), np.uint8).reshape(RECORD.itemsize, -1)
-            headers.append(np.frombuffer(planes.T.tobytes(), RECORD))
+            headers.append(unseal(run[4:body], RECORD))
             starts.append(len(text))
             text += decompressor.decompress(run[body:])
         sources, common = loser_tree.merge([_decode(*run, text) for run in zip(headers, starts, strict=True)])
