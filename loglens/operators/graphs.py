@@ -1,19 +1,19 @@
 """Graph algorithms on edge tables: connected components and PageRank."""
 
 import math
+from itertools import count, pairwise
 
 import numpy as np
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglens.operators.skew import with_group_totals
-from loglens.sources.scratch import scratch_table
+from loglens.operators.skew import salted_join, with_group_totals
+from loglens.sources.scratch import Successive, scratch_table
 
-# One task can take this many links, so a graph that has no more needs no salt for its hubs.
+LINKS_PER_TASK = 1_000_000
+# In a graph with more links, the hubs are counted and salted. Adaptive execution splits the smaller ones.
 MAX_UNSALTED_LINKS = 1_000_000
-# Up to this many nodes and edges together, a few tens of megabytes, PageRank is iterated in memory.
-MAX_IN_MEMORY_GRAPH = 200_000
+STEPS_PER_TABLE = 8
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,85 +21,74 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce
     and Beyond" (2014). The number of passes grows with the logarithm of the longest chain, the edges
-    never multiply, and in a large graph a hub's edges are salted.
+    never multiply, and no task has to take all edges of a hub.
     """
     first, second = edges.columns
+    tables = Successive(edges.sparkSession, "links")
     links = edges.select(F.greatest(first, second).alias("node"), F.least(first, second).alias("other"))
-    links = scratch_table(links.where("node != other").distinct(), "links")
-    salted = links.count() > MAX_UNSALTED_LINKS
-    while True:
-        step = scratch_table(_small_star(_large_star(links, salted), salted), "links")
+    links, n_links = tables.write(links.where("node != other"), F.count("*"))
+    salted, moved = n_links > MAX_UNSALTED_LINKS, n_links > 0
+    n_files = max(edges.sparkSession.sparkContext.defaultParallelism, n_links // LINKS_PER_TASK)
+    while moved:
+        step, moved = tables.write(_small_star(_large_star(links, salted), salted).coalesce(n_files), F.max("moved"))
         links = step.drop("moved")
-        if step.where("moved").isEmpty():
-            return links.withColumnRenamed("other", "component")
+    return links.withColumnRenamed("other", "component")
 
 
 def _large_star(links: DataFrame, salted: bool) -> DataFrame:
     """Link the greater neighbours of every node to the least node around it."""
-    around = _with_least(links.union(links.select("other", "node")), salted)
-    return around.where("other > node").selectExpr("other AS node", "least AS other", "least != node AS moved")
+    least = links.groupBy("node").agg(F.min("other").alias("least"))
+    around = _join(links.toDF("other", "node"), least, salted)
+    return around.selectExpr("other AS node", "coalesce(least, node) AS other", "least IS NOT NULL AS moved")
 
 
 def _small_star(links: DataFrame, salted: bool) -> DataFrame:
     """Link every node and its lesser neighbours to the least of these neighbours."""
-    relinked = _with_least(links, salted).selectExpr(
+    relinked = _join(links, links.groupBy("node").agg(F.min("other").alias("least")), salted).selectExpr(
         "if(other = least, node, other) AS node", "least AS other", "moved OR least != other AS moved"
     )
     return relinked.groupBy("node", "other").agg(F.max("moved").alias("moved"))
 
 
-def _with_least(links: DataFrame, salted: bool) -> DataFrame:
-    """Add the ``least`` of each link's node and all the others that it is linked to."""
-    lesser = F.least("node", "other")
-    if salted:
-        return with_group_totals(links, ["node"], "other", least=(F.min, lesser))
-    return links.withColumn("least", F.min(lesser).over(Window.partitionBy("node")))
+def _join(links: DataFrame, per_node: DataFrame, salted: bool) -> DataFrame:
+    return salted_join(links, per_node, "node", "left") if salted else links.join(per_node, "node", "left")
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
     """The weighted PageRank ``score`` of each distinct ``node``, given edges (source, target, weight).
 
-    A node without edges spreads its score evenly over all nodes. Iteration ends when the scores change
-    by less than ``tolerance`` in total. Both tables are read several times and should be cheap to read.
+    A node without edges spreads its score evenly over all nodes. That only scales the scores, so each step is
+    ``score = 1 + damping * inflow`` and they are normalized at the end. After every few steps the scores are
+    stored and extrapolated. Iteration ends when a step changes them by less than ``tolerance`` in total.
     """
-    max_steps = math.ceil(math.log(tolerance / 2, damping))
-    n_nodes = nodes.count()
-    if n_nodes == 0:
-        return nodes.select("node", F.lit(0.0).alias("score"))
-    if n_nodes + edges.count() <= MAX_IN_MEMORY_GRAPH:
-        return _page_rank_in_memory(nodes, edges, damping, max_steps)
-
     totals = with_group_totals(edges, ["source"], "target", outflow=(F.sum, "weight"))
-    flows = scratch_table(totals.selectExpr("source AS node", "target", "weight / outflow AS share"), "flows")
-    scores = nodes.select("node", F.lit(1 / n_nodes).alias("score"))
-    for _ in range(max_steps):
-        inflow = (
-            flows.join(scores, "node")
-            .groupBy(F.col("target").alias("node"))
-            .agg((F.sum(F.col("score") * F.col("share")) * damping).alias("inflow"))
-        )
-        # Whatever does not flow along an edge is shared evenly, which keeps the scores summing to one.
-        even_share = (1 - F.coalesce(inflow.agg(F.sum("inflow")).scalar(), F.lit(0))) / n_nodes
-        updated = scores.join(inflow, "node", "left").select(
-            "node", (F.coalesce("inflow", F.lit(0)) + even_share).alias("score"), F.col("score").alias("previous")
-        )
-        step = scratch_table(updated, "scores")
-        scores = step.drop("previous")
-        if step.agg(F.sum(F.abs(F.col("score") - F.col("previous")))).first()[0] < tolerance:
+    share = (damping * F.col("weight") / F.col("outflow")).alias("share")
+    along_edges = totals.select(F.col("source").alias("node"), "target", share, F.lit(0.0).alias("base"))
+    to_itself = nodes.select("node", "node", F.lit(0.0), F.lit(1.0))
+    flows = scratch_table(along_edges.union(to_itself), "flows")
+
+    tables = Successive(nodes.sparkSession, "scores")
+    steps = [f"step_{number}" for number in range(STEPS_PER_TABLE + 1)]
+    changes = [f"({after} - {before})" for before, after in pairwise(steps)]
+    products = ", ".join(f"sum({one} * {other})" for one in changes for other in changes)
+    summary = F.expr(f"struct(sum({steps[-1]}), sum(abs{changes[-1]}), array({products}))")
+    scores = nodes.select("node", F.lit(1.0).alias(steps[0]))
+    for n_steps in count(STEPS_PER_TABLE, STEPS_PER_TABLE):
+        for latest, following in pairwise(steps):
+            earlier = (F.expr(f"sum(base * {name}) AS {name}") for name in steps[: steps.index(following)])
+            by_target = flows.join(scores.hint("merge"), "node").groupBy(F.col("target").alias("node"))
+            scores = by_target.agg(*earlier, F.expr(f"sum(base + share * {latest}) AS {following}"))
+        scores, (total, change, gram) = tables.write(scores, summary)
+        if total is None or change <= tolerance * total:
             break
-    return scores
-
-
-def _page_rank_in_memory(nodes: DataFrame, edges: DataFrame, damping: float, steps: int) -> DataFrame:
-    """The same iteration for a graph that has been counted and found small, without a job per step."""
-    names = nodes.select("node").toArrow().sort_by("node")
-    links = edges.toArrow()
-    size = len(names)
-    source, target = (pc.index_in(links[end], names["node"]).to_numpy() for end in ("source", "target"))
-    weight = links["weight"].to_numpy()
-    share = weight / np.bincount(source, weight, size)[source]
-    score = np.full(size, 1 / size)
-    for _ in range(steps):
-        inflow = damping * np.bincount(target, score[source] * share, size)
-        score = inflow + (1 - inflow.sum()) / size
-    return nodes.sparkSession.createDataFrame(names.append_column("score", [score]))
+        # Plain steps are sure to converge, so they take over if extrapolating has not beaten them.
+        start = _extrapolated(steps[1:], gram) if n_steps < math.log(tolerance, damping) else F.col(steps[-1])
+        scores = scores.select("node", start.alias(steps[0]))
+    return scores.select("node", (F.col(steps[-1]) / F.lit(total)).alias("score"))
+
+
+def _extrapolated(steps: list[str], gram: list[float]) -> Column:
+    """The mean of the steps under the weights that make their changes cancel best (reduced rank extrapolation)."""
+    products = np.reshape(gram, (len(steps), len(steps)))
+    weights = np.linalg.solve(products / products.trace() + 1e-14 * np.eye(len(steps)), np.ones(len(steps)))
+    return sum(F.col(name) * float(weight) for name, weight in zip(steps, weights / weights.sum(), strict=True))

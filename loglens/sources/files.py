@@ -16,6 +16,7 @@ class Files:
     def __init__(self, spark: SparkSession) -> None:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
+        self._temporary = {}
 
     def _locate(self, path: str):
         location = self._hadoop_path(path)
@@ -71,7 +72,10 @@ class Files:
         """Give a file or folder a name that is still free."""
         self.require_absent(target)
         fs, location = self._locate(source)
-        if not fs.rename(location, self._hadoop_path(target)):
+        destination = self._hadoop_path(target)
+        if not fs.exists(parent := fs.makeQualified(destination).getParent()):
+            fs.mkdirs(parent)
+        if not fs.rename(location, destination):
             raise OSError(f"could not rename {source} to {target}")
 
     def new_temporary_folder(self, parent: str, prefix: str) -> str:
@@ -80,8 +84,15 @@ class Files:
         fs, location = self._locate(folder)
         fs.mkdirs(location)
         fs.deleteOnExit(location)
+        self._temporary[folder] = fs, location
         return folder
 
+    def remove_temporary_folder(self, folder: str) -> None:
+        """Remove a folder early. It must be one that this very object has created."""
+        fs, location = self._temporary.pop(folder)
+        fs.delete(location, True)
+        fs.cancelDeleteOnExit(location)
+
     @contextmanager
     def temporary_folder(self, parent: str, prefix: str) -> Iterator[str]:
         """Create a uniquely named folder, and remove it when the block ends."""
@@ -89,8 +100,7 @@ class Files:
         try:
             yield folder
         finally:
-            fs, location = self._locate(folder)
-            fs.delete(location, True)
+            self.remove_temporary_folder(folder)
 
     @contextmanager
     def publishing(self, path: str) -> Iterator[str]:

@@ -3,7 +3,7 @@
 import tempfile
 from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from loglens.sources.files import Files
 
@@ -43,7 +43,26 @@ def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
 
     Unlike a checkpoint, the result can be read by column and tells the optimizer its true size.
     """
-    spark = rows.sparkSession
-    path = f"{new_scratch_folder(spark, purpose)}/table"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_table(rows, new_scratch_folder(rows.sparkSession, purpose))
+
+
+class Successive:
+    """The scratch tables of an iteration. Once one is written, the one before it is removed."""
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self._files = Files(spark)
+        self._root, self._prefix = scratch_root(spark), f"loglens-{purpose}"
+        self._latest: str | None = None
+
+    def write(self, rows: DataFrame, summary: Column) -> tuple[DataFrame, object]:
+        """The rows as read back, and the value of the aggregate ``summary`` over them."""
+        previous, self._latest = self._latest, self._files.new_temporary_folder(self._root, self._prefix)
+        table = _write_table(rows, self._latest)
+        if previous:
+            self._files.remove_temporary_folder(previous)
+        return table, table.agg(summary).first()[0]
+
+
+def _write_table(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/table")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/table")
