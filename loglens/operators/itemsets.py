@@ -13,10 +13,10 @@ from loglens.sources.scratch import checkpoint
 def frequent_sets(items: DataFrame, basket: Sequence[str], item: str, min_baskets: int, max_size: int) -> DataFrame:
     """The sorted ``items`` of each set of two to ``max_size`` that at least ``min_baskets`` hold, and ``n_baskets``.
 
-    Takes one row per basket and item. Sets grow one item at a time, and only frequent ones grow on
-    (Agrawal and Srikant, 1994). Spark's FP-growth has no size limit, and would list every subset of the
-    large baskets that a busy host fills. Rare items go before baskets are formed, and equal baskets
-    are worked on once.
+    Takes one row per basket and item. Sets grow one item at a time, and a basket lists a larger set only if
+    all of its subsets are frequent (Agrawal and Srikant, 1994). Spark's FP-growth has no size limit, and would
+    list every subset of the large baskets that a busy host fills. Rare items go before baskets are formed,
+    and equal baskets are worked on once.
     """
     frequent_items = items.groupBy(item).count().where(F.col("count") >= min_baskets)
     contents = (
@@ -34,13 +34,31 @@ def frequent_sets(items: DataFrame, basket: Sequence[str], item: str, min_basket
         frequent = counts.where(F.col("n_baskets") >= min_baskets)
         if size < max_size:
             frequent = checkpoint(frequent)
-            growing = join_lookup(candidates, frequent, "items", "semi")
+            extensible = join_lookup(candidates, checkpoint(_extensions(frequent, size)), "items")
+            growing = extensible.withColumn("rest", F.array_intersect("rest", "allowed"))
         found.append(frequent)
     return reduce(DataFrame.union, found)
 
 
+def _extensions(frequent: DataFrame, size: int) -> DataFrame:
+    """For each frequent set of one ``size``, the later items that are ``allowed`` in place of every one of its own."""
+    followers = frequent.groupBy(F.slice("items", 1, size - 1).alias("subset")).agg(
+        F.collect_list(F.element_at("items", size)).alias("followers")
+    )
+    subsets = frequent.select("items", F.explode("items").alias("left_out"))
+    lists = (
+        subsets.withColumn("subset", F.array_remove("items", F.col("left_out")))
+        .join(followers, "subset")
+        .groupBy("items")
+        .agg(F.collect_list("followers").alias("lists"))
+        .where(F.size("lists") == size)
+    )
+    allowed = F.aggregate("lists", F.col("lists")[0], F.array_intersect).alias("allowed")
+    return lists.select("items", allowed).where(F.size("allowed") > 0)
+
+
 def _grow(sets: DataFrame) -> DataFrame:
-    """Extend each set by each later item of its basket, and keep the items after that one as ``rest``."""
+    """Extend each set by each item that is left of its basket, and keep the items after that one as ``rest``."""
     return sets.select("*", F.posexplode("rest").alias("place", "next")).select(
         F.array_append("items", F.col("next")).alias("items"),
         F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
