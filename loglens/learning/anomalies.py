@@ -7,13 +7,12 @@ from loglens.functions.clock import MINUTE, slot_number, slot_start
 from loglens.functions.tokens import message_template
 from loglens.operators.lines import distinct_records
 from loglens.operators.ordering import OrderedGroups
+from loglens.operators.skew import join_lookup
 from loglens.operators.timeline import placed_records
-from loglens.sources.scratch import scratch_table
+from loglens.sources.scratch import checkpoint, scratch_table
 
 _FIELDS = ("level", "logger", "message")
 
-# Rarer symbols are treated as this rare, which bounds the fleet's table to 100,000 rows per aspect.
-_LEAST_SHARE = 1e-5
 # A host's own habits outweigh the fleet's once it has more records than this.
 _FLEET_WEIGHT = 200
 # Chance alone often yields a few nats, so a finding is named only at odds of about 150 to 1.
@@ -37,14 +36,11 @@ def score_windows(records: DataFrame, width_us: int = 10 * MINUTE) -> DataFrame:
     keyed = counts.withColumn("key", F.xxhash64("aspect", "symbol"))
     total = counts.where(F.col("aspect") == "level").agg(F.sum("n")).scalar()
     fleet = keyed.groupBy("key").agg(F.sum("n").alias("n")).select("key", (F.col("n") / total).alias("fleet_share"))
-    repeated = (
-        keyed.withColumn("host_n", F.sum("n").over(Window.partitionBy("host", "key")))
-        .where(F.col("n") > 1)
-        .join(F.broadcast(fleet.where(F.col("fleet_share") > _LEAST_SHARE)), "key", "left")
-    )
+    of_hosts = keyed.withColumn("host_n", F.sum("n").over(Window.partitionBy("host", "key")))
+    repeated = join_lookup(of_hosts.where(F.col("n") > 1), checkpoint(fleet), "key")
 
     n = F.col("n")
-    prior = F.coalesce("fleet_share", F.lit(_LEAST_SHARE)) * _FLEET_WEIGHT
+    prior = F.col("fleet_share") * _FLEET_WEIGHT
     share = (F.col("host_n") - n + prior) / (F.col("host_records") - F.col("n_records") + _FLEET_WEIGHT)
     expected = F.col("n_records") * share
     evidence = F.when(n > expected, n * F.log(n / expected) - (n - expected) + F.log(share))

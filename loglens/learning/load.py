@@ -1,6 +1,6 @@
 """When the fleet logs: groups of hosts with a similar day, and forecasts of the hourly volume."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -44,8 +44,8 @@ def cluster_hosts(records: DataFrame, max_clusters: int = 4, attempts: int = 3,
     )
 
 
-def forecast_volume(records: DataFrame, first_day: date, days: int = 3, history_days: int = 28) -> DataFrame:
-    """Per level and hour of the ``days`` from ``first_day``: ``n_forecast`` from the days before, and ``n_actual``.
+def forecast_volume(records: DataFrame, first_day: date, days: int = 3) -> DataFrame:
+    """Per level and hour of the ``days`` from ``first_day``: ``n_forecast`` from all days before, and ``n_actual``.
 
     A forecast is the median volume of a weekday or a weekend day, times the share that the level and
     hour have in an average day. Every day weighs the same, so one storm does not shift the baseline.
@@ -55,7 +55,7 @@ def forecast_volume(records: DataFrame, first_day: date, days: int = 3, history_
     timed = distinct_records(known, "level", F.col("ts").cast("date").alias("day"), F.hour("ts").alias("hour"))
     counts = checkpoint(timed.groupBy(*cell).agg(F.count("*").alias("n")))
 
-    history = counts.where(F.col("day").between(first_day - timedelta(history_days), first_day - timedelta(1)))
+    history = counts.where(F.col("day") < F.lit(first_day))
     volumes = history.groupBy("day").agg(F.sum("n").alias("volume"))
     is_weekend = (F.weekday("day") >= 5).alias("is_weekend")
     usual_volumes = volumes.groupBy(is_weekend).agg(F.median("volume").alias("volume"))

@@ -8,22 +8,16 @@ Datacenter Networks", 2017). Here a word includes its place and the length of it
 measured by perplexity, so that a few damaged lines do not count as alternatives.
 """
 
-from collections.abc import Callable
-
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.layout import line_message
 from loglens.functions.tokens import WILDCARD
 from loglens.operators.lines import LINE_KEY, distinct_lines
+from loglens.operators.ordering import with_position
 from loglens.operators.skew import join_lookup, with_group_totals
 from loglens.sources.scratch import checkpoint, scratch_table
 
-# A common word makes up at least one in this many of the repeated words, which also bounds their number.
-COMMON_ONE_IN = 1_000_000
-
 
 def learn_templates(lines: DataFrame, min_lines: int = 3, max_choices: float = 5.0) -> DataFrame:
     """Split the message of each distinct line into its ``template`` and its ``variables``.
@@ -37,43 +31,35 @@ def learn_templates(lines: DataFrame, min_lines: int = 3, max_choices: float = 5
             different statements, rather than values of one.
     """
     messages = scratch_table(distinct_lines(lines, line_message(F.col("line")).alias("message")), "messages")
-    split = messages.withColumn("tokens", F.split("message", " "))
-    words = F.transform("tokens", lambda token, place: F.xxhash64(F.size("tokens"), place, token))
-    shaped = (
-        split.withColumn("ranks", _ranker(split, min_lines)(words))
-        .withColumn("shape", F.sort_array(F.array_remove("ranks", -1)))
-        .withColumn("shape_id", F.xxhash64("shape"))
-    )
-    shapes = checkpoint(shaped.groupBy("shape_id", "shape").agg(F.count("*").alias("n")))
-    marked = join_lookup(shaped, checkpoint(_last_fixed_ranks(shapes, min_lines, max_choices)), "shape_id", "left")
+    split = messages.withColumns({"message_id": F.xxhash64("message"), "tokens": F.split("message", " ")})
+    shaped = scratch_table(_ranked_words(split, min_lines).withColumn("shape_id", F.xxhash64("words.rank")), "shapes")
+    shapes = checkpoint(shaped.groupBy("shape_id", F.col("words.rank").alias("shape")).agg(F.sum("n").alias("n")))
+    settled = join_lookup(shaped, checkpoint(_last_fixed_ranks(shapes, min_lines, max_choices)), "shape_id")
+    places = F.filter("words", lambda word: word["rank"] <= F.col("last_fixed"))["place"].alias("fixed_places")
+    marked = join_lookup(split, checkpoint(settled.select("message_id", places)), "message_id", "left")
 
     def is_fixed(place: Column) -> Column:
-        return F.col("ranks")[place].between(0, F.coalesce("last_fixed", F.lit(-1)))
+        return F.coalesce(F.array_contains("fixed_places", place), F.lit(False))
 
     masked = F.transform("tokens", lambda token, place: F.when(is_fixed(place), token).otherwise(WILDCARD))
     variables = F.filter("tokens", lambda _, place: ~is_fixed(place))
     return marked.select(*LINE_KEY, F.array_join(masked, " ").alias("template"), variables.alias("variables"))
 
 
-def _ranker(split: DataFrame, min_lines: int) -> Callable[[Column], Column]:
-    """A function from hashed words to their ranks among the common words: 0 for the commonest, -1 if rare.
+def _ranked_words(split: DataFrame, min_lines: int) -> DataFrame:
+    """Per distinct message: its ``n`` lines, and the rank and place of its ``words`` that are on enough lines."""
 
-    Looking words up in a broadcast index spares exploding every line, joining, and putting it together again.
-    """
-    tokens = split.select(F.size("tokens").alias("width"), F.posexplode("tokens").alias("place", "token"))
-    word = F.xxhash64("width", "place", "token").alias("word")
-    counts = tokens.where(F.col("token") != WILDCARD).groupBy(word).count()
-    repeated = checkpoint(counts.where(F.col("count") >= min_lines))
-    common = repeated.where(F.col("count") >= repeated.agg(F.sum("count")).scalar() / COMMON_ONE_IN).toArrow()
-    in_order = common.sort_by([("count", "descending"), ("word", "ascending")])["word"]
-    index = split.sparkSession.sparkContext.broadcast(pd.Index(in_order.to_numpy()))
-
-    @F.arrow_udf("array<int>")
-    def ranks(words: pa.Array) -> pa.Array:
-        found = index.value.get_indexer(words.values.to_numpy())
-        return pa.ListArray.from_arrays(words.offsets, pa.array(found, pa.int32()))
-
-    return ranks
+    def hashed(token: Column, place: Column) -> Column:
+        return F.when(token != WILDCARD, F.xxhash64(F.size("tokens"), place, token))
+
+    distinct = split.groupBy("message_id", "message").agg(F.count("*").alias("n"))
+    worded = distinct.withColumn("tokens", F.split("message", " ")).withColumn("words", F.transform("tokens", hashed))
+    stored = scratch_table(worded.select("message_id", "n", "words"), "words")
+    words = stored.select("message_id", "n", F.posexplode("words").alias("place", "word")).dropna()
+    repeated = words.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_lines)
+    ranks = with_position(repeated, [F.desc("n"), "word"]).select("word", F.col("position").alias("rank"))
+    by_message = join_lookup(words, checkpoint(ranks), "word").groupBy("message_id", "n")
+    return by_message.agg(F.sort_array(F.collect_list(F.struct("rank", "place"))).alias("words"))
 
 
 def _last_fixed_ranks(shapes: DataFrame, min_lines: int, max_choices: float) -> DataFrame:

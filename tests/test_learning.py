@@ -3,7 +3,7 @@
 import random
 import re
 from collections import Counter, defaultdict
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -173,3 +173,40 @@ def test_the_most_unusual_windows_are_mostly_incidents(spark, medium_tables):
     labelled = scores.merge(pd.DataFrame(labels, columns=columns))
     assert len(labelled) == len(labels)
     assert labelled.nlargest(30, "score").is_incident.mean() > 0.7 > 5 * labelled.is_incident.mean()
+
+
+def generated_records(spark, n, **expressions):
+    """``n`` records whose columns are SQL expressions of ``id``."""
+    columns = {"record_id": "id", "host": "'h'", "level": "'INFO'", "logger": "'app'", "message": "'ok'"} | expressions
+    ts = "timestampadd(SECOND, id, TIMESTAMP_NTZ '2025-01-06 00:00:00') AS ts"
+    return spark.range(n).selectExpr(ts, *(f"{value} AS {name}" for name, value in columns.items()))
+
+
+def test_a_statement_of_four_lines_keeps_its_template_in_a_large_log(spark):
+    rare, common = "disk controller has failed", " ".join(f"word{n}" for n in range(20))
+    lines = spark.range(300_004).selectExpr("'f' AS source_file", "id AS line_no", f"if(id < 4, '{rare}', '{common}') AS line")
+    assert dict(tuples(templates.learn_templates(lines).groupBy("template").count())) == {rare: 4, common: 300_000}
+
+
+def test_history_of_any_age_reaches_the_forecast(spark):
+    forecast = load.forecast_volume(generated_records(spark, 100), date(2025, 3, 14), days=1)
+    assert tuples(forecast.where("n_forecast > 0")) == [("INFO", datetime(2025, 3, 14), 0, 100.0)]
+
+
+def test_a_large_incident_keeps_the_proportions_of_its_terms(spark):
+    records = generated_records(spark, 5000, level="'WARN'", message="if(id = 0, 'rare', 'usual')")
+    ticket = frame(spark, [(1, "h", datetime(2025, 1, 6), datetime(2025, 1, 7), None)], "incidents")
+    (incident,) = incidents.incident_terms(records, ticket).collect()
+    assert sorted(term.share for term in incident.terms) == [0.0001, 0.4999, 0.5]
+
+
+def test_very_rare_symbols_keep_their_different_shares(spark):
+    # Hosts a and b each repeat a message of their own, but that of b occurs once more on a third host.
+    records = generated_records(
+        spark,
+        400_000,
+        host="CASE WHEN id < 2 THEN 'a' WHEN id < 4 THEN 'b' ELSE 'c' END",
+        message="CASE WHEN id < 2 THEN 'rarest' WHEN id < 5 THEN 'rare' ELSE 'ok' END",
+    )
+    scores = dict(tuples(anomalies.score_windows(records).where("host != 'c'"), "host", "score"))
+    assert scores["a"] > scores["b"] > 0
