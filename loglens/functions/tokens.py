@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from loglens.functions.clock import time_of_day
+from loglens.functions.regexes import without_recursion
 from loglens.settings import DESIGNATED_PATTERN, LEVEL_PATTERN
 
 WILDCARD = "<*>"
@@ -65,7 +66,7 @@ def may_have_hit(line: Column, level_pattern: str) -> Column:
 
 def pattern_instances(text: Column, pattern: str = DESIGNATED_PATTERN) -> Column:
     """The non-empty, non-overlapping matches of ``pattern``, left to right."""
-    return F.array_remove(F.regexp_extract_all(text, F.lit(pattern), 0), "")
+    return F.array_remove(F.regexp_extract_all(text, F.lit(without_recursion(pattern)), 0), "")
 
 
 def message_template(message: Column) -> Column:

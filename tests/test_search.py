@@ -6,7 +6,9 @@ from collections import Counter
 import pytest
 from hypothesis import assume, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from loglens.functions.regexes import without_recursion
 from loglens.operators import search
 from loglens.plans.instances import ShardInstanceIndex
 from loglens.queries import lines as queries
@@ -29,6 +31,28 @@ def test_every_configured_pattern_is_counted(spark, small_tables):
     assert bag(queries.multi_pattern_scan(spark, small_tables).collect()) == bag(expected)
 
 
+def test_repeated_choices_survive_very_long_lines(spark):
+    lines = frame(spark, [("f", "ERROR " + "ab😀" * 10_000), ("f", "ERROR")], "source_file string, line string")
+    patterns = frame(spark, enumerate([r"(\w|\W)+", "ERROR", r"R(.|\n)*b", "(ab|😀)+"]), "pattern_id long, regex string")
+    counts = tuples(search.scan_for_patterns(lines, patterns).orderBy("pattern_id"), "n_matches", "n_lines")
+    assert counts == [(2, 2), (2, 2), (1, 1), (1, 1)]
+
+
+def test_a_regex_without_recursion_has_the_same_matches(spark):
+    choices = [r"(a|b)", r"(?:-|&|\d)", r"([^a]|\.)", r"(.|\n)", r"(a|[b-]|c)", r"(ab|a)", r"(a*|b)", r"\(a|b\)", "[(a|b)]"]
+    regexes = [
+        f"{flags}{choice}{ending}"
+        for choice in choices
+        for flags, ending in [("", "+"), ("(?i)", "*"), ("", "+?b"), ("(?s)", "{2,}c"), ("(a)?", r"+\1")]
+    ]
+    pairs = frame(spark, [(regex, without_recursion(regex)) for regex in regexes], "given string, rewritten string")
+    text = F.lit("aab-&1.c\nBAba(a|b))\u2028abcaba")
+    matches = [F.regexp_extract_all(text, F.col(name), 0) for name in pairs.columns]
+    # Five choices of single characters become sets in three forms each, and two other groups end two forms.
+    assert pairs.where("given != rewritten").count() == 5 * 3 + 2 * 2
+    assert pairs.where(matches[0] != matches[1]).collect() == []
+
+
 def test_patterns_have_java_s_syntax_and_may_take_several_scans(spark, monkeypatch):
     monkeypatch.setattr(search, "PATTERNS_PER_SCAN", 2)
     lines = frame(spark, [("f", "a.b Ab"), ("f", "a.b Ab"), ("g", "a.b"), ("g", "")], "source_file string, line string")
