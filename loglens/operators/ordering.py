@@ -7,11 +7,13 @@ table with one row per block carries their results from each block to the next.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from operator import and_
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -73,6 +75,28 @@ class OrderedGroups:
         total = F.coalesce(in_block, F.lit(0)) + F.coalesce(_CARRY, F.lit(0))
         return self._with(name, total, self._carries(F.sum(value), F.sum))
 
+    def with_total_in_place(self, name: str, value: Column) -> DataFrame:
+        """``with_total_before`` for wide rows in sorted blocks, without moving them; ``value`` must not be null.
+
+        A window would shuffle the rows. Here only the values and one hash of the keys pass through Python.
+        """
+
+        @F.arrow_udf("long")
+        def total_in_block(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            last_group, carried = None, 0
+            for groups, values in (map(pa.Array.to_numpy, batch) for batch in batches):
+                before = np.cumsum(values) - values
+                is_first = np.concatenate(([False], groups[1:] != groups[:-1]))
+                firsts = np.maximum.accumulate(np.arange(len(values)) * is_first)
+                totals = before - before[firsts] + carried * (groups == last_group)
+                last_group, carried = groups[-1], totals[-1] + values[-1]
+                yield pa.array(totals)
+
+        # The totals depend on the rows before, so no filter may be moved below them.
+        in_block = total_in_block.asNondeterministic()(F.xxhash64(*self.keys), value.cast("long"))
+        rows = self.rows.withColumn(name, in_block).join(self._carries(F.sum(value), F.sum), [*self.keys, BLOCK], "left")
+        return rows.withColumn(name, F.col(name) + F.coalesce(_CARRY, F.lit(0))).drop(BLOCK, PLACE, _CARRY)
+
     def with_latest(self, name: str, value: Column) -> DataFrame:
         """The last non-null ``value`` in the group, up to and including each row."""
         return self._with_last_known(name, value, Window.currentRow)

@@ -65,24 +65,32 @@ def synthesize_logs(
     spark: SparkSession, n: int, start: datetime, settings: GeneratorSettings = DEFAULT_GENERATOR_SETTINGS
 ) -> DataFrame:
     """``n`` records (record_id, ts, thread, level, logger, message), one per time step from ``start``."""
+    return with_records(record_ids(spark, n), start, settings)
+
+
+def record_ids(spark: SparkSession, n: int) -> DataFrame:
+    """``record_id`` from 0 to before ``n``, in order, over enough tasks for the records that they stand for."""
     if n < 0:
         raise ValueError("the number of records must not be negative")
-    numbered = spark.range(0, n, numPartitions=_tasks_for(spark, n)).select(
-        F.col("id").alias("record_no"),
-        F.lit(start.isoformat()).cast("timestamp_ntz").alias("start_ts"),
-        F.lit(settings.step_ms).alias("time_period_ms"),
-        F.lit(settings.min_len).alias("min_string"),
-        F.lit(settings.len_span).alias("max_string"),
-        F.lit(settings.frequency).alias("frequency"),
-    )
-    return _draw_records(numbered, ["record_no"], settings).select(
-        F.col("record_no").alias("record_id"),
-        "ts",
-        F.lit(settings.thread).alias("thread"),
-        "level",
-        F.lit(settings.logger).alias("logger"),
-        "message",
+    return spark.range(0, n, numPartitions=_tasks_for(spark, n)).toDF("record_id")
+
+
+def with_records(rows: DataFrame, start: datetime, settings: GeneratorSettings, blank: bool = False) -> DataFrame:
+    """Add the record that belongs to each ``record_id``. A ``blank`` message has only its length right, and is cheap."""
+    numbered = rows.withColumns(
+        {
+            "record_no": F.col("record_id"),
+            "start_ts": F.lit(start.isoformat()).cast("timestamp_ntz"),
+            "time_period_ms": F.lit(settings.step_ms),
+            "min_string": F.lit(settings.min_len),
+            "max_string": F.lit(settings.len_span),
+            "frequency": F.lit(settings.frequency),
+            "thread": F.lit(settings.thread),
+            "logger": F.lit(settings.logger),
+        }
     )
+    records = _draw_records(numbered, ["record_no"], settings, blank)
+    return records.select(*rows.columns, "ts", "thread", "level", "logger", "message")
 
 
 def check_runs(runs: DataFrame) -> DataFrame:
@@ -116,18 +124,20 @@ def synthesize_runs(runs: DataFrame, settings: GeneratorSettings = DEFAULT_GENER
     chunks = wanted.withColumn("first_no", F.explode(F.sequence(F.lit(0), last_no, F.lit(RECORDS_PER_CHUNK))))
     numbers = F.sequence("first_no", F.least(F.col("first_no") + (RECORDS_PER_CHUNK - 1), last_no))
     spread = chunks.repartition(_tasks_for(runs.sparkSession, total), "run_id", "first_no")
-    records = _draw_records(spread.withColumn("record_no", F.explode(numbers)), ["run_id", "record_no"], settings)
+    numbered = spread.withColumn("record_no", F.explode(numbers))
+    records = _draw_records(numbered, ["run_id", "record_no"], settings, blank=False)
     return records.select("run_id", "record_no", "ts", "level", "message")
 
 
-def _draw_records(numbered: DataFrame, key: Sequence[str], settings: GeneratorSettings) -> DataFrame:
+def _draw_records(numbered: DataFrame, key: Sequence[str], settings: GeneratorSettings, blank: bool) -> DataFrame:
     """Add ts, level and message to rows that have a ``record_no`` and their run's settings."""
     extra_length = draws.integer_below(draws.random_bits(settings.seed, "length", *key), F.col("max_string"))
     half_length = div(F.greatest("min_string", F.lit(LEAST_MESSAGE_LENGTH)) + extra_length, 2) + 1
+    bits, length = draws.random_bits(settings.seed, "text", *key), half_length * 2
     records = numbered.withColumns(
         {
             "ts": plus_us(F.col("start_ts"), F.col("record_no") * F.col("time_period_ms") * MILLISECOND),
-            "message": draws.printable_text(draws.random_bits(settings.seed, "text", *key), half_length * 2),
+            "message": F.repeat(F.lit(" "), length.cast("int")) if blank else draws.printable_text(bits, length),
         }
     )
     planted = inject_pattern(records, "message", key, settings.template, F.col("frequency"), settings.seed)

@@ -20,18 +20,20 @@ def rank_saved_reports(runs: DataFrame, lines: DataFrame, output: str) -> DataFr
 
     Each ranking is written as ``count,label,tail`` lines to ``output/rankings/ID.0.txt``; a very long one
     goes on in ``ID.1.txt`` and so forth. Lines that do not fit go to the Parquet table ``output/quarantine``.
+    Nothing appears at ``output`` before both are whole.
     """
-    Files(lines.sparkSession).require_absent(output)
+    files = Files(lines.sparkSession)
+    files.require_absent(output)
     kind = "interval_errors"
     parsed = parse_saved_reports(runs.where(F.col("kind") == kind), lines, [kind])
-    parsed.where(~F.col("is_valid")).select("report_id", "line_no", "line").write.parquet(f"{output}/quarantine")
-
     fields = ["n", "interval_label", "payload_tail"]
     good = parsed.where("is_valid").select("report_id", "line_no", *fields)
     rankings = with_position(good, [F.desc("n"), "interval_label", "line_no"], ["report_id"])
     name = F.format_string("%d.%d.txt", "report_id", div(F.col("position") - 1, LINES_PER_FILE))
     text = rankings.select(name.alias("source_file"), "position", F.concat_ws(",", *fields).alias("line"))
-    write_text_files(text.repartition("source_file"), f"{output}/rankings", ["position"])
+    with files.publishing(output) as draft:
+        parsed.where(~F.col("is_valid")).select("report_id", "line_no", "line").write.parquet(f"{draft}/quarantine")
+        write_text_files(text.repartition("source_file"), f"{draft}/rankings", ["position"])
     return rankings.select("report_id", "position", *fields)
 
 

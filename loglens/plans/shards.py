@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from loglens.functions.shard_names import shard_date
 from loglens.functions.tokens import line_time
-from loglens.operators.lines import dated_lines, distinct_lines
+from loglens.operators.lines import dated_lines, distinct_lines, format_log_lines
 from loglens.operators.ordering import PLACE, OrderedGroups
-from loglens.operators.synth import rejected_runs, synthesize_logs, synthesize_runs
+from loglens.operators.synth import record_ids, rejected_runs, synthesize_runs, with_records
 from loglens.settings import DEFAULT_GENERATOR_SETTINGS, SHARD_BYTES, GeneratorSettings
 from loglens.sources.files import Files
-from loglens.sources.shards import list_shards, read_numbered_logs, write_log_shards
+from loglens.sources.scratch import checkpoint
+from loglens.sources.shards import list_shards, measured_lines, read_numbered_logs, write_log_shards, write_rolled
 from loglens.sources.stored import AppendOnlyTable, VersionedTable
 
 
@@ -25,8 +26,18 @@ def generate_logs(
     max_bytes: int = SHARD_BYTES,
     layout: str = "long",
 ) -> DataFrame:
-    """Write ``count`` synthetic lines as shards that the reports can read, and return the lines."""
-    return write_log_shards(synthesize_logs(spark, count, start, settings), output, max_bytes, layout, in_order=True)
+    """Write ``count`` synthetic lines as shards that the reports can read, and return the lines.
+
+    Shards follow from the lengths of the lines alone, so the text is drawn last and never shuffled.
+    """
+
+    def with_line(rows: DataFrame) -> DataFrame:
+        return format_log_lines(with_records(rows, start, settings), layout).select(*rows.columns, "line")
+
+    Files(spark).require_absent(output)
+    lengths = measured_lines(with_records(record_ids(spark, count), start, settings, blank=True), layout)
+    days = OrderedGroups.as_sorted(lengths.drop("ts", "line"), ["log_date"])
+    return write_rolled(days.with_total_before("bytes_before", F.col("n_bytes")), output, max_bytes, with_line=with_line)
 
 
 def generate_runs(
@@ -47,17 +58,18 @@ def export_records(records: DataFrame, output: str, max_bytes: int = SHARD_BYTES
     """Write records as shards and return one row per shard, with its size and its first and last record.
 
     Records without a time have no place in a log. They are kept as Parquet in ``output/_untimed``,
-    which readers of the shards skip.
+    which readers of the shards skip. Nothing appears at ``output`` before both are whole.
     """
-    lines = write_log_shards(records, output, max_bytes, layout)
-    with Files(records.sparkSession).publishing(f"{output}/_untimed") as draft:
-        records.where(F.col("ts").isNull()).write.parquet(draft)
-    return lines.groupBy("log_date", "shard").agg(
+    with Files(records.sparkSession).publishing(output) as draft:
+        lines = write_log_shards(records, draft, max_bytes, layout)
+        records.where(F.col("ts").isNull()).write.parquet(f"{draft}/_untimed")
+    shards = lines.groupBy("log_date", "shard").agg(
         F.count("*").alias("n_records"),
         F.sum("n_bytes").alias("n_bytes"),
         F.min_by("record_id", "bytes_before").alias("first_record_id"),
         F.max_by("record_id", "bytes_before").alias("last_record_id"),
     )
+    return checkpoint(shards)
 
 
 class DailyArchive:

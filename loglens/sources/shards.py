@@ -6,21 +6,27 @@ order by name. The readers take such a folder for a file called NAME.
 
 import posixpath
 import re
+from collections.abc import Callable, Iterator
+from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.functions.clock import from_epoch_us
 from loglens.functions.columns import div, matches_whole
-from loglens.functions.shard_names import shard_date, shard_name, shard_number
+from loglens.functions.shard_names import is_marker_file, shard_date, shard_name, shard_number
 from loglens.operators.lines import format_log_lines
 from loglens.operators.ordering import BLOCK, PLACE, OrderedGroups
 from loglens.operators.skew import hot_keys
 from loglens.settings import SHARD_BYTES
 from loglens.sources.files import Files
+from loglens.sources.scratch import scratch_table
 from loglens.sources.tables import STREAM_OPTIONS
 from loglens.sources.text_files import write_text_files
 
+FILES_PER_LOAD = 100_000
+
 _BYTE_ORDER_MARK = "\ufeff"
 # Folders have no dot and files end in .log, so that no file can have the name of a folder.
 _SAFE_PATH = r"(?:[A-Za-z0-9][\w-]*/)*[A-Za-z0-9][\w.-]*\.log"
@@ -44,8 +50,25 @@ def read_numbered_logs(spark: SparkSession, path: str) -> DataFrame:
     The host is the file's top folder, or null. Numbering costs a shuffle, which ``read_logs`` avoids.
     The splits of a large file are numbered side by side and then offset by the lines before them.
     """
-    splits = _scan(spark, path).select(
-        _source_file(spark, path),
+    return _numbered(_scan(spark, path), path)
+
+
+def read_new_shards(spark: SparkSession, path: str, known: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Load by load, the listing and the numbered lines of the shards that are not ``known``. No other is opened.
+
+    ``known`` has ``source_file`` and may have ``size_bytes``; a shard of another size is then new again.
+    """
+    files = _listing(spark, path).select(_source_file(spark, path), "length", F.col("_metadata.file_path").alias("uri"))
+    shards = files.groupBy("source_file").agg(F.sum("length").alias("size_bytes"), F.collect_list("uri").alias("uris"))
+    for new in batched(scratch_table(shards.join(known, known.columns, "anti"), "shards").toLocalIterator(), FILES_PER_LOAD):
+        listing = pa.table({name: [shard[name] for shard in new] for name in ("source_file", "size_bytes")})
+        chosen = _scan(spark, path).where(F.col("_metadata.file_path").isin([uri for shard in new for uri in shard.uris]))
+        yield spark.createDataFrame(listing), _numbered(chosen, path)
+
+
+def _numbered(text: DataFrame, path: str) -> DataFrame:
+    splits = text.select(
+        _source_file(text.sparkSession, path),
         F.col("value").alias("line"),
         F.struct("_metadata.file_name", "_metadata.file_block_start").alias(BLOCK),
         F.monotonically_increasing_id().alias(PLACE),
@@ -57,15 +80,14 @@ def read_numbered_logs(spark: SparkSession, path: str) -> DataFrame:
 
 def list_shards(spark: SparkSession, path: str) -> DataFrame:
     """The non-empty shards as a ``shard_files`` table, with their modification time in UTC as ``arrived_at``."""
-    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
     arrived_at = from_epoch_us(F.unix_micros("modificationTime")).alias("arrived_at")
-    return listing.select(_source_file(spark, path), F.col("length").alias("size_bytes"), arrived_at)
+    return _listing(spark, path).select(_source_file(spark, path), F.col("length").alias("size_bytes"), arrived_at)
 
 
 def stream_logs(spark: SparkSession, path: str) -> DataFrame:
     """A stream of the ``line`` of every shard that arrives in a folder. Shards must arrive whole."""
     reader = spark.readStream.options(**STREAM_OPTIONS)
-    return reader.text(path, recursiveFileLookup=True).select(F.col("value").alias("line"))
+    return _without_markers(reader.text(path, recursiveFileLookup=True)).select(F.col("value").alias("line"))
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
@@ -92,45 +114,59 @@ def restore_shards(lines: DataFrame, path: str) -> None:
 
 
 def write_log_shards(
-    records: DataFrame,
-    path: str,
-    max_bytes: int = SHARD_BYTES,
-    layout: str = "long",
-    series: str = "app",
-    in_order: bool = False,
+    records: DataFrame, path: str, max_bytes: int = SHARD_BYTES, layout: str = "long", series: str = "app"
 ) -> DataFrame:
     """Write the records that have a ``ts`` as shards that roll each day and at ``max_bytes``.
 
     A day's records are ordered by ts and record_id. A record goes to the shard in which its first byte
-    falls, so none is split. ``in_order`` says that the records come in this order and spares the sort.
+    falls, so none is split. The text is shuffled twice: into that order, and to its files.
     Returns what was written: record_id, log_date, line, its n_bytes, the day's bytes_before it, and shard.
     """
-    if max_bytes < 1:
-        raise ValueError("max_bytes must be at least 1")
     Files(records.sparkSession).require_absent(path)
+    # Copies of a record tie in the order; their input partition lets the sort spread them.
+    lines = measured_lines(records, layout).withColumn("_origin", F.spark_partition_id())
+    days = OrderedGroups.by_sorting(lines, ["log_date"], ["ts", "record_id", "_origin"])
+    placed = days.with_total_in_place("bytes_before", F.col("n_bytes")).drop("ts", "_origin")
+    return write_rolled(placed, path, max_bytes, series)
+
+
+def measured_lines(records: DataFrame, layout: str) -> DataFrame:
+    """The record_id, ts, log_date, line and its ``n_bytes`` in a file, for each record that has a time."""
     timed = format_log_lines(records.where(F.col("ts").isNotNull()), layout)
-    lines = timed.select(
-        "record_id",
-        "ts",
-        F.col("ts").cast("date").alias("log_date"),
-        "line",
-        (F.octet_length("line") + 1).alias("n_bytes"),
-        F.spark_partition_id().alias("_origin"),
-    )
-    if in_order:
-        days = OrderedGroups.as_sorted(lines, ["log_date"])
-    else:
-        # Copies of a record tie in the order; their input partition lets the sort spread them.
-        days = OrderedGroups.by_sorting(lines, ["log_date"], ["ts", "record_id", "_origin"])
-    placed = days.with_total_before("bytes_before", F.col("n_bytes")).drop("ts", "_origin")
+    n_bytes = (F.octet_length("line") + 1).alias("n_bytes")
+    return timed.select("record_id", "ts", F.col("ts").cast("date").alias("log_date"), "line", n_bytes)
+
+
+def write_rolled(
+    placed: DataFrame,
+    path: str,
+    max_bytes: int,
+    series: str = "app",
+    with_line: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """Write rows that know their ``log_date`` and the day's ``bytes_before`` them, and return them with their shard.
+
+    ``with_line`` adds the text of rows that lack it, after they have been shuffled to their files.
+    """
+    if max_bytes < 1:
+        raise ValueError("max_bytes must be at least 1")
     sharded = placed.withColumn("shard", div(F.col("bytes_before"), max_bytes))
     named = sharded.withColumn("source_file", shard_name(series, F.col("log_date"), F.col("shard")))
-    write_text_files(named.repartition("source_file"), path, ["bytes_before"])
-    return sharded
+    write_text_files(with_line(named.repartition("source_file")), path, ["bytes_before"])
+    return with_line(sharded)
 
 
 def _scan(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path, recursiveFileLookup=True)
+    return _without_markers(spark.read.text(path, recursiveFileLookup=True))
+
+
+def _listing(spark: SparkSession, path: str) -> DataFrame:
+    return _without_markers(spark.read.load(path, "binaryFile", recursiveFileLookup=True))
+
+
+def _without_markers(files: DataFrame) -> DataFrame:
+    """Spark skips most markers by itself, but takes one like ``_run=3`` for a partition."""
+    return files.where(~is_marker_file(F.col("_metadata.file_name")))
 
 
 def _source_file(spark: SparkSession, path: str) -> Column:

@@ -4,7 +4,8 @@ import codecs
 import itertools
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from urllib.parse import urlsplit
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,34 +17,48 @@ from loglens.sources.files import FINISHED_MARKER, Files
 
 Batches = Iterator[pa.RecordBatch]
 
-# Arrow's name for each file system that it can write to, by Hadoop's name.
-ARROW_SCHEMES = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "gs": "gs"}
+# The file systems that tasks can reach through Arrow without any credentials from Spark's configuration.
+ARROW_SCHEMES = ("file", "hdfs")
+RENAMING_THREADS = 32
 
 
 def write_text_files(rows: DataFrame, path: str, order: Sequence[str], in_parts: Column | None = None) -> None:
     """Write each row's ``line``, in ``order``, to the file ``source_file`` in the new folder ``path``.
 
     The rows of a file must be in one partition. Where ``in_parts`` is true they need not be, and the file
-    NAME becomes a folder ``source_file=NAME`` with one part per partition.
+    NAME becomes a folder ``source_file=NAME`` with one part per partition. The folder appears only once all
+    files are whole, and has the same layout on every file system.
 
-    Spark's own writer cannot name files; it makes such a folder for each and commits them one by one. It
-    is used only on file systems that Arrow does not know. Elsewhere every task writes its files itself,
-    under a hidden name first, so that a retried task only replaces a whole file with the same content.
+    Spark's own writer cannot name files, so each of its files has to be renamed afterwards. Where Arrow reaches
+    the file system, the tasks spare that by writing the files themselves. They do so under a hidden name first,
+    so that a retried task only replaces a whole file with the same content.
     """
     files = Files(rows.sparkSession)
-    files.require_absent(path)
     ordered = rows.sortWithinPartitions("source_file", *order)
-    target = urlsplit(files.uri(path))
-    if target.scheme not in ARROW_SCHEMES:
-        ordered.select("source_file", "line").write.partitionBy("source_file").text(path)
-        return
     if in_parts is not None:
         escaped = _escape(F.col("source_file"))
         part = F.concat(F.lit("source_file="), escaped, F.lit("/part-"), F.lpad(F.spark_partition_id(), 9, "0"))
         ordered = ordered.withColumn("source_file", F.when(in_parts, part).otherwise(F.col("source_file")))
-    writer = _partition_writer(target._replace(scheme=ARROW_SCHEMES[target.scheme]).geturl())
-    ordered.select("source_file", "line").mapInArrow(writer, "unused int").write.format("noop").mode("append").save()
-    files.write_text(f"{path}/{FINISHED_MARKER}", "")
+    with files.publishing(path) as draft:
+        uri = files.uri(draft)
+        if urlsplit(uri).scheme in ARROW_SCHEMES:
+            written = ordered.select("source_file", "line").mapInArrow(_partition_writer(uri), "unused int")
+            written.write.format("noop").mode("append").save()
+        else:
+            _write_and_rename(files, ordered.sortWithinPartitions("source_file", *order), draft)
+        files.write_text(f"{draft}/{FINISHED_MARKER}", "")
+
+
+def _write_and_rename(files: Files, ordered: DataFrame, path: str) -> None:
+    with files.temporary_folder(path, "_parts") as staging:
+
+        def give_name(folder: str) -> None:
+            (part,) = (name for name in files.names_in(f"{staging}/files/{folder}") if name.startswith("part-"))
+            files.rename(f"{staging}/files/{folder}/{part}", f"{path}/{unquote(folder.removeprefix('source_file='))}")
+
+        ordered.select("source_file", "line").write.partitionBy("source_file").text(f"{staging}/files")
+        with ThreadPoolExecutor(RENAMING_THREADS) as pool:
+            list(pool.map(give_name, (name for name in files.names_in(f"{staging}/files") if "=" in name)))
 
 
 def _escape(name: Column) -> Column:

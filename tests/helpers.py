@@ -1,5 +1,6 @@
 """Small helpers for building inputs and comparing results."""
 
+import uuid
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
@@ -99,6 +100,22 @@ def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recording_shuffles(spark):
+    """Yield a list that afterwards holds the bytes that each stage of the block has shuffled."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    for stage_id in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        if tracker.getStageInfo(stage_id):
+            stages.append(context._jsc.sc().statusStore().lastStageAttempt(stage_id).shuffleWriteBytes())
+
+
 @contextmanager
 def spark_settings(spark, settings):
     before = {key: spark.conf.get(key) for key in settings}
