@@ -7,7 +7,7 @@ The pattern reports are the same questions, asked only of lines whose payload ho
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.columns import div
@@ -15,8 +15,10 @@ from loglens.functions.tokens import hit_levels, may_have_hit
 from loglens.operators.intervals import Intervals, assign_interval, may_be_inside
 from loglens.operators.lines import level_hits, match_pattern, parse_logs
 from loglens.operators.ordering import OrderedGroups, with_position
+from loglens.operators.skew import join_lookup
 from loglens.settings import DEFAULT_REPORT_SETTINGS as DEFAULTS
 from loglens.settings import ReportSettings
+from loglens.sources.scratch import checkpoint
 
 INTERVAL = ("interval_id", "interval_label")
 PAGE_SIZE = 1000
@@ -98,7 +100,11 @@ def longest_payload() -> Column:
 
 def pattern_distribution(lines: DataFrame, intervals: Intervals, settings: ReportSettings = DEFAULTS) -> DataFrame:
     """Per interval and level: the hits ``n`` whose payload holds the pattern, and their sorted ``instances``."""
-    hits = match_pattern(interval_hits(lines, intervals, settings), settings.pattern)
+    if settings.strict:
+        hits = match_pattern(interval_hits(lines, intervals, settings), settings.pattern)
+    else:
+        # Few lines match, and only those then need their time, their interval and their hits.
+        hits = interval_hits(match_pattern(parse_logs(lines, settings.delimiter), settings.pattern), intervals, settings)
     return _count_and_list(hits, [*INTERVAL, "level"], "instances", settings)
 
 
@@ -123,14 +129,23 @@ def longest_pattern_match(lines: DataFrame, settings: ReportSettings = DEFAULTS)
     return longest.agg(F.max("match_len").alias("match_len"), F.max_by("max_len", "match_len").alias("payload_len"))
 
 
+def ranking_order(counts: DataFrame) -> list[Column | str]:
+    """Most errors first. Ties go to the earlier interval of the list, or by label if the counts have no ids."""
+    return [F.desc("n"), "interval_id" if "interval_id" in counts.columns else "interval_label"]
+
+
 def rank_error_intervals(counts: DataFrame) -> DataFrame:
-    """Put ``position`` and ``n`` in front of error counts, ranked by ``n`` descending.
+    """Put ``position`` in ``ranking_order``, and ``n``, in front of error counts.
 
-    Ties go to the earlier interval of the list, or by label if the counts come without ids.
+    Only one short row per configured interval is sorted. Lists stay where they are and get their position by a join.
     """
-    tie_break = "interval_id" if "interval_id" in counts.columns else "interval_label"
-    ranked = with_position(counts, [F.desc("n"), tie_break])
-    return ranked.select("position", "n", *(column for column in counts.columns if column != "n"))
+    position = F.row_number().over(Window.orderBy(*ranking_order(counts))).cast("long").alias("position")
+    others = [column for column in counts.columns if column != "n"]
+    if set(others) <= set(INTERVAL):
+        return counts.select(position, "n", *others)
+    rows = checkpoint(counts.withColumn("row", F.monotonically_increasing_id()))
+    ranked = join_lookup(rows, rows.select("row", position), "row", lookup_bytes=64 * rows.count())
+    return ranked.select("position", "n", *others)
 
 
 def order_report(report: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -163,6 +178,30 @@ def report_summary(
     return levelled.groupBy(*INTERVAL, "level").agg(F.count("*").alias("n"), longest_payload())
 
 
+def configured_summary(lines: DataFrame, requests: Sequence[tuple[Intervals | None, ReportSettings]]) -> DataFrame:
+    """The hits of several requests, each with its own intervals, if any, and settings, from one scan.
+
+    One row per ``request`` number, interval and level, with ``n``, ``max_len`` and, where wanted, ``payloads``.
+    """
+    rows = lines.select("line")
+    for number, (intervals, settings) in enumerate(requests):
+        levels = hit_levels(F.col("line"), settings.level_pattern, settings.delimiter)
+        if intervals is None:
+            placed = parse_logs(rows, settings.delimiter).withColumns(dict.fromkeys(INTERVAL, F.lit(None)))
+        else:
+            placed = assign_interval(_timed_lines(rows, settings), intervals, settings.closed, keep_unmatched=True)
+            levels = F.when(F.col("interval_id").isNotNull(), levels)
+        payloads = F.array("payload") if settings.lists else F.array().cast("array<string>")
+        found = F.struct(*INTERVAL, levels.alias("levels"), payloads.alias("payloads"), "payload")
+        rows = placed.select(*rows.columns, found.alias(f"request_{number}"))
+
+    per_request = rows.select(F.posexplode(F.array(*rows.columns[1:])).alias("request", "found"))
+    hits = per_request.select("request", "found.*").withColumn("level", F.explode("levels"))
+    keys = ["request", *INTERVAL, "level"]
+    repeats = hits.groupBy(*keys, "payloads").agg(F.count("*").alias("n"), longest_payload())
+    return _merge_repeats(repeats, keys, "payloads", F.max("max_len").alias("max_len"))
+
+
 def _timed_lines(lines: DataFrame, settings: ReportSettings) -> DataFrame:
     """Parsed lines; in strict mode, reading the time of a line that has a hit but no time fails."""
     parsed = parse_logs(lines, settings.delimiter)
@@ -183,8 +222,9 @@ def _count_and_list(hits: DataFrame, keys: Sequence[str], items: str, settings:
     return _merge_repeats(hits.groupBy(*keys, items).agg(F.count("*").alias("n")), keys, items)
 
 
-def _merge_repeats(repeats: DataFrame, keys: Sequence[str], items: str) -> DataFrame:
-    """Per group: the sum of ``n``, and one sorted list that holds each row's ``items`` ``n`` times."""
-    groups = repeats.groupBy(*keys).agg(F.sum("n").alias("n"), F.collect_list(F.struct(items, "n")).alias(items))
+def _merge_repeats(repeats: DataFrame, keys: Sequence[str], items: str, *more: Column) -> DataFrame:
+    """Per group: the sum of ``n``, one sorted list that holds each row's ``items`` ``n`` times, and ``more``."""
+    listed = F.collect_list(F.when(F.size(items) > 0, F.struct(items, "n"))).alias(items)
+    groups = repeats.groupBy(*keys).agg(F.sum("n").alias("n"), listed, *more)
     expanded = F.transform(items, lambda repeat: F.flatten(F.array_repeat(repeat[items], repeat["n"].cast("int"))))
     return groups.withColumn(items, F.sort_array(F.flatten(expanded)))

@@ -4,10 +4,11 @@
 Every job returns the rows of the report that it wrote.
 """
 
-import json
 import logging
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, replace
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, replace
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -16,9 +17,10 @@ from pyspark.sql import functions as F
 
 from loglens.operators import reports
 from loglens.operators.intervals import Intervals
+from loglens.plans.stages import Stages
 from loglens.settings import DEFAULT_REPORT_SETTINGS as DEFAULTS
 from loglens.settings import ERROR_INTERVALS, LEVEL_INTERVALS, ReportSettings, require_one_of
-from loglens.sources.files import Files, hidden_sibling
+from loglens.sources.files import Files
 from loglens.sources.reports import read_report, write_report
 from loglens.sources.scratch import checkpoint
 from loglens.sources.shards import read_logs
@@ -32,6 +34,15 @@ COMBINED_REPORTS = {
     "level_counts": "level_counts",
     "max_lengths": "max_lengths",
 }
+_DEFAULT_INTERVALS = {"interval_levels": LEVEL_INTERVALS, "interval_errors": ERROR_INTERVALS}
+
+
+@dataclass(frozen=True)
+class ReportRequest:
+    """The settings of one report of a configured run. Without ``intervals``, an interval report has its defaults."""
+
+    settings: ReportSettings = DEFAULTS
+    intervals: Intervals | None = None
 
 
 class ReportsFailed(RuntimeError):
@@ -61,28 +72,31 @@ def run_error_ranking(
 ) -> DataFrame:
     """Save the errors per interval at ``intermediate``, then rank the intervals from that file.
 
-    A finished intermediate report of the same request is used as it is, so a run that stopped between the
-    two stages does not scan the logs again. It is always quoted CSV, so that no payload is lost or split.
+    A finished intermediate report of the same shards, intervals and settings is used as it is, so a run that
+    stopped between the two stages does not scan the logs again. Any other is refused. It is always quoted CSV,
+    so that no payload is lost or split.
     """
     files = Files(spark)
     files.require_absent(output)
     lossless = replace(settings, dialect="csv")
     if not files.is_finished(intermediate):
+        files.require_absent(intermediate)
+
+    def count_errors(path: str) -> None:
         counts = reports.interval_error_counts(read_logs(spark, source), intervals, settings)
-        write_report(counts, intermediate, "interval_errors", lossless)
-    _require_same_request(files, intermediate, source, [intervals], lossless)
-    ranking = reports.rank_error_intervals(read_report(spark, intermediate, "interval_errors", lossless))
-    write_report(ranking, output, "ranked_errors", settings)
-    return ranking
+        write_report(counts, path, "interval_errors", lossless)
+
+    Stages(spark, source, [intervals], [lossless]).ensure(intermediate, count_errors)
+    saved = read_report(spark, intermediate, "interval_errors", lossless)
+    write_report(saved, output, "ranked_errors", settings)
+    return reports.rank_error_intervals(saved)
 
 
 def run_saved_ranking(spark: SparkSession, source: str, output: str, settings: ReportSettings = DEFAULTS) -> DataFrame:
     """Rank the intervals of a saved error report, in either dialect, without any logs."""
-    Files(spark).require_absent(output)
-    ranking = reports.rank_error_intervals(read_report(spark, source, "interval_errors", settings))
-    listed = ranking.withColumnRenamed("payload_tail", "payloads")
-    write_report(listed, output, "ranked_errors", settings)
-    return ranking
+    saved = read_report(spark, source, "interval_errors", settings)
+    write_report(saved.withColumnRenamed("payload_tail", "payloads"), output, "ranked_errors", settings)
+    return reports.rank_error_intervals(saved)
 
 
 def run_level_counts(spark: SparkSession, source: str, output: str, settings: ReportSettings = DEFAULTS) -> DataFrame:
@@ -138,37 +152,64 @@ def run_all_reports(
     intervals: Intervals | None = None,
     settings: ReportSettings = DEFAULTS,
     wanted: Sequence[str] = tuple(COMBINED_REPORTS),
+    error_intervals: Intervals | None = None,
 ) -> dict[str, DataFrame]:
     """Write the ``wanted`` reports, without lists, to one folder each from a single scan of the logs.
 
     Unlike the other jobs, this one resumes in an existing ``output``: the summary of the scan and all
     finished reports are kept, and the rest is redone. If a report fails, the others are still
-    written and ``ReportsFailed`` is raised at the end. Without ``intervals``, each report has its own
-    default list. Returns the rows of each wanted report.
+    written and ``ReportsFailed`` is raised at the end. The error ranking takes ``error_intervals``, or else
+    ``intervals``; without either, a report has its own default list. Returns the rows of each wanted report.
     """
     for name in wanted:
         require_one_of("report", name, COMBINED_REPORTS)
-    files = Files(spark)
-    lists = (LEVEL_INTERVALS, ERROR_INTERVALS) if intervals is None else (intervals, intervals)
+    lists = _given(intervals, LEVEL_INTERVALS), _given(error_intervals, intervals, ERROR_INTERVALS)
 
-    def write_summary(path: str) -> None:
-        with files.publishing(path) as draft:
-            reports.report_summary(read_logs(spark, source), *lists, settings).write.parquet(draft)
+    def summarize(path: str) -> None:
+        reports.report_summary(read_logs(spark, source), *lists, settings).write.parquet(path)
 
-    _ensure_finished(files, f"{output}/summary", write_summary)
-    _require_same_request(files, f"{output}/summary", source, lists, settings)
+    stages = Stages(spark, source, lists, [settings])
+    stages.ensure(f"{output}/summary", summarize)
     rows = _reports_from_summary(spark.read.parquet(f"{output}/summary"))
+    return _write_each(stages, output, {name: (rows[name], settings) for name in wanted})
 
-    failed = []
-    for name in wanted:
-        try:
-            _ensure_finished(files, f"{output}/{name}", _report_writer(rows[name], COMBINED_REPORTS[name], settings))
-        except (OSError, PySparkException, Py4JJavaError):
-            logger.exception("report %s failed", name)
-            failed.append(name)
-    if failed:
-        raise ReportsFailed(f"failed reports: {', '.join(failed)}")
-    return {name: rows[name] for name in wanted}
+
+def run_configured_reports(
+    spark: SparkSession, source: str, output: str, requests: Mapping[str, ReportRequest] | None = None
+) -> dict[str, DataFrame]:
+    """Write all four reports from a single scan, each by its own request, and the interval reports with their lists.
+
+    Reports that ``requests`` does not name have the defaults. It resumes and fails like ``run_all_reports``.
+    """
+    for name in requests or {}:
+        require_one_of("report", name, COMBINED_REPORTS)
+    requests = dict.fromkeys(COMBINED_REPORTS, ReportRequest()) | dict(requests or {})
+    searches = [_search_for(name, request) for name, request in requests.items()]
+
+    def summarize(path: str) -> None:
+        reports.configured_summary(read_logs(spark, source), searches).write.parquet(path)
+
+    stages = Stages(spark, source, *zip(*searches, strict=True))
+    stages.ensure(f"{output}/summary", summarize)
+    summary = spark.read.parquet(f"{output}/summary")
+    contents = {}
+    for number, (name, request) in enumerate(requests.items()):
+        rows = summary.where(F.col("request") == number).drop("request")
+        contents[name] = rows if request.settings.lists else rows.drop("payloads"), request.settings
+    return _write_each(stages, output, contents)
+
+
+def _search_for(name: str, request: ReportRequest) -> tuple[Intervals | None, ReportSettings]:
+    """The intervals, if any, and the settings that find the hits of one report."""
+    settings = request.settings
+    if name not in _DEFAULT_INTERVALS:
+        return None, replace(settings, lists=False)
+    pattern = settings.error_pattern if name == "interval_errors" else settings.level_pattern
+    return _given(request.intervals, _DEFAULT_INTERVALS[name]), replace(settings, level_pattern=pattern)
+
+
+def _given(*lists: Intervals | None) -> Intervals:
+    return next(intervals for intervals in lists if intervals is not None)
 
 
 def _reports_from_summary(summary: DataFrame) -> dict[str, DataFrame]:
@@ -181,37 +222,25 @@ def _reports_from_summary(summary: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def _report_writer(rows: DataFrame, kind: str, settings: ReportSettings) -> Callable[[str], None]:
-    def write(path: str) -> None:
-        write_report(reports.rank_error_intervals(rows) if kind == "ranked_errors" else rows, path, kind, settings)
-
-    return write
-
-
-def _ensure_finished(files: Files, path: str, write: Callable[[str], None]) -> None:
-    """Write ``path`` unless it is finished. Whatever unfinished lies there is kept under a hidden name."""
-    if files.is_finished(path):
-        return
-    if files.exists(path):
-        files.rename(path, hidden_sibling(path, "unfinished"))
-    write(path)
-
-
-def _require_same_request(
-    files: Files, folder: str, source: str, lists: Sequence[Intervals], settings: ReportSettings
-) -> None:
-    """Note what a finished first stage was made from, and refuse to resume from it for another request."""
+def _write_each(
+    stages: Stages, output: str, contents: Mapping[str, tuple[DataFrame, ReportSettings]]
+) -> dict[str, DataFrame]:
+    """Write the reports side by side, as each of them keeps only one task busy."""
 
-    def describe(intervals: Intervals) -> object:
-        return sorted(intervals.inputFiles()) if isinstance(intervals, DataFrame) else intervals
+    def is_written(name: str) -> bool:
+        rows, settings = contents[name]
+        try:
+            stages.ensure(f"{output}/{name}", partial(write_report, rows, kind=COMBINED_REPORTS[name], settings=settings))
+        except (OSError, PySparkException, Py4JJavaError):
+            logger.exception("report %s failed", name)
+            return False
+        return True
 
-    request = json.dumps({"source": source, "intervals": [*map(describe, lists)], **asdict(settings)})
-    note = f"{folder}/_request.json"
-    if not files.exists(note):
-        with files.publishing(note) as draft:
-            files.write_text(draft, request)
-    elif files.read_text(note) != request:
-        raise FileExistsError(f"{folder} already exists and was made from other input or settings")
+    with ThreadPoolExecutor() as pool:
+        outcomes = dict(zip(contents, pool.map(is_written, contents), strict=True))
+    if failed := [name for name, written in outcomes.items() if not written]:
+        raise ReportsFailed(f"failed reports: {', '.join(failed)}")
+    return {name: rows for name, (rows, _) in contents.items()}
 
 
 def _save(report: DataFrame, output: str, kind: str, settings: ReportSettings) -> DataFrame:

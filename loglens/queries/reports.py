@@ -145,6 +145,27 @@ SELECT 'max_lengths', -1, level, max_len FROM ({LONGEST_PAYLOAD_REPORT_SQL})
 """
 
 
+def configured_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All four reports from one run in which each has its own default settings, payload lists included."""
+    folder = new_scratch_folder(spark, "report")
+    with text_shards(spark, data_dir) as logs:
+        written = jobs.run_configured_reports(spark, logs, f"{folder}/reports")
+    parts = (
+        rows.select(F.lit(name), "interval_label", "level", "max_len" if name == "max_lengths" else "n", "payloads")
+        for name, rows in written.items()
+    )
+    stacked = reduce(DataFrame.union, parts).toDF("report", "interval_label", "level", "value", "payloads")
+    return stacked.fillna({"interval_label": ""})
+
+
+CONFIGURED_REPORTS_RUN_SQL = f"""
+SELECT 'interval_levels' AS report, interval_label, level, n AS value, payloads FROM ({INTERVAL_LEVEL_REPORT_SQL})
+UNION ALL SELECT 'interval_errors', interval_label, 'ERROR', n, payloads FROM ({ERROR_INTERVAL_RANKING_REPORT_SQL})
+UNION ALL SELECT 'level_counts', '', level, n, [] FROM ({LEVEL_COUNT_REPORT_SQL})
+UNION ALL SELECT 'max_lengths', '', level, max_len, [] FROM ({LONGEST_PAYLOAD_REPORT_SQL})
+"""
+
+
 def error_report_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors and their payloads per minute of the day, as read back from a report saved with semicolons."""
     settings = ReportSettings(separator=";")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.functions.columns import matches_whole
+from loglens.operators.reports import ranking_order
 from loglens.settings import DEFAULT_REPORT_SETTINGS as DEFAULTS
 from loglens.settings import ReportSettings, require_one_of
 from loglens.sources.files import Files
@@ -25,7 +26,10 @@ _CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailing
 
 @dataclass(frozen=True)
 class ReportLayout:
-    """A report's fields in file order, the columns that order its rows, and its list column, if any."""
+    """A report's fields in file order, the columns that order its rows, and its list column, if any.
+
+    A report that is ordered by ``n`` is a ranking, with the greatest count first.
+    """
 
     fields: tuple[str, ...]
     order: tuple[str, ...]
@@ -46,11 +50,11 @@ class ReportLayout:
 LAYOUTS = {
     "interval_levels": ReportLayout(("interval_label", "level", "n"), ("interval_label", "level"), "payloads"),
     "interval_errors": ReportLayout(("interval_id", "interval_label", "n"), ("interval_label",), "payloads"),
-    "ranked_errors": ReportLayout(("n", "interval_label"), ("position",), "payloads"),
+    "ranked_errors": ReportLayout(("n", "interval_label"), ("n",), "payloads"),
     "level_counts": ReportLayout(("level", "n"), ("level",)),
     "max_lengths": ReportLayout(("level", "max_len"), ("level",)),
     "pattern_levels": ReportLayout(("interval_label", "level", "n"), ("interval_label", "level"), "instances"),
-    "ranked_pattern_errors": ReportLayout(("n", "interval_label"), ("position",), "instances"),
+    "ranked_pattern_errors": ReportLayout(("n", "interval_label"), ("n",), "instances"),
     "longest_matches": ReportLayout(("level", "match_len", "payload_len"), ("level",)),
 }
 
@@ -64,7 +68,8 @@ def write_report(report: DataFrame, path: str, kind: str, settings: ReportSettin
     require_one_of("kind", kind, LAYOUTS)
     layout = LAYOUTS[kind]
     items = [F.col(layout.items)] if layout.items in report.columns else []
-    ordered = report.repartition(1).sortWithinPartitions(*layout.order)
+    order = ranking_order(report) if layout.order == ("n",) else layout.order
+    ordered = report.repartition(1).sortWithinPartitions(*order)
     with Files(report.sparkSession).publishing(path) as draft:
         if settings.dialect == "csv":
             cells = ordered.select(*layout.fields, *map(F.to_json, items))

@@ -3,13 +3,17 @@
 import csv
 import gzip
 import json
+from dataclasses import replace
+from itertools import count
 from unittest import mock
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 
 from loglens.plans import reports as jobs
+from loglens.plans.stages import REQUEST_NOTE
 from loglens.settings import ReportSettings
+from loglens.sources.files import Files
 from loglens.sources.reports import read_report, write_report
 from tests.helpers import data_files, frame, report_lines, stopping_at, tuples, write_shard
 from tests.sample_logs import INTERVALS, LINES, PATTERN_LINES
@@ -101,7 +105,7 @@ def test_a_failed_job_leaves_no_output(spark, logs, tmp_path):
 
 def test_the_ranking_resumes_from_the_intermediate_report_of_the_same_request(spark, logs, tmp_path, output):
     counts = str(tmp_path / "counts")
-    with stopping_at(jobs.reports, "rank_error_intervals"):
+    with stopping_at(jobs, "read_report"):
         jobs.run_error_ranking(spark, logs, counts, output, INTERVALS, PLAIN)
     with pytest.raises(FileExistsError, match="other input or settings"):
         jobs.run_error_ranking(spark, logs, counts, output, INTERVALS[1:], PLAIN)
@@ -157,3 +161,60 @@ def test_a_combined_run_writes_the_wanted_reports_with_their_own_default_interva
     assert report_lines(f"{output}/interval_levels") == ["11:44:27 - 11:44:27.999,ERROR,1"]
     assert report_lines(f"{output}/interval_errors") == ["2,11:44:25 - 11:44:45.999"]
     assert not (tmp_path / "out/level_counts").exists()
+
+
+def test_a_combined_run_takes_one_interval_list_per_report(spark, tmp_path, output):
+    write_shard(tmp_path / "a.log", ["10:30 ERROR a", "11:30 ERROR b"])
+    jobs.run_all_reports(spark, str(tmp_path / "a.log"), output, [("10:00", "11:00")], error_intervals=[("09:00", "12:00")])
+    assert report_lines(f"{output}/interval_levels") == ["10:00 - 11:00,ERROR,1"]
+    assert report_lines(f"{output}/interval_errors") == ["2,09:00 - 12:00"]
+
+
+def test_every_configured_report_follows_its_own_settings(spark, tmp_path, output):
+    write_shard(tmp_path / "a.log", ["10:30 INFO b", "10:31 INFO a,z", "10:30|FATAL|x y", "11:30|FATAL|q", "11:31|FATAL|p"])
+    hours = frame(spark, [(1, "hours", "10:00", "11:00"), (2, "hours", "11:00", "12:00")], "time_intervals")
+    requests = {
+        "interval_levels": jobs.ReportRequest(intervals=[("10:00", "12:00")]),
+        "interval_errors": jobs.ReportRequest(replace(PLAIN, error_pattern="FATAL", delimiter=r"\|", separator=";"), hours),
+        "level_counts": jobs.ReportRequest(ReportSettings(level_pattern="FATAL", separator="\t")),
+    }
+    jobs.run_configured_reports(spark, str(tmp_path / "a.log"), output, requests)
+    assert {name: report_lines(f"{output}/{name}") for name in jobs.COMBINED_REPORTS} == {
+        "interval_levels": ['10:00 - 12:00,INFO,2,"[""a,z"",""b""]"'],
+        "interval_errors": ["2;11:00 - 12:00;p;q", "1;10:00 - 11:00;x y"],
+        "level_counts": ["FATAL\t3"],
+        "max_lengths": ["INFO,3"],
+    }
+    with pytest.raises(FileExistsError, match="other input or settings"):
+        jobs.run_configured_reports(spark, str(tmp_path / "a.log"), output)
+
+
+@pytest.mark.parametrize("job", ["ranking", "combined"])
+def test_a_run_never_resumes_from_another_request(spark, logs, tmp_path, output, job):
+    lists = [(1, "hours", "10:00", "11:00"), (2, "minutes", "10:00", "10:01")]
+    frame(spark, lists, "time_intervals").write.parquet(str(tmp_path / "lists"))
+    first_stage, attempts = tmp_path / "out/summary", count()
+
+    def run(list_name):
+        intervals = spark.read.parquet(str(tmp_path / "lists")).where(f"list_name = '{list_name}'")
+        if job == "ranking":
+            return jobs.run_error_ranking(spark, logs, str(first_stage), f"{output}/{next(attempts)}", intervals)
+        return jobs.run_all_reports(spark, logs, output, intervals, wanted=["interval_errors"])
+
+    def assert_refused(list_name):
+        with pytest.raises(FileExistsError, match="other input or settings"):
+            run(list_name)
+
+    with stopping_at(Files, "write_text"):
+        run("minutes")
+    assert not first_stage.exists()
+    run("hours")
+    assert_refused("minutes")
+
+    note = (first_stage / REQUEST_NOTE).rename(tmp_path / "note")
+    assert_refused("hours")
+    note.rename(first_stage / REQUEST_NOTE)
+    with mock.patch.object(jobs, "read_logs", side_effect=AssertionError("the logs were scanned again")):
+        run("hours")
+    write_shard(tmp_path / "logs/late.log", ["10:00:30 ERROR late"])
+    assert_refused("hours")
