@@ -9,7 +9,7 @@ from loglens.functions.layout import LINE_FIELDS, is_well_formed, line_fields
 from loglens.functions.shard_names import shard_date
 from loglens.functions.tokens import hit_levels
 from loglens.operators.lines import LINE_KEY, dated_lines, distinct_lines, parse_logs
-from loglens.operators.skew import join_lookup
+from loglens.sources.shards import read_new_shards
 from loglens.sources.stored import AppendOnlyTable, BatchTable, VersionedTable
 
 
@@ -22,6 +22,14 @@ class LogTable:
         self.table = AppendOnlyTable(spark, f"{path}/table", f"{origin}, {fields}", LINE_KEY)
         rejected = f"{origin}, line string, reason string"
         self.quarantine = AppendOnlyTable(spark, f"{path}/quarantine", rejected, LINE_KEY)
+        self.loaded_shards = BatchTable(spark, f"{path}/loaded_shards", "source_file string, size_bytes long")
+        self._spark = spark
+
+    def load_folder(self, source: str) -> None:
+        """Load the shards at ``source`` that are new or have grown since this was last called."""
+        for shards, lines in read_new_shards(self._spark, source, self.loaded_shards.read()):
+            self.load(lines)
+            self.loaded_shards.add(shards, self.loaded_shards.last_batch() + 1)
 
     def load(self, lines: DataFrame) -> None:
         """Add the lines that are not there yet. A line gets its date from the name of its file."""
@@ -51,16 +59,28 @@ class DailyLevelReport:
         per_day = "log_date date, level string, n long, n_files long, max_len long"
         self.loaded_shards = BatchTable(spark, f"{path}/loaded_shards", per_shard)
         self.report = VersionedTable(spark, f"{path}/report", per_day)
+        self._spark = spark
+
+    def load_folder(self, source: str) -> None:
+        """Merge in the new shards at ``source``, without opening the others."""
+        self._finish_stopped_merge()
+        for _, lines in read_new_shards(self._spark, source, self.loaded_shards.read().select("source_file")):
+            self.load(lines)
 
     def load(self, lines: DataFrame) -> None:
         """Merge in the shards of ``lines`` that were not loaded before. Shards must be whole."""
-        previous = self.loaded_shards.last_batch()
-        if self.report.version() < previous:
-            self._merge(previous)
-        if previous >= 0:
-            lines = join_lookup(lines, self.loaded_shards.read().select("source_file"), "source_file", "anti")
-        self.loaded_shards.add(_shard_figures(lines), previous + 1)
-        self._merge(previous + 1)
+        self.load_figures(shard_figures(lines))
+
+    def load_figures(self, figures: DataFrame) -> None:
+        """Like ``load``, for shards whose ``shard_figures`` are at hand."""
+        self._finish_stopped_merge()
+        batch = self.loaded_shards.last_batch() + 1
+        self.loaded_shards.add(figures.join(self.loaded_shards.read(), "source_file", "anti"), batch)
+        self._merge(batch)
+
+    def _finish_stopped_merge(self) -> None:
+        if self.report.version() < (batch := self.loaded_shards.last_batch()):
+            self._merge(batch)
 
     def _merge(self, batch: int) -> None:
         shards = self.loaded_shards.read(batch).dropna(subset=["log_date", "level"])
@@ -72,7 +92,7 @@ class DailyLevelReport:
         self.report.commit(merged, batch)
 
 
-def _shard_figures(lines: DataFrame) -> DataFrame:
+def shard_figures(lines: DataFrame) -> DataFrame:
     """Hits and the longest payload per shard and level. Lines without a hit count under a null level."""
     hits = parse_logs(lines).select("*", F.posexplode_outer(hit_levels(F.col("line"))).alias("hit_no", "level"))
     figures = (

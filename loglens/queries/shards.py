@@ -1,19 +1,23 @@
 """Queries that move logs between text shards and stored tables, by way of a scratch folder."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.operators import lines
 from loglens.operators.arrivals import split_by_time
-from loglens.operators.skew import join_lookup
-from loglens.plans.ingest import DailyLevelReport, LogTable
+from loglens.plans.ingest import DailyLevelReport, LogTable, shard_figures
+from loglens.plans.retention import RetainedLog
 from loglens.plans.shards import DailyArchive, export_records
 from loglens.queries import sql_parts as sql
 from loglens.queries.text_input import restored_log_folder
-from loglens.sources.scratch import new_scratch_folder
+from loglens.sources.scratch import new_scratch_folder, scratch_table
 from loglens.sources.shards import read_logs, read_numbered_logs
 from loglens.sources.tables import read_table
 
+RETENTION_CUTOFF = date(2025, 3, 10)
+
 
 def read_log_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines read from the folder that ``log_lines`` describes, each with the origin taken from its path."""
@@ -91,11 +95,12 @@ WHERE log_date IS NOT NULL
 
 def incremental_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily level report after three loads: the earlier arrivals, the later ones, and the unlisted files."""
-    log_lines, listing = read_table(spark, data_dir, "log_lines"), read_table(spark, data_dir, "shard_files")
+    # A table cannot be opened shard by shard, so one scan measures them all, and each load takes its own.
+    figures = scratch_table(shard_figures(read_table(spark, data_dir, "log_lines")), "shard-figures")
     daily = DailyLevelReport(spark, new_scratch_folder(spark, "daily-report"))
-    for arrived in split_by_time(listing, F.col("arrived_at"), parts=2):
-        daily.load(join_lookup(log_lines, arrived.select("source_file"), "source_file", "semi"))
-    daily.load(log_lines)
+    for arrived in split_by_time(read_table(spark, data_dir, "shard_files"), F.col("arrived_at"), parts=2):
+        daily.load_figures(figures.join(arrived, "source_file", "semi"))
+    daily.load_figures(figures)
     return daily.report.read()
 
 
@@ -122,3 +127,21 @@ FROM (SELECT source_file, line_no, {sql.LOG_DATE} AS log_date,
       FROM {sql.parsed(sql.DISTINCT_LINES)})
 WHERE log_date IS NOT NULL
 """
+
+
+def apply_log_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``log_records`` as a stored table after its old records, errors apart, have expired into daily counts."""
+    log = RetainedLog(spark, new_scratch_folder(spark, "retained-log"))
+    log.load(read_table(spark, data_dir, "log_records"))
+    log.expire(RETENTION_CUTOFF)
+    return log.table.read().select("record_id", "log_date", "host", "level", "message", "n")
+
+
+APPLY_LOG_RETENTION_SQL = f"""
+SELECT if(expires, NULL, record_id) AS record_id, log_date, host, level, if(expires, NULL, message) AS message,
+       count(*) AS n
+FROM (SELECT *, CAST(ts AS DATE) AS log_date,
+             log_date < DATE '{RETENTION_CUTOFF}' AND level IS DISTINCT FROM 'ERROR' AS expires
+      FROM {sql.DISTINCT_RECORDS})
+GROUP BY ALL
+"""

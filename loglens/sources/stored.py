@@ -35,33 +35,43 @@ class AppendOnlyTable:
 
     An append that was stopped part-way leaves whole files only, so repeating it adds just what is
     missing. Any Parquet reader can open the table. If the schema has a ``log_date``, the table is
-    partitioned by it, and an append compares keys only within the days that it touches.
+    partitioned by it, and an append lists and reads only the days that it touches.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> None:
         self.path = path
         self._spark = spark
+        self._files = Files(spark)
         self._schema = StructType.fromDDL(schema)
         self._key = list(key)
         self._partition_by = ["log_date"] if "log_date" in self._schema.names else []
 
     def read(self, days: Iterable[Day] | None = None) -> DataFrame:
         """The whole table, or only some days of it."""
-        if not Files(self._spark).exists(self.path):
+        folders = [self.path] if days is None else [f"{self.path}/log_date={day}" for day in days]
+        if not (present := [folder for folder in folders if self._files.exists(folder)]):
             return no_rows(self._spark, self._schema)
-        rows = self._spark.read.schema(self._schema).parquet(self.path).select(self._schema.names)
-        return rows if days is None else rows.where(on_days(days))
+        reader = self._spark.read.schema(self._schema).option("basePath", self.path)
+        return reader.parquet(*present).select(self._schema.names)
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """One of ``rows`` for each key that the table lacks. Rows with equal keys must be copies."""
         distinct = rows.select(self._schema.names).dropDuplicates(self._key)
-        if not Files(self._spark).exists(self.path):
+        if not self._files.exists(self.path):
             return distinct
         return distinct.join(self._stored_near(rows), self._key, "left_anti")
 
     def append(self, rows: DataFrame) -> None:
         """Add the ``unseen`` rows."""
-        self.unseen(rows).write.partitionBy(self._partition_by).parquet(f"{self.path}/load={uuid.uuid4()}")
+        load, writer = f"load={uuid.uuid4()}", self.unseen(rows).write.partitionBy(self._partition_by)
+        if not self._partition_by:
+            writer.parquet(f"{self.path}/{load}")
+            return
+        with self._files.temporary_folder(self.path, "_append") as staging:
+            writer.parquet(f"{staging}/days")
+            for day in self._files.names_in(f"{staging}/days"):
+                if day.startswith("log_date="):
+                    self._files.rename(f"{staging}/days/{day}", f"{self.path}/{day}/{load}")
 
     def _stored_near(self, rows: DataFrame) -> DataFrame:
         """The stored rows that may share a key with ``rows``. Other days and key ranges are not even read."""
@@ -145,7 +155,9 @@ class VersionedTable:
             return no_rows(self._spark, self._schema)
         return self._spark.read.schema(self._schema).load([folders[value] for value in sorted(wanted)], self._format)
 
-    def commit(self, rows: DataFrame, version: int | None = None, order: Sequence[str] = ()) -> None:
+    def commit(
+        self, rows: DataFrame, version: int | None = None, order: Sequence[str] = (), replacing: Iterable[object] = ()
+    ) -> None:
         """Replace the partitions that ``rows`` has and keep the others.
 
         Args:
@@ -153,6 +165,7 @@ class VersionedTable:
             version: the commit's number, by default the next one. Callers that pass a batch number
                 can tell from ``version()`` whether a batch has been stored.
             order: columns to sort each file by.
+            replacing: partitions that go even if ``rows`` has nothing for them.
         """
         target = f"data/{uuid.uuid4().hex}"
         value = F.col(self._partition_by).cast("string") if self._partition_by else F.lit("all")
@@ -161,6 +174,8 @@ class VersionedTable:
         writer.save(f"{self.path}/{target}", self._format)
 
         manifest = self._manifest() if self._partition_by else {}
+        for replaced in replacing:
+            manifest.pop(str(replaced), None)
         for name in self._files.names_in(f"{self.path}/{target}"):
             if name.startswith("part="):
                 manifest[name.removeprefix("part=")] = f"{target}/{name}"

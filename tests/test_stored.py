@@ -8,14 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from loglens.plans.ingest import DailyLevelReport, LogTable
+from loglens.plans.retention import RetainedLog
 from loglens.plans.saved_reports import LatestReports, rank_saved_reports
 from loglens.plans.shards import DailyArchive
 from loglens.queries import saved_reports, shards
 from loglens.sources.files import Files
 from loglens.sources.scratch import new_scratch_folder, scratch_folder, scratch_root
-from loglens.sources.stored import VersionedTable
+from loglens.sources.stored import AppendOnlyTable, VersionedTable
 from loglens.sources.tables import read_table
-from tests.helpers import assert_matches_sql, bag, data_files, file_lines, frame, stopping_at, tuples
+from tests.helpers import assert_matches_sql, bag, data_files, file_lines, frame, stopping_at, tuples, write_shard
 
 MONDAY, TUESDAY = date(2025, 3, 3), date(2025, 3, 4)
 LINE_SCHEMA = "source_file string, line_no long, line string"
@@ -62,7 +63,7 @@ def test_every_line_lands_once_in_the_log_table_or_its_quarantine(spark, odd_tab
     keys = [tuples(rows, "source_file", "line_no") for rows in (logs.table.read(), logs.quarantine.read(), lines)]
     assert sorted(keys[0] + keys[1]) == sorted(set(keys[2]))
     assert set(tuples(logs.quarantine.read(), "reason")) == {("undated file",), ("bad layout",)}
-    assert {path.parent.name for path in data_files(logs.table.path)} == {"log_date=2025-03-09", "log_date=2025-03-10"}
+    assert {path.name for path in Path(logs.table.path).iterdir()} == {"log_date=2025-03-09", "log_date=2025-03-10"}
 
 
 def test_the_daily_report_counts_no_shard_twice(spark, odd_tables, tmp_path):
@@ -77,6 +78,53 @@ def test_the_daily_report_counts_no_shard_twice(spark, odd_tables, tmp_path):
     assert set(tuples(daily.loaded_shards.read(), "source_file")) == set(tuples(lines, "source_file"))
 
 
+def test_an_append_looks_only_at_its_own_days(spark, tmp_path):
+    schema = "id long, log_date date"
+    table = AppendOnlyTable(spark, str(tmp_path / "table"), schema, ["id"])
+    table.append(frame(spark, [(1, MONDAY), (2, TUESDAY)], schema))
+    table.append(frame(spark, [(2, TUESDAY), (3, TUESDAY)], schema))
+    assert sorted(tuples(table.read())) == [(1, MONDAY), (2, TUESDAY), (3, TUESDAY)]
+    assert [f"log_date={MONDAY}" in name for name in table.read([MONDAY, date(2000, 1, 1)]).inputFiles()] == [True]
+
+
+def test_a_second_load_of_a_folder_opens_no_old_shard(spark, tmp_path):
+    old = tmp_path / "logs/h 1/a.2025-03-03.0.log"
+    write_shard(old, ["10:00:00.000 [t] INFO  - aaaaaaaaaaaaaaaaaaaaaaaaaaaa"])
+    daily, logs = DailyLevelReport(spark, str(tmp_path / "daily")), LogTable(spark, str(tmp_path / "table"))
+    for loader in (daily, logs):
+        loader.load_folder(str(tmp_path / "logs"))
+
+    # This checksum file is made up for the test. It does not fit the old shard, so reading that would fail.
+    old.with_name(f".{old.name}.crc").write_bytes(b"crc\0" + (512).to_bytes(4) + bytes(4))
+    write_shard(tmp_path / "logs/h 1/a.2025-03-03.1.log", ["10:00:01.000 [t] INFO  - b"])
+    for loader in (daily, logs) * 2:
+        loader.load_folder(str(tmp_path / "logs"))
+    assert tuples(daily.report.read()) == [(MONDAY, "INFO", 2, 2, 28)]
+    assert logs.table.read().count() == 2
+    with pytest.raises(Exception, match="FAILED_READ_FILE|Checksum"):
+        spark.read.text(str(old)).collect()
+
+
+def test_retention_loses_no_record_and_counts_none_twice(spark, tmp_path):
+    monday, tuesday = datetime(2025, 3, 3, 23, 59, 59), datetime(2025, 3, 4)
+    records = [(1, monday, "INFO"), (2, monday, "INFO"), (3, monday, None), (4, monday, "ERROR"), (5, tuesday, "INFO")]
+    rows = [(number, ts, None, "t", level, "app", "m", monday) for number, ts, level in [*records, (6, None, "INFO")]]
+    log = RetainedLog(spark, str(tmp_path))
+    log.load(frame(spark, rows[:1] * 2, "log_records"))
+    log.expire(TUESDAY)
+    assert log.records().isEmpty()
+    for _ in range(2):
+        log.load(frame(spark, rows[1:], "log_records"))
+    with stopping_at(Files, "rename"):
+        log.expire(TUESDAY)
+    for cutoff in (MONDAY, TUESDAY, TUESDAY):
+        log.expire(cutoff)
+    assert sorted(tuples(log.records(), "record_id")) == [(4,), (5,), (6,)]
+    assert bag(tuples(log.summary())) == bag([(MONDAY, None, "INFO", 2), (MONDAY, None, None, 1)])
+    log.expire(date(2030, 1, 1), kept_levels=[])
+    assert tuples(log.records(), "record_id") == [(6,)]
+
+
 def test_the_latest_reports_do_not_depend_on_the_order_of_loads(spark, odd_tables, tmp_path):
     runs, lines = read_table(spark, odd_tables, "report_runs"), read_table(spark, odd_tables, "report_lines")
     latest = LatestReports(spark, str(tmp_path))
