@@ -5,25 +5,29 @@ from pyspark.sql import functions as F
 
 from loglens.functions.clock import DAY, MINUTE, SECOND, epoch_us, plus_us, slot_number
 from loglens.functions.columns import is_error
-from loglens.operators.skew import prefilter
+from loglens.operators.skew import join_lookup, prefilter
 from loglens.operators.timeline import placed_records
-from loglens.sources.stored import AppendOnlyTable, BatchTable, days_of
+from loglens.sources.scratch import checkpoint
+from loglens.sources.stored import AppendOnlyTable, BatchTable, VersionedTable, days_of, on_days
 from loglens.streaming.job import StreamJob
 
+GROUP_RECORDS = 100
+
 
 class ErrorBursts(StreamJob):
     """Each host's bursts: runs of errors that follow each other by less than ``gap_us``.
 
-    Errors within one slot of that length always share a burst. So the job sums up new errors per host
-    and slot, and a burst is a run of such slots, which a late error can join together.
+    Errors within one slot of that length always share a burst. So each batch sums up its new errors per host
+    and slot and merges them with the stored ``bursts`` of the days around them; a late error can join two.
+    A burst is stored under every day that it lasts, so that it is found from any of them.
     """
 
     def __init__(self, spark: SparkSession, path: str, gap_us: int = MINUTE) -> None:
         super().__init__(spark, path)
         errors = "record_id long, host string, ts timestamp_ntz, log_date date"
-        slots = "host string, slot long, first_ts timestamp_ntz, last_ts timestamp_ntz, n long"
+        bursts = "host string, first_ts timestamp_ntz, last_ts timestamp_ntz, n long, log_date date"
         self.errors = AppendOnlyTable(spark, f"{path}/errors", errors, ["record_id"])
-        self.slots = BatchTable(spark, f"{path}/slots", slots)
+        self.bursts = VersionedTable(spark, f"{path}/bursts", bursts, "log_date")
         self._gap_us = gap_us
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -31,29 +35,39 @@ class ErrorBursts(StreamJob):
         return errors.select("record_id", "host", "ts", F.col("ts").cast("date").alias("log_date"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        slots = (
-            self.errors.unseen(batch)
-            .groupBy("host", slot_number(F.col("ts"), self._gap_us).alias("slot"))
-            .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("n"))
-        )
         # In this order, an error is never taken as seen before it has been counted.
-        self.slots.add(slots, batch_id)
+        if self.bursts.version() < batch_id:
+            self._add_to_bursts(batch, batch_id)
         self.errors.append(batch)
 
     def result(self) -> DataFrame:
+        return self.bursts.read().where(F.col("log_date") == F.col("first_ts").cast("date")).drop("log_date")
+
+    def _add_to_bursts(self, batch: DataFrame, batch_id: int) -> None:
+        ts, gap = F.col("ts"), F.lit(self._gap_us)
+        near = days_of(_on_each_day(batch.withColumns({"first_ts": plus_us(ts, -gap), "last_ts": plus_us(ts, gap)})))
+        days = {*near, *days_of(_on_each_day(self.bursts.read(near)))}
+        slots = (
+            self.errors.unseen(batch)
+            .groupBy("host", slot_number(ts, self._gap_us).alias("slot"))
+            .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("n"))
+        )
         in_order = Window.partitionBy("host").orderBy("first_ts")
-        after_gap = F.col("first_ts") >= plus_us(F.lag("last_ts").over(in_order), F.lit(self._gap_us))
-        merged = F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("n").alias("n")
-        return (
-            self.slots.read()
-            .groupBy("host", "slot")
-            .agg(*merged)
-            .withColumn("after_gap", after_gap)
+        reached = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        merged = (
+            slots.drop("slot")
+            .unionByName(self.bursts.read(days).drop("log_date").distinct())
+            .withColumn("after_gap", F.col("first_ts") >= plus_us(reached, gap))
             .withColumn("burst", F.count_if("after_gap").over(in_order))
             .groupBy("host", "burst")
-            .agg(*merged)
-            .drop("burst")
+            .agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("n").alias("n"))
         )
+        self.bursts.commit(_on_each_day(merged).where(on_days(days)), batch_id, replacing=days)
+
+
+def _on_each_day(spans: DataFrame) -> DataFrame:
+    """Each row once for every ``log_date`` from its ``first_ts`` to its ``last_ts``."""
+    return spans.withColumn("log_date", F.explode(F.sequence(*(F.col(end).cast("date") for end in ("first_ts", "last_ts")))))
 
 
 class WarningErrorPairs(StreamJob):
@@ -86,21 +100,40 @@ class WarningErrorPairs(StreamJob):
             plus_us(F.col("ts"), F.col("step") * self._max_lead_us).cast("date").alias("log_date"),
         )
         earlier = prefilter(self.events.read(days_of(reach)), reach.drop("log_date"))
-        new = self.events.unseen(batch)
+        new = self.events.unseen(batch).withColumn("is_new", F.lit(True))
         # In this order, a record is never taken as seen before its pairs are stored.
-        self.pairs.add(self._pair(new, new.unionByName(earlier)).union(self._pair(earlier, new)), batch_id)
+        if self.pairs.last_batch() < batch_id:
+            self.pairs.add(self._pair(new.unionByName(earlier.withColumn("is_new", F.lit(False)))), batch_id)
         self.events.append(batch)
 
     def result(self) -> DataFrame:
         return self.pairs.read()
 
-    def _pair(self, with_errors: DataFrame, with_warnings: DataFrame) -> DataFrame:
-        """Join on slots as long as the greatest lead, so that only records close in time ever meet."""
-        errors = with_errors.where(is_error())
-        warnings = with_warnings.where(~is_error()).withColumn("slot", F.explode(F.array("slot", F.col("slot") + 1)))
-        pairs = errors.alias("error").join(warnings.alias("warning"), ["host", "thread", "slot"])
-        return pairs.select(
-            F.col("error.record_id").alias("error_id"),
-            F.col("warning.record_id").alias("warning_id"),
-            (epoch_us(F.col("error.ts")) - epoch_us(F.col("warning.ts"))).alias("lead_us"),
-        ).where(F.col("lead_us").between(0, self._max_lead_us))
+    def _pair(self, events: DataFrame) -> DataFrame:
+        """Join on slots as long as the greatest lead, so that only records close in time ever meet.
+
+        In a storm the pairs far outnumber the records, which adaptive execution cannot foresee. So the errors and
+        the warnings of a busy slot are each cut into groups, and every two groups meet on their own.
+        """
+        slots = F.when(is_error(), F.array("slot")).otherwise(F.array("slot", F.col("slot") + 1))
+        # New errors meet all warnings, and stored errors only the new ones.
+        kinds = F.when(is_error(), F.array("is_new")).otherwise(F.array_distinct(F.array(F.lit(True), ~F.col("is_new"))))
+        visits = events.withColumn("slot", F.explode(slots)).withColumn("of_new_errors", F.explode(kinds))
+        meeting = F.struct("host", "thread", "slot", "of_new_errors").alias("meeting")
+        visits = checkpoint(visits.select(meeting, "level", "record_id", epoch_us(F.col("ts")).alias("time")))
+
+        groups = {"error": F.count_if(is_error()), "warning": F.count_if(~is_error())}
+        grids = visits.groupBy("meeting").agg(*(F.ceil(n / GROUP_RECORDS).alias(name) for name, n in groups.items()))
+        busy = join_lookup(visits, grids.where("error + warning > 2"), "meeting", "left").fillna(1, list(groups))
+        n_tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+
+        def side(rows: DataFrame, own: str, other: str) -> DataFrame:
+            repeated = rows.where(F.col(other) > 0).withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            placed = repeated.withColumn(own, F.pmod(F.xxhash64("record_id"), own))
+            return placed.repartition(n_tasks, "meeting", *groups).hint("merge").alias(f"{own}s")
+
+        errors, warnings = side(busy.where(is_error()), *groups), side(busy.where(~is_error()), *reversed(groups))
+        pairs = errors.join(warnings, ["meeting", *groups]).selectExpr(
+            "errors.record_id AS error_id", "warnings.record_id AS warning_id", "errors.time - warnings.time AS lead_us"
+        )
+        return pairs.where(F.col("lead_us").between(0, self._max_lead_us))

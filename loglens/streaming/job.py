@@ -5,6 +5,7 @@ keep them in Spark's state store. Jobs whose keys grow with time keep no state t
 to stored tables, and look only at the stored rows that are near it.
 """
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
@@ -13,7 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loglens.sources.stored import VersionedTable
 
-MAX_STATE_PARTITIONS = 8
+# The number of state stores of a report that starts for the first time; at most the session's shuffle partitions.
+STATE_PARTITIONS_SETTING = "spark.loglens.statePartitions"
+DEFAULT_STATE_PARTITIONS = 8
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 class StreamJob(ABC):
@@ -41,7 +45,7 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Look for input at an interval such as ``"1 minute"``, or, without one, stop after the present input."""
         store = self._store_cached if self.caches_batches else self.store
-        writer = self.transform(stream).writeStream.outputMode("update").foreachBatch(store)
+        writer = self._in_session(self.transform(stream)).writeStream.outputMode("update").foreachBatch(store)
         timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return timed.start(checkpointLocation=f"{self.path}/checkpoint")
 
@@ -50,6 +54,9 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
+    def _in_session(self, rows: DataFrame) -> DataFrame:
+        return rows
+
     def _store_cached(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
@@ -80,12 +87,17 @@ class StatefulReport(StreamJob):
     def result(self) -> DataFrame:
         return self.table.read()
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        # A query copies the session's settings as it starts, and opens one state store per shuffle partition.
-        setting = "spark.sql.shuffle.partitions"
-        usual = self.spark.conf.get(setting)
-        self.spark.conf.set(setting, min(int(usual), MAX_STATE_PARTITIONS))
+    def _in_session(self, rows: DataFrame) -> DataFrame:
+        """A stream opens one state store per shuffle partition, so it runs in a session of its own with few."""
+        shared, own = self.spark.conf, self.spark.newSession()
+        for key, value in shared.getAll.items():
+            if own.conf.isModifiable(key):
+                own.conf.set(key, value)
+        wanted = shared.get(STATE_PARTITIONS_SETTING, str(DEFAULT_STATE_PARTITIONS))
+        own.conf.set(_SHUFFLE_PARTITIONS, min(int(wanted), int(shared.get(_SHUFFLE_PARTITIONS))))
+        view = f"stream_{uuid.uuid4().hex}"
+        rows.createGlobalTempView(view)
         try:
-            return super().start(stream, every)
+            return own.readStream.table(f"{shared.get('spark.sql.globalTempDatabase')}.{view}")
         finally:
-            self.spark.conf.set(setting, usual)
+            own.catalog.dropGlobalTempView(view)

@@ -1,13 +1,16 @@
 """Counts of streamed log records in windows of event time."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.functions.clock import MINUTE, plus_us, slot_number, slot_start
+from loglens.functions.clock import DAY, MINUTE, plus_us, slot_number, slot_start
 from loglens.functions.columns import is_error
 from loglens.operators.timeline import placed_records
 from loglens.settings import LEVELS
-from loglens.sources.stored import BatchTable, VersionedTable, days_of
+from loglens.sources.scratch import checkpoint
+from loglens.sources.stored import BatchTable, VersionedTable, days_of, on_days
 from loglens.sources.tables import SCHEMAS
 from loglens.streaming.job import StreamJob
 
@@ -53,8 +56,8 @@ class MinuteLevelWindows(StreamJob):
 class ErrorRateAlerts(StreamJob):
     """The sliding windows, one starting every minute, in which errors are a large share of a host's rows.
 
-    A late row can raise an alert or withdraw one, so the job stores each batch's counts per host and
-    minute, and the alerts are a view of their sums.
+    A late row can raise an alert or withdraw one. Each batch is added to the ``counts`` per host and minute,
+    and the stored ``alerts`` of the days that it touches are then replaced.
     """
 
     caches_batches = False
@@ -62,8 +65,13 @@ class ErrorRateAlerts(StreamJob):
     def __init__(
         self, spark: SparkSession, path: str, window_minutes: int = 5, min_rows: int = 10, one_in: int = 5
     ) -> None:
+        if not 0 < window_minutes * MINUTE <= DAY:
+            raise ValueError("a window must last from a minute to a day")
         super().__init__(spark, path)
-        self.counts = BatchTable(spark, f"{path}/counts", "host string, minute timestamp_ntz, n long, n_errors long")
+        figures = "n long, n_errors long, log_date date"
+        counts, alerts = (f"host string, {time} timestamp_ntz, {figures}" for time in ("minute", "window_start"))
+        self.counts = VersionedTable(spark, f"{path}/counts", counts, "log_date")
+        self.alerts = VersionedTable(spark, f"{path}/alerts", alerts, "log_date")
         self._window_minutes = window_minutes
         self._min_rows = min_rows
         self._one_in = one_in
@@ -72,17 +80,30 @@ class ErrorRateAlerts(StreamJob):
         return placed_records(stream).select("host", _minute_start().alias("minute"), "level")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("host", "minute").agg(F.count("*").alias("n"), F.count_if(is_error()).alias("n_errors"))
-        self.counts.add(counts, batch_id)
+        if self.alerts.version() >= batch_id:
+            return
+        sums = F.sum("n").alias("n"), F.sum("n_errors").alias("n_errors")
+        by_minute = batch.groupBy("host", "minute", F.col("minute").cast("date").alias("log_date"))
+        arrived = checkpoint(by_minute.agg(F.count("*").alias("n"), F.count_if(is_error()).alias("n_errors")))
+        if self.counts.version() < batch_id:
+            merged = self.counts.read(days_of(arrived)).unionByName(arrived)
+            self.counts.commit(merged.groupBy("host", "minute", "log_date").agg(*sums), batch_id)
+
+        # The last windows of a day reach into the next one.
+        days = days_of(self._in_windows(arrived))
+        minutes = self.counts.read([*days, *(date.fromisoformat(day) + timedelta(1) for day in days)])
+        windows = self._in_windows(minutes).where(on_days(days)).groupBy("host", "window_start", "log_date").agg(*sums)
+        is_alert = (F.col("n") >= self._min_rows) & (F.col("n_errors") * self._one_in >= F.col("n"))
+        self.alerts.commit(windows.where(is_alert), batch_id, replacing=days)
 
     def result(self) -> DataFrame:
-        window = F.window("minute", f"{self._window_minutes} minutes", "1 minute")
-        return (
-            self.counts.read()
-            .groupBy("host", window["start"].alias("window_start"))
-            .agg(F.sum("n").alias("n"), F.sum("n_errors").alias("n_errors"))
-            .where((F.col("n") >= self._min_rows) & (F.col("n_errors") * self._one_in >= F.col("n")))
-        )
+        return self.alerts.read().drop("log_date")
+
+    def _in_windows(self, minutes: DataFrame) -> DataFrame:
+        """Each row once for every window that holds its minute, with the day on which that window starts."""
+        repeated = minutes.withColumn("age", F.explode(F.lit(list(range(self._window_minutes)))))
+        start = plus_us(F.col("minute"), -F.col("age").cast("long") * MINUTE)
+        return repeated.withColumns({"window_start": start, "log_date": start.cast("date")})
 
 
 def _minute_start() -> Column:

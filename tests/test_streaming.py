@@ -8,15 +8,25 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from loglens.queries import streams
+from loglens.sources.files import Files
 from loglens.sources.shards import stream_logs
-from loglens.sources.stored import AppendOnlyTable, BatchTable
+from loglens.sources.stored import AppendOnlyTable
 from loglens.sources.tables import read_interval_list, stream_table
 from loglens.streaming.errors import ErrorBursts, WarningErrorPairs
-from loglens.streaming.job import MAX_STATE_PARTITIONS
+from loglens.streaming.job import DEFAULT_STATE_PARTITIONS
 from loglens.streaming.landing import PatternAlerts, RecordIngest
 from loglens.streaming.reports import ErrorIntervalRanking, IntervalLevelCounts, LevelReport
 from loglens.streaming.windows import ErrorRateAlerts, MinuteLevelWindows
-from tests.helpers import assert_matches_sql, frame, spark_settings, stopping_at, tuples, unique_records, write_shard
+from tests.helpers import (
+    assert_matches_sql,
+    data_files,
+    frame,
+    spark_settings,
+    stopping_at,
+    tuples,
+    unique_records,
+    write_shard,
+)
 
 MIDNIGHT = datetime(2025, 3, 4)
 
@@ -113,7 +123,7 @@ def arrive(spark, folder, *records):
     return stream_table(spark, str(folder), "log_records")
 
 
-STOPS = pytest.mark.parametrize("stop", [(BatchTable, "add"), (AppendOnlyTable, "append")], ids=["first", "second"])
+STOPS = pytest.mark.parametrize("stop", [(Files, "rename"), (AppendOnlyTable, "append")], ids=["first", "second"])
 
 
 @STOPS
@@ -136,6 +146,29 @@ def test_a_late_warning_finds_its_error_across_midnight_despite_a_stop_at_either
     assert tuples(job.catch_up(stream)) == [(1, 2, 10_000_000)]
 
 
+def test_a_burst_of_several_days_grows_at_either_end(spark, tmp_path):
+    hour = 3600
+    job = ErrorBursts(spark, str(tmp_path / "job"), gap_us=10 * hour * 10**6)
+    job.catch_up(arrive(spark, tmp_path, (100, "ERROR", -20 * hour), *((n, "ERROR", n * 9 * hour) for n in range(12))))
+    assert sorted(tuples(job.catch_up(arrive(spark, tmp_path, (12, "ERROR", 108 * hour))), "n")) == [(1,), (13,)]
+    joined = job.catch_up(arrive(spark, tmp_path, (101, "ERROR", -11 * hour), (102, "ERROR", -5 * hour)))
+    assert tuples(joined) == [("h", MIDNIGHT - timedelta(hours=20), MIDNIGHT + timedelta(hours=108), 16)]
+
+
+def test_alerts_are_stored_at_once_and_withdrawn_by_late_rows(spark, tmp_path):
+    job = ErrorRateAlerts(spark, str(tmp_path / "job"), window_minutes=2, min_rows=2, one_in=2)
+    job.catch_up(arrive(spark, tmp_path, (1, "ERROR", -1), (2, "INFO", 0)))
+    assert tuples(job.alerts.read(), "window_start", "n", "n_errors") == [(MIDNIGHT - timedelta(minutes=1), 2, 1)]
+    assert job.catch_up(arrive(spark, tmp_path, (3, "INFO", 59))).isEmpty()
+
+
+def test_the_pairs_of_a_storm_on_one_thread_are_spread_over_the_tasks(spark, tmp_path):
+    job = WarningErrorPairs(spark, str(tmp_path / "job"))
+    pairs = job.catch_up(arrive(spark, tmp_path, *((n, ("WARN", "ERROR")[n % 2], n / 1000) for n in range(2000))))
+    assert pairs.count() == pairs.where("lead_us = (error_id - warning_id) * 1000").distinct().count() == 500_500
+    assert max(pq.read_metadata(path).num_rows for path in data_files(job.pairs.path)) < 0.3 * 500_500
+
+
 def test_a_running_report_publishes_as_shards_arrive_however_old_they_are(spark, tmp_path):
     write_shard(tmp_path / "logs/new.log", ["INFO a"])
     write_shard(tmp_path / "old.log", ["INFO bb"])
@@ -150,6 +183,6 @@ def test_a_running_report_publishes_as_shards_arrive_however_old_they_are(spark,
         (tmp_path / "old.log").rename(tmp_path / "logs/old.log")
         query.processAllAvailable()
         assert tuples(job.result()) == [("INFO", 2, 2)]
-        assert query.recentProgress[0].stateOperators[0].numShufflePartitions == MAX_STATE_PARTITIONS
+        assert query.recentProgress[0].stateOperators[0].numShufflePartitions == DEFAULT_STATE_PARTITIONS
     finally:
         query.stop()
