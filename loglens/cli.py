@@ -3,17 +3,21 @@
 import argparse
 import shlex
 import sys
+import tomllib
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from loglens import settings
+from loglens.functions.regexes import THREAD_STACK_OPTION
 from loglens.plans import reports, shards
 from loglens.plans.ingest import DailyLevelReport, LogTable
+from loglens.plans.retention import KEPT_LEVELS, RetainedLog
 from loglens.queries.catalog import QUERIES
 from loglens.settings import GeneratorSettings, PatternTemplate, ReportSettings
 from loglens.sources.shards import read_numbered_logs, stream_logs
@@ -32,6 +36,8 @@ _PATHS = {
     "data_dir": "folder of Parquet tables",
     "intermediate": "folder for the counts per interval",
     "output": "folder to write",
+    "config": "TOML file with one table of settings and intervals per report",
+    "table": "folder of a stored table of log records",
 }
 
 
@@ -39,6 +45,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     args = build_parser().parse_args(argv)
     builder = SparkSession.builder.appName("loglens").config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+    for side in ("driver", "executor"):
+        builder = builder.config(f"spark.{side}.defaultJavaOptions", THREAD_STACK_OPTION)
     try:
         args.run(SparkSession.getActiveSession() or builder.getOrCreate(), args)
     except (ValueError, FileExistsError, reports.ReportsFailed) as error:
@@ -91,14 +99,17 @@ def build_parser() -> Parser:
         _interval_options,
     )
     report("longest-matches", "the longest pattern instance per level", reports.run_longest_matches)
-    report("all-reports", "four reports from one scan", reports.run_all_reports, _interval_options, _wanted_option)
+    report("all-reports", "four reports from one scan", reports.run_all_reports, _interval_options, _combined_options)
+    command("configured-reports", "four reports, each with its own settings", _configured, "config source output")
 
     command("generate", "write synthetic log shards", _generate, "output", _generator_options, _shard_options)
     command("export", "write a table of records as shards", _export, "records output", _shard_options)
     command("import", "turn shards into input tables for the queries", _import, "source data_dir")
     command("ingest", "load shards into a typed table by day", partial(_load, LogTable), "source output")
     command("daily-report", "merge new shards into a daily report", partial(_load, DailyLevelReport), "source output")
-    command("archive", "merge each day's shards in time order", partial(_load, shards.DailyArchive), "source output")
+    command("archive", "merge each day's shards in time order", _archive, "source output")
+    command("store", "add records to a stored table", _store, "records table")
+    command("expire", "fold a stored table's old records into counts", _expire, "table", _retention_options)
 
     watch_shards("watch-levels", "keep level counts and lengths current", LevelReport)
     watch_shards("watch-intervals", "keep counts per interval current", IntervalLevelCounts, _interval_options)
@@ -129,16 +140,21 @@ def _report_options(parser: Parser) -> None:
     parser.add_argument("--dialect", choices=settings.DIALECTS, help="quoted or unquoted fields")
 
 
-def _interval_options(parser: Parser) -> None:
-    given = parser.add_mutually_exclusive_group()
-    given.add_argument(
-        "--interval", dest="intervals", action="append", nargs=2, metavar=("START", "END"), help="may be repeated"
-    )
-    given.add_argument("--interval-table", nargs=2, metavar=("PATH", "LIST"), help="a list in a time_intervals table")
+def _interval_options(parser: Parser, prefix: str = "") -> None:
+    given, option = parser.add_mutually_exclusive_group(), f"--{prefix}interval"
+    listed = f"{prefix}intervals".replace("-", "_")
+    given.add_argument(option, dest=listed, action="append", nargs=2, metavar=("START", "END"), help="may be repeated")
+    given.add_argument(f"{option}-table", nargs=2, metavar=("PATH", "LIST"), help="a list in a time_intervals table")
 
 
-def _wanted_option(parser: Parser) -> None:
+def _combined_options(parser: Parser) -> None:
     parser.add_argument("--reports", dest="wanted", nargs="+", choices=reports.COMBINED_REPORTS, help="all by default")
+    _interval_options(parser, "error-")
+
+
+def _retention_options(parser: Parser) -> None:
+    parser.add_argument("--before", type=date.fromisoformat, required=True, help="first day that is kept whole")
+    parser.add_argument("--keep", nargs="*", default=KEPT_LEVELS, metavar="LEVEL", help="levels that never expire")
 
 
 def _every_option(parser: Parser) -> None:
@@ -173,10 +189,9 @@ def _settings[T](kind: type[T], args: Arguments, **more: object) -> T:
 
 
 def _job_options(spark: SparkSession, args: Arguments) -> dict:
-    options = {"settings": _settings(ReportSettings, args), **_given(args, "intervals", "wanted")}
-    if "interval_table" in args:
-        path, list_name = args.interval_table
-        options["intervals"] = spark.read.parquet(path).where(F.col("list_name") == list_name)
+    options = {"settings": _settings(ReportSettings, args), **_given(args, "intervals", "error_intervals", "wanted")}
+    for name, (path, list_name) in _given(args, "interval_table", "error_interval_table").items():
+        options[name.replace("_table", "s")] = spark.read.parquet(path).where(F.col("list_name") == list_name)
     return options
 
 
@@ -184,6 +199,16 @@ def _report(job: Callable, spark: SparkSession, args: Arguments) -> None:
     job(spark, **_given(args, "source", "intermediate", "output"), **_job_options(spark, args))
 
 
+def _configured(spark: SparkSession, args: Arguments) -> None:
+    requests = {}
+    for name, table in tomllib.loads(Path(args.config).read_text()).items():
+        intervals = table.pop("intervals", None)
+        for setting in table:
+            settings.require_one_of("setting", setting, [field.name for field in fields(ReportSettings)])
+        requests[name] = reports.ReportRequest(ReportSettings(**table), intervals)
+    reports.run_configured_reports(spark, args.source, args.output, requests)
+
+
 def _generate(spark: SparkSession, args: Arguments) -> None:
     ranges = {level: (float(low), float(high)) for level, low, high in getattr(args, "range", [])}
     generator = _settings(GeneratorSettings, args, ranges=ranges or settings.LEVEL_RANGES)
@@ -200,7 +225,19 @@ def _import(spark: SparkSession, args: Arguments) -> None:
 
 
 def _load(target: type, spark: SparkSession, args: Arguments) -> None:
-    target(spark, args.output).load(read_numbered_logs(spark, args.source))
+    target(spark, args.output).load_folder(args.source)
+
+
+def _archive(spark: SparkSession, args: Arguments) -> None:
+    shards.DailyArchive(spark, args.output).load(read_numbered_logs(spark, args.source))
+
+
+def _store(spark: SparkSession, args: Arguments) -> None:
+    RetainedLog(spark, args.table).load(spark.read.parquet(args.records))
+
+
+def _expire(spark: SparkSession, args: Arguments) -> None:
+    RetainedLog(spark, args.table).expire(args.before, args.keep)
 
 
 def _watch(job: type, table: str | None, spark: SparkSession, args: Arguments) -> None:

@@ -3,6 +3,7 @@
 import pytest
 
 from loglens.cli import main
+from loglens.plans.retention import RetainedLog
 from tests.helpers import data_files, file_lines, report_lines, tuples
 
 
@@ -74,3 +75,16 @@ def test_a_table_of_records_can_be_exported_and_watched(odd_tables, tmp_path):
     assert (tmp_path / "logs/app.2025-03-09.0.log").is_file()
     assert run("watch-error-rate", odd_tables, tmp_path / "alerts") == 0
     assert data_files(tmp_path / "alerts/counts")
+
+
+def test_each_report_can_be_configured_in_a_file(logs, tmp_path):
+    (tmp_path / "reports.toml").write_text('[level_counts]\nlevel_pattern = "main"\nseparator = ";"\n')
+    assert run("configured-reports", tmp_path / "reports.toml", logs, tmp_path / "out") == 0
+    assert [line.split(";")[0] for line in report_lines(tmp_path / "out/level_counts")] == ["main"]
+
+
+def test_records_can_be_stored_and_expired(spark, odd_tables, tmp_path):
+    assert run("store", f"{odd_tables}/log_records.parquet", tmp_path / "log") == 0
+    assert run("expire", tmp_path / "log", "--before", "2030-01-01", "--keep", "WARN") == 0
+    kept = RetainedLog(spark, str(tmp_path / "log")).records().where("ts IS NOT NULL")
+    assert {row.level for row in kept.collect()} == {"WARN"}
