@@ -38,14 +38,20 @@ def large_data_plans(spark):
         yield
 
 
+def sample_tables(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_tables():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def medium_tables():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
