@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions.columns import div
 from loglens.llm.arrays import offsets_of
-from loglens.llm.texts import Fields, TextBlock, per_block, unwrapped, whole_row
+from loglens.llm.texts import Fields, TextBlock, carried, handed_back, per_block
 from loglens.operators.ordering import OrderedGroups, with_position
 from loglens.operators.skew import join_lookup
 from loglens.sources.scratch import scratch_table
@@ -71,7 +71,7 @@ def mix_sources(docs: DataFrame, weights: Weights, settings: MixSettings = MixSe
         F.struct(F.col("source").cast("string").alias("source")).alias("origin"),
         F.xxhash64(F.lit(settings.seed), "doc_id", text).alias("ticket"),
         per_block(lambda block: {"size": block.words.counts}, "size long", text)["size"].alias("size"),
-        whole_row(),
+        *carried(docs),
     )
     # Only repeated rows share a ticket.
     lots = scratch_table(sized.groupBy("origin", "ticket").agg(F.sum("size").alias("words")), "mix-lots")
@@ -84,7 +84,7 @@ def mix_sources(docs: DataFrame, weights: Weights, settings: MixSettings = MixSe
     placed = join_lookup(tapes.with_total_before("offset", F.col("words")), sources, "origin")
     cuts = _cuts(placed, _select_blocks(seats, block_words, settings), block_words, settings.max_epochs)
     rows = _with_pieces(sized.join(cuts.hint("merge"), ["origin", "ticket"]), settings.blocks_per_shard)
-    return unwrapped(rows, "size", "source_size", "target", "taken", "pieces")
+    return handed_back(rows, "size", "source_size", "target", "taken", "pieces")
 
 
 def mixed_texts(mixed: DataFrame) -> DataFrame:
@@ -104,8 +104,8 @@ def mixed_texts(mixed: DataFrame) -> DataFrame:
 
     texts = per_block(cut, "texts array<binary>", F.col("text").cast("string"), F.col("pieces"))["texts"]
     pieces = F.zip_with("pieces", texts, lambda piece, text: piece.withField("text", text.cast("string")))
-    exploded = mixed.select(whole_row(), F.inline(pieces))
-    return unwrapped(exploded, "text", "shard", "seat", "first_word", "n_words").drop("pieces")
+    exploded = mixed.select(*carried(docs), F.inline(pieces))
+    return handed_back(exploded, "text", "shard", "seat", "first_word", "n_words").drop("pieces")
 
 
 def apportion(sources: DataFrame, n_seats: int, block_words: int, max_epochs: int) -> DataFrame:
@@ -177,7 +177,8 @@ def _cuts(lots: DataFrame, seats: DataFrame, block_words: int, max_epochs: int)
     touched = laps.withColumn("block", F.explode(blocks))
     start = F.col("block") * block_words - F.col("at")
     cut = F.when(F.col("seat").isNotNull(), F.struct("seat", start.alias("start"), (start + block_words).alias("end")))
-    by_lot = touched.join(seats, ["rank", "block"], "left").groupBy("origin", "ticket")
+    # The seats grew out of a small table, so the optimizer would take them for small enough to broadcast.
+    by_lot = touched.join(seats.hint("merge"), ["rank", "block"], "left").groupBy("origin", "ticket")
     of_source = (F.first(name).alias(name) for name in ("source_size", "target"))
     return by_lot.agg(*of_source, F.sort_array(F.collect_list(cut)).alias("cuts"))
 

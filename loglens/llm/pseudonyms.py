@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.llm.feistel import Feistel
-from loglens.llm.texts import Fields, TextBlock, per_block, unwrapped, valid_text, whole_row, with_fields
+from loglens.llm.texts import Fields, TextBlock, carried, carried_text, handed_back, per_block, valid_text, with_fields
 
 # The written forms of each kind. Where several fit at one place, the first one is taken.
 FORMATS = {
@@ -70,8 +70,8 @@ def _replace_all(docs: DataFrame, cipher: Feistel) -> DataFrame:
 
     # Only texts that may hold something go to Python, and only changed ones come back.
     suspect = F.when(F.col("text").rlike(_SIGN.pattern), valid_text("text"))
-    replaced = with_fields(docs.select(whole_row(), "text"), per_block(replace, _REPLACED, suspect))
-    return unwrapped(replaced.withColumn("text", F.coalesce("text", "row.text")), "text", "pii")
+    replaced = with_fields(docs.select(*carried(docs), "text"), per_block(replace, _REPLACED, suspect))
+    return handed_back(replaced.withColumn("text", F.coalesce("text", carried_text())), "text", "pii")
 
 
 def _replace_in(text: str, cipher: Feistel) -> tuple[str | None, list[tuple[str, int, int]]]:

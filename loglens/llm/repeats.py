@@ -30,7 +30,17 @@ from loglens.llm.suffixes import (
     seed_bytes,
     sort_keys,
 )
-from loglens.llm.texts import Fields, TextBlock, arrow_schema, blocks_of, per_block, unwrapped, whole_row, with_fields
+from loglens.llm.texts import (
+    Fields,
+    TextBlock,
+    arrow_schema,
+    blocks_of,
+    carried,
+    carried_text,
+    handed_back,
+    per_block,
+    with_fields,
+)
 
 WINDOW_BYTES = 200
 # About how many bytes of suffixes a task sorts at a time, and how many a bucket merges.
@@ -58,11 +68,11 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
     """
     by_text = repeated_spans(docs, window).groupBy("owner", "check")
     spans = by_text.agg(F.collect_set(F.array("start", "end")).alias("spans"))
-    rows = docs.select(*_text_key(), whole_row()).join(spans, ["owner", "check"], "left")
+    rows = docs.select(*_text_key(), *carried(docs)).join(spans.hint("merge"), ["owner", "check"], "left")
     schema = "removed array<struct<start long, end long>>, kept_bytes binary"
-    cut = with_fields(rows, per_block(_cut, schema, F.col("row.text").cast("string"), F.col("spans")))
+    cut = with_fields(rows, per_block(_cut, schema, carried_text(), F.col("spans")))
     cut = cut.withColumn("kept_text", F.make_valid_utf8(F.col("kept_bytes").cast("string")))
-    return unwrapped(cut, "removed", "kept_bytes", "kept_text")
+    return handed_back(cut, "removed", "kept_bytes", "kept_text")
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:

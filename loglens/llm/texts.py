@@ -18,6 +18,8 @@ from loglens.llm.arrays import GOLDEN, hash_spans, mix, piece_numbers, piece_sum
 BLOCK_BYTES = 2**19
 SHINGLE_WORDS = 5
 
+_CARRIED = "caller:"
+
 Fields = Mapping[str, np.ndarray | pa.Array | Sequence]
 
 
@@ -119,17 +121,26 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return packed.withColumns({name: F.col(spare)[name] for name in packed.schema[spare].dataType.names}).drop(spare)
 
 
-def whole_row() -> Column:
-    """All the caller's columns as one, ``row``, so that none of them can clash with a working column."""
-    return F.struct("*").alias("row")
+def carried(rows: DataFrame) -> list[Column]:
+    """The caller's columns under names that no working column has. Unused ones are still pruned from the plan."""
+    return [_quoted(name).alias(_CARRIED + name) for name in rows.columns]
+
+
+def carried_text() -> Column:
+    """The caller's ``text`` among the ``carried`` columns."""
+    return _quoted(f"{_CARRIED}text").cast("string")
 
 
-def unwrapped(rows: DataFrame, *added: str) -> DataFrame:
-    """The columns in ``row`` and the ``added`` ones, which replace any of the same name."""
-    names = [name for name in rows.schema["row"].dataType.names if name.lower() not in added]
-    return rows.select(*(F.col("row")[name].alias(name) for name in names), *added)
+def handed_back(rows: DataFrame, *added: str) -> DataFrame:
+    """The ``carried`` columns under their own names, and the ``added`` ones in place of any of the same name."""
+    names = [name.removeprefix(_CARRIED) for name in rows.columns if name.startswith(_CARRIED)]
+    return rows.select(*(_quoted(_CARRIED + name).alias(name) for name in names if name.lower() not in added), *added)
 
 
 def valid_text(column: str) -> Column:
     """A column as text that any decoder accepts: bytes that are not UTF-8 become U+FFFD."""
     return F.make_valid_utf8(F.col(column).cast("string"))
+
+
+def _quoted(name: str) -> Column:
+    return F.col(f"`{name.replace('`', '``')}`")

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglens.llm.texts import arrow_schema, unwrapped, valid_text, whole_row, with_fields
+from loglens.llm.texts import arrow_schema, carried, handed_back, valid_text, with_fields
 from loglens.operators.skew import join_lookup
 
 ALLOW, BLOCK = "allow", "block"
@@ -70,14 +70,14 @@ def judge_urls(
     address = F.coalesce(valid_text(url), F.lit(""))
     host = F.translate(F.regexp_extract(address, _HOST_AND_PATH, 1), ascii_uppercase, ascii_lowercase)
     path = F.regexp_extract(address, _HOST_AND_PATH, 2)
-    parted = pages.select(whole_row(), address.alias("address"), host.alias("host"), path.alias("path"))
+    parted = pages.select(*carried(pages), address.alias("address"), host.alias("host"), path.alias("path"))
     weighed = with_fields(parted, _term_hits(F.col("address"), vocabulary.weights))
     best = F.array_max("fitting")
     by_terms = F.when(F.col("weight") >= BLOCKING_WEIGHT, BLOCK).otherwise(ALLOW)
     judged = _with_fitting_rules(weighed, rules or {}).withColumns(
         {"rule": best["rule"], "verdict": F.coalesce(best["verdict"], by_terms)}
     )
-    return unwrapped(judged, "host", "path", "rule", "verdict", "terms", "n_strict", "n_soft", "weight")
+    return handed_back(judged, "host", "path", "rule", "verdict", "terms", "n_strict", "n_soft", "weight")
 
 
 def _with_fitting_rules(pages: DataFrame, rules: Mapping[str, str]) -> DataFrame:
