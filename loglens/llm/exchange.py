@@ -25,9 +25,14 @@ def total_bytes(texts: DataFrame) -> int:
     return texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many partitions the session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def bucket_count(rows: DataFrame, load: float, load_per_bucket: int) -> int:
     """Enough buckets for a ``load``, and no fewer than the session has shuffle partitions."""
-    return max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), int(load // load_per_bucket) + 1)
+    return max(shuffle_partitions(rows), int(load // load_per_bucket) + 1)
 
 
 def records_of(dtype: np.dtype, **fields: np.ndarray) -> np.ndarray:
