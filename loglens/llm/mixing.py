@@ -104,7 +104,7 @@ def mixed_texts(mixed: DataFrame) -> DataFrame:
 
     texts = per_block(cut, "texts array<binary>", F.col("text").cast("string"), F.col("pieces"))["texts"]
     pieces = F.zip_with("pieces", texts, lambda piece, text: piece.withField("text", text.cast("string")))
-    exploded = mixed.select(*carried(docs), F.inline(pieces))
+    exploded = mixed.select(*carried(mixed), F.inline(pieces))
     return handed_back(exploded, "text", "shard", "seat", "first_word", "n_words").drop("pieces")
 
 
