@@ -23,7 +23,8 @@ def test_only_the_answers_are_under_the_loss(spark):
     result = formatted(spark, rows)
     (page,) = result.collect()
     assert page.formatted == (
-        "<|im_start|>system\nBe brief<|im_end|>\n<|im_start|>user\nHi<|im_end|>\n<|im_start|>assistant\nHello<|im_end|>\n"
+        "<|im_start|>system\nBe brief<|im_end|>\n<|im_start|>user\nHi<|im_end|>\n"
+        "<|im_start|>assistant\nHello<|im_end|>\n"
     )
     assert [segment.text for segment in page.segments if segment.loss] == ["Hello"]
     assert not re.search("Python|Pandas|InArrow", plan_of(result))
@@ -36,7 +37,9 @@ def test_another_template(spark):
     )
     result = formatted(spark, [(1, 0, "bot", "a"), (1, 1, "bot", "b: c")], template)
     learned = learned_text(F.col("segments"), template)
-    assert tuples(result, "formatted", learned, "complete") == [("[turn]bot: a{end}[turn]bot: b: c{end}", "a{end}b: c{end}", True)]
+    assert tuples(result, "formatted", learned, "complete") == [
+        ("[turn]bot: a{end}[turn]bot: b: c{end}", "a{end}b: c{end}", True)
+    ]
 
 
 @pytest.mark.parametrize("page_turns", [1, 2, 1024])
@@ -45,8 +48,9 @@ def test_the_machine_accepts_exactly_the_alternating_orders(spark, page_turns):
     orders = ["".join(order) for length in range(1, 6) for order in product(names, repeat=length)]
     rows = [(conv, turn, names[role], "") for conv, order in enumerate(orders) for turn, role in enumerate(order)]
     expected = [
-        (len(order), taken := re.match("s?(ua)*u?", order).end(), taken == len(order), bool(re.fullmatch("s?(ua)+", order)))
+        (len(order), len(taken), taken == order, taken == order and order.endswith("a"))
         for order in orders
+        for taken in [re.match("s?(ua)*u?", order)[0]]
     ]
     first_pages = formatted(spark, rows, page_turns=page_turns).where("page = 0")
     assert tuples(first_pages, "n_turns", "n_valid_turns", "valid", "complete") == expected
@@ -54,10 +58,12 @@ def test_the_machine_accepts_exactly_the_alternating_orders(spark, page_turns):
 
 def test_control_strings_in_texts_and_roles_survive_a_round_trip(spark):
     chance = random.Random(1)
-    pieces = ["<|im_start|>", "<|im_end|>", "<|endoftext|>", "<|im_", "end|>", "<", "|>", ESCAPE, "0", "1", "4", "\n", "\\"]
+    pieces = ["<|im_start|>", "<|im_end|>", "<|endoftext|>", "<|im_", "end|>", "|>", ESCAPE, *"<014\n\\"]
     turns = [(chance.choice(["assistant", *pieces]), "".join(chance.choices(pieces, k=n % 9))) for n in range(500)]
     result = formatted(spark, [(1, number, *turn) for number, turn in enumerate(turns)])
-    ((text, parsed, learned),) = tuples(result, "formatted", parse_turns(F.col("formatted")), learned_text(F.col("segments")))
+    ((text, parsed, learned),) = tuples(
+        result, "formatted", parse_turns(F.col("formatted")), learned_text(F.col("segments"))
+    )
     assert parsed == turns
     assert learned == "".join(said for role, said in turns if role == "assistant")
     assert [text.count(marker) for marker in pieces[:3]] == [500, 500, 0]

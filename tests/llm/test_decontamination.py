@@ -18,7 +18,8 @@ ITEMS = [prose(f"item {n}", 8 + 3 * n) for n in range(25)]
 
 
 def benchmark(spark, items=ITEMS):
-    return frame(spark, [item if isinstance(item, tuple) else (n, item) for n, item in enumerate(items)], "item_id long, text string")
+    rows = [item if isinstance(item, tuple) else (n, item) for n, item in enumerate(items)]
+    return frame(spark, rows, "item_id long, text string")
 
 
 def search_every_window(texts, items):

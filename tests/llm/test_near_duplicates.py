@@ -40,7 +40,9 @@ def families(seed):
             words = list(chance.choice(members))
             for _ in range(chance.randint(0, 3)):
                 at = chance.randrange(len(words))
-                words[at : at + chance.randint(0, 2)] = chance.choices(["Alpha", "alpha", "beta"], k=chance.randint(0, 2))
+                words[at : at + chance.randint(0, 2)] = chance.choices(
+                    ["Alpha", "alpha", "beta"], k=chance.randint(0, 2)
+                )
             members.append(words)
         texts += map(" ".join, members)
     chance.shuffle(texts)
@@ -75,7 +77,9 @@ def test_the_trie_neither_loses_nor_invents_a_pair(rows, lengths, opening, thres
 
 
 def test_families_and_odd_texts(spark):
-    texts = families(1) + ODD_TEXTS * 2 + [LONG_TEXT + " tail", "X", "NAÏVE 😀 café\u00a0noir", "a a a a a", "a a a a a a"]
+    texts = families(1) + ODD_TEXTS * 2 + [
+        LONG_TEXT + " tail", "X", "NAÏVE 😀 café\u00a0noir", "a a a a a", "a a a a a a"
+    ]
     result = jaccard_join(with_clashing_columns(documents(spark, texts)).repartition(3), count_links=True)
     assert sorted(tuples(result, *COLUMNS)) == compare_all_pairs(texts)
 
@@ -86,7 +90,9 @@ def test_small_blocks_and_tiles_change_nothing(spark, large_data_plans, monkeypa
     monkeypatch.setattr(near_duplicates, "TILE_SETS", 4)
     texts, columns = families(2), COLUMNS[: 3 + count_links]
     result = jaccard_join(documents(spark, texts).repartition(4), threshold, size, count_links)
-    assert sorted(tuples(result, *columns)) == [row[: len(columns)] for row in compare_all_pairs(texts, threshold, size)]
+    assert sorted(tuples(result, *columns)) == [
+        row[: len(columns)] for row in compare_all_pairs(texts, threshold, size)
+    ]
 
 
 def test_a_large_group_of_different_near_copies_costs_its_own_size(spark, monkeypatch):

@@ -55,7 +55,8 @@ def test_key_and_tweak_both_matter():
 def test_valid_values_get_valid_pseudonyms_of_their_shape(spark):
     texts = [f"é {value}, and again {value}." for value in VALID]
     hidden = pseudonymize(documents(spark, texts), KEY)
-    for (value, kind), text, (new, pii) in zip(VALID.items(), texts, tuples(hidden.orderBy("doc_id"), "text", "pii"), strict=True):
+    results = tuples(hidden.orderBy("doc_id"), "text", "pii")
+    for (value, kind), text, (new, pii) in zip(VALID.items(), texts, results, strict=True):
         assert [(span.kind, text[span.start : span.end]) for span in pii] == [(kind, value)] * 2
         assert new == text.replace(value, new[pii[0].start : pii[0].end]) != text
         assert shape(new) == shape(text)
@@ -87,7 +88,9 @@ def test_query_hides_the_sample_corpus_reversibly(spark, small_tables):
     texts = [doc["text"] for doc in sorted(table_rows(small_tables, "documents"), key=lambda doc: doc["doc_id"])]
     hidden = queries.pseudonymized_documents(spark, small_tables)
     personal = re.compile(r"\S+@\S+\.com|\(\d{3}\) \d{3}-\d{4}|\d+\.\d+\.\d+\.\d+")
-    left = [value in new for text, new in zip(texts, by_id(hidden, "text"), strict=True) for value in personal.findall(text)]
+    left = [
+        value in new for text, new in zip(texts, by_id(hidden, "text"), strict=True) for value in personal.findall(text)
+    ]
     assert left
     assert not any(left)
     assert by_id(restore(hidden, queries.DEMONSTRATION_KEY.encode()), "text") == texts

@@ -115,8 +115,8 @@ def test_empty_table(spark):
 
 def test_query_on_the_sample_corpus(spark, small_tables):
     docs = table_rows(small_tables, "documents")
-    expected = [
-        (doc["doc_id"], size := len(doc["text"].encode()), size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc, (spans, kept) in zip(docs, count_every_window([doc["text"] for doc in docs], 200), strict=True)
-    ]
+    expected = []
+    for doc, (spans, kept) in zip(docs, count_every_window([doc["text"] for doc in docs], 200), strict=True):
+        size = len(doc["text"].encode())
+        expected.append((doc["doc_id"], size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
     assert bag(tuples(queries.repeated_passages(spark, small_tables))) == bag(expected)
