@@ -94,7 +94,8 @@ class OrderedGroups:
 
         # The totals depend on the rows before, so no filter may be moved below them.
         in_block = total_in_block.asNondeterministic()(F.xxhash64(*self.keys), value.cast("long"))
-        rows = self.rows.withColumn(name, in_block).join(self._carries(F.sum(value), F.sum), [*self.keys, BLOCK], "left")
+        carries = self._carries(F.sum(value), F.sum)
+        rows = self.rows.withColumn(name, in_block).join(carries, [*self.keys, BLOCK], "left")
         return rows.withColumn(name, F.col(name) + F.coalesce(_CARRY, F.lit(0))).drop(BLOCK, PLACE, _CARRY)
 
     def with_latest(self, name: str, value: Column) -> DataFrame:

@@ -104,7 +104,8 @@ def pattern_distribution(lines: DataFrame, intervals: Intervals, settings: Repor
         hits = match_pattern(interval_hits(lines, intervals, settings), settings.pattern)
     else:
         # Few lines match, and only those then need their time, their interval and their hits.
-        hits = interval_hits(match_pattern(parse_logs(lines, settings.delimiter), settings.pattern), intervals, settings)
+        matching = match_pattern(parse_logs(lines, settings.delimiter), settings.pattern)
+        hits = interval_hits(matching, intervals, settings)
     return _count_and_list(hits, [*INTERVAL, "level"], "instances", settings)
 
 

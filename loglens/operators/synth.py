@@ -76,7 +76,7 @@ def record_ids(spark: SparkSession, n: int) -> DataFrame:
 
 
 def with_records(rows: DataFrame, start: datetime, settings: GeneratorSettings, blank: bool = False) -> DataFrame:
-    """Add the record that belongs to each ``record_id``. A ``blank`` message has only its length right, and is cheap."""
+    """Add the record that belongs to each ``record_id``. A ``blank`` message has only the right length."""
     numbered = rows.withColumns(
         {
             "record_no": F.col("record_id"),

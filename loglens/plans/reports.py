@@ -229,8 +229,9 @@ def _write_each(
 
     def is_written(name: str) -> bool:
         rows, settings = contents[name]
+        write = partial(write_report, rows, kind=COMBINED_REPORTS[name], settings=settings)
         try:
-            stages.ensure(f"{output}/{name}", partial(write_report, rows, kind=COMBINED_REPORTS[name], settings=settings))
+            stages.ensure(f"{output}/{name}", write)
         except (OSError, PySparkException, Py4JJavaError):
             logger.exception("report %s failed", name)
             return False

@@ -37,7 +37,8 @@ def generate_logs(
     Files(spark).require_absent(output)
     lengths = measured_lines(with_records(record_ids(spark, count), start, settings, blank=True), layout)
     days = OrderedGroups.as_sorted(lengths.drop("ts", "line"), ["log_date"])
-    return write_rolled(days.with_total_before("bytes_before", F.col("n_bytes")), output, max_bytes, with_line=with_line)
+    placed = days.with_total_before("bytes_before", F.col("n_bytes"))
+    return write_rolled(placed, output, max_bytes, with_line=with_line)
 
 
 def generate_runs(

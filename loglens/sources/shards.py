@@ -60,10 +60,11 @@ def read_new_shards(spark: SparkSession, path: str, known: DataFrame) -> Iterato
     """
     files = _listing(spark, path).select(_source_file(spark, path), "length", F.col("_metadata.file_path").alias("uri"))
     shards = files.groupBy("source_file").agg(F.sum("length").alias("size_bytes"), F.collect_list("uri").alias("uris"))
-    for new in batched(scratch_table(shards.join(known, known.columns, "anti"), "shards").toLocalIterator(), FILES_PER_LOAD):
+    unknown = scratch_table(shards.join(known, known.columns, "anti"), "new-shards")
+    for new in batched(unknown.toLocalIterator(), FILES_PER_LOAD):
         listing = pa.table({name: [shard[name] for shard in new] for name in ("source_file", "size_bytes")})
-        chosen = _scan(spark, path).where(F.col("_metadata.file_path").isin([uri for shard in new for uri in shard.uris]))
-        yield spark.createDataFrame(listing), _numbered(chosen, path)
+        is_new = F.col("_metadata.file_path").isin([uri for shard in new for uri in shard.uris])
+        yield spark.createDataFrame(listing), _numbered(_scan(spark, path).where(is_new), path)
 
 
 def _numbered(text: DataFrame, path: str) -> DataFrame:

@@ -11,6 +11,7 @@ from loglens.sources.scratch import checkpoint
 from loglens.sources.stored import AppendOnlyTable, BatchTable, VersionedTable, days_of, on_days
 from loglens.streaming.job import StreamJob
 
+# A busy slot's errors and warnings meet in groups of about this size.
 GROUP_RECORDS = 100
 
 
@@ -67,7 +68,8 @@ class ErrorBursts(StreamJob):
 
 def _on_each_day(spans: DataFrame) -> DataFrame:
     """Each row once for every ``log_date`` from its ``first_ts`` to its ``last_ts``."""
-    return spans.withColumn("log_date", F.explode(F.sequence(*(F.col(end).cast("date") for end in ("first_ts", "last_ts")))))
+    days = F.sequence(F.col("first_ts").cast("date"), F.col("last_ts").cast("date"))
+    return spans.withColumn("log_date", F.explode(days))
 
 
 class WarningErrorPairs(StreamJob):
@@ -117,7 +119,8 @@ class WarningErrorPairs(StreamJob):
         """
         slots = F.when(is_error(), F.array("slot")).otherwise(F.array("slot", F.col("slot") + 1))
         # New errors meet all warnings, and stored errors only the new ones.
-        kinds = F.when(is_error(), F.array("is_new")).otherwise(F.array_distinct(F.array(F.lit(True), ~F.col("is_new"))))
+        of_warning = F.when(F.col("is_new"), F.lit([True, False])).otherwise(F.lit([True]))
+        kinds = F.when(is_error(), F.array("is_new")).otherwise(of_warning)
         visits = events.withColumn("slot", F.explode(slots)).withColumn("of_new_errors", F.explode(kinds))
         meeting = F.struct("host", "thread", "slot", "of_new_errors").alias("meeting")
         visits = checkpoint(visits.select(meeting, "level", "record_id", epoch_us(F.col("ts")).alias("time")))

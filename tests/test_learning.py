@@ -184,7 +184,9 @@ def generated_records(spark, n, **expressions):
 
 def test_a_statement_of_four_lines_keeps_its_template_in_a_large_log(spark):
     rare, common = "disk controller has failed", " ".join(f"word{n}" for n in range(20))
-    lines = spark.range(300_004).selectExpr("'f' AS source_file", "id AS line_no", f"if(id < 4, '{rare}', '{common}') AS line")
+    lines = spark.range(300_004).selectExpr(
+        "'f' AS source_file", "id AS line_no", f"if(id < 4, '{rare}', '{common}') AS line"
+    )
     assert dict(tuples(templates.learn_templates(lines).groupBy("template").count())) == {rare: 4, common: 300_000}
 
 

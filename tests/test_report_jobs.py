@@ -165,17 +165,23 @@ def test_a_combined_run_writes_the_wanted_reports_with_their_own_default_interva
 
 def test_a_combined_run_takes_one_interval_list_per_report(spark, tmp_path, output):
     write_shard(tmp_path / "a.log", ["10:30 ERROR a", "11:30 ERROR b"])
-    jobs.run_all_reports(spark, str(tmp_path / "a.log"), output, [("10:00", "11:00")], error_intervals=[("09:00", "12:00")])
+    jobs.run_all_reports(
+        spark, str(tmp_path / "a.log"), output, [("10:00", "11:00")], error_intervals=[("09:00", "12:00")]
+    )
     assert report_lines(f"{output}/interval_levels") == ["10:00 - 11:00,ERROR,1"]
     assert report_lines(f"{output}/interval_errors") == ["2,09:00 - 12:00"]
 
 
 def test_every_configured_report_follows_its_own_settings(spark, tmp_path, output):
-    write_shard(tmp_path / "a.log", ["10:30 INFO b", "10:31 INFO a,z", "10:30|FATAL|x y", "11:30|FATAL|q", "11:31|FATAL|p"])
+    write_shard(
+        tmp_path / "a.log", ["10:30 INFO b", "10:31 INFO a,z", "10:30|FATAL|x y", "11:30|FATAL|q", "11:31|FATAL|p"]
+    )
     hours = frame(spark, [(1, "hours", "10:00", "11:00"), (2, "hours", "11:00", "12:00")], "time_intervals")
     requests = {
         "interval_levels": jobs.ReportRequest(intervals=[("10:00", "12:00")]),
-        "interval_errors": jobs.ReportRequest(replace(PLAIN, error_pattern="FATAL", delimiter=r"\|", separator=";"), hours),
+        "interval_errors": jobs.ReportRequest(
+            replace(PLAIN, error_pattern="FATAL", delimiter=r"\|", separator=";"), hours
+        ),
         "level_counts": jobs.ReportRequest(ReportSettings(level_pattern="FATAL", separator="\t")),
     }
     jobs.run_configured_reports(spark, str(tmp_path / "a.log"), output, requests)

@@ -39,7 +39,9 @@ def test_repeated_choices_survive_very_long_lines(spark):
 
 
 def test_a_regex_without_recursion_has_the_same_matches(spark):
-    choices = [r"(a|b)", r"(?:-|&|\d)", r"([^a]|\.)", r"(.|\n)", r"(a|[b-]|c)", r"(ab|a)", r"(a*|b)", r"\(a|b\)", "[(a|b)]"]
+    choices = [
+        r"(a|b)", r"(?:-|&|\d)", r"([^a]|\.)", r"(.|\n)", r"(a|[b-]|c)", r"(ab|a)", r"(a*|b)", r"\(a|b\)", "[(a|b)]"
+    ]
     regexes = [
         f"{flags}{choice}{ending}"
         for choice in choices

@@ -110,7 +110,9 @@ EXAMPLES = {
     ),
     "exception_root_causes": (
         {
-            "log_lines": lines("a.AError", "00:01", "BException: x", "Caused by: CError", "Caused by: DError:", " EError")
+            "log_lines": lines(
+                "a.AError", "00:01", "BException: x", "Caused by: CError", "Caused by: DError:", " EError"
+            )
             + lines("00:01", "a.AError: y", "00:02", "a.AErrors", "FError x", file="g")
         },
         [("a.AError", "a.AError", 2, 2), ("BException", "DError", 1, 1)],
@@ -121,10 +123,17 @@ EXAMPLES = {
     ),
     "longest_payloads_top": (
         {"log_lines": lines(*["INFO 😀"] * 21, "INFO INFO WARN ab ") * 2},
-        [("INFO", 1, "f", 22, 2, "ab"), ("WARN", 1, "f", 22, 2, "ab"), *(("INFO", n + 1, "f", n, 1, "😀") for n in range(1, 20))],
+        [
+            ("INFO", 1, "f", 22, 2, "ab"),
+            ("WARN", 1, "f", 22, 2, "ab"),
+            *(("INFO", n + 1, "f", n, 1, "😀") for n in range(1, 20)),
+        ],
     ),
     "approx_payload_length_quantiles": (
-        {"log_lines": lines(*["INFO é"] * 600, *["INFO ab"] * 350, *["INFO abc"] * 49, "INFO abcd") + lines("INFO", host=None, file="g")},
+        {
+            "log_lines": lines(*["INFO é"] * 600, *["INFO ab"] * 350, *["INFO abc"] * 49, "INFO abcd")
+            + lines("INFO", host=None, file="g")
+        },
         [("h", "INFO", 1000, 1, 2, 3, 4)],
     ),
     "approx_frequent_payloads": (
@@ -132,7 +141,11 @@ EXAMPLES = {
         [("INFO", "just", 5, 1000), ("INFO", "usual", 992, 1000)],
     ),
     "missing_shard_ranges": (
-        {"log_lines": [(f"a.2025-{end}.log", 1, "h", "") for end in ("03-03.2", "03-03.03", "03-03.10", "03-04.0", "02-30.5")]},
+        {
+            "log_lines": [
+                (f"a.2025-{end}.log", 1, "h", "") for end in ("03-03.2", "03-03.03", "03-03.10", "03-04.0", "02-30.5")
+            ]
+        },
         [("a", MONDAY, 0, 1), ("a", MONDAY, 4, 9)],
     ),
     "copied_shards": (
@@ -145,7 +158,11 @@ EXAMPLES = {
         [("a", "B", 2, 2), ("B", "B", 2, 2)],
     ),
     "line_quality_profile": (
-        {"log_lines": lines("01:00:00.000 [t] TRACE a - ", "01:00:00.000 [] INFO  - - x", "01:00 [t] INFO - x", " \t", "", "at")},
+        {
+            "log_lines": lines(
+                "01:00:00.000 [t] TRACE a - ", "01:00:00.000 [] INFO  - - x", "01:00 [t] INFO - x", " \t", "", "at"
+            )
+        },
         [("f", 1, 1, 1, 2, 1)],
     ),
     "level_hit_audit": (
@@ -153,7 +170,11 @@ EXAMPLES = {
         [("INFO", "ERROR", 2, 1), ("INFO", "INFO", 1, 1), ("NONE", "WARN", 1, 1)],
     ),
     "level_mix_check": (
-        {"log_records": [record(1, 0), record(1, 0), record(2, None, "INFO"), record(3, 0, "info"), record(4, 0, host=None)]},
+        {
+            "log_records": [
+                record(1, 0), record(1, 0), record(2, None, "INFO"), record(3, 0, "info"), record(4, 0, host=None)
+            ]
+        },
         [("h", 2, 0.5, 0.98**2 / 0.02 + 0.38 + 0.2 + 0.4**2 / 1.4)],
     ),
     "peak_error_window": (
@@ -164,13 +185,19 @@ EXAMPLES = {
         {
             # Hour 0 lies in the baseline of hour 24, but not in that of hour 25. Four errors are never a spike.
             "log_records": [
-                record(hour * 100 + n, hour * 3600) for hour, count in {0: 24, 24: 6, 25: 5, 90: 4}.items() for n in range(count)
+                record(hour * 100 + n, hour * 3600)
+                for hour, count in {0: 24, 24: 6, 25: 5, 90: 4}.items()
+                for n in range(count)
             ]
         },
         [("h", at(0), 24, 0.0, 0.0), ("h", at(25 * 3600), 5, 0.25, (36 / 24 - 0.25**2) ** 0.5)],
     ),
     "logging_silences": (
-        {"log_records": [record(1, -3600), record(2, 0), record(3, 3600.000001), record(4, 1800, host=None), record(5, None)]},
+        {
+            "log_records": [
+                record(1, -3600), record(2, 0), record(3, 3600.000001), record(4, 1800, host=None), record(5, None)
+            ]
+        },
         [("h", at(0), at(3600.000001), 3600 * SECOND_US + 1)],
     ),
     "last_warning_before_error": (
@@ -198,8 +225,21 @@ EXAMPLES = {
         [(1, 3, 1, 2, at(0), "B"), (2, 4, 1, 3, at(1), "B"), (3, 0, 0, 0, None, None)],
     ),
     "logger_tree_rollup": (
-        {"log_records": [record(1, 0, logger="a..b", message="é"), record(2, 0, "INFO", logger=".a", message=None), record(3, 0, logger="")]},
-        [(0, "", 3, 2, 3), (1, "a", 1, 1, 2), (2, "a.", 1, 1, 2), (3, "a..b", 1, 1, 2), (1, "", 1, 0, 0), (2, ".a", 1, 0, 0)],
+        {
+            "log_records": [
+                record(1, 0, logger="a..b", message="é"),
+                record(2, 0, "INFO", logger=".a", message=None),
+                record(3, 0, logger=""),
+            ]
+        },
+        [
+            (0, "", 3, 2, 3),
+            (1, "a", 1, 1, 2),
+            (2, "a.", 1, 1, 2),
+            (3, "a..b", 1, 1, 2),
+            (1, "", 1, 0, 0),
+            (2, ".a", 1, 0, 0),
+        ],
     ),
     "message_templates": (
         {
