@@ -1,6 +1,7 @@
 """Reproducible synthetic logs: drawn levels, planted pattern instances and whole tables of records."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,7 +39,7 @@ def assign_levels(
     rows: DataFrame, key: Sequence[str], ranges: LevelRanges = LEVEL_RANGES, seed: int = SEED
 ) -> DataFrame:
     """Add a uniform ``draw``, fixed by ``key`` and ``seed``, and the ``level`` whose range holds it."""
-    drawn = rows.withColumn("draw", draws.uniform(draws.random_bits(seed, "level", *key)))
+    drawn = rows.withColumn("draw", _level_draw(key, seed))
     return drawn.withColumn("level", draws.level_for_draw(F.col("draw"), ranges))
 
 
@@ -55,9 +56,7 @@ def inject_pattern(
     The choice of rows and the instances depend only on ``key`` and ``seed``. Null texts stay null.
     """
     text = F.col(column)
-    chosen = text.isNotNull() & (draws.uniform(draws.random_bits(seed, "planted", *key)) < frequency)
-    instance = draws.pattern_instance(draws.random_bits(seed, "instance", *key), template)
-    planted = rows.withColumn("instance", F.when(chosen, instance))
+    planted = rows.withColumn("instance", F.when(text.isNotNull(), _instance(key, template, frequency, seed)))
     return planted.withColumn(column, draws.insert_in_middle(text, F.col("instance")))
 
 
@@ -65,7 +64,8 @@ def synthesize_logs(
     spark: SparkSession, n: int, start: datetime, settings: GeneratorSettings = DEFAULT_GENERATOR_SETTINGS
 ) -> DataFrame:
     """``n`` records (record_id, ts, thread, level, logger, message), one per time step from ``start``."""
-    return with_records(record_ids(spark, n), start, settings)
+    records = RecordDraws.of_log(start, settings).add_to(record_ids(spark, n))
+    return records.select("record_id", "ts", "thread", "level", "logger", "message")
 
 
 def record_ids(spark: SparkSession, n: int) -> DataFrame:
@@ -75,22 +75,48 @@ def record_ids(spark: SparkSession, n: int) -> DataFrame:
     return spark.range(0, n, numPartitions=_tasks_for(spark, n)).toDF("record_id")
 
 
-def with_records(rows: DataFrame, start: datetime, settings: GeneratorSettings, blank: bool = False) -> DataFrame:
-    """Add the record that belongs to each ``record_id``. A ``blank`` message has only the right length."""
-    numbered = rows.withColumns(
-        {
-            "record_no": F.col("record_id"),
-            "start_ts": F.lit(start.isoformat()).cast("timestamp_ntz"),
-            "time_period_ms": F.lit(settings.step_ms),
-            "min_string": F.lit(settings.min_len),
-            "max_string": F.lit(settings.len_span),
-            "frequency": F.lit(settings.frequency),
+@dataclass(frozen=True)
+class RecordDraws:
+    """The expressions that make a record out of its number: plain ``fields``, and the parts of its message."""
+
+    fields: dict[str, Column]
+    text_bits: Column
+    text_length: Column
+    instance: Column
+
+    @classmethod
+    def of_log(cls, start: datetime, settings: GeneratorSettings) -> "RecordDraws":
+        """For rows with a ``record_id``."""
+        start_ts = F.lit(start.isoformat()).cast("timestamp_ntz")
+        run = map(F.lit, (settings.step_ms, settings.min_len, settings.len_span, settings.frequency))
+        return cls._of(["record_id"], settings, [start_ts, *run])
+
+    @classmethod
+    def of_runs(cls, settings: GeneratorSettings) -> "RecordDraws":
+        """For rows with a ``record_no`` and the columns of their run."""
+        run = map(F.col, ("start_ts", "time_period_ms", "min_string", "max_string", "frequency"))
+        return cls._of(["run_id", "record_no"], settings, list(run))
+
+    @classmethod
+    def _of(cls, key: Sequence[str], settings: GeneratorSettings, run: Sequence[Column]) -> "RecordDraws":
+        start_ts, step_ms, min_len, len_span, frequency = run
+        extra_length = draws.integer_below(draws.random_bits(settings.seed, "length", *key), len_span)
+        half_length = div(F.greatest(min_len, F.lit(LEAST_MESSAGE_LENGTH)) + extra_length, 2) + 1
+        fields = {
+            "ts": plus_us(start_ts, F.col(key[-1]) * step_ms * MILLISECOND),
             "thread": F.lit(settings.thread),
+            "level": draws.level_for_draw(_level_draw(key, settings.seed), settings.ranges),
             "logger": F.lit(settings.logger),
         }
-    )
-    records = _draw_records(numbered, ["record_no"], settings, blank)
-    return records.select(*rows.columns, "ts", "thread", "level", "logger", "message")
+        instance = _instance(key, settings.template, frequency, settings.seed)
+        return cls(fields, draws.random_bits(settings.seed, "text", *key), half_length * 2, instance)
+
+    def add_to(self, rows: DataFrame, blank: bool = False) -> DataFrame:
+        """Add the record of each row. A ``blank`` message has only the right length, and is cheap to make."""
+        length = self.text_length
+        text = F.repeat(F.lit(" "), length.cast("int")) if blank else draws.printable_text(self.text_bits, length)
+        parts = rows.withColumns({**self.fields, "message": text, "instance": self.instance})
+        return parts.withColumn("message", draws.insert_in_middle(F.col("message"), F.col("instance"))).drop("instance")
 
 
 def check_runs(runs: DataFrame) -> DataFrame:
@@ -124,24 +150,18 @@ def synthesize_runs(runs: DataFrame, settings: GeneratorSettings = DEFAULT_GENER
     chunks = wanted.withColumn("first_no", F.explode(F.sequence(F.lit(0), last_no, F.lit(RECORDS_PER_CHUNK))))
     numbers = F.sequence("first_no", F.least(F.col("first_no") + (RECORDS_PER_CHUNK - 1), last_no))
     spread = chunks.repartition(_tasks_for(runs.sparkSession, total), "run_id", "first_no")
-    numbered = spread.withColumn("record_no", F.explode(numbers))
-    records = _draw_records(numbered, ["run_id", "record_no"], settings, blank=False)
+    records = RecordDraws.of_runs(settings).add_to(spread.withColumn("record_no", F.explode(numbers)))
     return records.select("run_id", "record_no", "ts", "level", "message")
 
 
-def _draw_records(numbered: DataFrame, key: Sequence[str], settings: GeneratorSettings, blank: bool) -> DataFrame:
-    """Add ts, level and message to rows that have a ``record_no`` and their run's settings."""
-    extra_length = draws.integer_below(draws.random_bits(settings.seed, "length", *key), F.col("max_string"))
-    half_length = div(F.greatest("min_string", F.lit(LEAST_MESSAGE_LENGTH)) + extra_length, 2) + 1
-    bits, length = draws.random_bits(settings.seed, "text", *key), half_length * 2
-    records = numbered.withColumns(
-        {
-            "ts": plus_us(F.col("start_ts"), F.col("record_no") * F.col("time_period_ms") * MILLISECOND),
-            "message": F.repeat(F.lit(" "), length.cast("int")) if blank else draws.printable_text(bits, length),
-        }
-    )
-    planted = inject_pattern(records, "message", key, settings.template, F.col("frequency"), settings.seed)
-    return assign_levels(planted, key, settings.ranges, settings.seed)
+def _level_draw(key: Sequence[str], seed: int) -> Column:
+    return draws.uniform(draws.random_bits(seed, "level", *key))
+
+
+def _instance(key: Sequence[str], template: PatternTemplate, frequency: float | Column, seed: int) -> Column:
+    """An instance for a share of the keys, and null for the others."""
+    chosen = draws.uniform(draws.random_bits(seed, "planted", *key)) < frequency
+    return F.when(chosen, draws.pattern_instance(draws.random_bits(seed, "instance", *key), template))
 
 
 def _tasks_for(spark: SparkSession, n_records: int) -> int:

@@ -9,12 +9,13 @@ from loglens.functions.shard_names import shard_date
 from loglens.functions.tokens import line_time
 from loglens.operators.lines import dated_lines, distinct_lines, format_log_lines
 from loglens.operators.ordering import PLACE, OrderedGroups
-from loglens.operators.synth import record_ids, rejected_runs, synthesize_runs, with_records
+from loglens.operators.synth import RecordDraws, record_ids, rejected_runs, synthesize_runs
 from loglens.settings import DEFAULT_GENERATOR_SETTINGS, SHARD_BYTES, GeneratorSettings
 from loglens.sources.files import Files
 from loglens.sources.scratch import checkpoint
-from loglens.sources.shards import list_shards, measured_lines, read_numbered_logs, write_log_shards, write_rolled
+from loglens.sources.shards import list_shards, measured_lines, read_numbered_logs, with_shard, write_log_shards
 from loglens.sources.stored import AppendOnlyTable, VersionedTable
+from loglens.sources.text_files import write_text_files
 
 
 def generate_logs(
@@ -30,15 +31,15 @@ def generate_logs(
 
     Shards follow from the lengths of the lines alone, so the text is drawn last and never shuffled.
     """
-
-    def with_line(rows: DataFrame) -> DataFrame:
-        return format_log_lines(with_records(rows, start, settings), layout).select(*rows.columns, "line")
-
     Files(spark).require_absent(output)
-    lengths = measured_lines(with_records(record_ids(spark, count), start, settings, blank=True), layout)
+    records = RecordDraws.of_log(start, settings)
+    lengths = measured_lines(records.add_to(record_ids(spark, count), blank=True), layout)
     days = OrderedGroups.as_sorted(lengths.drop("ts", "line"), ["log_date"])
-    placed = days.with_total_before("bytes_before", F.col("n_bytes"))
-    return write_rolled(placed, output, max_bytes, with_line=with_line)
+    sharded = with_shard(days.with_total_in_place("bytes_before", F.col("n_bytes")), max_bytes)
+    by_file = sharded.repartition(max(days.n_sorted_blocks, 1), "source_file")
+    lines = format_log_lines(records.add_to(by_file), layout).select(*sharded.columns, "line")
+    write_text_files(lines, output, ["bytes_before"])
+    return lines
 
 
 def generate_runs(

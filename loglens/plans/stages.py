@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,15 +27,15 @@ class Stages:
                 return _fingerprint(intervals.select("interval_id", "start_time", "end_time"))
             return intervals
 
+        def note(shards: DataFrame) -> str:
+            asked = {"intervals": [*map(describe, lists)], "settings": [*map(asdict, settings)]}
+            return json.dumps({"source": source, "shards": _fingerprint(shards), **asked})
+
+        # The folder is listed now, before any stage reads it. The listing is summed up while the first stage runs.
+        pool = ThreadPoolExecutor(1)
+        self._request = pool.submit(note, list_shards(spark, source))
+        pool.shutdown(wait=False)
         self._files = Files(spark)
-        self._request = json.dumps(
-            {
-                "source": source,
-                "shards": _fingerprint(list_shards(spark, source)),
-                "intervals": [*map(describe, lists)],
-                "settings": [*map(asdict, settings)],
-            }
-        )
 
     def ensure(self, path: str, write: Callable[[str], None]) -> None:
         """Have ``write`` fill the folder ``path``, unless this request has finished it before.
@@ -44,14 +45,14 @@ class Stages:
         """
         files, note = self._files, f"{path}/{REQUEST_NOTE}"
         if files.is_finished(path):
-            if not files.exists(note) or files.read_text(note) != self._request:
+            if not files.exists(note) or files.read_text(note) != self._request.result():
                 raise FileExistsError(f"{path} already exists and was made from other input or settings")
             return
         if files.exists(path):
             files.rename(path, hidden_sibling(path, "unfinished"))
         with files.publishing(path) as draft:
             write(draft)
-            files.write_text(f"{draft}/{REQUEST_NOTE}", self._request)
+            files.write_text(f"{draft}/{REQUEST_NOTE}", self._request.result())
 
 
 def _fingerprint(rows: DataFrame) -> str:

@@ -6,7 +6,7 @@ order by name. The readers take such a folder for a file called NAME.
 
 import posixpath
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import batched
 
 import pyarrow as pa
@@ -128,7 +128,9 @@ def write_log_shards(
     lines = measured_lines(records, layout).withColumn("_origin", F.spark_partition_id())
     days = OrderedGroups.by_sorting(lines, ["log_date"], ["ts", "record_id", "_origin"])
     placed = days.with_total_in_place("bytes_before", F.col("n_bytes")).drop("ts", "_origin")
-    return write_rolled(placed, path, max_bytes, series)
+    sharded = with_shard(placed, max_bytes, series)
+    write_text_files(sharded.repartition("source_file"), path, ["bytes_before"])
+    return sharded
 
 
 def measured_lines(records: DataFrame, layout: str) -> DataFrame:
@@ -138,23 +140,12 @@ def measured_lines(records: DataFrame, layout: str) -> DataFrame:
     return timed.select("record_id", "ts", F.col("ts").cast("date").alias("log_date"), "line", n_bytes)
 
 
-def write_rolled(
-    placed: DataFrame,
-    path: str,
-    max_bytes: int,
-    series: str = "app",
-    with_line: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> DataFrame:
-    """Write rows that know their ``log_date`` and the day's ``bytes_before`` them, and return them with their shard.
-
-    ``with_line`` adds the text of rows that lack it, after they have been shuffled to their files.
-    """
+def with_shard(placed: DataFrame, max_bytes: int, series: str = "app") -> DataFrame:
+    """Add the ``shard`` and its ``source_file`` to rows with a ``log_date`` and the day's ``bytes_before`` them."""
     if max_bytes < 1:
         raise ValueError("max_bytes must be at least 1")
     sharded = placed.withColumn("shard", div(F.col("bytes_before"), max_bytes))
-    named = sharded.withColumn("source_file", shard_name(series, F.col("log_date"), F.col("shard")))
-    write_text_files(with_line(named.repartition("source_file")), path, ["bytes_before"])
-    return with_line(sharded)
+    return sharded.withColumn("source_file", shard_name(series, F.col("log_date"), F.col("shard")))
 
 
 def _scan(spark: SparkSession, path: str) -> DataFrame:
