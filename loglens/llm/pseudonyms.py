@@ -6,7 +6,7 @@ of replacements has to be built, shuffled or guarded.
 """
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from datetime import date
 from string import ascii_lowercase, digits
 
@@ -16,9 +16,13 @@ from pyspark.sql import functions as F
 from loglens.llm.feistel import Feistel
 from loglens.llm.texts import Fields, TextBlock, carried, carried_text, handed_back, per_block, valid_text, with_fields
 
+# The Latin-1 letters that have a capital, and all that a mailbox may be made of.
+_ACCENTED = "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ"
+_MAILBOX = rf"[\w.%+{_ACCENTED}{_ACCENTED.upper()}ßÿ-]"
+
 # The written forms of each kind. Where several fit at one place, the first one is taken.
 FORMATS = {
-    "email": r"(?<![\w.%+-])[\w.%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![\w-])",
+    "email": rf"(?<!{_MAILBOX}){_MAILBOX}{{1,64}}@" r"(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![\w-])",
     "iban": r"\b[A-Z]{2}\d{2}(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){3,7}(?: \d{1,3})?)\b",
     "card": r"(?<![\w+])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})\b",
     "ipv4": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)",
@@ -59,7 +63,11 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
 
 
 def restore(docs: DataFrame, key: bytes) -> DataFrame:
-    """Undo ``pseudonymize`` with the same key."""
+    """Undo ``pseudonymize`` with the same key.
+
+    Where a grouped card number or IBAN runs on into further groups, only its check digits tell where it lies.
+    Its pseudonym can then happen to be valid with those groups too, and is not restored correctly.
+    """
     return _replace_all(docs, Feistel(key, inverse=True))
 
 
@@ -79,15 +87,25 @@ def _replace_in(text: str, cipher: Feistel) -> tuple[str | None, list[tuple[str,
     pieces, found, copied, searched = [], [], 0, 0
     while sign := _SIGN.search(text, searched):
         starts = range(max(searched, sign.start() - _REACH), sign.end())
-        match = next(filter(None, (_ANY_FORMAT.match(text, start) for start in starts)), None)
-        searched = (match or sign).end()
-        if match and (pseudonym := _PERMUTATIONS[match.lastgroup](match[0], cipher)):
-            pieces += text[copied : match.start()], pseudonym
-            found.append((match.lastgroup, *match.span()))
-            copied = match.end()
+        searched = sign.end()
+        for match in _readings(text, starts):
+            if pseudonym := _PERMUTATIONS[match.lastgroup](match[0], cipher):
+                pieces += text[copied : match.start()], pseudonym
+                found.append((match.lastgroup, *match.span()))
+                copied = searched = match.end()
+                break
     return "".join(pieces) + text[copied:] if found else None, found
 
 
+def _readings(text: str, starts: range) -> Iterator[re.Match]:
+    """What has the form of a value, leftmost and longest first. A grouped number may take in the words after it."""
+    for start in starts:
+        end = len(text)
+        while end > start and (match := _ANY_FORMAT.match(text, start, end)):
+            yield match
+            end = text.rfind(" ", start, match.end())
+
+
 def _digits_of(value: str) -> str:
     return re.sub(r"\D", "", value)
 
@@ -167,7 +185,7 @@ def _email(value: str, cipher: Feistel) -> str:
     """Keeps the top-level domain. Addresses of one domain still share a domain."""
 
     def permute(part: str, tweak: str) -> str:
-        choices = [ascii_lowercase if c.isalpha() else digits if c.isdigit() else c for c in part]
+        choices = [next((kind for kind in (ascii_lowercase, digits, _ACCENTED) if c in kind), c) for c in part.lower()]
         permuted = cipher.permute_choices(part.lower(), choices, tweak)
         return "".join(new.upper() if old.isupper() else new for old, new in zip(part, permuted, strict=True))
 

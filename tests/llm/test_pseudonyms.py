@@ -71,6 +71,25 @@ def test_a_value_stays_linked_however_it_is_written(spark):
     assert (new["02/29/2024"], new["29.02.2024"]) == (f"{day:%m/%d/%Y}", f"{day:%d.%m.%Y}")
 
 
+def test_neighbouring_groups_and_accents_do_not_hide_a_value(spark):
+    cases = [
+        ("paid in 2024 ", "4111 1111 1111 1111", " today"),
+        ("order AB12 ", "4111 1111 1111 1111", ""),
+        ("", "4111 1111 1111 1111", " 2027"),
+        ("to ", "BE68 5390 0754 7034", " 100 euros"),
+        ("to ", "BE68 5390 0754 7034", " ASAP 2024"),
+        ("ask ", "josé@example.org", "."),
+        ("ask ", "Änne.Groß@example.org", "."),
+    ]
+    hidden = pseudonymize(documents(spark, ["".join(case) for case in cases]), KEY).orderBy("doc_id")
+    for (before, value, after), (new, pii) in zip(cases, tuples(hidden, "text", "pii"), strict=True):
+        start, end = len(before), len(before + value)
+        assert [(span.start, span.end) for span in pii] == [(start, end)]
+        assert (new[:start], new[end:]) == (before, after)
+        assert value not in new
+    assert by_id(restore(hidden, KEY), "text") == ["".join(case) for case in cases]
+
+
 def test_invalid_values_and_odd_texts_stay(spark):
     texts = [*INVALID, *ODD_TEXTS, "7" * 100_000, "a" * 100_000 + "@"]
     result = pseudonymize(with_clashing_columns(documents(spark, texts)), KEY).orderBy("doc_id")
