@@ -23,14 +23,16 @@ MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null or have no letter, and those where no language is as likely as all others together.
+    """Keep the texts that the model recognizes and where one language is as likely as all others together.
 
+    Texts that are null, have no letter or are in a script that the model has not learned go.
     The model learns from the labelled documents that are not held out. Without any, all texts with a letter stay.
     """
     model = train_language_model(docs.where(~is_held_out()))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return identify_language(_wrapped(docs), model).where(F.col("score") >= MIN_LANGUAGE_SCORE).select("row.*")
+    identified = identify_language(_wrapped(docs), model)
+    return identified.where(F.col("recognized") & (F.col("score") >= MIN_LANGUAGE_SCORE)).select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -29,11 +29,15 @@ _GAP = ord(" ")
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The log prior of each of the sorted ``languages``, and a row of log probabilities of the features for each."""
+    """The log prior of each of the sorted ``languages``, and a row of log probabilities of the features for each.
+
+    ``familiarity`` is the log of how much likelier each feature is in the language that uses it most than by chance.
+    """
 
     languages: list[str]
     log_priors: np.ndarray
     log_probabilities: np.ndarray
+    familiarity: np.ndarray
 
 
 def train_language_model(labelled: DataFrame, smoothing: float = 0.5) -> LanguageModel:
@@ -66,36 +70,47 @@ def train_language_model(labelled: DataFrame, smoothing: float = 0.5) -> Languag
     log_probabilities = np.zeros((len(languages), _N_FEATURES + 1), np.float32)
     log_probabilities[:, np.flatnonzero(seen)] = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
     sizes = np.array(list(n_texts.values()), float)
-    return LanguageModel(languages, np.log(sizes / sizes.sum()), log_probabilities)
+    # Half of the n-grams are put down to chance, so that names and foreign quotations count little against a text.
+    shares = (counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)).max(axis=0, initial=0)
+    familiarity = np.append(np.log((shares * _N_FEATURES + 1) / 2), 0).astype(np.float32)
+    return LanguageModel(languages, np.log(sizes / sizes.sum()), log_probabilities, familiarity)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred``, the likeliest language of ``text``, and ``score``, its posterior probability.
+    """Add ``lang_pred``, the likeliest language of ``text``, its posterior ``score``, and ``recognized``.
+
+    The posterior only compares the learned languages, and can be high for a text in none of them. A text is
+    ``recognized`` if they explain its n-grams better than chance does, which one in another script is not.
 
-    A text that is null or has no letter is ``und`` with score 0, as is every text under a model that has seen no
-    example. Long texts count whole, repeated rows come out alike, and a tie goes to the first language by name.
-    Every row stays, columns with the added names are replaced, and an empty table gives an empty result.
+    A text that is null or has no letter is ``und`` with score 0 and not recognized, as is every text under a model
+    that has seen no example. Long texts count whole, repeated rows come out alike, and a tie goes to the first
+    language by name. Every row stays, columns with the added names are replaced, and an empty table gives an
+    empty result.
     """
-    matrix = docs.sparkSession.sparkContext.broadcast(model.log_probabilities)
+    matrix = docs.sparkSession.sparkContext.broadcast(np.vstack((model.log_probabilities, model.familiarity)))
     names, log_priors = np.array(model.languages, object), model.log_priors
 
     def identify(block: TextBlock) -> Fields:
         if not len(names):
-            return {"lang_pred": [UNDETERMINED] * len(block), "score": np.zeros(len(block))}
+            zeros = np.zeros(len(block))
+            return {"lang_pred": [UNDETERMINED] * len(block), "score": zeros, "recognized": zeros > 0}
         letters = _Letters(block)
-        evidence = np.repeat(log_priors[:, None], len(block), axis=1)
+        totals = np.zeros((len(matrix.value), len(block)))
         for start, features in _features(letters.codes):
             # The features and these offsets are a sparse matrix of texts by n-grams, times each language's row.
             offsets = np.clip(letters.offsets - start, 0, features.shape[1])
-            for total, row in zip(evidence, matrix.value, strict=True):
+            for total, row in zip(totals, matrix.value, strict=True):
                 total += piece_sums(row.take(features).sum(axis=0), offsets, np.float64)
+        evidence, familiarity = totals[:-1] + log_priors[:, None], totals[-1]
         posterior = 1 / np.exp(evidence - evidence.max(axis=0)).sum(axis=0)
         return {
             "lang_pred": np.where(letters.any, names[evidence.argmax(axis=0)], UNDETERMINED),
             "score": np.where(letters.any, posterior, 0.0),
+            "recognized": letters.any & (familiarity > 0),
         }
 
-    return with_fields(docs, per_block(identify, "lang_pred string, score double", valid_text("text")))
+    schema = "lang_pred string, score double, recognized boolean"
+    return with_fields(docs, per_block(identify, schema, valid_text("text")))
 
 
 class _Letters:

@@ -39,6 +39,14 @@ def test_batch_scores_equal_bayes_rule_text_by_text(spark, model):
     assert scores == pytest.approx(expected, rel=1e-4)
 
 
+def test_other_scripts_are_not_recognized_but_quotations_in_them_do_no_harm(spark, model):
+    foreign = ["η γρήγορη καφέ αλεπού πηδά πάνω από τον σκύλο", "敏捷的棕色狐狸跳过了懒狗", "השועל החום קופץ מעל הכלב"]
+    learned = [prose(2000 + n, n, name) for name in SYLLABLES for n in (1, 2, 200)]
+    quoting = [f"{prose(3000, 5)} {quotation}" for quotation in foreign]
+    result = identify_language(documents(spark, [None, "12", *foreign, *learned, *quoting]), model)
+    assert by_id(result, "recognized") == [False] * 5 + [True] * 12
+
+
 def test_odd_and_repeated_rows(spark, model):
     texts = [*ODD_TEXTS[:3], "12 😀 \u0301 ½", *ODD_TEXTS[-1:]] * 2
     result = identify_language(with_clashing_columns(documents(spark, texts)), model).orderBy("doc_id")

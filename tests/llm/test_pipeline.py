@@ -14,6 +14,7 @@ ITEM = prose("item", 20)
 CLEAN = {n: (prose(n, 80, lang), lang, f"s{n % 3}") for n, lang in enumerate(["en", "de"] * 10)}
 CLEAN |= {20: (LONG_TEXT, None, "s0"), None: (prose("no id", 80), "en", None)}
 NO_LANGUAGE = {30: (None, "en", "s0"), 31: ("", None, None), 32: ("12 34", "de", "s1")}
+NO_LANGUAGE |= {33: ("η γρήγορη καφέ αλεπού πηδά πάνω από τον σκύλο", None, "s1")}
 COPIES = {40: CLEAN[0], 41: (CLEAN[1][0] + " ung", "de", "s2")}
 LEAK = {50: (f"{prose('leak', 50)} {ITEM}", "en", "s1")}
 SECRET = {60: (f"{prose('secret', 50)} token=made-up-for-the-test", "en", "s1")}
