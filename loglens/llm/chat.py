@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loglens.llm.crowds import with_part
+
 PAGE_TURNS = 1024
 # A control string in a text is written as this character and the string's number, as is the character itself.
 ESCAPE = "\N{SYMBOL FOR ESCAPE}"
@@ -78,14 +80,11 @@ def format_conversations(
     all, ``valid``, and whether it then stood in a final state, ``complete``. Invalid conversations are rendered too.
 
     A null text or role is empty, and no state accepts an empty role. A null turn comes first, and equal turns go
-    by role and text. Repeated rows are repeated turns, and rows without a ``conv_id`` form one conversation. Long
+    by role and text. Repeated rows are repeated turns, and rows without a ``conv_id`` form one conversation. Where
+    that puts more than ``page_turns`` turns on a page, it comes in several rows, numbered by ``part`` from 0. Long
     texts stay whole, other columns are ignored, and an empty table gives an empty result.
     """
-    paged = turns.select(
-        F.struct("conv_id", F.floor(F.col("turn") / page_turns).alias("page")).alias("key"),
-        "turn",
-        *(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")),
-    )
+    paged = _paged(turns, page_turns)
 
     def pages(*fields: str) -> DataFrame:
         return paged.groupBy("key").agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("turns"))
@@ -124,6 +123,21 @@ def unescape(text: Column, controls: Sequence[str]) -> Column:
     return reduce(lambda done, pair: F.replace(done, *reversed(pair)), reversed(_codes(controls)), text)
 
 
+def _paged(turns: DataFrame, page_turns: int) -> DataFrame:
+    """The turns under a ``key`` (conv_id, page, part) that at most ``page_turns`` of them share."""
+    paged = turns.select(
+        F.struct("conv_id", F.floor(F.col("turn") / page_turns).alias("page")).alias("key"),
+        "turn",
+        *(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")),
+    )
+    crowded = paged.groupBy("key").count().where(F.col("count") > page_turns).select("key")
+    if crowded.isEmpty():
+        parted = paged.withColumn("part", F.lit(0).cast("long"))
+    else:
+        parted = with_part(paged, crowded, page_turns, ["turn", "role", "text"])
+    return parted.withColumn("key", F.col("key").withField("part", F.col("part"))).drop("part")
+
+
 def _codes(controls: Sequence[str]) -> list[tuple[Column, Column]]:
     return [(F.lit(control), F.lit(f"{ESCAPE}{number}")) for number, control in enumerate(controls)]
 
@@ -164,7 +178,7 @@ def _verdicts(pages: DataFrame, template: ChatTemplate) -> DataFrame:
 
     states = F.lit(list(number.values()))
     effects = F.transform(states, lambda state: F.aggregate("turns", progress(state, 0), take_turn))
-    summary = F.struct("key.page", F.size("turns").alias("n_turns"), effects.alias("effects"))
+    summary = F.struct("key.page", "key.part", F.size("turns").alias("n_turns"), effects.alias("effects"))
     chained = pages.select("key", summary.alias("summary")).groupBy("key.conv_id").agg(
         F.collect_list("key").alias("keys"),
         F.sum("summary.n_turns").alias("n_turns"),

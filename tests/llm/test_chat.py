@@ -15,7 +15,7 @@ from tests.llm.corpus import LONG_TEXT, with_clashing_columns
 
 def formatted(spark, rows, *settings, **named):
     turns = with_clashing_columns(frame(spark, rows, SCHEMAS["conversations"]))
-    return format_conversations(turns, *settings, **named).orderBy("conv_id", "page")
+    return format_conversations(turns, *settings, **named).orderBy("conv_id", "page", "part")
 
 
 def test_only_the_answers_are_under_the_loss(spark):
@@ -81,6 +81,21 @@ def test_nulls_ties_repeats_and_long_texts(spark):
     ]
 
 
+def test_equal_and_null_turn_numbers_cannot_crowd_a_page(spark, large_data_plans):
+    unnumbered = [(1, None, "user", f"{n % 7}") for n in range(25)]
+    unnamed = [(None, n % 2, ["user", "assistant"][n % 2], "same") for n in range(22)]
+    result = formatted(spark, [*unnumbered, *unnamed, (2, 0, "user", "a"), (2, 1, "assistant", "b")], page_turns=10)
+    pages = result.withColumn("turns", parse_turns(F.col("formatted"))).collect()
+    assert [(page.conv_id, page.part, len(page.turns), page.n_pages, page.n_valid_turns) for page in pages] == [
+        (None, 0, 10, 3, 1), (None, 1, 10, 3, 1), (None, 2, 2, 3, 1),
+        (1, 0, 10, 3, 1), (1, 1, 10, 3, 1), (1, 2, 5, 3, 1),
+        (2, 0, 2, 1, 2),
+    ]
+    assert [turn for page in pages[:-1] for turn in page.turns] == [
+        row[2:] for rows in (unnamed, unnumbered) for row in sorted(rows)
+    ]
+
+
 def test_empty_table(spark):
     assert formatted(spark, []).collect() == []
 
