@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions.columns import div
 from loglens.llm.arrays import offsets_of
+from loglens.llm.crowds import with_part
 from loglens.llm.texts import Fields, TextBlock, carried, handed_back, per_block
 from loglens.operators.ordering import OrderedGroups, with_position
 from loglens.operators.skew import join_lookup
@@ -27,6 +28,8 @@ LARGEST_BLOCK_WORDS = 2048
 # Smaller blocks are used to give the least target this many, as long as the mix has no more than the second number.
 _BLOCKS_PER_TARGET, _AFFORDABLE_BLOCKS = 100, 500_000
 _CLAIMS_PER_ROW = 2**16
+# Repeated rows share a ticket and lie side by side on the tape as one *lot*, but never more than this many.
+LOT_ROWS = 64
 # Tickets have 64 random bits, so a source's tape is laid out in 4,096 even stretches.
 _TICKET_BLOCK_BITS = 52
 # A prime above any number of blocks, so that multiplying by it permutes them.
@@ -73,14 +76,17 @@ def mix_sources(docs: DataFrame, weights: Weights, settings: MixSettings = MixSe
         per_block(lambda block: {"size": block.words.counts}, "size long", text)["size"].alias("size"),
         *carried(docs),
     )
-    # Only repeated rows share a ticket.
-    lots = scratch_table(sized.groupBy("origin", "ticket").agg(F.sum("size").alias("words")), "mix-lots")
+    lots = _lots(sized)
+    crowded = lots.where(F.col("n_rows") > LOT_ROWS).select("origin", "ticket")
+    if not crowded.isEmpty():
+        sized = with_part(sized, crowded, LOT_ROWS).withColumn("ticket", F.xxhash64("ticket", "part"))
+        lots = _lots(sized)
     sources = _targets(lots, weights, settings)
     total, least = sources.agg(F.sum("target"), F.min(F.nullifzero("target"))).first()
     block_words = settings.block_words or _fitting_block_words(total or 0, least or 0)
     seats = apportion(sources, round((total or 0) / block_words), block_words, settings.max_epochs)
 
-    tapes = OrderedGroups.by_number(lots, ["origin"], "ticket", _TICKET_BLOCK_BITS)
+    tapes = OrderedGroups.by_number(lots.drop("n_rows"), ["origin"], "ticket", _TICKET_BLOCK_BITS)
     placed = join_lookup(tapes.with_total_before("offset", F.col("words")), sources, "origin")
     cuts = _cuts(placed, _select_blocks(seats, block_words, settings), block_words, settings.max_epochs)
     rows = _with_pieces(sized.join(cuts.hint("merge"), ["origin", "ticket"]), settings.blocks_per_shard)
@@ -122,6 +128,11 @@ def apportion(sources: DataFrame, n_seats: int, block_words: int, max_epochs: in
     return seats.where(F.col("seat") < n_seats)
 
 
+def _lots(sized: DataFrame) -> DataFrame:
+    lots = sized.groupBy("origin", "ticket").agg(F.sum("size").alias("words"), F.count("*").alias("n_rows"))
+    return scratch_table(lots, "mix-lots")
+
+
 def _targets(lots: DataFrame, weights: Weights, settings: MixSettings) -> DataFrame:
     """Each source's ``rank``, ``source_size`` and ``target``: its weight times a level, or all that it can supply."""
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
