@@ -1,6 +1,7 @@
 """The prefix-tree join finds exactly the links that comparing all pairs finds."""
 
 import random
+import re
 from fractions import Fraction
 from itertools import combinations
 
@@ -13,7 +14,7 @@ from loglens.llm import near_duplicates, queries, shingle_sets
 from loglens.llm.arrays import offsets_of
 from loglens.llm.near_duplicates import drop_near_duplicates, jaccard_join
 from loglens.llm.prefix_tree import OrderedSets, PrefixTree
-from tests.helpers import bag, tuples
+from tests.helpers import bag, plan_of, tuples
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, WORD, assert_matches_sql, documents, prose, with_clashing_columns
 
 COLUMNS = ("doc_id", "n_shingles", "component_id", "n_links")
@@ -128,6 +129,13 @@ def test_one_row_of_each_group_stays_despite_null_and_repeated_ids(spark):
     assert bag(tuples(kept, "doc_id", "text")) == bag(stay)
 
 
+def test_a_row_that_repeats_is_folded_before_the_shuffle(spark):
+    docs = documents(spark, [(None, prose("a", 60))] * 300 + [(None, " ")] * 2).repartition(3)
+    kept = drop_near_duplicates(docs)
+    assert re.search("WindowGroupLimit.*Partial", plan_of(kept), re.DOTALL)
+    assert bag(tuples(kept, "text")) == bag([(prose("a", 60),), (" ",), (" ",)])
+
+
 def test_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
