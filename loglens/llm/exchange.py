@@ -1,12 +1,13 @@
 """Shuffling very many small records as parcels: one compressed row per sender and address.
 
-A row for each shingle or suffix would cost many times its content in framing, sorting and conversion.
+A row for each shingle or suffix would cost many times its content in framing, sorting and conversion. The more
+addresses there are, the smaller the parcels get. Those too small to compress are built and opened in bulk, so
+even with millions of addresses a record costs about what a row of its own would.
 """
 
-from itertools import pairwise
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,10 @@ from pyspark.sql import functions as F
 from loglens.llm.arrays import run_offsets
 from loglens.llm.texts import Fields
 
+MIN_SEALED_RECORDS = 16
+# The first byte of a parcel tells whether its records follow as they are, or sealed.
+_PLAIN, _SEALED = b"p", b"s"
+
 
 def in_fixed_order(texts: DataFrame) -> DataFrame:
     """Sort each partition, so that a task that runs again packs exactly the parcels that it packed before."""
@@ -40,30 +45,44 @@ def records_of(dtype: np.dtype, **fields: np.ndarray) -> np.ndarray:
     return np.rec.fromarrays([fields[name] for name in dtype.names], dtype=dtype)
 
 
-def pack(addresses: np.ndarray, records: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
+def pack(addresses: np.ndarray, records: np.ndarray) -> tuple[np.ndarray, pa.Array]:
     """The distinct addresses and their parcels. Records keep their order within a parcel."""
     order = np.argsort(addresses.astype(np.min_scalar_type(addresses.max(initial=0))), kind="stable")
     offsets = run_offsets(addresses[order])
-    return addresses[order[offsets[:-1]]], seal(records.take(order), offsets)
+    starts, ends, records = offsets[:-1], offsets[1:], records.take(order)
+
+    marked = np.insert(np.frombuffer(records, np.uint8), starts * records.itemsize, ord(_PLAIN))
+    bounds = offsets * records.itemsize + np.arange(len(offsets))
+    plain = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(marked)])
+    is_large = ends - starts >= MIN_SEALED_RECORDS
+    sealed = pa.array([_SEALED + body for body in seal(records, starts[is_large], ends[is_large])], pa.large_binary())
+    return addresses[order[starts]], pc.replace_with_mask(plain, is_large, sealed).cast(pa.binary())
 
 
-def seal(records: np.ndarray, offsets: np.ndarray) -> list[bytes]:
-    """A parcel for each piece of ``records``. Like bytes of its records stand together, where they compress well."""
+def seal(records: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    """Compress each piece of ``records``. Like bytes of its records stand together, where they compress well."""
     rows = np.frombuffer(records, np.uint8).reshape(-1, records.itemsize)
     compressor = zstandard.ZstdCompressor(level=1)
-    return [compressor.compress(rows[first:end].T.copy()) for first, end in pairwise(offsets.tolist())]
+    return [compressor.compress(rows[first:end].T.copy()) for first, end in zip(starts, ends, strict=True)]
 
 
-def unseal(parcel: bytes, dtype: np.dtype) -> np.ndarray:
-    """The records of one parcel."""
-    planes = np.frombuffer(zstandard.decompress(parcel), np.uint8).reshape(dtype.itemsize, -1)
+def unseal(sealed: bytes, dtype: np.dtype) -> np.ndarray:
+    """The records of one sealed piece."""
+    planes = np.frombuffer(zstandard.decompress(sealed), np.uint8).reshape(dtype.itemsize, -1)
     return planes.T.copy().view(dtype)[:, 0]
 
 
-def unpack(parcels: pa.ChunkedArray, dtype: np.dtype) -> tuple[np.ndarray, list[int]]:
+def unpack(parcels: pa.ChunkedArray, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The records of all the parcels end to end, and how many each had. A null parcel has none."""
-    pieces = [unseal(parcel.as_py(), dtype).tobytes() if parcel.is_valid else b"" for parcel in parcels]
-    return np.frombuffer(b"".join(pieces), dtype), [len(piece) // dtype.itemsize for piece in pieces]
+    opened, counts = bytearray(), [np.empty(0, np.int64)]
+    for chunk in parcels.cast(pa.large_binary()).fill_null(_PLAIN).chunks:
+        is_sealed, bodies = pc.starts_with(chunk, _SEALED), pc.binary_replace_slice(chunk, 0, 1, b"")
+        unsealed = [unseal(body, dtype).tobytes() for body in bodies.filter(is_sealed).to_pylist()]
+        pieces = pc.replace_with_mask(bodies, is_sealed, pa.array(unsealed, pa.large_binary()))
+        sizes = pc.binary_length(pieces).to_numpy()
+        opened += memoryview(pieces.buffers()[2] or b"")[: sizes.sum()]
+        counts.append(sizes // dtype.itemsize)
+    return np.frombuffer(opened, dtype), np.concatenate(counts)
 
 
 def batch_of(schema: pa.Schema, fields: Fields) -> pa.RecordBatch:

@@ -114,7 +114,8 @@ def encode_runs(contexts: Contexts, places: np.ndarray, records: np.ndarray, off
 
     compressor = zstandard.ZstdCompressor()
     bodies = (compressor.compress(text[start:end]) for start, end in pairwise(text_offsets[offsets].tolist()))
-    return [len(head).to_bytes(4) + head + body for head, body in zip(seal(records, offsets), bodies, strict=True)]
+    heads = seal(records, offsets[:-1], offsets[1:])
+    return [len(head).to_bytes(4) + head + body for head, body in zip(heads, bodies, strict=True)]
 
 
 @dataclass(frozen=True)
