@@ -179,13 +179,19 @@ def _select_blocks(seats: DataFrame, block_words: int, settings: MixSettings) ->
     return seats.select("rank", "seat", (first + F.pmod(drawn, n_blocks).cast("long")).alias("block"))
 
 
-def _cuts(lots: DataFrame, seats: DataFrame, block_words: int, max_epochs: int) -> DataFrame:
-    """For each lot, the ``cuts`` (seat, start, end) that the chosen blocks make, in words from the lot's start."""
+def _touched_blocks(lots: DataFrame, block_words: int, max_epochs: int) -> DataFrame:
+    """One row for each ``block`` that a lot reaches into in any epoch, with the word ``at`` which the lot starts."""
     laps = lots.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
     laps = laps.withColumn("at", F.col("epoch") * F.col("source_size") + F.col("offset"))
-    last_word = F.col("at") + F.greatest(F.col("words") - 1, F.lit(0))
-    blocks = F.sequence(div(F.col("at"), block_words), div(last_word, block_words))
-    touched = laps.withColumn("block", F.explode(blocks))
+    blocks = F.sequence(div(F.col("at"), block_words), div(F.col("at") + F.col("words") - 1, block_words))
+    # Any number of wordless lots can lie at one place. Each gets a negative block of its own, which no seat has.
+    nowhere = F.array(F.col("ticket").bitwiseOR(-(2**63)))
+    return laps.withColumn("block", F.explode(F.when(F.col("words") > 0, blocks).otherwise(nowhere)))
+
+
+def _cuts(lots: DataFrame, seats: DataFrame, block_words: int, max_epochs: int) -> DataFrame:
+    """For each lot, the ``cuts`` (seat, start, end) that the chosen blocks make, in words from the lot's start."""
+    touched = _touched_blocks(lots, block_words, max_epochs)
     start = F.col("block") * block_words - F.col("at")
     cut = F.when(F.col("seat").isNotNull(), F.struct("seat", start.alias("start"), (start + block_words).alias("end")))
     # The seats grew out of a small table, so the optimizer would take them for small enough to broadcast.
