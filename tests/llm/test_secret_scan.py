@@ -26,9 +26,10 @@ def scan(*texts):
     return Scanner().scan(TextBlock(pa.array(texts)))
 
 
-def known_shapes(text):
+def known_shapes(text, assign_group=2):
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [("assign", *m.span(2)) for m in re.finditer(assign, text, re.IGNORECASE | re.ASCII) if len(m[2]) >= 12]
+    assignments = re.finditer(assign, text, re.IGNORECASE | re.ASCII)
+    spans = [("assign", *m.span(assign_group)) for m in assignments if len(m[2]) >= 12]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16]
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
@@ -87,8 +88,25 @@ def test_empty_table(spark):
 def test_query_on_the_sample_corpus(spark, small_tables):
     expected = []
     for doc in table_rows(small_tables, "documents"):
-        spans = known_shapes(doc["text"])
+        spans = known_shapes(doc["text"], assign_group=0)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in KINDS]
         expected.append((doc["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest()))
     assert sorted(tuples(queries.secret_spans(spark, small_tables).drop("spans"))) == sorted(expected)
+
+
+def test_query_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = [
+        (None, (0, 0, 0), ""),
+        ("password = " + "x" * 11, (0, 0, 0), ""),
+        ("password = " + "x" * 12, (1, 0, 0), "assign:0:23"),
+        ('😀 "Api_Key": "0a1b2c3d4e5f6a7b"', (1, 0, 1), "assign:3:30,hex:14:30"),
+        ("token=AKIAMADEUPFORTESTS", (1, 1, 0), "assign:0:24,access:6:24"),
+        ("0a1b2c3d4e5f6a7apikey=made-up-value", (1, 0, 1), "hex:0:16,assign:15:35"),
+    ]
+    documents(spark, [text for text, _, _ in cases]).write.parquet(str(tmp_path / "documents.parquet"))
+    assert sorted(tuples(queries.secret_spans(spark, str(tmp_path)))) == [
+        (doc_id, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans)
+        for doc_id, (_, counts, spans) in enumerate(cases)
+    ]
