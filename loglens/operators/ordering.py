Number the daily archive's lines without a shuffle

Symptom: compact_daily_archive shuffled and sorted every line once more only to number it, although the lines were already in order.
Evidence: On 0.06 GB of input, the exchange under the numbering window moved all 1,673,156 rows, 34 MB written and 34 MB read.
Fix: with_position(few_groups=True) adds an offset to each row's place in its sorted partition. The broadcast offsets are at most one row per day plus one per partition, however many lines there are.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 587 -> 588 s, shuffle 4.75 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 3.05 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 369 -> 201 MB; at 6 GB of input CPU 2478 -> 2138 s, shuffle 30.28 -> 8.61 GB, spill 0.00 -> 0.00 GB, read 7.31 -> 18.33 GB, longest task 24 -> 8 s, peak JVM execution memory of a task 604 -> 235 MB; with hot keys, at 1 GB of input CPU 561 -> 567 s, shuffle 4.75 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 3.05 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 369 -> 235 MB.

@@ -65,9 +65,24 @@ class OrderedGroups:
         fixed = checkpoint(blocked)
         return cls(fixed, keys, fixed.rdd.getNumPartitions())
 
-    def with_position(self, name: str = "position") -> DataFrame:
-        """Number each group's rows from 1."""
-        return self.with_total_before(name, F.lit(1)).withColumn(name, F.col(name) + 1)
+    def with_position(self, name: str = "position", few_groups: bool = False) -> DataFrame:
+        """Number each group's rows from 1.
+
+        With ``few_groups``, sorted blocks are numbered without a shuffle of their rows. That broadcasts one
+        row per group and one per block, so it suits keys that do not grow with the data, such as days.
+        """
+        if not few_groups or self.n_sorted_blocks is None:
+            return self.with_total_before(name, F.lit(1)).withColumn(name, F.col(name) + 1)
+
+        # The places in a sorted block have no gaps, so they differ from a group's positions by one offset.
+        first, last = F.col("_first"), F.col("_last")
+        spans = self.rows.groupBy(*self.keys, F.col(BLOCK).alias("_span")).agg(
+            F.min(PLACE).alias("_first"), F.max(PLACE).alias("_last")
+        )
+        counted = OrderedGroups.by_number(spans, self.keys, "_span").with_total_before("_before", last - first + 1)
+        offsets = counted.select(*self.keys, F.col("_span").alias(BLOCK), (F.col("_before") + 1 - first).alias(_CARRY))
+        rows = self.rows.join(F.broadcast(offsets), [*self.keys, BLOCK], "left")
+        return rows.select(*self.rows.drop(BLOCK, PLACE, name).columns, (F.col(PLACE) + F.col(_CARRY)).alias(name))
 
     def with_total_before(self, name: str, value: Column) -> DataFrame:
         """The sum of ``value`` over the group's earlier rows; 0 if there are none."""

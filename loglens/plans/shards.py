@@ -99,4 +99,4 @@ class DailyArchive:
         order = ["sort_us", "source_file", "line_no"]
         days = OrderedGroups.by_sorting(filled.fillna({"sort_us": 0}), ["log_date"], order)
         self.days.commit(days.rows, order=[PLACE])
-        return days.with_position().select("log_date", "position", *order)
+        return days.with_position(few_groups=True).select("log_date", "position", *order)

@@ -36,6 +36,7 @@ def test_running_values_equal_a_plain_window(rows, blocks):
     value = F.col("value")
     for actual, expected in [
         (groups.with_position("x"), F.row_number().over(window)),
+        (groups.with_position("x", few_groups=True), F.row_number().over(window)),
         (groups.with_total_before("x", value), F.coalesce(F.sum(value).over(before), F.lit(0))),
         (groups.with_latest("x", value), F.last(value, ignorenulls=True).over(window)),
         (groups.with_previous("x", value), F.last(value, ignorenulls=True).over(before)),
