@@ -20,6 +20,7 @@ from loglens.plans.ingest import DailyLevelReport, LogTable
 from loglens.plans.retention import KEPT_LEVELS, RetainedLog
 from loglens.queries.catalog import QUERIES
 from loglens.settings import GeneratorSettings, PatternTemplate, ReportSettings
+from loglens.sources.scratch import scratch_table
 from loglens.sources.shards import read_numbered_logs, stream_logs
 from loglens.sources.tables import stream_table
 from loglens.streaming.errors import ErrorBursts, WarningErrorPairs
@@ -229,7 +230,8 @@ def _load(target: type, spark: SparkSession, args: Arguments) -> None:
 
 
 def _archive(spark: SparkSession, args: Arguments) -> None:
-    shards.DailyArchive(spark, args.output).load(read_numbered_logs(spark, args.source))
+    lines = scratch_table(read_numbered_logs(spark, args.source), "numbered-lines")
+    shards.DailyArchive(spark, args.output).load(lines)
 
 
 def _store(spark: SparkSession, args: Arguments) -> None:

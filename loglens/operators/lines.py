Shuffle the daily archive's text once, not three times

Symptom: compact_daily_archive wrote more than six times its input to shuffles and read eleven times its input back.
Evidence: On 0.06 GB of input the whole text moved to drop copies (137 MB), to fill in missing times (142 MB) and to sort (119 MB), and the first two were each read twice.
Fix: Timed lines go straight to the sort, which also drops copies, and only their times travel to the lines without one. Floods of copies are still folded first, found by a broadcast of at most 20,000 keys. The archive command stores its numbered lines, since they are now read more often.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 587 -> 588 s, shuffle 4.75 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 3.05 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 369 -> 201 MB; at 6 GB of input CPU 2478 -> 2138 s, shuffle 30.28 -> 8.61 GB, spill 0.00 -> 0.00 GB, read 7.31 -> 18.33 GB, longest task 24 -> 8 s, peak JVM execution memory of a task 604 -> 235 MB; with hot keys, at 1 GB of input CPU 561 -> 567 s, shuffle 4.75 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 3.05 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 369 -> 235 MB.

@@ -3,13 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglens.functions.columns import evaluated_once
+from loglens.functions.columns import div, evaluated_once
 from loglens.functions.layout import formatted_line
 from loglens.functions.shard_names import shard_date
 from loglens.functions.tokens import hit_levels, line_time, may_have_hit, pattern_instances, payload, tokens
 from loglens.settings import DESIGNATED_PATTERN, LEVEL_PATTERN
 
 LINE_KEY = ("source_file", "line_no")
+# A stretch of a file's line numbers is crowded if it has several times as many rows as numbers.
+STRETCH_LINES = 4096
+CROWDED_ROWS = 4 * STRETCH_LINES
+MAX_CROWDED_STRETCHES = 20_000
 
 
 def parse_logs(lines: DataFrame, delimiter: str = " ") -> DataFrame:
@@ -47,6 +51,19 @@ def dated_lines(lines: DataFrame) -> DataFrame:
     return dated.where(F.col("log_date").isNotNull())
 
 
+def split_crowded_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows in stretches of a file that consist mostly of copies, and all other rows. No row is shuffled.
+
+    Only the fullest ``MAX_CROWDED_STRETCHES`` are set apart, so their broadcast is small for any input.
+    """
+    stretch = ["source_file", "_stretch"]
+    placed = lines.withColumn("_stretch", div(F.col("line_no"), STRETCH_LINES))
+    crowded = placed.groupBy(*stretch).count().where(F.col("count") > CROWDED_ROWS)
+    fullest = F.broadcast(crowded.orderBy(F.desc("count"), *stretch).limit(MAX_CROWDED_STRETCHES))
+    inside, outside = (placed.join(fullest, stretch, how).select(lines.columns) for how in ("semi", "anti"))
+    return inside, outside
+
+
 def distinct_lines(lines: DataFrame, *columns: Column | str) -> DataFrame:
     """Each line's key and ``columns`` once, however often it was delivered. Only these are shuffled."""
     return lines.select(*LINE_KEY, *columns).distinct()

@@ -24,6 +24,7 @@ PLACE = "_place"
 BLOCK_BITS = 16
 
 _CARRY = "_carry"
+_COPY = "_copy"
 _last_known = partial(F.last, ignorenulls=True)
 
 
@@ -50,9 +51,20 @@ class OrderedGroups:
         return cls(blocked.where(reduce(and_, (F.col(name).isNotNull() for name in (*keys, BLOCK)))), keys)
 
     @classmethod
-    def by_sorting(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> OrderedGroups:
-        """Order by any columns, with the evenly filled partitions of a range sort as blocks."""
-        return cls.as_sorted(rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order), keys)
+    def by_sorting(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], distinct: bool = False
+    ) -> OrderedGroups:
+        """Order by any columns, with the evenly filled partitions of a range sort as blocks.
+
+        With ``distinct``, rows that are equal in all columns count once, and ``order`` must be column names.
+        """
+        ranges = rows.repartitionByRange(*keys, *order)
+        if distinct:
+            # The sort makes copies neighbours, so dropping them needs neither a shuffle nor a hash table.
+            others = [name for name in rows.columns if name not in (*keys, *order)]
+            copies = Window.partitionBy(*keys, *order, *others).orderBy(F.lit(0))
+            ranges = ranges.withColumn(_COPY, F.row_number().over(copies)).where(F.col(_COPY) == 1).drop(_COPY)
+        return cls.as_sorted(ranges.sortWithinPartitions(*keys, *order), keys)
 
     @classmethod
     def as_sorted(cls, rows: DataFrame, keys: Sequence[str]) -> OrderedGroups:
@@ -114,12 +126,12 @@ class OrderedGroups:
         return rows.withColumn(name, F.col(name) + F.coalesce(_CARRY, F.lit(0))).drop(BLOCK, PLACE, _CARRY)
 
     def with_latest(self, name: str, value: Column) -> DataFrame:
-        """The last non-null ``value`` in the group, up to and including each row."""
-        return self._with_last_known(name, value, Window.currentRow)
+        """The last non-null ``value`` in the group, up to and including each row and any others in its place."""
+        return self._with_last_known(name, value, Window.partitionBy(*self.keys, BLOCK).orderBy(PLACE))
 
     def with_previous(self, name: str, value: Column) -> DataFrame:
         """The last non-null ``value`` in the group before each row."""
-        return self._with_last_known(name, value, -1)
+        return self._with_last_known(name, value, self._rows_up_to(-1))
 
     def with_run_start(self, name: str) -> DataFrame:
         """For groups made ``by_number``: the first number of each row's run of consecutive numbers.
@@ -143,8 +155,8 @@ class OrderedGroups:
         )
         return OrderedGroups(marked, self.keys)._with(name, F.coalesce(name, _CARRY), carries)
 
-    def _with_last_known(self, name: str, value: Column, last_row: int) -> DataFrame:
-        in_block = _last_known(value).over(self._rows_up_to(last_row))
+    def _with_last_known(self, name: str, value: Column, window: WindowSpec) -> DataFrame:
+        in_block = _last_known(value).over(window)
         of_block = F.max_by(value, F.when(value.isNotNull(), F.col(PLACE)))
         return self._with(name, F.coalesce(in_block, _CARRY), self._carries(of_block, _last_known))
 

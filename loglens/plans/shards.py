@@ -5,10 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglens.functions.columns import evaluated_once
 from loglens.functions.shard_names import shard_date
 from loglens.functions.tokens import line_time
-from loglens.operators.lines import dated_lines, distinct_lines, format_log_lines
-from loglens.operators.ordering import PLACE, OrderedGroups
+from loglens.operators.lines import LINE_KEY, dated_lines, distinct_lines, format_log_lines, split_crowded_lines
+from loglens.operators.ordering import BLOCK_BITS, PLACE, OrderedGroups
 from loglens.operators.synth import RecordDraws, record_ids, rejected_runs, synthesize_runs
 from loglens.settings import DEFAULT_GENERATOR_SETTINGS, SHARD_BYTES, GeneratorSettings
 from loglens.sources.files import Files
@@ -92,11 +93,35 @@ class DailyArchive:
 
         A line without a time sorts at the time of the line before it in its file, or at midnight if
         there is none, which keeps a stack trace behind the line that it belongs to.
+
+        ``lines`` is read several times, so store it first if it is costly to compute.
         """
         self.undated.append(lines.where(shard_date(F.col("source_file")).isNull()))
-        timed = distinct_lines(dated_lines(lines), "log_date", "line", line_time(F.col("line")).alias("sort_us"))
-        filled = OrderedGroups.by_number(timed, ["source_file"], "line_no").with_latest("sort_us", F.col("sort_us"))
         order = ["sort_us", "source_file", "line_no"]
-        days = OrderedGroups.by_sorting(filled.fillna({"sort_us": 0}), ["log_date"], order)
+        days = OrderedGroups.by_sorting(dated_lines(_with_sort_time(lines)), ["log_date"], order, distinct=True)
         self.days.commit(days.rows, order=[PLACE])
         return days.with_position(few_groups=True).select("log_date", "position", *order)
+
+
+def _with_sort_time(lines: DataFrame) -> DataFrame:
+    """The lines that have a file and a number, with their ``sort_us``. Copies may remain.
+
+    A line with a time of its own can be sorted as it is read, so only its time is shuffled to the lines after
+    it, and not its text. Crowded lines lose their copies first, since a sort would send them all to one task,
+    and then travel with their text, as lines without a time do.
+    """
+    line, sort_us = F.col("line"), F.col("sort_us")
+    crowded, spread = split_crowded_lines(lines.select(*LINE_KEY, "line").dropna(subset=LINE_KEY))
+    timed = spread.withColumn("sort_us", evaluated_once(line_time(line)))
+    time_or_text = timed.withColumn("line", F.when(sort_us.isNull(), line)).unionByName(
+        distinct_lines(crowded, "line"), allowMissingColumns=True
+    )
+
+    # The blocks and their carries share this shuffle. Its rows compress so well that partitions merged by
+    # size would need more memory than those of the text, so it keeps the session's number of them.
+    n_tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    in_blocks = time_or_text.repartition(n_tasks, "source_file", F.shiftright("line_no", BLOCK_BITS))
+    own_time = F.coalesce(sort_us, line_time(line))
+    latest = OrderedGroups.by_number(in_blocks, ["source_file"], "line_no").with_latest("latest_us", own_time)
+    filled = latest.where(sort_us.isNull()).withColumn("sort_us", F.coalesce(own_time, "latest_us", F.lit(0)))
+    return timed.where(sort_us.isNotNull()).unionByName(filled.drop("latest_us"))

@@ -5,8 +5,9 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from loglens.operators import lines as line_operators
 from loglens.plans.shards import DailyArchive
-from tests.helpers import data_files, file_lines, frame, recording_shuffles, tuples
+from tests.helpers import bag, data_files, file_lines, frame, recording_shuffles, tuples
 
 pytestmark = pytest.mark.usefixtures("large_data_plans")
 
@@ -76,3 +77,42 @@ def test_lines_are_numbered_without_another_shuffle(spark, tmp_path):
         numbered = tuples(positions, "log_date", "position")
     assert sorted(numbered) == [(date(2025, 3, day), n + 1) for day in (3, 4, 5) for n in range(count // 3)]
     assert sum(stages) < count
+
+
+def test_the_text_is_shuffled_about_once(spark, tmp_path):
+    lines = made_up_lines(spark, 30_000)
+    with recording_shuffles(spark) as once:
+        lines.repartition(8, "line_no").write.format("noop").mode("append").save()
+    with recording_shuffles(spark) as stages:
+        DailyArchive(spark, str(tmp_path)).load(lines)
+    assert sum(stages) < 1.3 * sum(once)
+
+
+def test_different_texts_under_one_number_each_count_once(spark, tmp_path):
+    # These conflicting rows are made up for the test.
+    rows = [(A, 1, "09:00 INFO a"), (A, 2, "cut"), (A, 2, "10:00 INFO b"), (A, 2, "11:00 INFO c")]
+    archive = DailyArchive(spark, str(tmp_path))
+    archive.load(frame(spark, rows * 2, LINE_SCHEMA))
+    assert sorted(archived(archive)["2025-03-03"]) == sorted(line for _, _, line in rows)
+
+
+def test_a_flood_of_copies_is_folded_before_any_shuffle(spark, tmp_path):
+    copies = 50_000
+    flood = frame(spark, [(A, 10_000, "\tat first"), (A, 10_001, "10:00 ERROR b")], LINE_SCHEMA)
+    around = frame(spark, [(A, 1, "09:00 ERROR a"), (A, 20_000, "\tat second"), (B, 1, "09:30 INFO c")], LINE_SCHEMA)
+    lines = spark.range(copies).crossJoin(F.broadcast(flood)).drop("id").unionByName(around)
+    archive = DailyArchive(spark, str(tmp_path))
+    with recording_shuffles(spark) as stages:
+        archive.load(lines)
+    assert archived(archive) == {
+        "2025-03-03": ["09:00 ERROR a", "\tat first", "09:30 INFO c", "10:00 ERROR b", "\tat second"]
+    }
+    assert sum(stages) < copies
+
+
+def test_only_the_fullest_stretches_are_set_apart_and_no_row_is_lost(spark, monkeypatch):
+    monkeypatch.setattr(line_operators, "CROWDED_ROWS", 2)
+    monkeypatch.setattr(line_operators, "MAX_CROWDED_STRETCHES", 1)
+    fullest, others = [(B, 1, "b")] * 4, [(A, 1, "a")] * 3 + [(B, 9_000, "c"), (None, 1, "d"), (B, None, "e")]
+    crowded, spread = line_operators.split_crowded_lines(frame(spark, fullest + others, LINE_SCHEMA))
+    assert (tuples(crowded), bag(tuples(spread))) == (fullest, bag(others))
